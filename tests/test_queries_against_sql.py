@@ -1,0 +1,30 @@
+"""Every query that SQL can state gives the rows that DuckDB gives."""
+
+import importlib
+import inspect
+import pkgutil
+
+import pytest
+
+import candlemill.queries
+from tests.helpers import assert_same, run_sql
+
+
+def _cases():
+    names = {module.name for module in pkgutil.iter_modules(candlemill.queries.__path__)}
+    for name in sorted(name for name in names if f"{name}_sql" in names):
+        module = importlib.import_module(f"candlemill.queries.{name}")
+        statements = importlib.import_module(f"{module.__name__}_sql")
+        for query_name, query in inspect.getmembers(module, inspect.isfunction):
+            if statement := getattr(statements, query_name.upper(), None):
+                if not query_name.startswith("_"):
+                    yield pytest.param(query, statement, id=query_name)
+
+
+each_query = pytest.mark.parametrize(("query", "statement"), list(_cases()))
+
+
+@each_query
+def test_on_sample_tables(spark, data_root, query, statement):
+    folder = f"{data_root}/sf0.01"
+    assert_same(query(spark, folder), run_sql(folder, statement))
