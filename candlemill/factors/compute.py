@@ -1,5 +1,6 @@
 """Computing indicators for all series at once, and moving between wide and long form."""
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import zip_longest
 
@@ -56,16 +57,29 @@ def long_factors(bars: DataFrame, indicators: Sequence[Indicator] = BUILTIN_INDI
     return to_long(wide_factors(bars, indicators))
 
 
-def to_long(wide: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
+def to_long(wide: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Unpivot factor columns, dropping undefined values.
 
-    ``names`` maps the columns to unpivot to their factor names. By default every column outside
-    the bar key is a factor of its own name.
+    ``columns`` gives each factor name's column. By default every column outside the bar key is a
+    factor of its own name.
     """
-    names = names or {column: column for column in wide.columns if column not in BAR_KEY}
-    values = [F.col(f"`{column}`").alias(name) for column, name in names.items()]
-    return wide.unpivot(BAR_KEY, values, "factor_name", "factor_value").where(
-        is_finite("factor_value")
+    if columns is None:
+        columns = {column: column for column in wide.columns if column not in BAR_KEY}
+    listed = ", ".join(f"`{column}`" for column in columns.values())
+    return explode_values(wide.selectExpr(*BAR_KEY, f"array({listed}) AS values"), list(columns))
+
+
+def explode_values(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Turn the array ``values`` into a ``factor_name`` and ``factor_value`` per finite element.
+
+    This is one generator, where ``unpivot`` would compile a projection per factor.
+    """
+    kept = [column for column in rows.columns if column != "values"]
+    name = F.get(F.from_json(F.lit(json.dumps(names)), "array<string>"), "_slot")
+    return (
+        rows.selectExpr(*kept, "posexplode_outer(values) AS (_slot, factor_value)")
+        .where(is_finite("factor_value"))
+        .select(*kept, name.alias("factor_name"), "factor_value")
     )
 
 
@@ -79,12 +93,22 @@ def usable_values(factor_values: DataFrame) -> DataFrame:
     )
 
 
-def to_wide(factor_values: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The usable values of the named factors: a column each, a row per bar key that has any."""
-    chosen = _complete(factor_values).where(F.col("factor_name").isin(*names))
-    name, value = F.col("factor_name"), F.col("factor_value")
-    return chosen.groupBy(*BAR_KEY).agg(
-        *(F.max(F.when(name == factor, value)).alias(factor) for factor in names)
+def to_wide(factor_values: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """The usable values of some factors: a column each, and a row per bar key that has any.
+
+    ``names`` lists the factors, or maps each to the name its column should get.
+    """
+    columns = names if isinstance(names, Mapping) else {name: name for name in names}
+    chosen = _complete(factor_values).where(F.col("factor_name").isin(*columns))
+    return (
+        chosen.withColumn("_place", F.array_position(F.lit(list(columns)), F.col("factor_name")))
+        .groupBy(*BAR_KEY)
+        .agg(
+            *(
+                F.expr(f"max(IF(_place = {place}, factor_value, NULL)) AS `{column}`")
+                for place, column in enumerate(columns.values(), 1)
+            )
+        )
     )
 
 

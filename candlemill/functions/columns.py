@@ -1,5 +1,6 @@
 """Ways to put column expressions together."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
@@ -31,6 +32,11 @@ def switch(column: str, values: Mapping[str, Any]) -> Column:
     return first_match((subject == key, value) for key, value in values.items())
 
 
+def text_map(values: Mapping[str, str]) -> Column:
+    """A constant map of texts, sent as one literal however many entries it has."""
+    return F.from_json(F.lit(json.dumps(dict(values))), "map<string, string>")
+
+
 def with_parsed(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions whose results are filtered afterwards.
 

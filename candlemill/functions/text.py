@@ -26,3 +26,8 @@ def or_empty(text: Column | str) -> Column:
 def empty_to_null(text: Column | str) -> Column:
     """The text, with empty read as null."""
     return F.nullif(text, F.lit(""))
+
+
+def words(text: Column | str) -> Column:
+    """The lower-cased runs of letters; each Han character is a word, as no spaces part them."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}&&\P{IsHan}]++|\p{IsHan}"), 0)

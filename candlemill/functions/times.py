@@ -4,6 +4,8 @@ Nothing here depends on the session time zone. ``date_trunc``, ``date_format`` a
 ``timestampdiff`` do, as they convert to a zoned timestamp first, so they are avoided.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,17 @@ _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return time_literal(date(1970, 1, 1))
+
+
+def time_literal(moment: date) -> Column:
+    """A date or naive datetime as it reads; ``lit`` would take it to be in the local zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+
+
+def before_date(column: str, day: date) -> Column:
+    """True if the named time lies before the midnight that starts the day."""
+    return F.col(column) < time_literal(day)
 
 
 def duration(text: str) -> Column:
@@ -77,6 +89,11 @@ def epoch_seconds(ts: Column) -> Column:
     return seconds_between(_epoch(), whole_second(ts))
 
 
+def epoch_micros(ts: Column) -> Column:
+    """The time, read as UTC, in epoch microseconds."""
+    return ((ts - _epoch()).cast("decimal(20, 6)") * MICROS_PER_SECOND).cast("bigint")
+
+
 def day_start(ts: Column | str) -> Column:
     """Midnight of the time's date."""
     return F.to_date(ts).cast("timestamp_ntz")

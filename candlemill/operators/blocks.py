@@ -172,6 +172,13 @@ class Blocks:
             F.expr("_origin IS NULL OR _origin = _home").alias(OWN),
         )
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Assigned rows with each block in one piece and in order, for a pass over partitions.
+
+        A :attr:`window` leaves rows in this very layout, so after one it costs no shuffle or sort.
+        """
+        return rows.repartition(*self.block_keys).sortWithinPartitions(*self.block_keys, *self.order)
+
     def trim(self, rows: DataFrame) -> DataFrame:
         """Drop the context copies, once the look-backs and look-aheads are computed."""
         return rows.where(OWN) if self.is_split else rows

@@ -64,12 +64,8 @@ def with_states(
         rows = attach(rows, starts, blocks.block_keys)
         rows = rows.withColumn("_seed", F.coalesce("_start", "_seed")).drop("_start")
 
-    # The window leaves the rows in this very layout, so stating it costs no shuffle or sort.
-    ordered = (
-        rows.withColumn("_seed", F.when(F.row_number().over(blocks.window) == 1, F.col("_seed")))
-        .repartition(*blocks.block_keys)
-        .sortWithinPartitions(*blocks.block_keys, *blocks.order)
-    )
+    opening_seed = F.when(F.row_number().over(blocks.window) == 1, F.col("_seed"))
+    ordered = blocks.laid_out(rows.withColumn("_seed", opening_seed))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_state = None

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.news.articles import first_deliveries
+from candlemill.news.summaries import new_summaries
 from candlemill.operators.dedupe import descending, keep_first
 from candlemill.operators.skew import lookup_join
 from candlemill.plans.quarantine import quarantine
@@ -57,6 +58,14 @@ def append_impact_batches(store: Store, batches: DataFrame, tag: str | None = No
     return commit
 
 
+def fill_summaries(store: Store) -> Commit:
+    """Give each article with a blank summary one made from its text. Others keep theirs."""
+    table = store.table(NEWS_MASTER)
+    commit = table.upsert(materialize(new_summaries(table.read(provenance=True))))
+    log.info("Summarized %d articles", commit.rows)
+    return commit
+
+
 def _insert_unseen(store: Store, articles: DataFrame) -> Commit:
     commit = store.table(NEWS_MASTER).insert_new(materialize(articles))
     log.info("Inserted %d articles", commit.rows)

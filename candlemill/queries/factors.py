@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.bars.coverage import price_requests
 from candlemill.factors import indicators, signals
 from candlemill.factors.compute import long_factors, wide_factors
-from candlemill.plans.factors import publish_factor, refresh_series
+from candlemill.plans.factors import evaluate_catalog, publish_factor, refresh_series
 from candlemill.schemas import FACTOR_COLUMNS, FACTOR_VALUES, PRICE_VOLUME, REQUESTS
 from candlemill.sources.tables import read_table
 from candlemill.store import Store
@@ -117,3 +117,8 @@ def macd_crossovers(spark: SparkSession, folder: str) -> DataFrame:
 def align_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Every intraday bar with the latest daily trend known before its day."""
     return signals.with_daily_trend(_bars(spark, folder))
+
+
+def evaluate_factor_formulas(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog factor computed from its formula, one row per bar and defined value."""
+    return evaluate_catalog(Store.scratch_copy(spark, folder))

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several reference statements share."""
+"""Pieces of DuckDB SQL that several statements share."""
 
 WHITE_SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 INTRADAY = "['1min', '5min', '15min', '30min', '60min']"

@@ -84,3 +84,10 @@ def news_event_returns(spark: SparkSession, folder: str) -> DataFrame:
     return impact.event_returns(
         *(read_table(spark, folder, spec) for spec in (NEWS_IMPACT, NEWS_MASTER, PRICE_VOLUME))
     )
+
+
+def summarize_news(spark: SparkSession, folder: str) -> DataFrame:
+    """The article table after filling each blank summary with the article's key sentences."""
+    store = Store.scratch_copy(spark, folder)
+    jobs.fill_summaries(store)
+    return store.read(NEWS_MASTER)

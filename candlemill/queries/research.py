@@ -4,10 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.plans.mining import mine_into_catalog
 from candlemill.research import performance, profiles, sections
+from candlemill.research.peers import correlated_peers
 from candlemill.research.redundancy import factor_correlations
 from candlemill.schemas import FACTOR_MASTER, FACTOR_VALUES, PRICE_VOLUME
 from candlemill.sources.tables import read_table
+from candlemill.store import Store
 
 # The custom factors that research tables hold unless the caller picks others.
 CHOSEN_FACTORS = (
@@ -62,3 +65,13 @@ def approx_factor_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_store_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """About how many tickers and ticker-days the store covers per interval and month."""
     return profiles.monthly_coverage(read_table(spark, folder, PRICE_VOLUME))
+
+
+def approx_correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each ticker, five others whose daily returns move most like its own."""
+    return correlated_peers(read_table(spark, folder, PRICE_VOLUME))
+
+
+def mine_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best new factors of a search, as they were entered in the catalog."""
+    return mine_into_catalog(Store.scratch_copy(spark, folder))
