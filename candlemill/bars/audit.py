@@ -22,7 +22,8 @@ def quality_report(bars: DataFrame, jump_ratio: float = 1.5) -> DataFrame:
     blocks = Blocks.plan(bars, SERIES, ["ts"], before=1)
     assigned = blocks.assign(bars.withColumns({name: finite(name) for name in PRICES}))
     paired = blocks.trim(assigned.withColumn("previous", F.lag("close").over(blocks.window)))
-    runs = blocks.accumulate(paired, run_start=running_max(F.expr("IF(close = previous, NULL, ts)")))
+    run_start = running_max(F.expr("IF(close = previous, NULL, ts)"))
+    runs = blocks.accumulate(paired, run_start=run_start)
     faults = {
         "n_bars": "true",
         "n_missing": " OR ".join(f"{name} IS NULL" for name in PRICES),
@@ -73,7 +74,8 @@ def _weekdays(days: Column) -> Column:
 
 def compare_daily_rollups(bars: DataFrame) -> DataFrame:
     """Each stored daily bar against the roll-up of that date's finest intraday bars."""
-    rolled = keep_first(resample(bars, DAILY), ["ticker", "ts"], [fineness("source_interval")]).select(
+    finest = keep_first(resample(bars, DAILY), ["ticker", "ts"], [fineness("source_interval")])
+    rolled = finest.select(
         "ticker", F.col("ts").alias("day"), "source_interval", F.struct(*OHLCV).alias("rolled")
     )
     stored = bars.where(F.col("bar_interval") == DAILY).withColumn("day", day_start("ts"))

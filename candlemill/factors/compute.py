@@ -40,19 +40,26 @@ def indicators_in_blocks(
     return rows, blocks
 
 
-def with_factors(bars: DataFrame, indicators: Sequence[Indicator] = BUILTIN_INDICATORS) -> DataFrame:
+def with_factors(
+    bars: DataFrame, indicators: Sequence[Indicator] = BUILTIN_INDICATORS
+) -> DataFrame:
     """The usable bars with a column per factor, null where it is undefined."""
     rows, _ = indicators_in_blocks(bars, indicators)
-    return rows.drop(*(name for name in rows.columns if name[0] == "_" and name not in bars.columns))
+    working = [name for name in rows.columns if name.startswith("_") and name not in bars.columns]
+    return rows.drop(*working)
 
 
-def wide_factors(bars: DataFrame, indicators: Sequence[Indicator] = BUILTIN_INDICATORS) -> DataFrame:
+def wide_factors(
+    bars: DataFrame, indicators: Sequence[Indicator] = BUILTIN_INDICATORS
+) -> DataFrame:
     """One row per bar: its key and a column per factor."""
     computed = with_factors(bars.select(BAR_COLUMNS), indicators)
     return computed.drop(*(name for name in BAR_COLUMNS if name not in BAR_KEY))
 
 
-def long_factors(bars: DataFrame, indicators: Sequence[Indicator] = BUILTIN_INDICATORS) -> DataFrame:
+def long_factors(
+    bars: DataFrame, indicators: Sequence[Indicator] = BUILTIN_INDICATORS
+) -> DataFrame:
     """One row per bar and factor with a finite value, as the factor table stores them."""
     return to_long(wide_factors(bars, indicators))
 

@@ -114,7 +114,8 @@ def replay_slice(
     """
     edits = edits.withColumn("sharpe", nan_to_null("sharpe"))
     effective = edits.where("edit_kind = 'prune' AND sharpe IS NOT NULL")
-    prunes = effective.select("edit_seq", "sharpe").orderBy("edit_seq").limit(prunes_per_slice).toArrow()
+    earliest = effective.orderBy("edit_seq").limit(prunes_per_slice)
+    prunes = earliest.select("edit_seq", "sharpe").toArrow()
     if prunes.num_rows == prunes_per_slice:
         last_seq = prunes["edit_seq"][-1].as_py()
     elif (last_seq := edits.agg(F.max("edit_seq")).first()[0]) is None:

@@ -11,6 +11,7 @@ from candlemill.functions.text import words
 from candlemill.news.articles import body_text, header_field
 from candlemill.news.impact import distinct_judgements
 from candlemill.operators.skew import salted_join
+from candlemill.session import materialize
 
 _HASHED_TERMS = 1 << 15
 
@@ -34,9 +35,13 @@ class ImpactModel:
     classifier: LogisticRegressionModel
 
     @classmethod
-    def train(cls, examples: DataFrame, penalty: float = 0.003, passes: int = 25) -> "ImpactModel | None":
+    def train(
+        cls, examples: DataFrame, penalty: float = 0.003, passes: int = 25
+    ) -> "ImpactModel | None":
         """Fit on rows with ``full_text``, ``ticker`` and ``label``; None if there are none."""
-        if examples.isEmpty():
+        vectors = _with_features(examples).selectExpr("features", "label + 1 AS _class")
+        vectors = materialize(vectors)
+        if vectors.isEmpty():
             return None
         # Without standardisation the penalty bears hardest on rare words such as names.
         learner = LogisticRegression(
@@ -46,7 +51,7 @@ class ImpactModel:
             standardization=False,
             maxIter=passes,
         )
-        return cls(learner.fit(_with_features(examples).withColumn("_class", F.col("label") + 1)))
+        return cls(learner.fit(vectors))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_impact`` to rows with ``full_text`` and ``ticker``."""
@@ -78,5 +83,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
     with_terms = rows.withColumns({"_role": role, "_terms": terms}).withColumn(
         "_terms", F.expr("concat(_terms, array(_role), transform(_terms, term -> _role || term))")
     )
-    hasher = HashingTF(inputCol="_terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
+    hasher = HashingTF(
+        inputCol="_terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True
+    )
     return hasher.transform(with_terms)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.factors.compute import wide_factors
 from candlemill.factors.indicators import Bollinger, RelativeVolume, Volatility
+from candlemill.functions.numbers import clamp
 from candlemill.research.performance import IS_DAILY
 from candlemill.session import materialize
 
@@ -26,7 +27,7 @@ def market_regimes(bars: DataFrame, regimes: int = 4) -> DataFrame:
     """Each daily bar's ``regime``, numbered by rising trend, and its ``distance`` from its mean."""
     points = _standardised_points(bars)
     cell = [
-        F.expr(f"round({_CELLS_PER_UNIT} * least(greatest({axis}, -{_HISTOGRAM_REACH}), {_HISTOGRAM_REACH}))")
+        F.round(_CELLS_PER_UNIT * clamp(F.col(axis), -_HISTOGRAM_REACH, _HISTOGRAM_REACH))
         for axis in _AXES
     ]
     _, weights, cells = _group_means(points, F.array(*cell))
@@ -38,13 +39,17 @@ def market_regimes(bars: DataFrame, regimes: int = 4) -> DataFrame:
         if np.abs(means - centres).max() < _SETTLED:
             break
     return points.withColumn("regime", _nearest(centres)).select(
-        "ticker", "ts", "regime", F.sqrt(F.get(_squared_distances(means), "regime")).alias("distance")
+        "ticker",
+        "ts",
+        "regime",
+        F.sqrt(F.get(_squared_distances(means), "regime")).alias("distance"),
     )
 
 
 def _standardised_points(bars: DataFrame) -> DataFrame:
     factors = wide_factors(bars.where(IS_DAILY), [Bollinger(), Volatility((20,)), RelativeVolume()])
-    usable = [f"volatility_20 > {_LEAST_VOLATILITY}", *(f"abs({v}) < double('inf')" for v in _AXES.values())]
+    usable = [f"abs({value}) < double('inf')" for value in _AXES.values()]
+    usable.append(f"volatility_20 > {_LEAST_VOLATILITY}")
     raw = materialize(
         factors.where(" AND ".join(usable)).selectExpr(
             "ticker", "ts", *(f"{value} AS {axis}" for axis, value in _AXES.items())
@@ -53,12 +58,17 @@ def _standardised_points(bars: DataFrame) -> DataFrame:
     moments = raw.select(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in _AXES)).first()
     return raw.withColumns(
         {
-            axis: (F.col(axis) - round(mean, 12)) / round(spread, 12) if spread and spread > 1e-12 else F.lit(0.0)
+            axis: _standardised(axis, mean, spread)
             for axis, (mean, spread) in zip(_AXES, moments, strict=True)
         }
     )
 
 
+def _standardised(axis: str, mean: float | None, spread: float | None) -> Column:
+    spread = round(spread or 0.0, 12)
+    return (F.col(axis) - round(mean, 12)) / spread if spread else F.lit(0.0)
+
+
 def _group_means(points: DataFrame, group: Column) -> tuple[list, np.ndarray, np.ndarray]:
     """The groups in order, their sizes and their mean points. There must be few groups."""
     mean = F.array(*map(F.avg, _AXES))
@@ -87,7 +97,8 @@ def _seed_centres(cells: np.ndarray, weights: np.ndarray, count: int) -> np.ndar
             centres = np.divide(shares @ cells, sizes, out=centres, where=sizes > 0)
         return centres
 
-    best = min((attempt() for _ in range(_SEEDINGS)), key=lambda c: weights @ distances(c).min(axis=1))
+    attempts = [attempt() for _ in range(_SEEDINGS)]
+    best = min(attempts, key=lambda centres: weights @ distances(centres).min(axis=1))
     return best[best[:, 0].argsort()].round(6)
 
 

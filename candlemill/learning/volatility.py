@@ -22,13 +22,14 @@ HORIZON = 5
 PENALTY = 1e-3
 # Halts and splits give volatilities that say nothing about the days after them.
 _PLAUSIBLE = (0.002, 0.1)
+_RELATIVE_RANGE = "abs(try_divide(high - low, close))"
 
 
 def _mean_range(bars: int) -> CustomFactor:
     return CustomFactor(
         name=f"range_{bars}",
         description=f"Mean range relative to the close over up to {bars} bars",
-        calculation=lambda past: past.trailing(F.expr("avg(abs(try_divide(high - low, close)))"), bars),
+        calculation=lambda past: past.trailing(F.expr(f"avg({_RELATIVE_RANGE})"), bars),
         reach=bars - 1,
     )
 

@@ -45,7 +45,8 @@ def news_id() -> Column:
 
     def content_id(prefix: str, fields: list[str]) -> Column:
         parts = [precise_text(ts) if name == "time" else or_empty(name) for name in fields]
-        return F.concat(F.lit(prefix), F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, ID_DIGITS))
+        digest = F.sha2(F.concat_ws("|", *parts), 256)
+        return F.concat(F.lit(prefix), F.substring(digest, 1, ID_DIGITS))
 
     by_vendor = {vendor: content_id(*rule) for vendor, rule in _ID_RULES.items()}
     return F.when(F.isnotnull(ts), switch("provider", by_vendor))
@@ -64,7 +65,8 @@ def full_text() -> Column:
 def header_field(text: Column | str, heading: str) -> Column:
     """The rest of a stored text's header line, or empty if that line lacks its heading."""
     lines_before = _HEADINGS.index(heading)
-    return or_empty(F.regexp_extract(text, rf"\A(?:[^\n]*+\n){{{lines_before}}}{heading}([^\n]*)", 1))
+    pattern = rf"\A(?:[^\n]*+\n){{{lines_before}}}{heading}([^\n]*)"
+    return or_empty(F.regexp_extract(text, pattern, 1))
 
 
 def body_text(text: Column | str) -> Column:

@@ -41,7 +41,8 @@ def daily_sentiment(impacts: DataFrame, articles: DataFrame, days: int = 7) -> D
         )
     )
     balance, total = F.expr("n_bullish - n_bearish"), F.expr("n_bullish + n_neutral + n_bearish")
-    recent = Window.partitionBy("ticker").orderBy(F.unix_date("news_date")).rangeBetween(1 - days, 0)
+    by_date = Window.partitionBy("ticker").orderBy(F.unix_date("news_date"))
+    recent = by_date.rangeBetween(1 - days, 0)
     return counts.withColumns(
         {
             "sentiment": balance / total,

@@ -39,10 +39,12 @@ def group_stories(articles: DataFrame) -> DataFrame:
     )
     labelled = articles.select(F.col("news_id").alias("node"), F.explode(labels).alias("label"))
     links = group_by_shared_labels(materialize(labelled.where("label IS NOT NULL")))
-    members = links.selectExpr("explode(array(node, root)) AS news_id", "root AS story_id").distinct()
+    ends = links.selectExpr("explode(array(node, root)) AS news_id", "root AS story_id")
+    members = ends.distinct()
     sized = with_group_totals(members, ["story_id"], ["news_id"], story_size=F.count("*"))
     return (
         articles.select("news_id")
         .join(sized, "news_id", "left")
-        .selectExpr("news_id", "nvl(story_id, news_id) AS story_id", "nvl(story_size, 1) AS story_size")
+        .withColumn("story_id", F.coalesce("story_id", "news_id"))
+        .fillna({"story_size": 1})
     )

@@ -1,9 +1,9 @@
 """Extractive summaries: the sentences that say most about the rest of their article."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.text import empty_to_null, or_empty, strip, words
+from candlemill.functions.text import or_empty, strip, words
 from candlemill.news.articles import body_text, header_field
 from candlemill.operators.skew import lookup_join
 from candlemill.session import materialize
@@ -24,50 +24,63 @@ _SENTENCE = (
 def new_summaries(articles: DataFrame, sentences: int = 2) -> DataFrame:
     """The articles whose summary is blank, with one made from their whole text.
 
-    A sentence scores by the words it shares with the title and the other sentences, each weighted
-    by how rare it is among all articles, so boilerplate counts for little. The best ones are kept
-    in their order. An article without a body gets its title; one without either is left out.
+    A summary is the headline and then the body's best sentences in their order: at most
+    ``sentences``, and no more than every second one. An article without text is left out.
     """
     texts = materialize(
-        articles.select(
-            "news_id",
-            (strip(or_empty("summary")) == "").alias("wanted"),
-            strip(header_field("full_text", "Title: ")).alias("title"),
-            or_empty(body_text("full_text")).alias("body"),
+        articles.withColumns(
+            {
+                "title": strip(header_field("full_text", "Title: ")),
+                "parts": _sentences(or_empty(body_text("full_text"))),
+            }
         )
     )
-    vocabulary = F.array_union(words("title"), words("body"))
-    rarity = materialize(
+    wanted = texts.where(strip(or_empty("summary")) == "")
+    ranked = wanted.join(_rank_sentences(wanted, _rarity(texts)), "news_id", "left")
+
+    count = F.expr(f"least({sentences}, (size(parts) + 1) DIV 2)").cast("int")
+    chosen = F.sort_array(F.slice(F.coalesce("ranking", F.array(F.lit(1))), 1, count))
+    extract = F.transform(chosen, lambda place: strip(F.element_at("parts", place)))
+    headline = F.regexp_replace("title", r"(?<![.!?…。！？]|^)\z", ".")
+    lines = F.array_distinct(F.array_prepend(extract, headline))
+    summarized = ranked.withColumn("summary", strip(F.array_join(lines, " ")))
+    return summarized.where("summary != ''").select(articles.columns)
+
+
+def _sentences(body: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(body, F.lit(_SENTENCE), 0))
+
+
+def _rarity(texts: DataFrame) -> DataFrame:
+    """Each hashed word's inverse document frequency."""
+    vocabulary = F.array_distinct(words(F.concat_ws(" ", "title", "parts")))
+    return materialize(
         texts.select(F.explode(vocabulary).alias("word"))
         .groupBy(F.xxhash64("word").alias("term"))
         .agg(F.ln((texts.count() + 1) / F.count("*")).alias("rarity"))
     )
 
-    parts = F.array_distinct(F.regexp_extract_all("body", F.lit(_SENTENCE), 0))
-    wanted = texts.where("wanted").select("news_id", "title", parts.alias("parts"))
-    # Place 0 is the title, and the body's sentences count from 1.
+
+def _rank_sentences(texts: DataFrame, rarity: DataFrame) -> DataFrame:
+    """Per article, the places of its sentences from 1, best first, as ``ranking``.
+
+    A sentence scores by the words it shares with the title and the other sentences, each weighted
+    by how rare it is among all articles, so boilerplate counts for little. The articles are
+    shuffled once, before they are split; every later step is within an article.
+    """
+    lines = F.posexplode(F.array_prepend("parts", F.col("title"))).alias("place", "text")
     uses = (
-        wanted.repartition("news_id")
-        .select("news_id", F.posexplode(F.array_prepend("parts", F.col("title"))).alias("place", "text"))
+        texts.repartition("news_id")
+        .select("news_id", lines)
         .select("news_id", "place", F.explode(F.array_distinct(words("text"))).alias("word"))
-        .groupBy("news_id", F.xxhash64("word").alias("term"))
-        .agg(
-            F.collect_list("place").alias("places"),
-            F.expr(f"ln(sum(IF(place = 0, {TITLE_WEIGHT}, 1))) AS echo"),
-        )
+        .select("news_id", "place", F.xxhash64("word").alias("term"))
     )
-    best = (
-        lookup_join(uses, rarity, ["term"])
-        .selectExpr("news_id", "explode(places) AS place", "echo * rarity AS weight")
-        .where("place > 0")
+    same_word = Window.partitionBy("news_id", "term")
+    echoes = F.expr(f"sum(IF(place = 0, {TITLE_WEIGHT}, 1))").over(same_word)
+    return (
+        lookup_join(uses.withColumn("echoes", echoes).where("place > 0"), rarity, ["term"])
         .groupBy("news_id", "place")
-        .agg(F.expr("-round(sum(weight) / sqrt(count(*)), 6) AS demerit"))
+        .agg(F.expr("-round(sum(ln(echoes) * rarity) / sqrt(count(*)), 6) AS demerit"))
         .groupBy("news_id")
         .agg(F.expr("sort_array(collect_list(struct(demerit, place))).place AS ranking"))
     )
-    chosen = F.sort_array(F.slice(F.coalesce("ranking", F.array(F.lit(1))), 1, sentences))
-    extract = F.array_join(F.transform(chosen, lambda place: strip(F.try_element_at("parts", place))), " ")
-    made = wanted.join(best, "news_id", "left").select(
-        "news_id", F.coalesce(empty_to_null(extract), "title").alias("summary")
-    )
-    return articles.drop("summary").join(made.where("summary != ''"), "news_id").select(articles.columns)

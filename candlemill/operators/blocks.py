@@ -66,12 +66,14 @@ class Blocks:
     Attributes:
         keys: Columns that identify a group.
         order: Columns that order a group's rows, ascending and without ties.
+        hot: The groups that are split, if any.
         cuts: Per split group, the sorted places where its blocks start.
         most_cuts: The greatest number of cuts in one group.
     """
 
     keys: list[str]
     order: list[str]
+    hot: HotGroups | None = None
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
@@ -103,7 +105,7 @@ class Blocks:
         reach = max(before, after, 1)
         stride = max(reach, min(hot.piece_rows, max(_MIN_SAMPLES, _SAMPLES_PER_COPY * reach)))
         drawn = F.pmod(F.xxhash64(*keys, *order), F.lit(hot.piece_rows)) < stride
-        sample = attach(rows.where(drawn), hot.table, keys, "left_semi")
+        sample = attach(rows.where(hot.prefilter & drawn), hot.table, keys, "left_semi")
         along = Window.partitionBy(*keys).orderBy(*order)
         place = F.struct(*order)
         marks = sample.select(
@@ -126,6 +128,7 @@ class Blocks:
         return cls(
             keys,
             order,
+            hot,
             cuts=rows.sparkSession.createDataFrame(fixed, cuts.schema),
             most_cuts=pc.max(pc.list_value_length(fixed["_cuts"])).as_py(),
         )
@@ -163,13 +166,14 @@ class Blocks:
             F.when(serves_previous, block - 1).otherwise(block),
             F.when(serves_next, block + 1).otherwise(block),
         )
+        is_whole = F.isnull("_cuts")
         spread = placed.select(
-            *rows.columns, F.when(F.isnotnull("_cuts"), block).alias("_origin"), homes.alias("_homes")
-        ).select(*rows.columns, "_origin", F.explode_outer("_homes").alias("_home"))
-        return spread.select(
-            *rows.columns,
-            F.when(F.isnotnull("_origin"), F.col("_home")).alias(BLOCK),
-            F.expr("_origin IS NULL OR _origin = _home").alias(OWN),
+            *rows.columns, BLOCK, F.explode_outer(F.when(~is_whole, homes)).alias("_home")
+        )
+        return spread.selectExpr(
+            *(f"`{name}`" for name in rows.columns),
+            f"_home AS {BLOCK}",
+            f"(_home = {BLOCK}) IS NOT FALSE AS {OWN}",
         )
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
@@ -177,7 +181,8 @@ class Blocks:
 
         A :attr:`window` leaves rows in this very layout, so after one it costs no shuffle or sort.
         """
-        return rows.repartition(*self.block_keys).sortWithinPartitions(*self.block_keys, *self.order)
+        together = rows.repartition(*self.block_keys)
+        return together.sortWithinPartitions(*self.block_keys, *self.order)
 
     def trim(self, rows: DataFrame) -> DataFrame:
         """Drop the context copies, once the look-backs and look-aheads are computed."""
@@ -189,7 +194,7 @@ class Blocks:
 
     def split_rows(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of split groups, the only ones a correction has to read."""
-        return rows.where(F.isnotnull(BLOCK))
+        return rows.where(self.hot.prefilter & F.isnotnull(BLOCK))
 
     def accumulate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates over each whole group to assigned, trimmed rows."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def descending(whole_number: str) -> Column:
-    """Reverse an integer column's order for :func:`keep_first`; unlike negation, never overflows."""
+    """Reverse an integer column's order for :func:`keep_first`. Negation could overflow."""
     return F.bitwise_not(whole_number)
 
 

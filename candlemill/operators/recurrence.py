@@ -64,26 +64,27 @@ def with_states(
         rows = attach(rows, starts, blocks.block_keys)
         rows = rows.withColumn("_seed", F.coalesce("_start", "_seed")).drop("_start")
 
-    opening_seed = F.when(F.row_number().over(blocks.window) == 1, F.col("_seed"))
-    ordered = blocks.laid_out(rows.withColumn("_seed", opening_seed))
+    state_type = StructType([StructField(name, DoubleType()) for name in recurrence.state])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(state_type)
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         last_state = None
-        for batch in batches:
-            opens = _to_numpy(batch["_seed"].is_valid())
-            seeds = _to_numpy(batch["_seed"].flatten()).reshape(-1, len(recurrence.state))
+        for opening_seeds, *inputs in batches:
+            opens = _to_numpy(opening_seeds.is_valid())
+            seeds = _to_numpy(opening_seeds.flatten()).reshape(-1, len(recurrence.state))
             if not opens[0]:
                 opens[0], seeds = True, np.vstack([last_state, seeds])
-            inputs = (_to_numpy(batch[name]) for name in recurrence.inputs)
-            states = recurrence.advance(opens, seeds, *inputs)
+            states = recurrence.advance(opens, seeds, *map(_to_numpy, inputs))
             last_state = states[-1]
-            result = batch.drop_columns("_seed")
-            for name, values in zip(recurrence.state, states.T, strict=True):
-                result = result.append_column(name, pa.array(values, from_pandas=True))
-            yield result
+            columns = [pa.array(values, from_pandas=True) for values in states.T]
+            yield pa.StructArray.from_arrays(columns, names=recurrence.state)
 
-    added = [StructField(name, DoubleType()) for name in recurrence.state]
-    return ordered.mapInArrow(run, StructType([*ordered.drop("_seed").schema, *added]))
+    # Only the inputs cross to Python, however wide the rows are. Marking the function as
+    # nondeterministic keeps the optimizer from moving filters or dropping the sort below it.
+    state = run.asNondeterministic()("_seed", *recurrence.inputs)
+    opening_seed = F.when(F.row_number().over(blocks.window) == 1, F.col("_seed"))
+    ordered = blocks.laid_out(rows.withColumn("_seed", opening_seed))
+    return ordered.withColumn("_state", state).select("*", "_state.*").drop("_seed", "_state")
 
 
 def _block_starts(rows: DataFrame, blocks: Blocks, recurrence: Recurrence) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_ROWS_SETTING = "spark.candlemill.blockRows"
@@ -10,6 +10,7 @@ BROADCAST_ROWS_SETTING = "spark.candlemill.broadcastRows"
 
 # Hot groups are cut into about this many pieces in all, which bounds every table of pieces.
 MAX_PIECES = 16_384
+_MOST_PREFILTER_VALUES = 200
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -34,10 +35,12 @@ class HotGroups:
     Attributes:
         table: Their keys and the number of ``_pieces`` each needs; at most MAX_PIECES rows.
         piece_rows: The rows meant for one piece. No group outside ``table`` is larger.
+        prefilter: A condition that all their rows meet, simple enough for a scan to skip by.
     """
 
     table: DataFrame
     piece_rows: int
+    prefilter: Column
 
 
 def find_hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
@@ -56,7 +59,13 @@ def find_hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
     table = spark.createDataFrame(largest, sizes.schema).selectExpr(
         *keys, f"CAST(ceil(_rows / {piece_rows}) AS int) AS _pieces"
     )
-    return HotGroups(table, piece_rows)
+    return HotGroups(table, piece_rows, _prefilter(keys[0], largest[keys[0]].unique().to_pylist()))
+
+
+def _prefilter(column: str, values: list) -> Column:
+    if len(values) <= _MOST_PREFILTER_VALUES and all(isinstance(value, str) for value in values):
+        return F.col(column).isin(values)
+    return F.lit(True)
 
 
 def attach(rows: DataFrame, bounded: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

@@ -72,7 +72,8 @@ def narrow_to_ranges(rows: DataFrame, ranges: DataFrame, keys: list[str]) -> Dat
     rows = rows.where(ts.between(*(F.lit(end).cast("timestamp_ntz") for end in (earliest, latest))))
     if n_keys > broadcast_rows(rows.sparkSession):
         return rows
-    return rows.join(F.broadcast(spans), keys).where("ts BETWEEN _from AND _to").select(rows.columns)
+    matched = rows.join(F.broadcast(spans), keys)
+    return matched.where("ts BETWEEN _from AND _to").select(rows.columns)
 
 
 def range_stats(ranges: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:

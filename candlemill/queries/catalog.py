@@ -61,4 +61,4 @@ def screen_factors(spark: SparkSession, folder: str, threshold: float = 0.0) ->
 
 def factor_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Which factors each factor builds on, directly or through others."""
-    return lineage(read_table(spark, folder, FACTOR_MASTER), read_table(spark, folder, CATALOG_EDITS))
+    return lineage(*(read_table(spark, folder, spec) for spec in (FACTOR_MASTER, CATALOG_EDITS)))

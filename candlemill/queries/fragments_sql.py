@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that several statements share."""
 
-WHITE_SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+WHITE_SPACE = r"[\t-\r\x{85}\pZ]"
 INTRADAY = "['1min', '5min', '15min', '30min', '60min']"
 INTERVALS = "['1min', '5min', '15min', '30min', '60min', '1day', '1week']"
 INTERVAL_MINUTES = f"[1, 5, 15, 30, 60, 1440, 10080][list_position({INTERVALS}, bar_interval)]"

@@ -21,7 +21,7 @@ def learn_news_impact(
 ) -> DataFrame:
     """The judged articles from the cutoff on, with the impact predicted from earlier ones."""
     examples = materialize(
-        labelled_examples(read_table(spark, folder, NEWS_IMPACT), read_table(spark, folder, NEWS_MASTER))
+        labelled_examples(*(read_table(spark, folder, spec) for spec in (NEWS_IMPACT, NEWS_MASTER)))
     )
     is_past = before_date("ts", cutoff)
     later = examples.where(~is_past)
@@ -49,8 +49,10 @@ def learn_next_return(
     return later.select("ticker", "ts", "next_return", model.prediction().alias("predicted_return"))
 
 
-def forecast_volatility(spark: SparkSession, folder: str, cutoff: date = date(2025, 11, 1)) -> DataFrame:
-    """The daily bars from the cutoff on, with their next five bars' true and forecast volatility."""
+def forecast_volatility(
+    spark: SparkSession, folder: str, cutoff: date = date(2025, 11, 1)
+) -> DataFrame:
+    """The daily bars from the cutoff on, with the true and the forecast volatility to come."""
     examples = materialize(volatility.volatility_examples(read_table(spark, folder, PRICE_VOLUME)))
     model = volatility.train(examples, cutoff)
     later = examples.where(F.isnotnull("realized") & ~before_date("ts", cutoff))

@@ -144,7 +144,8 @@ DECODE_FINNHUB_BARS = _bars(
 
 DECODE_POLYGON_BARS = _bars(
     _fields(
-        _items(PRICE_VERDICTS, "polygon", {"item": "json_extract(j, '$.results[*]')"}), **_SHORT_KEYS
+        _items(PRICE_VERDICTS, "polygon", {"item": "json_extract(j, '$.results[*]')"}),
+        **_SHORT_KEYS,
     ),
     _epoch("ts", 1000),
 )
@@ -225,6 +226,7 @@ SELECT ticker, bar_interval, ts, count(*)::int AS n_providers,
        min(close) = max(close) AS agree
 FROM (
     SELECT b.*, provider FROM ({VENDOR_BARS}) b JOIN payloads USING (payload_seq)
-    QUALIFY payload_seq = max(payload_seq) OVER (PARTITION BY b.ticker, b.bar_interval, ts, provider)
+    QUALIFY payload_seq
+        = max(payload_seq) OVER (PARTITION BY b.ticker, b.bar_interval, ts, provider)
 ) GROUP BY ticker, bar_interval, ts HAVING count(*) >= 2
 """

@@ -11,6 +11,7 @@ from candlemill.schemas import (
     PRICE_CALLS,
     PRICE_VOLUME,
     REQUESTS,
+    RETRY_CALLS,
     WATCHLIST,
 )
 from candlemill.session import scratch_path
@@ -92,6 +93,20 @@ def plan_watchlist_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(PRICE_CALLS).withColumnRenamed("request_id", "entry_id")
 
 
+def plan_watchlist_news(spark: SparkSession, folder: str) -> DataFrame:
+    """The vendor calls for the watchlist's valid news wishes."""
+    store = Store.scratch_copy(spark, folder)
+    backfill.plan_watchlist_news_calls(store, read_table(spark, folder, WATCHLIST))
+    return store.read(NEWS_CALLS).withColumnRenamed("request_id", "entry_id")
+
+
+def plan_compact_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls that ask again, for the latest bars only, where the full size was refused."""
+    store = Store.scratch_copy(spark, folder)
+    backfill.plan_compact_retries(store, read_table(spark, folder, PAYLOADS))
+    return store.read(RETRY_CALLS).drop("side", "bar_interval", "from_text", "to_text")
+
+
 def ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The bar table after serving all price requests, with each bar's ``origin``."""
     store = Store.scratch_copy(spark, folder)

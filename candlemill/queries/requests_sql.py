@@ -3,7 +3,7 @@
 from candlemill.queries import fragments_sql as sql
 from candlemill.queries.bars_sql import RESAMPLE_DAILY, RESAMPLE_WEEKLY
 from candlemill.queries.factors_sql import long_form
-from candlemill.queries.payloads_sql import PRICE_VERDICTS, VENDOR_BARS
+from candlemill.queries.payloads_sql import PRICE_VERDICTS, QUARANTINE_PRICE_PAYLOADS, VENDOR_BARS
 
 _PRICE_VENDORS = "('alpha_vantage', 'twelve_data', 'finnhub', 'polygon')"
 _NEWS_VENDORS = "('alpha_vantage', 'finnhub', 'marketaux', 'newsapi')"
@@ -175,8 +175,7 @@ def _news_bound(ts: str) -> str:
         ELSE strftime({ts}, '%Y-%m-%d') END"""
 
 
-BUILD_NEWS_MANIFEST = f"""
-SELECT request_id, provider,
+_NEWS_PARAMETERS = f"""provider,
        replace(if(provider = 'newsapi', 'X stock OR X earnings OR X market', 'X'),
                'X', upper(ticker)) AS search_text,
        {_news_bound("start_ts")} AS from_text, {_news_bound("end_ts")} AS to_text,
@@ -186,9 +185,26 @@ SELECT request_id, provider,
        CASE provider WHEN 'alpha_vantage' THEN 'function=NEWS_SENTIMENT'
            WHEN 'marketaux' THEN 'filter_entities=true&language=en'
            WHEN 'newsapi' THEN 'language=en&sortBy=publishedAt' END AS call_options
+"""
+
+BUILD_NEWS_MANIFEST = f"""
+SELECT request_id, {_NEWS_PARAMETERS}
 FROM requests WHERE kind = 'news' AND provider IN {_NEWS_VENDORS}
 """
 
+PLAN_WATCHLIST_NEWS = f"""
+SELECT entry_id, {_NEWS_PARAMETERS} FROM ({RESOLVE_NEWS_REQUESTS}) WHERE status = 'ok'
+"""
+
+PLAN_COMPACT_RETRIES = f"""
+WITH judged AS (FROM ({QUARANTINE_PRICE_PAYLOADS}) JOIN payloads USING (payload_seq))
+SELECT DISTINCT request_id, provider, upper(ticker) AS ticker, start_ts AS range_start,
+       end_ts AS range_end, bar_interval AS interval_code, 'compact' AS output_size,
+       'function=TIME_SERIES_INTRADAY' AS call_options
+FROM judged
+WHERE retry_compact AND request_id NOT IN (SELECT request_id FROM judged WHERE verdict = 'ok')
+"""
+
 PLAN_WATCHLIST_BACKFILL = f"""
 WITH entries AS MATERIALIZED (
     SELECT *, entry_id AS request_id FROM ({RESOLVE_PRICE_REQUESTS}) WHERE status = 'ok'

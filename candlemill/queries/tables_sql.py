@@ -5,7 +5,8 @@ from candlemill.queries.fragments_sql import BAR_COLUMNS
 
 def _preview(table: str, order: str, columns: str = "*") -> str:
     return f"""
-    SELECT row_number() OVER (ORDER BY {order}) AS row_no, {columns} FROM {table} QUALIFY row_no <= 20
+    SELECT row_number() OVER (ORDER BY {order}) AS row_no, {columns}
+    FROM {table} QUALIFY row_no <= 20
     """
 
 
@@ -21,12 +22,14 @@ TOP_NEWS_IMPACT = _preview("news_impact", "news_id, ticker, impact")
 
 QUERY_TABLES = """
 SELECT ticker, n_bars,
-       (SELECT count(DISTINCT factor_name) FROM factor_values v JOIN factor_master USING (factor_name)
+       (SELECT count(DISTINCT factor_name)
+        FROM factor_values v JOIN factor_master USING (factor_name)
         WHERE v.ticker = t.ticker AND bar_interval = '1day'
           AND historical_sharpe >= 0.5 AND NOT isnan(historical_sharpe)) AS n_good_factors,
        (SELECT count(DISTINCT news_id) FROM news_impact i JOIN news_master USING (news_id)
         WHERE i.ticker = t.ticker AND impact = 1) AS n_articles,
        (SELECT max(ts) FROM news_impact i JOIN news_master USING (news_id)
         WHERE i.ticker = t.ticker AND impact = 1) AS last_article_ts
-FROM (SELECT ticker, count(*) AS n_bars FROM price_volume WHERE bar_interval = '1day' GROUP BY ALL) t
+FROM (SELECT ticker, count(*) AS n_bars
+      FROM price_volume WHERE bar_interval = '1day' GROUP BY ALL) t
 """

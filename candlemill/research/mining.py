@@ -8,20 +8,16 @@ there shows how much of the searched one is luck.
 
 import keyword
 import math
-import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.factors.builtin import IS_BUILTIN
-from candlemill.factors.compute import explode_values
 from candlemill.factors.evaluation import Evaluator
 from candlemill.factors.formulas import Workbook
-from candlemill.operators.skew import find_hot_groups
 from candlemill.research.performance import IS_DAILY, long_short_spreads, next_returns, sharpe_ratio
-from candlemill.research.sections import SECTION
 from candlemill.schemas import BAR_KEY
 from candlemill.session import materialize
 
@@ -37,11 +33,36 @@ COMPARABLE_BUILTINS = (
     "close_position_in_range",
 )
 SEARCHED_SHARE = 0.7
-MIN_SEARCHED_PERIODS = 10
+MIN_PERIODS = 15
+SMOOTHING_BARS = 3
+
+
+class Blend(NamedTuple):
+    """A sum of signed terms such as ``- rank(rsi_14)``, of which some are smoothed together."""
+
+    plain: frozenset[str] = frozenset()
+    smoothed: frozenset[str] = frozenset()
+
+    @property
+    def formula(self) -> str:
+        """The blend in the formula language; equal blends have equal text."""
+
+        def total(terms: Iterable[str]) -> str:
+            return " ".join(sorted(terms)).removeprefix("+ ")
+
+        decayed = [f"+ decay({total(self.smoothed)}, {SMOOTHING_BARS})"] if self.smoothed else []
+        return total([*decayed, *self.plain])
+
+    def offspring(self, terms: Iterable[str]) -> Iterator["Blend"]:
+        """The blends one step away: with one more term, or smoothed."""
+        for term in set(terms) - self.plain - self.smoothed:
+            yield Blend(self.plain | {term}, self.smoothed)
+        if not self.smoothed:
+            yield Blend(smoothed=self.plain)
 
 
 class Candidate(NamedTuple):
-    """A scored formula and the generation that found it; existing factors are generation 0."""
+    """A scored formula and the generation that found it, which is 0 if it existed before."""
 
     formula: str
     generation: int
@@ -67,8 +88,8 @@ def widest_factors(factor_values: DataFrame, catalog: DataFrame, count: int = 12
 def search_factors(
     bars: DataFrame,
     factor_values: DataFrame,
-    existing: Iterable[str],
-    incumbents: Iterable[str] = (),
+    existing: Collection[str],
+    incumbents: Collection[str] = (),
     keep: int = 10,
     generations: int = 3,
     beam: int = 3,
@@ -86,52 +107,45 @@ def search_factors(
         beam: How many formulas are extended in each generation.
         ingredients: How many of the existing factors are blended in.
     """
-    daily = bars.where(IS_DAILY)
-    existing, incumbents = list(existing), list(incumbents)
-    book = Workbook()
-    for formula in [*existing, *incumbents]:
-        book.define(formula, formula)
-    evaluator = Evaluator(book, daily, factor_values.where(IS_DAILY))
-    outcomes = materialize(next_returns(daily).where("next_return IS NOT NULL").drop("next_ts"))
-    has_hot_times = find_hot_groups(outcomes, ["ts"]) is not None
-
-    def score(formulas: list[str], generation: int) -> list[Candidate]:
-        labels = {f"{generation}.{number}": formula for number, formula in enumerate(formulas)}
-        for label, formula in labels.items():
-            book.define(label, formula)
-        arrays = evaluator.arrays(labels).join(outcomes, BAR_KEY)
-        pairs = explode_values(arrays if has_hot_times else arrays.repartition("ts"), list(labels))
-        spreads = long_short_spreads(pairs, find_hot_groups(pairs, SECTION) if has_hot_times else None)
-        return [Candidate(labels[label], generation, *scores) for label, *scores in _sharpe_ratios(spreads).collect()]
-
-    strongest = sorted(score(existing, 0), key=lambda c: (-abs(c.evidence), c.formula))[:ingredients]
-    terms = [f"{'+' if c.evidence > 0 else '-'} rank({c.formula})" for c in strongest]
-    parents = [term.removeprefix("+ ") for term in terms[:beam]]
-    found: list[Candidate] = []
-    tried: set[frozenset[str]] = set()
+    score = _Scorer(bars.where(IS_DAILY), factor_values.where(IS_DAILY), [*existing, *incumbents])
+    known = score([*existing, *incumbents], 0)
+    found = [candidate for candidate in known if candidate.formula not in existing]
+    strongest = sorted(set(known) - set(found), key=lambda c: (-abs(c.evidence), c.formula))
+    terms = [f"{'+' if c.evidence > 0 else '-'} rank({c.formula})" for c in strongest[:ingredients]]
+
+    parents = [Blend(frozenset([term])) for term in terms[:beam]]
     for generation in range(1, generations + 1):
-        offspring = {_ingredients(f): f for f in [*_offspring(parents, terms), *incumbents]}
-        fresh = [formula for key, formula in offspring.items() if key not in tried]
-        if not fresh:
-            break
-        tried |= offspring.keys()
-        found = sorted(found + score(fresh, generation), key=lambda c: (-c.evidence, c.formula))
-        parents = [c.formula for c in found if c.generation == generation][:beam]
-    return found[:keep]
+        blends = {child.formula: child for parent in parents for child in parent.offspring(terms)}
+        scored = score(sorted(blends), generation)
+        parents = [blends[candidate.formula] for candidate in scored[:beam]]
+        found += [candidate for candidate in scored if candidate.formula not in incumbents]
+    return _best_first(found)[:keep]
+
+
+class _Scorer:
+    """Scores formulas that read no other inputs than those it was set up with."""
 
+    def __init__(self, bars: DataFrame, factor_values: DataFrame, formulas: list[str]):
+        self._book = Workbook()
+        for formula in formulas:
+            self._book.define(formula, formula)
+        self._evaluator = Evaluator(self._book, bars, factor_values)
+        outcomes = next_returns(bars).where("next_return IS NOT NULL").drop("next_ts")
+        self._outcomes = materialize(outcomes)
 
-def _offspring(parents: list[str], terms: list[str]) -> Iterable[str]:
-    for parent in parents:
-        yield from (f"{parent} {term}" for term in terms if term[2:] not in parent)
-        if "decay" not in parent:
-            yield f"decay({parent}, 3)"
+    def __call__(self, formulas: list[str], generation: int) -> list[Candidate]:
+        if not formulas:
+            return []
+        for formula in formulas:
+            self._book.define(formula, formula)
+        arrays = self._evaluator.arrays(formulas).join(self._outcomes.hint("merge"), BAR_KEY)
+        spreads = long_short_spreads(*self._evaluator.sections(arrays))
+        rows = _sharpe_ratios(spreads).collect()
+        return _best_first(Candidate(formulas[slot], generation, *scores) for slot, *scores in rows)
 
 
-def _ingredients(formula: str) -> frozenset[str]:
-    """The same for blends that differ only in the order of their terms."""
-    smoothed, _, plain = formula.rpartition(", 3)")
-    names = r"rank\((\w+)\)"
-    return frozenset([*(f"~{name}" for name in re.findall(names, smoothed)), *re.findall(names, plain)])
+def _best_first(candidates: Iterable[Candidate]) -> list[Candidate]:
+    return sorted(candidates, key=lambda candidate: (-candidate.evidence, candidate.formula))
 
 
 def _sharpe_ratios(spreads: DataFrame) -> DataFrame:
@@ -143,8 +157,8 @@ def _sharpe_ratios(spreads: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_periods"),
             sharpe_ratio(F.expr("IF(searched, spread, NULL)")).alias("search_sharpe"),
-            sharpe_ratio(F.expr("IF(searched, NULL, spread)")),
-            sharpe_ratio(F.col("spread")),
+            sharpe_ratio(F.expr("IF(searched, NULL, spread)")).alias("holdout_sharpe"),
+            sharpe_ratio(F.col("spread")).alias("sharpe"),
         )
-        .where(f"search_sharpe IS NOT NULL AND n_periods * {SEARCHED_SHARE} >= {MIN_SEARCHED_PERIODS}")
+        .where(f"search_sharpe IS NOT NULL AND n_periods >= {MIN_PERIODS}")
     )

@@ -13,18 +13,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.numbers import clamp, is_finite
 from candlemill.functions.times import epoch_micros
 from candlemill.operators.ranking import number_rows
+from candlemill.operators.skew import lookup_join
 from candlemill.research.performance import IS_DAILY, next_returns
+from candlemill.schemas import SERIES
 from candlemill.session import materialize
 
 _SIGNATURE_BITS = 32
+_LARGEST_USUAL_MOVE = 0.1
+_MOST_USUAL_MOVES = 2.5
 _MICROS_PER_DAY = 86_400_000_000
 _PEER_SCHEMA = "ticker string, peer string, n_shared bigint, correlation double"
 
 
 def correlated_peers(
-    bars: DataFrame, peers: int = 5, min_shared: int = 30, tile: int = 256, signatures: int = 6
+    bars: DataFrame, peers: int = 5, min_shared: int = 30, tile: int = 512, signatures: int = 8
 ) -> DataFrame:
     """Up to ``peers`` tickers per ticker with the highest correlation of daily returns found.
 
@@ -35,14 +40,7 @@ def correlated_peers(
         tile: How many tickers are compared at once.
         signatures: How many signature orders to try. More of them find better peers.
     """
-    moves = next_returns(bars.where(IS_DAILY)).where("abs(next_return) < double('inf')")
-    point = F.struct(epoch_micros(F.col("next_ts")).alias("at"), F.col("next_return").alias("move"))
-    # A year of one ticker is the unit that travels, which keeps rows few and their size bounded.
-    years = materialize(
-        moves.groupBy("ticker", "bar_interval", F.year("next_ts"))
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .selectExpr("ticker", "points.at AS times", "points.move AS moves")
-    )
+    years = materialize(_ticker_years(bars))
     places = materialize(_places(years, min_shared, signatures))
     tiles = number_rows(places, ["ordering"], ["place", "ticker"], "number").selectExpr(
         "ticker", "ordering", f"(number - 1) DIV {tile} AS tile"
@@ -52,7 +50,8 @@ def correlated_peers(
         return _best_in_tile(members, peers, min_shared)
 
     found = (
-        years.join(tiles, "ticker")
+        years.drop("traits")
+        .join(tiles, "ticker")
         .groupBy("ordering", "tile")
         .applyInArrow(search, _PEER_SCHEMA)
         .repartition("ticker")
@@ -60,24 +59,69 @@ def correlated_peers(
         .agg(F.max("correlation").alias("correlation"))
     )
     best_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
-    return found.withColumn("_n", F.row_number().over(best_first)).where(f"_n <= {peers}").drop("_n")
+    numbered = found.withColumn("place", F.row_number().over(best_first))
+    return numbered.where(f"place <= {peers}").drop("place")
+
+
+def _ticker_years(bars: DataFrame) -> DataFrame:
+    """Per ticker and year, arrays of its ``times``, its ``moves`` and their ``traits``.
+
+    A year is the unit that travels, which keeps rows few and their size bounded. A trait is what
+    sets a move apart: it is scaled to the ticker's usual size and limited, so that no spike
+    decides a signature, less the market's move, and weighted by how many tickers trade then.
+    """
+    year = Window.partitionBy(*SERIES, "year")
+    usual = F.expr(f"avg(least(abs(move), {_LARGEST_USUAL_MOVE}))").over(year)
+    scaled = F.coalesce(F.try_divide("move", usual), F.lit(0.0))
+    moves = materialize(
+        next_returns(bars.where(IS_DAILY))
+        .where(is_finite("next_return"))
+        .select(*SERIES, F.year("next_ts"), epoch_micros(F.col("next_ts")), "next_return")
+        .toDF(*SERIES, "year", "at", "move")
+        .withColumn("scaled", scaled)
+        .withColumn("scaled", clamp(F.col("scaled"), -_MOST_USUAL_MOVES, _MOST_USUAL_MOVES))
+    )
+    market = moves.groupBy("at").agg(F.avg("scaled").alias("common"), F.count("*").alias("crowd"))
+    point = F.expr("struct(at, move, (scaled - common) * crowd AS trait)")
+    return (
+        lookup_join(moves, materialize(market), ["at"])
+        .groupBy("ticker", "year")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .selectExpr("ticker", "points.at AS times", "points.move AS moves", "points.trait AS traits")
+    )
 
 
 def _places(years: DataFrame, min_shared: int, signatures: int) -> DataFrame:
     """Each comparable ticker's sort key ``place`` in each ``ordering``."""
     n_planes = signatures * _SIGNATURE_BITS
 
-    def place(ticker: pa.Table) -> pa.Table:
-        times, moves = (pc.list_flatten(ticker[name]).to_numpy() for name in ("times", "moves"))
-        # Signs, not sizes, so that one spike does not decide a signature.
-        sides = np.sign(moves) @ _hyperplanes(times, n_planes) > 0
-        keys = sides.reshape(signatures, -1) @ (1 << np.arange(_SIGNATURE_BITS))
-        days, clocks = np.divmod([times.min(), times.max()], _MICROS_PER_DAY)
-        keys = np.append(keys, (clocks << 24) + days) if len(times) >= min_shared else keys[:0]
-        names = pa.repeat(ticker["ticker"][0], len(keys))
-        return pa.table({"ticker": names, "ordering": np.arange(len(keys)), "place": keys})
-
-    return years.groupBy("ticker").applyInArrow(place, "ticker string, ordering long, place long")
+    @F.pandas_udf("array<double>")
+    def project(times: pd.Series, traits: pd.Series) -> pd.Series:
+        return times.combine(traits, lambda at, trait: trait @ _hyperplanes(at, n_planes))
+
+    bit = f"shiftleft(CAST(height > 0 AS bigint), plane % {_SIGNATURE_BITS})"
+    by_returns = (
+        years.select("ticker", F.posexplode(project("times", "traits")).alias("plane", "height"))
+        .groupBy("ticker", "plane")
+        .agg(F.sum("height").alias("height"))
+        .groupBy("ticker", F.expr(f"plane DIV {_SIGNATURE_BITS} AS ordering"))
+        .agg(F.expr(f"bit_or({bit}) AS place"))
+    )
+    spans = (
+        years.groupBy("ticker")
+        .agg(
+            F.expr("sum(size(times)) AS n_moves"),
+            F.expr("array(min(array_min(times)), max(array_max(times))) AS ends"),
+        )
+        .where(f"n_moves >= {min_shared}")
+    )
+    # By the clock a series is labelled on, then by the date it starts or ends.
+    by_calendar = spans.selectExpr("ticker", "posexplode(ends) AS (side, at)").selectExpr(
+        "ticker",
+        f"{signatures} + side AS ordering",
+        f"shiftleft(pmod(at, {_MICROS_PER_DAY}), 24) + at DIV {_MICROS_PER_DAY} AS place",
+    )
+    return by_returns.join(spans, "ticker", "left_semi").unionByName(by_calendar)
 
 
 def _hyperplanes(times: np.ndarray, count: int) -> np.ndarray:
@@ -90,7 +134,8 @@ def _hyperplanes(times: np.ndarray, count: int) -> np.ndarray:
 
 def _best_in_tile(members: pa.Table, peers: int, min_shared: int) -> pa.Table:
     tickers = members["ticker"].unique().sort()
-    owner = np.repeat(pc.index_in(members["ticker"], tickers), pc.list_value_length(members["times"]))
+    lengths = pc.list_value_length(members["times"])
+    owner = np.repeat(pc.index_in(members["ticker"], tickers), lengths)
     _, slot, holders = np.unique(
         pc.list_flatten(members["times"]), return_inverse=True, return_counts=True
     )

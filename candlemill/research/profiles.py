@@ -85,5 +85,9 @@ def series_inventory(store: Store) -> DataFrame:
     return (
         bars.union(values)
         .groupBy("table_name", *SERIES)
-        .agg(F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
     )

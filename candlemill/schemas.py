@@ -188,6 +188,7 @@ PRICE_CALLS = TableSpec(
     },
     key=("request_id", "side"),
 )
+RETRY_CALLS = TableSpec("retry_calls", PRICE_CALLS.columns, key=PRICE_CALLS.key)
 NEWS_CALLS = TableSpec(
     "news_calls",
     {
@@ -245,3 +246,17 @@ VENDOR_HEALTH = TableSpec(
     },
     key=("provider", "kind", "hour_start"),
 )
+
+JOB_TABLES = (
+    REJECTED_PAYLOADS,
+    REJECTED_ROWS,
+    REFUSED_EDITS,
+    PRICE_CALLS,
+    RETRY_CALLS,
+    NEWS_CALLS,
+    PRICE_RUNS,
+    LIVE_BARS,
+    LIVE_DAILY_BARS,
+    LIVE_MACD,
+    VENDOR_HEALTH,
+)

@@ -45,7 +45,8 @@ def _items(vendor: str) -> Column:
     if vendor != vendors.FINNHUB:
         return items
     # Finnhub takes no limit with the call, so the request's limit applies here.
-    return F.slice(items, 1, F.expr(f"greatest(coalesce(max_items, {vendors.DEFAULT_NEWS_ITEMS}), 0)"))
+    limit = F.expr(f"greatest(coalesce(max_items, {vendors.DEFAULT_NEWS_ITEMS}), 0)")
+    return F.slice(items, 1, limit)
 
 
 def delivered_articles(
@@ -74,7 +75,7 @@ def delivered_articles(
             "published": switch("provider", {v: item[at.published] for v, at in layouts.items()}),
             "title": switch("provider", {v: item[at.title] for v, at in layouts.items()}),
             "source": outlet,
-            "body": switch("provider", {v: _first_filled(item, at.bodies) for v, at in layouts.items()}),
+            "body": switch("provider", {v: _body(item, at) for v, at in layouts.items()}),
         }
     ).drop("item")
     published = F.col("published")
@@ -82,8 +83,8 @@ def delivered_articles(
     return as_articles(with_parsed(fields, ts=ts), "payload_seq", "position")
 
 
-def _first_filled(item: Column, names: tuple[str, ...]) -> Column:
-    return F.coalesce(*(empty_to_null(item[name]) for name in names))
+def _body(item: Column, layout: _Layout) -> Column:
+    return F.coalesce(*(empty_to_null(item[name]) for name in layout.bodies))
 
 
 def decode_articles(
@@ -91,4 +92,5 @@ def decode_articles(
 ) -> DataFrame:
     """One article per payload and id: the last in the body."""
     articles = delivered_articles(payloads, providers)
-    return keep_first(articles, ["payload_seq", "news_id"], [descending("position")]).drop("position")
+    last = keep_first(articles, ["payload_seq", "news_id"], [descending("position")])
+    return last.drop("position")

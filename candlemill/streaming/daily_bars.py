@@ -17,7 +17,9 @@ from candlemill.store import Store
 from candlemill.streaming.runner import start_stream
 
 
-def follow_daily_bars(store: Store, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_daily_bars(
+    store: Store, payloads: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``live_daily_bars`` rolled up from each intraday bar's first delivery.
 
     The intraday bars are kept in ``live_bars``, so a bar of any age counts exactly once. Only

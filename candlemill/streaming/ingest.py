@@ -7,15 +7,19 @@ what has been seen.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.bars.cleaning import first_deliveries
 from candlemill.plans.factors import refresh_series
 from candlemill.plans.news import ingest_payloads
-from candlemill.plans.prices import append_bar_batches
+from candlemill.plans.prices import insert_bars
+from candlemill.session import materialize
 from candlemill.sources.tables import fan_out
 from candlemill.store import Store
 from candlemill.streaming.runner import start_stream
 
 
-def follow_bar_batches(store: Store, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_bar_batches(
+    store: Store, raw_bars: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append the unseen bars of arriving batches and refresh the factors of their series."""
     return start_stream(raw_bars, store, "bar-batches", _append_and_refresh, every)
 
@@ -26,7 +30,8 @@ def follow_news(store: Store, payloads: DataFrame, every: str | None = None) ->
 
 
 def _append_and_refresh(store: Store, raw_bars: DataFrame, tag: str) -> None:
-    _, bars = append_bar_batches(store, fan_out(raw_bars, "seq"))
+    bars = materialize(first_deliveries(fan_out(raw_bars, "seq")))
+    insert_bars(store, bars, "batch")
     # Every series of the batch, not just those with new bars: a replay inserts nothing, yet its
     # factors may still be stale.
     refresh_series(store, bars, tag=tag)

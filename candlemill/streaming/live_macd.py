@@ -37,7 +37,8 @@ def advance_series(current: DataFrame, bars: DataFrame) -> DataFrame:
     accepted = blocks.accumulate(known, seen=running_max(F.col("ts"), inclusive=False)).where(
         "(ts <= greatest(seen, before.last_ts)) IS NOT TRUE"
     )
-    resumed = F.expr("nvl2(before, array(before.ema_12, before.ema_26, before.macd_signal, 0), NULL)")
+    means = "array(before.ema_12, before.ema_26, before.macd_signal, 0)"
+    resumed = F.expr(f"nvl2(before, {means}, NULL)")
     advanced = (
         with_macd(accepted, blocks, MacdMeans(), resumed)
         .groupBy(*SERIES)

@@ -26,7 +26,9 @@ def hourly_health(payloads: DataFrame) -> DataFrame:
     )
 
 
-def follow_vendor_health(store: Store, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_vendor_health(
+    store: Store, payloads: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Upsert the hours that change into ``vendor_health``.
 
     There is no watermark, because a payload that lands days late still counts. The state grows

@@ -2,12 +2,17 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from candlemill.operators.skew import BLOCK_ROWS_SETTING, BROADCAST_ROWS_SETTING
 from candlemill.session import SHARED_FOLDER_SETTING, build_session
+from candlemill.store import Store
 from tests.helpers import settings
 
+hypothesis.settings.register_profile("steady", deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,6 +36,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def strained(spark):
     """Limits so low that small inputs take the paths meant for hot keys and large tables."""

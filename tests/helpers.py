@@ -1,17 +1,22 @@
 """Building small tables and comparing results."""
 
+import io
+import json
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
-from datetime import datetime
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import INPUT_TABLES, STORE_TABLES, TableSpec, ddl
+from candlemill.store import Table
 
 ALL_TABLES = (*STORE_TABLES, *INPUT_TABLES)
 
@@ -45,7 +50,9 @@ def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping | tuple]) ->
     return pa.Table.from_pylist(records, schema)
 
 
-def frame(spark: SparkSession, schema: TableSpec | str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: TableSpec | str, rows: Iterable[Mapping | tuple]
+) -> DataFrame:
     """A frame with a declared table's columns, or those of a text like ``"a int, b string"``."""
     columns = dict(map(str.split, schema.split(","))) if isinstance(schema, str) else schema.columns
     return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
@@ -92,3 +99,86 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
+
+
+def daily_bars(ticker: str, closes: Iterable[float | None], **fields) -> list[dict]:
+    """Bars on consecutive days from 2025-01-01 around the given closes."""
+    return [
+        {
+            "ticker": ticker,
+            "bar_interval": "1day",
+            "ts": at("2025-01-01") + timedelta(days=day),
+            "open": close,
+            "high": None if close is None else close + 1,
+            "low": None if close is None else close - 1,
+            "close": close,
+            "volume": 100 + day,
+            **fields,
+        }
+        for day, close in enumerate(closes)
+    ]
+
+
+def text_bar(seq: int, batch_id: int, ts: str, close: object = 10, **fields) -> dict:
+    """A row of ``raw_bars`` whose four prices are all ``close``."""
+    prices = dict.fromkeys(["open", "high", "low", "close"], None if close is None else str(close))
+    series = {"ticker": "abc", "bar_interval": "1day"}
+    return {"seq": seq, "batch_id": batch_id, "ts": ts, "volume": "1", **series, **prices, **fields}
+
+
+def request(request_id: int, start: str, end: str, **fields) -> dict:
+    """A row of ``requests``, by default for the daily bars of ABC."""
+    return {
+        "request_id": request_id,
+        "kind": "price",
+        "provider": "twelve_data",
+        "ticker": "abc",
+        "bar_interval": "1day",
+        "start_ts": at(start),
+        "end_ts": at(end),
+        **fields,
+    }
+
+
+def payload(payload_seq: int, provider: str, body: object, **fields) -> dict:
+    """A row of ``payloads``. A body that is not text or None is written as JSON."""
+    return {
+        **request(payload_seq, "2020-01-01", "2030-01-01", provider=provider, bar_interval="1min"),
+        "payload_seq": payload_seq,
+        "fetched_at": at("2026-01-05 10:15"),
+        "http_status": 200,
+        "body": body if body is None or isinstance(body, str) else json.dumps(body),
+        **fields,
+    }
+
+
+def twelve_data_body(closes: Mapping[str, float]) -> dict:
+    """A Twelve Data response with a bar per time whose four prices are the given one."""
+    prices = ["open", "high", "low", "close"]
+    return {
+        "values": [
+            {"datetime": ts, "volume": 1, **dict.fromkeys(prices, close)}
+            for ts, close in closes.items()
+        ]
+    }
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+@contextmanager
+def stopping_before(table_name: str):
+    """Expect the job inside to die once it has written rows for a table but not committed them."""
+    commit = Table._commit
+
+    def stop_or_commit(table, **details):
+        if table.spec.name == table_name and details.get("change"):
+            raise RuntimeError("stopped for the test")
+        return commit(table, **details)
+
+    with patch.object(Table, "_commit", stop_or_commit):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
