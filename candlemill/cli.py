@@ -140,7 +140,7 @@ def _parameter(text: str) -> object:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlemill", description="Market-data jobs on Spark.")
     parser.add_argument("--store", required=True, help="the store's folder; created if absent")
-    parser.add_argument("--seed", help="folder of plain Parquet tables that a new store starts from")
+    parser.add_argument("--seed", help="folder of plain Parquet tables to start a new store from")
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
     parser.add_argument("--output", help="write a resulting table to this new Parquet folder")
     parser.add_argument("--rows", type=int, default=20, help="rows of a resulting table to print")

@@ -87,7 +87,8 @@ def _ticker_years(bars: DataFrame) -> DataFrame:
         lookup_join(moves, materialize(market), ["at"])
         .groupBy("ticker", "year")
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .selectExpr("ticker", "points.at AS times", "points.move AS moves", "points.trait AS traits")
+        .select("ticker", "points.at", "points.move", "points.trait")
+        .toDF("ticker", "times", "moves", "traits")
     )
 
 

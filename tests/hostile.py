@@ -54,7 +54,8 @@ def write_hostile_copy(source: str, target: Path) -> str:
                 row.update({name: hot[name] for name in hot_columns})
             for name, kind in spec.columns.items():
                 if draw.random() < 0.02:
-                    row[name] = _spoiled(row[name], kind, name in _NEVER_NULL.get(spec.name, []), draw)
+                    never_null = name in _NEVER_NULL.get(spec.name, [])
+                    row[name] = _spoiled(row[name], kind, never_null, draw)
         if spec.name in _WITHOUT_KEY:
             rows += draw.choices(rows, k=len(rows) // 10)
         tables[spec.name] = draw.sample(rows, len(rows))

@@ -108,7 +108,8 @@ def test_periods_are_parameters(spark):
     chosen = [indicators.MovingAverages((2,)), indicators.Macd(fast=1, slow=3, signal=3)]
     computed = wide_factors(bars, chosen)
     assert computed.columns[:6] == [*BAR_KEY, "sma_2", "ema_1", "ema_3"]
-    assert [row[1:] for row in tuples(computed, "ts", "sma_2", "ema_1", "ema_3", "macd_signal")] == [
+    in_order = tuples(computed, "ts", "sma_2", "ema_1", "ema_3", "macd_signal")
+    assert [row[1:] for row in in_order] == [
         (None, 10.0, 10.0, 0.0),
         (12.0, 14.0, 12.0, 1.0),
         (13.0, 12.0, 12.0, 0.5),

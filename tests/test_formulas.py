@@ -36,11 +36,12 @@ def by_pandas(close, volume, stored):
         return values.rank(axis=1, pct=True)
 
     def deviation(values, bars):
-        return values.rolling(bars).apply(lambda window: np.std(window - window[0], ddof=1), raw=True)
+        return values.rolling(bars).apply(lambda w: np.std(w - w[0], ddof=1), raw=True)
 
     gap, mean = close / close.shift() - 1, close.rolling(5).mean()
     chained = -gap.diff(2) * volume.rolling(3).mean()
-    decayed = chained.rolling(4).apply(lambda w: w @ [1, 2, 3, 4] / 10, raw=True) / (1 + stored.abs())
+    weighted = chained.rolling(4).apply(lambda w: w @ [1, 2, 3, 4] / 10, raw=True)
+    decayed = weighted / (1 + stored.abs())
     extent = close.rolling(3).max() - close.rolling(3).min() + 2
     return {
         "gap": gap,
@@ -64,13 +65,16 @@ def test_formulas_match_pandas(spark, tmp_path, either_path):
     values = [{**bar, "factor_name": "stored", "factor_value": draw.gauss()} for bar in bars[9:]]
     noise = [{**values[0], "factor_value": math.inf}, {**values[1], "ts": None}]
     catalog = [(name, formula, None, None) for name, formula in FORMULAS.items()]
-    folder = write_tables(tmp_path, price_volume=bars, factor_values=values + noise, factor_master=catalog)
+    folder = write_tables(
+        tmp_path, price_volume=bars, factor_values=values + noise, factor_master=catalog
+    )
 
     def table(rows, column):
         return pd.DataFrame(rows).pivot(index="ts", columns="ticker", values=column)
 
     frames = by_pandas(table(bars, "close"), table(bars, "volume"), table(values, "factor_value"))
-    expected = pd.concat({name: frame.stack() for name, frame in frames.items()}).dropna().sort_index()
+    stacked = {name: frame.stack() for name, frame in frames.items()}
+    expected = pd.concat(stacked).dropna().sort_index()
     found = evaluate_factor_formulas(spark, folder).toPandas()
     found = found.set_index(["factor_name", "ts", "ticker"]).factor_value.sort_index()
     assert found.index.tolist() == expected.index.tolist()

@@ -35,7 +35,8 @@ def price_inputs(tmp_path_factory):
     ]
     days = [f"2025-01-{day:02d}" for day in (3, 6, 7, 8, 10)]
     answers = [
-        payload(seq, "twelve_data", twelve_data_body(dict.fromkeys(days, close)), request_id=1, bar_interval="1day")
+        payload(seq, "twelve_data", twelve_data_body(dict.fromkeys(days, close)))
+        | {"request_id": 1, "bar_interval": "1day"}
         for seq, close in ((2, 9.0), (1, 8.0))
     ]
     new = {"ticker": "NEW", "bar_interval": "1day"}
@@ -58,7 +59,8 @@ def price_inputs(tmp_path_factory):
 
 def run_flow(spark, folder, path, run_id="first"):
     inputs = (f"{folder}/{name}.parquet" for name in ("requests", "payloads"))
-    return prices.run_price_flow(spark, *inputs, str(path), run_id, seed_path=folder, now=at("2025-02-01"))
+    now = at("2025-02-01")
+    return prices.run_price_flow(spark, *inputs, str(path), run_id, seed_path=folder, now=now)
 
 
 @pytest.fixture(scope="module")
@@ -87,12 +89,13 @@ def test_the_report_shows_which_series_were_refreshed(unbroken):
         ("NEW", "1day", 0, 1, 1, True, 7),
         ("NEW", "1week", 0, 0, 0, True, 0),
     ]
-    assert tuples(unbroken.read(schemas.REJECTED_PAYLOADS), "payload_seq", "verdict") == [(3, "http")]
+    rejected = unbroken.read(schemas.REJECTED_PAYLOADS)
+    assert tuples(rejected, "payload_seq", "verdict") == [(3, "http")]
     assert unbroken.read(FACTOR_MASTER).count() == 36
 
 
 @pytest.mark.parametrize("table", ["rejected_payloads", "factor_values", "price_runs"])
-def test_a_restarted_price_flow_ends_like_an_unbroken_one(spark, price_inputs, unbroken, store, table):
+def test_a_restarted_flow_ends_like_an_unbroken_one(spark, price_inputs, unbroken, store, table):
     with stopping_before(table):
         run_flow(spark, price_inputs, store.path)
     run_flow(spark, price_inputs, store.path)
@@ -113,8 +116,9 @@ def test_the_first_batch_wins_and_within_it_the_last_row(spark, store):
 
 
 def test_a_refresh_replaces_only_builtin_rows_of_series_with_bars(spark, store, either_path):
-    store.table(PRICE_VOLUME).append(frame(spark, PRICE_VOLUME, daily_bars("A", [1.0]) + daily_bars("B", [1.0])))
-    stale = [("A", "sma_50"), ("A", "SMA_50"), ("A", None), ("a", "obv"), ("B", "obv"), ("C", "obv")]
+    bars = daily_bars("A", [1.0]) + daily_bars("B", [1.0])
+    store.table(PRICE_VOLUME).append(frame(spark, PRICE_VOLUME, bars))
+    stale = [("A", "sma_50"), ("A", "SMA_50"), ("A", None), *((ticker, "obv") for ticker in "aBC")]
     rows = [(None, ticker, "1day", name, -7.0) for ticker, name in stale]
     store.table(FACTOR_VALUES).append(frame(spark, FACTOR_VALUES, rows))
     series = frame(spark, "ticker string, bar_interval string", [("A", "1day"), ("C", "1day")])
@@ -127,7 +131,9 @@ def test_a_refresh_replaces_only_builtin_rows_of_series_with_bars(spark, store,
 
 def test_a_custom_factor_is_published_once(spark, store):
     store.table(PRICE_VOLUME).append(frame(spark, PRICE_VOLUME, daily_bars("A", [1.0, 3.0, 7.0])))
-    factor = CustomFactor("Step (v1.0)", "delta", lambda past: F.col("close") - past.lag("close"), 1)
+    factor = CustomFactor(
+        "Step (v1.0)", "delta", lambda past: F.col("close") - past.lag("close"), reach=1
+    )
     store.table(FACTOR_MASTER)
     with stopping_before("factor_master"):
         publish_factor(store, factor)
@@ -136,7 +142,8 @@ def test_a_custom_factor_is_published_once(spark, store):
         publish_factor(store, factor)
     values = tuples(store.read(FACTOR_VALUES), "factor_name", "factor_value")
     assert values == [(factor.name, 2.0), (factor.name, 4.0)]
-    assert tuples(store.read(FACTOR_MASTER).drop("generation_time")) == [(factor.name, "delta", None)]
+    entries = store.read(FACTOR_MASTER).drop("generation_time")
+    assert tuples(entries) == [(factor.name, "delta", None)]
 
 
 def test_the_news_flow_keeps_the_first_copy_through_a_restart(spark, store, tmp_path):
@@ -153,11 +160,12 @@ def test_the_news_flow_keeps_the_first_copy_through_a_restart(spark, store, tmp_
 
 
 def test_a_batch_with_a_bad_impact_is_refused_whole(spark, store, either_path):
-    rows = [*[(1, "n", "a", 1)] * 30, (1, None, None, None), *[(2, "n", "B", 0)] * 30, (2, "n", "C", 2)]
+    rows = [(1, "n", "a", 1), (2, "n", "B", 0)] * 30 + [(1, None, None, None), (2, "n", "C", 2)]
     batches = frame(spark, schemas.IMPACT_BATCHES, rows)
     for _ in range(2):
         news.append_impact_batches(store, batches, tag="delivery")
-    assert tuples(store.read(schemas.NEWS_IMPACT).groupBy("ticker").count()) == [(None, 1), ("a", 30)]
+    counts = store.read(schemas.NEWS_IMPACT).groupBy("ticker").count()
+    assert tuples(counts) == [(None, 1), ("a", 30)]
     (reject,) = store.read(schemas.REJECTED_ROWS).collect()
     assert reject.reason == "bad_impact"
     assert '"ticker":"C"' in reject.row_json
@@ -165,7 +173,8 @@ def test_a_batch_with_a_bad_impact_is_refused_whole(spark, store, either_path):
 
 def test_a_watchlist_becomes_calls_and_rejects(spark, store):
     def entry(entry_id, **fields):
-        return {"entry_id": entry_id, "kind": "price", "entered_at": at("2026-01-20 08:00:00.9"), **fields}
+        now = at("2026-01-20 08:00:00.9")
+        return {"entry_id": entry_id, "kind": "price", "entered_at": now, **fields}
 
     rows = [
         entry(1),
@@ -176,7 +185,8 @@ def test_a_watchlist_becomes_calls_and_rejects(spark, store):
         entry(6, start_text="yesterday"),
     ]
     backfill.plan_watchlist_calls(store, frame(spark, schemas.WATCHLIST, rows))
-    calls = tuples(store.read(schemas.PRICE_CALLS), "request_id", "ticker", "range_start", "to_text")
+    manifest = store.read(schemas.PRICE_CALLS)
+    calls = tuples(manifest, "request_id", "ticker", "range_start", "to_text")
     assert calls == [
         (1, "AAPL", at("2025-10-12 08:00"), None),
         (2, "ABC", at("2024-12-06 23:59:59"), "2026-01-10"),

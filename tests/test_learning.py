@@ -61,7 +61,8 @@ def test_return_forecasts_rank_held_out_returns(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.1"
     predicted = learning.learn_next_return(spark, folder, model_path=str(tmp_path))
     later = "WHERE ts >= '2026-01-12' AND next_return IS NOT NULL"
-    expected = run_sql(folder, f"SELECT ticker, ts, next_return FROM ({research_sql.FACTOR_MATRIX}) {later}")
+    matrix = research_sql.FACTOR_MATRIX
+    expected = run_sql(folder, f"SELECT ticker, ts, next_return FROM ({matrix}) {later}")
     assert_same(predicted.drop("predicted_return"), expected)
     scored = predicted.toPandas()
     assert np.isfinite(scored.predicted_return).all()

@@ -43,16 +43,20 @@ def timed(spark, skewed):
     def bound():
         return moment(draw.choice(known)[1] + draw.choice([0, 0, 1]))
 
-    spans = [(draw.choice(["hot", "hot", "warm", "none", None]), bound(), bound()) for _ in range(60)]
-    spans += [("hot", moment(500), moment(900))] * 60 + [(k, moment(n), moment(n)) for k, n, _ in known[:5]]
-    rows = frame(spark, "key string, ts timestamp_ntz, value bigint", [(k, moment(n), v) for k, n, v in known])
+    keys = draw.choices(["hot", "hot", "warm", "none", None], k=60)
+    spans = [(key, bound(), bound()) for key in keys]
+    spans += [("hot", moment(500), moment(900))] * 60
+    spans += [(key, moment(n), moment(n)) for key, n, _ in known[:5]]
+    points = [(key, moment(n), value) for key, n, value in known]
+    rows = frame(spark, "key string, ts timestamp_ntz, value bigint", points)
     columns = "id int, key string, start_ts timestamp_ntz, end_ts timestamp_ntz"
     return rows, frame(spark, columns, [(i, *span) for i, span in enumerate(spans)])
 
 
 def test_neighbours_reach_across_cuts(skewed, either_path):
     found = ordered.with_neighbours(skewed, ["key"], ["n"], back=("n", -20), ahead=("n", 3))
-    plain = {"back": F.lag("n", 20).over(whole_group()), "ahead": F.lead("n", 3).over(whole_group())}
+    window = whole_group()
+    plain = {"back": F.lag("n", 20).over(window), "ahead": F.lead("n", 3).over(window)}
     assert_same(found, skewed.withColumns(plain))
 
 
@@ -181,7 +185,7 @@ def reachable(neighbours, start):
 
 def test_long_chains_and_hubs_become_one_group(spark, either_path):
     nodes = random.Random(3).sample(range(1000), 150)
-    labelled = [(node, f"link{(i + step) // 2}-{step}") for i, node in enumerate(nodes[:24]) for step in (0, 1)]
+    labelled = [(node, f"link{i + step}") for i, node in enumerate(nodes[:24]) for step in (0, 1)]
     labelled += [(node, "hub") for node in nodes[23:100]]
     labelled += [(node, f"pair{i // 2}") for i, node in enumerate(nodes[100:149])]
     neighbours = defaultdict(set)
@@ -198,6 +202,7 @@ def test_shortest_paths_through_cycles_and_shortcuts(spark):
     neighbours = defaultdict(set)
     for source, target in edges:
         neighbours[source].add(target)
-    expected = [(n, *path) for n in range(41) for path in reachable(neighbours, n).items() if path[1]]
+    paths = [(n, *path) for n in range(41) for path in reachable(neighbours, n).items()]
+    expected = [(source, target, depth) for source, target, depth in paths if depth]
     found = graphs.shortest_paths(frame(spark, "source int, target int", edges))
     assert tuples(found) == sorted(expected)

@@ -92,7 +92,8 @@ def test_http_failures_and_compact_retries(spark):
 def test_every_price_vendor_gives_the_same_bar(spark):
     numbers = [10, "12", 9.0, "1.1e1", 100.5]
     alpha_keys = ["1. open", "2. high", "3. low", "4. close", "5. volume"]
-    alpha, twelve, short = (dict(zip(keys, numbers, strict=True)) for keys in (alpha_keys, OHLCV, "ohlcv"))
+    spellings = alpha_keys, OHLCV, "ohlcv"
+    alpha, twelve, short = (dict(zip(keys, numbers, strict=True)) for keys in spellings)
     arrays = {key: [value, value] for key, value in short.items()}
     bodies = [
         ("alpha_vantage", {"Time Series (1min)": {"x": 5, "2026-01-02 09:30:00": alpha}}),

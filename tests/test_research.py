@@ -1,7 +1,6 @@
 """Estimates and searches against exact answers and planted signals."""
 
 import numpy as np
-import pytest
 
 from candlemill.factors.evaluation import compile_formulas
 from candlemill.plans.mining import mine_into_catalog
@@ -36,7 +35,8 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, data_root):
 
 def test_coverage_estimates_are_close(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    exact = sorted(tuple(row.values()) for row in run_sql(folder, research_sql.EXACT_STORE_COVERAGE).to_pylist())
+    counted = run_sql(folder, research_sql.EXACT_STORE_COVERAGE)
+    exact = sorted(tuple(row.values()) for row in counted.to_pylist())
     found = tuples(research.approx_store_coverage(spark, folder))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     np.testing.assert_allclose([row[3:] for row in found], [row[3:] for row in exact], rtol=0.02)
@@ -65,9 +65,11 @@ def test_peers_are_found_in_small_sectors_and_among_delisted_tickers(spark, tmp_
     returns = sectors[np.arange(400) % 50] + random.normal(0, 0.01, (400, 120))
     returns[7] = 0
     series = bars_with_returns(returns)
-    bars = [bar for n, rows in enumerate(series) for bar in (rows[:40] if n % 37 == 0 else rows[40:])]
+    listed = [rows[:40] if n % 37 == 0 else rows[40:] for n, rows in enumerate(series)]
+    bars = [bar for rows in listed for bar in rows]
     folder = write_tables(tmp_path, price_volume=bars)
-    assert_good_peers(correlated_peers(read_table(spark, folder, PRICE_VOLUME), tile=32), folder, 0.05)
+    found = correlated_peers(read_table(spark, folder, PRICE_VOLUME), tile=32)
+    assert_good_peers(found, folder, 0.05)
 
 
 def test_correlations_survive_large_offsets_and_constant_stretches(spark, tmp_path, either_path):
@@ -95,7 +97,8 @@ def test_mining_finds_a_planted_blend_and_keeps_ten(spark, tmp_path):
         for day, bar in enumerate(rows)
     ]
     own = [(name, None, None, None) for name in sorted([*signals, "mined_by_hand"])]
-    folder = write_tables(tmp_path, price_volume=sum(series, []), factor_values=values, factor_master=own)
+    bars = [bar for rows in series for bar in rows]
+    folder = write_tables(tmp_path, price_volume=bars, factor_values=values, factor_master=own)
     store = Store.scratch_copy(spark, folder)
 
     best, *others = mine_into_catalog(store).collect()

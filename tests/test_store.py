@@ -113,7 +113,8 @@ def test_bulk_append_goes_by_position_and_keeps_repeats(spark, store):
 
 
 @pytest.mark.parametrize(
-    ("impact", "reason"), [("2", "bad_impact"), ("high", "unconvertible"), ("9" * 12, "unconvertible")]
+    ("impact", "reason"),
+    [("2", "bad_impact"), ("high", "unconvertible"), ("9" * 12, "unconvertible")],
 )
 def test_one_bad_row_refuses_the_whole_frame(spark, store, impact, reason):
     rows = frame(spark, "a string, b string, c string", [("n", "A", None), ("n", "B", impact)])

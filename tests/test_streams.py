@@ -69,7 +69,8 @@ def test_a_stopped_stream_resumes_without_loss_or_repeat(spark, data_root, tmp_p
 def test_live_macd_splits_a_burst_in_one_series(spark, tmp_path, strained):
     def bar(seq):
         minute = seq - 70 if seq % 7 == 0 and seq > 70 else seq
-        return text_bar(seq, seq // 20, f"2026-01-02 {minute // 60:02d}:{minute % 60:02d}", seq % 13)
+        ts = f"2026-01-02 {minute // 60:02d}:{minute % 60:02d}"
+        return text_bar(seq, seq // 20, ts, close=seq % 13)
 
     only_late = [text_bar(900 + n, 7 * n, f"2026-01-0{5 - n}", ticker="LATE") for n in range(3)]
     folder = write_tables(tmp_path / "in", raw_bars=[*map(bar, range(300)), *only_late])

@@ -9,7 +9,8 @@ from tests.helpers import assert_same, frame, tuples
 
 
 def article(news_id, title, body, summary=""):
-    return news_id, None, summary, f"Provider: P\nTitle: {title}\nSource: S\nURL: u\n\n{body}".strip()
+    text = f"Provider: P\nTitle: {title}\nSource: S\nURL: u\n\n{body}"
+    return news_id, None, summary, text.strip()
 
 
 def test_blank_summaries_are_filled_from_the_whole_text(spark, store, either_path):
