@@ -30,7 +30,7 @@ def indicators_in_blocks(
     """
     reach = max(indicator.reach for indicator in indicators)
     blocks = Blocks.plan(bars, SERIES, ["ts"], before=reach)
-    rows = blocks.assign(usable_bars(bars))
+    rows = blocks.on_all_cores(blocks.assign(usable_bars(bars)))
     past = Lookback(blocks.window)
     for step in zip_longest(*(indicator.steps(past) for indicator in indicators), fillvalue={}):
         rows = rows.withColumns({name: value for part in step for name, value in part.items()})

@@ -36,19 +36,19 @@ class ImpactModel:
 
     @classmethod
     def train(
-        cls, examples: DataFrame, penalty: float = 0.003, passes: int = 25
+        cls, examples: DataFrame, penalty: float = 0.02, passes: int = 12
     ) -> "ImpactModel | None":
         """Fit on rows with ``full_text``, ``ticker`` and ``label``; None if there are none."""
         vectors = _with_features(examples).selectExpr("features", "label + 1 AS _class")
         vectors = materialize(vectors)
         if vectors.isEmpty():
             return None
-        # Without standardisation the penalty bears hardest on rare words such as names.
+        # The lasso half of the penalty drops the many words that say nothing, such as names.
         learner = LogisticRegression(
             labelCol="_class",
             family="multinomial",
             regParam=penalty,
-            standardization=False,
+            elasticNetParam=0.5,
             maxIter=passes,
         )
         return cls(learner.fit(vectors))

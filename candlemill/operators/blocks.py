@@ -26,6 +26,7 @@ OWN = "_own"
 # Sampled rows per block: enough for even blocks, and for copies to add about a sixteenth.
 _MIN_SAMPLES = 32
 _SAMPLES_PER_COPY = 16
+_FEW_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -176,6 +177,18 @@ class Blocks:
             f"(_home = {BLOCK}) IS NOT FALSE AS {OWN}",
         )
 
+    def on_all_cores(self, rows: DataFrame) -> DataFrame:
+        """Shuffle assigned rows for windows that cost far more than the rows' size suggests.
+
+        Adaptive execution merges partitions by size and would leave cores idle. It still does
+        the merging in a session that has many more partitions than cores.
+        """
+        spark = rows.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if partitions > _FEW_WAVES * spark.sparkContext.defaultParallelism:
+            return rows
+        return rows.repartition(partitions, *self.block_keys)
+
     def laid_out(self, rows: DataFrame) -> DataFrame:
         """Assigned rows with each block in one piece and in order, for a pass over partitions.
 

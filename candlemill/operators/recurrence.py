@@ -56,9 +56,9 @@ def with_states(
         recurrence: What to compute.
         resume_from: Per group, its state before these rows as an array; null if it starts here.
     """
-    fresh = F.array_repeat(F.lit(float("nan")), len(recurrence.state))
-    seed = fresh if resume_from is None else F.coalesce(resume_from, fresh)
-    rows = rows.withColumn("_seed", seed.cast(_NUMBERS))
+    # No seed is an empty array. Spark's Arrow writer takes quadratic time on runs of null arrays.
+    resumed = F.array() if resume_from is None else F.coalesce(resume_from, F.array())
+    rows = rows.withColumn("_seed", resumed.cast(_NUMBERS))
     if blocks.is_split:
         starts = _block_starts(blocks.split_rows(rows), blocks, recurrence)
         rows = attach(rows, starts, blocks.block_keys)
@@ -70,7 +70,7 @@ def with_states(
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         last_state = None
         for opening_seeds, *inputs in batches:
-            opens = _to_numpy(opening_seeds.is_valid())
+            opens = _to_numpy(opening_seeds.value_lengths()) > 0
             seeds = _to_numpy(opening_seeds.flatten()).reshape(-1, len(recurrence.state))
             if not opens[0]:
                 opens[0], seeds = True, np.vstack([last_state, seeds])
@@ -82,7 +82,12 @@ def with_states(
     # Only the inputs cross to Python, however wide the rows are. Marking the function as
     # nondeterministic keeps the optimizer from moving filters or dropping the sort below it.
     state = run.asNondeterministic()("_seed", *recurrence.inputs)
-    opening_seed = F.when(F.row_number().over(blocks.window) == 1, F.col("_seed"))
+    fresh = F.array_repeat(F.lit(np.nan), len(recurrence.state))
+    opening_seed = (
+        F.when(F.row_number().over(blocks.window) > 1, F.array())
+        .when(F.size("_seed") == 0, fresh)
+        .otherwise(F.col("_seed"))
+    )
     ordered = blocks.laid_out(rows.withColumn("_seed", opening_seed))
     return ordered.withColumn("_state", state).select("*", "_state.*").drop("_seed", "_state")
 
@@ -99,7 +104,7 @@ def _block_starts(rows: DataFrame, blocks: Blocks, recurrence: Recurrence) -> Da
 
     def chain(group: pa.Table) -> pa.Table:
         group = group.sort_by(BLOCK)
-        states = [np.array(group["_seed"][0].as_py(), float)]
+        states = [np.array(group["_seed"][0].as_py() or [np.nan] * len(recurrence.state))]
         for summary in group["_summary"].to_pylist()[:-1]:
             states.append(recurrence.skip(states[-1], np.array(summary, float)))
         return group.select(block_keys).append_column("_start", pa.array(states))

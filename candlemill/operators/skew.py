@@ -9,7 +9,7 @@ BLOCK_ROWS_SETTING = "spark.candlemill.blockRows"
 BROADCAST_ROWS_SETTING = "spark.candlemill.broadcastRows"
 
 # Hot groups are cut into about this many pieces in all, which bounds every table of pieces.
-MAX_PIECES = 16_384
+MAX_PIECES = 32_768
 _MOST_PREFILTER_VALUES = 200
 
 
@@ -68,6 +68,15 @@ def _prefilter(column: str, values: list) -> Column:
     return F.lit(True)
 
 
+def narrow_to_values(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """If ``wanted`` has only a few values in a text column, keep just the rows with those.
+
+    Unlike a join, the filter reaches the scan, which skips the files and row groups without them.
+    """
+    found = wanted.select(column).dropna().distinct().take(_MOST_PREFILTER_VALUES + 1)
+    return rows.where(_prefilter(column, [value for (value,) in found]))
+
+
 def attach(rows: DataFrame, bounded: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Broadcast a table with a row per hot group or piece onto the rows; null keys match."""
     renamed = {key: f"_hot_{key}" for key in keys}

@@ -15,7 +15,7 @@ from candlemill.operators.blocks import (
     running_max,
     running_sum,
 )
-from candlemill.operators.skew import broadcast_rows
+from candlemill.operators.skew import broadcast_rows, narrow_to_values
 
 # How events at one instant are ordered on a timeline.
 _BEFORE, _ROW, _AFTER = -1, 0, 1
@@ -72,7 +72,7 @@ def narrow_to_ranges(rows: DataFrame, ranges: DataFrame, keys: list[str]) -> Dat
     rows = rows.where(ts.between(*(F.lit(end).cast("timestamp_ntz") for end in (earliest, latest))))
     if n_keys > broadcast_rows(rows.sparkSession):
         return rows
-    matched = rows.join(F.broadcast(spans), keys)
+    matched = narrow_to_values(rows, ranges, keys[0]).join(F.broadcast(spans), keys)
     return matched.where("ts BETWEEN _from AND _to").select(rows.columns)
 
 

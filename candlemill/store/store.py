@@ -56,6 +56,12 @@ class Store:
         """A table's current rows."""
         return self.table(spec).read()
 
+    def tidy(self) -> None:
+        """Compact those of the tables used so far that many small changes have fragmented."""
+        for table in self._tables.values():
+            if table.needs_compaction():
+                table.compact()
+
     def sql(self, statement: str, parameters: Sequence[Any] = ()) -> DataFrame:
         """Run Spark SQL over the five tables, binding each ``?`` to the next parameter."""
         for spec in STORE_TABLES:

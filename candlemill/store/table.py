@@ -19,10 +19,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.skew import broadcast_rows, fits_broadcast, salted_join
+from candlemill.operators.skew import broadcast_rows, fits_broadcast, narrow_to_values, salted_join
 from candlemill.schemas import TableSpec, ddl
 from candlemill.store.files import Folder
 
+MANY_CHANGES = 50
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -128,6 +130,8 @@ class Table:
         if any(commit.rows or commit.adopted for commit in self._live()):
             stored, incoming = self.read().select(key), rows.select(key)
             if fits_broadcast(incoming):
+                if len(key) > 1:
+                    stored = narrow_to_values(stored, incoming, key[0])
                 stored = stored.join(F.broadcast(incoming), key, "left_semi")
             rows = rows.join(stored, key, "left_anti")
         return self.append(rows.sortWithinPartitions(*key), tag)
@@ -152,6 +156,16 @@ class Table:
         rows = self.read(provenance=True)
         return self.overwrite(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
+    def needs_compaction(self) -> bool:
+        """Whether the table has many changes that together wrote at least half its rows.
+
+        Compacting only then rewrites each row a bounded number of times on average. Adopted
+        files are of unknown size, so their first compaction is left to the user.
+        """
+        base, *changes = self._live()
+        is_fragmented = len(changes) >= MANY_CHANGES and not base.adopted
+        return is_fragmented and sum(change.rows for change in changes) >= base.rows
+
     def superseded_folders(self) -> list[str]:
         """Folders that only reads of old versions need, for a retention policy to expire."""
         current = self._live()[0].version

@@ -25,10 +25,15 @@ def start_stream(
         every: The trigger interval, such as ``"30 seconds"``. Without one, the stream takes what
             has landed and stops.
     """
+
+    def commit(batch: DataFrame, number: int) -> None:
+        apply_batch(store, batch, f"{name}:{number}")
+        store.tidy()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: apply_batch(store, batch, f"{name}:{number}"))
+        .foreachBatch(commit)
         .option("checkpointLocation", f"{store.path}/_streams/{name}")
         .trigger(**trigger)
         .start()
