@@ -2,13 +2,12 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.factors.builtin import BUILTIN_INDICATORS
-from candlemill.factors.indicators import Indicator, Lookback
+from candlemill.factors.indicators import Indicator, Lookback, side_by_side
 from candlemill.functions.numbers import finite, is_finite
 from candlemill.operators.blocks import Blocks
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, FACTOR_KEY, PRICES, SERIES
@@ -32,8 +31,8 @@ def indicators_in_blocks(
     blocks = Blocks.plan(bars, SERIES, ["ts"], before=reach)
     rows = blocks.on_all_cores(blocks.assign(usable_bars(bars)))
     past = Lookback(blocks.window)
-    for step in zip_longest(*(indicator.steps(past) for indicator in indicators), fillvalue={}):
-        rows = rows.withColumns({name: value for part in step for name, value in part.items()})
+    for step in side_by_side(*(indicator.steps(past) for indicator in indicators)):
+        rows = rows.withColumns(step)
     rows = blocks.trim(rows)
     for indicator in indicators:
         rows = indicator.finish(rows, blocks)

@@ -7,6 +7,9 @@ over n bars needs all n of them.
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import zip_longest
+from operator import add
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from candlemill.operators.blocks import Blocks, running_sum
 
 Steps = list[dict[str, Column]]
 
+_CHUNK_BARS = 5
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -36,6 +41,31 @@ class Lookback:
         complete = self.trailing(F.count(value), bars) == bars
         return F.when(complete, self.trailing(function(value), bars))
 
+    def means(self, column: str, *periods: int) -> Steps:
+        """Steps that add ``_<column>_mean_<n>``, equal to a :meth:`rolling` mean over n bars.
+
+        Spark adds up a sliding frame anew for every row. Summing short chunks first, and then
+        the chunks, reads far fewer values.
+        """
+        chunk = f"_{column}_chunk"
+
+        def mean(bars: int) -> Column:
+            chunked = bars - bars % _CHUNK_BARS
+            chunks = (self.lag(chunk, back) for back in range(0, chunked, _CHUNK_BARS))
+            singles = (self.lag(column, back) for back in range(chunked, bars))
+            return reduce(add, [*chunks, *singles], F.lit(0.0)) / bars
+
+        first = reduce(add, (self.lag(column, back) for back in range(_CHUNK_BARS)), F.lit(0.0))
+        return [{chunk: first}, {f"_{column}_mean_{n}": mean(n) for n in periods}]
+
+
+def side_by_side(*plans: Steps) -> Steps:
+    """Merge lists of steps into one; a column that several define is computed once."""
+    return [
+        {name: value for step in steps for name, value in step.items()}
+        for steps in zip_longest(*plans, fillvalue={})
+    ]
+
 
 class Indicator(ABC):
     """One or more factors that are computed together.
@@ -117,8 +147,8 @@ class MovingAverages(Indicator):
         return max(self.periods) - 1
 
     def steps(self, past: Lookback) -> Steps:
-        # In the second pass these means share their frames with the other indicators.
-        return [{}, {f"sma_{n}": past.rolling(F.avg, "close", n) for n in self.periods}]
+        named = {f"sma_{n}": F.col(f"_close_mean_{n}") for n in self.periods}
+        return [*past.means("close", *self.periods), named]
 
 
 @dataclass(frozen=True)
@@ -227,21 +257,17 @@ class Bollinger(Indicator):
 
     def steps(self, past: Lookback) -> Steps:
         n = self.period
-        mean, deviation = F.col(f"boll_mid_{n}"), F.col(f"_deviation_{n}")
+        mean, deviation = F.col(f"_close_mean_{n}"), F.col(f"_deviation_{n}")
         band = self.deviations * deviation
-        return [
-            {},
-            {
-                f"boll_mid_{n}": past.rolling(F.avg, "close", n),
-                f"_deviation_{n}": past.rolling(F.stddev_samp, "close", n),
-            },
-            {
-                f"boll_upper_{n}": mean + band,
-                f"boll_lower_{n}": mean - band,
-                f"boll_width_{n}": F.try_divide(2 * band, mean),
-                f"zscore_{n}": F.try_divide(F.col("close") - mean, deviation),
-            },
-        ]
+        bands = {
+            f"boll_mid_{n}": mean,
+            f"boll_upper_{n}": mean + band,
+            f"boll_lower_{n}": mean - band,
+            f"boll_width_{n}": F.try_divide(2 * band, mean),
+            f"zscore_{n}": F.try_divide(F.col("close") - mean, deviation),
+        }
+        spread = {f"_deviation_{n}": past.trailing(F.stddev_samp("close"), n)}
+        return side_by_side(past.means("close", n), [{}, spread, bands])
 
 
 @dataclass(frozen=True)
@@ -255,12 +281,10 @@ class RelativeVolume(Indicator):
         return self.period - 1
 
     def steps(self, past: Lookback) -> Steps:
-        mean = f"volume_sma_{self.period}"
-        return [
-            {},
-            {mean: past.rolling(F.avg, "volume", self.period)},
-            {f"volume_ratio_{self.period}": F.try_divide("volume", mean)},
-        ]
+        n = self.period
+        mean = F.col(f"_volume_mean_{n}")
+        named = {f"volume_sma_{n}": mean, f"volume_ratio_{n}": F.try_divide("volume", mean)}
+        return [*past.means("volume", n), named]
 
 
 @dataclass(frozen=True)
