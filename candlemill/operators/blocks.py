@@ -250,7 +250,9 @@ class Blocks:
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over each whole group to assigned, trimmed rows."""
-        block = Window.partitionBy(*self.block_keys)
+        # Ordered like a ranking by the first order column, so that the two share one sort.
+        ordered = Window.partitionBy(*self.block_keys).orderBy(self.order[0])
+        block = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         local = rows.withColumns({name: value.over(block) for name, value in aggregates.items()})
         if not self.is_split:
             return local

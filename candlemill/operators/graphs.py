@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.blocks import with_group_totals
+from candlemill.operators.skew import salted_join
 from candlemill.session import materialize
 
 
@@ -46,16 +47,15 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """From (``source``, ``target``) edges, every pair of different nodes that a path connects.
 
     ``depth`` is the length of the shortest path. Once all paths up to length n are known, each
-    up to 2n is one of exactly n followed by a known one. Both sides of that join are stored
-    frames, so adaptive execution splits a hub's partition.
+    up to 2n is one of exactly n followed by a known one.
     """
     direct = edges.where("source != target").select("source", "target").distinct()
     paths, known = materialize(direct.withColumn("depth", F.lit(1))), 1
     while not (longest := paths.where(f"depth = {known}")).isEmpty():
         onward = paths.selectExpr("source AS via", "target", f"depth + {known} AS depth")
-        longer = longest.selectExpr("source", "target AS via").join(onward, "via").drop("via")
+        longer = salted_join(longest.selectExpr("source", "target AS via"), onward, ["via"])
         paths = materialize(
-            paths.unionByName(longer.where("source != target"))
+            paths.unionByName(longer.where("source != target").drop("via"))
             .groupBy("source", "target")
             .agg(F.min("depth").alias("depth"))
         )

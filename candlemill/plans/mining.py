@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.factors.evaluation import read_formulas
 from candlemill.functions.times import time_literal
 from candlemill.plans.catalog import utc_now
-from candlemill.research.mining import COMPARABLE_BUILTINS, search_factors, widest_factors
+from candlemill.research.mining import COMPARABLE_BUILTINS, search_factors, strongest_stored
 from candlemill.schemas import FACTOR_MASTER, FACTOR_VALUES, PRICE_VOLUME
 from candlemill.store import Store
 
@@ -26,6 +26,7 @@ _REPORT = pa.schema(
         "search_sharpe": pa.float64(),
         "holdout_sharpe": pa.float64(),
         "historical_sharpe": pa.float64(),
+        "evidence": pa.float64(),
     }
 )
 
@@ -42,15 +43,15 @@ def mine_into_catalog(store: Store, keep: int = 10, now: datetime | None = None)
     entries are never touched.
     """
     table = store.table(FACTOR_MASTER)
-    catalog, values = table.read(), store.read(FACTOR_VALUES)
+    catalog, values, bars = table.read(), store.read(FACTOR_VALUES), store.read(PRICE_VOLUME)
     is_mined = F.col("factor_name").startswith(MINED_PREFIX)
     incumbents = {
         name: formula
         for name, formula in read_formulas(catalog.where(is_mined)).items()
         if formula and name == mined_name(formula)
     }
-    existing = [*COMPARABLE_BUILTINS, *widest_factors(values, catalog.where(~is_mined))]
-    best = search_factors(store.read(PRICE_VOLUME), values, existing, incumbents.values(), keep)
+    existing = [*COMPARABLE_BUILTINS, *strongest_stored(values, catalog.where(~is_mined), bars)]
+    best = search_factors(bars, values, existing, incumbents.values(), keep)
 
     rows = [(place, mined_name(found.formula), *found) for place, found in enumerate(best, 1)]
     records = [dict(zip(_REPORT.names, row, strict=True)) for row in rows]

@@ -7,7 +7,6 @@ there shows how much of the searched one is luck.
 """
 
 import keyword
-import math
 from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
@@ -17,7 +16,13 @@ from pyspark.sql import functions as F
 from candlemill.factors.builtin import IS_BUILTIN
 from candlemill.factors.evaluation import Evaluator
 from candlemill.factors.formulas import Workbook
-from candlemill.research.performance import IS_DAILY, long_short_spreads, next_returns, sharpe_ratio
+from candlemill.research.performance import (
+    IS_DAILY,
+    daily_spreads,
+    long_short_spreads,
+    next_returns,
+    sharpe_ratio,
+)
 from candlemill.schemas import BAR_KEY
 from candlemill.session import materialize
 
@@ -36,6 +41,8 @@ SEARCHED_SHARE = 0.7
 MIN_PERIODS = 15
 SMOOTHING_BARS = 3
 
+_IDENTIFIER = r"^[\p{L}_][\p{L}\d_]*\z"
+
 
 class Blend(NamedTuple):
     """A sum of signed terms such as ``- rank(rsi_14)``, of which some are smoothed together."""
@@ -62,7 +69,10 @@ class Blend(NamedTuple):
 
 
 class Candidate(NamedTuple):
-    """A scored formula and the generation that found it, which is 0 if it existed before."""
+    """A scored formula and the generation that found it, which is 0 if it existed before.
+
+    ``evidence`` is the searched Sharpe ratio, weighted so that a short lucky history does not win.
+    """
 
     formula: str
     generation: int
@@ -70,19 +80,18 @@ class Candidate(NamedTuple):
     search_sharpe: float
     holdout_sharpe: float | None
     sharpe: float
-
-    @property
-    def evidence(self) -> float:
-        """The searched Sharpe ratio, weighted so that a short lucky history does not win."""
-        return round(self.search_sharpe * math.sqrt(self.n_periods), 6)
+    evidence: float
 
 
-def widest_factors(factor_values: DataFrame, catalog: DataFrame, count: int = 12) -> list[str]:
-    """The custom catalog factors with the most daily values, among those a formula can name."""
-    sizes = factor_values.where(f"{IS_DAILY} AND NOT {IS_BUILTIN}").groupBy("factor_name").count()
-    listed = sizes.join(catalog, "factor_name", "left_semi")
-    names = [row.factor_name for row in listed.orderBy(F.desc("count"), "factor_name").take(count)]
-    return [name for name in names if name.isidentifier() and not keyword.iskeyword(name)]
+def strongest_stored(
+    factor_values: DataFrame, catalog: DataFrame, bars: DataFrame, count: int = 6
+) -> list[str]:
+    """Score every custom catalog factor that a formula can name, and return the strongest names."""
+    name = F.col("factor_name")
+    nameable = catalog.where(name.rlike(_IDENTIFIER) & ~name.isin(keyword.kwlist)).select(name)
+    custom = factor_values.where(f"NOT {IS_BUILTIN}")
+    scores = _sharpe_ratios(daily_spreads(custom, bars)).join(nameable, "factor_name", "left_semi")
+    return [row.factor_name for row in scores.orderBy(F.abs("evidence").desc(), name).take(count)]
 
 
 def search_factors(
@@ -161,4 +170,5 @@ def _sharpe_ratios(spreads: DataFrame) -> DataFrame:
             sharpe_ratio(F.col("spread")).alias("sharpe"),
         )
         .where(f"search_sharpe IS NOT NULL AND n_periods >= {MIN_PERIODS}")
+        .withColumn("evidence", F.expr("round(search_sharpe * sqrt(n_periods), 6)"))
     )

@@ -75,12 +75,17 @@ def sharpe_ratio(spread: Column) -> Column:
     return F.when(varies(spread), ratio * math.sqrt(TRADING_DAYS))
 
 
-def long_short_sharpe(factor_values: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per stored factor with daily spreads, their number ``n_periods`` and their ``sharpe``."""
+def daily_spreads(factor_values: DataFrame, bars: DataFrame) -> DataFrame:
+    """The :func:`long_short_spreads` of all stored factors on daily bars."""
     daily = factor_values.where(IS_DAILY)
     pairs = _with_outcome(daily, bars.where(IS_DAILY))
+    return long_short_spreads(pairs, find_hot_groups(daily, SECTION))
+
+
+def long_short_sharpe(factor_values: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per stored factor with daily spreads, their number ``n_periods`` and their ``sharpe``."""
     return (
-        long_short_spreads(pairs, find_hot_groups(daily, SECTION))
+        daily_spreads(factor_values, bars)
         .groupBy("factor_name")
         .agg(F.count("*").alias("n_periods"), sharpe_ratio(F.col("spread")).alias("sharpe"))
     )

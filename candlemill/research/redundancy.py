@@ -29,6 +29,7 @@ def factor_correlations(factor_values: DataFrame, min_shared: int = 20) -> DataF
     counts = factor_values.groupBy("factor_name").count()
     frequent = counts.where(F.col("count") >= min_shared).drop("count")
     values = usable_values(lookup_join(factor_values, frequent, ["factor_name"], "left_semi"))
+    # An observation has at most one value per frequent factor, however often its rows repeat.
     observations = (
         values.groupBy(*BAR_KEY)
         .agg(F.collect_list(F.struct("factor_name", "factor_value")).alias("values"))

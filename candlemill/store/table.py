@@ -16,7 +16,7 @@ import uuid
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.skew import broadcast_rows, fits_broadcast, narrow_to_values, salted_join
@@ -244,6 +244,6 @@ def _commit_file(version: int) -> str:
 
 
 def _write_counted(rows: DataFrame, folder: str) -> int:
-    seen = Observation()
-    rows.observe(seen, F.count("*").alias("rows")).write.parquet(folder)
-    return seen.get["rows"]
+    """Write a new folder and count its rows, which takes only the files' footers."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).count()

@@ -9,6 +9,7 @@ from candlemill.operators.skew import BLOCK_ROWS_SETTING, BROADCAST_ROWS_SETTING
 from candlemill.session import SHARED_FOLDER_SETTING, build_session
 from candlemill.store import Store
 from tests.helpers import settings
+from tests.market import write_market
 
 hypothesis.settings.register_profile("steady", deadline=None, derandomize=True, database=None)
 hypothesis.settings.load_profile("steady")
@@ -36,6 +37,14 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def tables(request, data_root, tmp_path_factory):
+    """The folder of the tables named by the parameter: a sample scale, or ``market``."""
+    if request.param == "market":
+        return write_market(tmp_path_factory.mktemp("market"))
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -32,6 +32,11 @@ _ARROW_TYPES = {
 at = datetime.fromisoformat
 
 
+def on_market_and(scale: str):
+    """Run a test's ``tables`` as the small made-up market and as the sample tables of a scale."""
+    return pytest.mark.parametrize("tables", ["market", scale], indirect=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     for name, value in values.items():

@@ -18,6 +18,7 @@ from tests.helpers import (
     at,
     daily_bars,
     frame,
+    on_market_and,
     run_sql,
     settings,
     tuples,
@@ -57,32 +58,32 @@ def test_the_impact_model_learns_from_the_past_only_and_can_be_reloaded(spark, t
     assert set(tuples(untrained, "predicted_impact")) == {(0,)}
 
 
-def test_return_forecasts_rank_held_out_returns(spark, data_root, tmp_path):
-    folder = f"{data_root}/sf0.1"
-    predicted = learning.learn_next_return(spark, folder, model_path=str(tmp_path))
+@on_market_and("sf0.1")
+def test_return_forecasts_rank_held_out_returns(spark, tables, tmp_path):
+    predicted = learning.learn_next_return(spark, tables, model_path=str(tmp_path))
     later = "WHERE ts >= '2026-01-12' AND next_return IS NOT NULL"
     matrix = research_sql.FACTOR_MATRIX
-    expected = run_sql(folder, f"SELECT ticker, ts, next_return FROM ({matrix}) {later}")
+    expected = run_sql(tables, f"SELECT ticker, ts, next_return FROM ({matrix}) {later}")
     assert_same(predicted.drop("predicted_return"), expected)
     scored = predicted.toPandas()
     assert np.isfinite(scored.predicted_return).all()
     assert spearman(scored.predicted_return, scored.next_return) > 0.25
 
-    tables = (read_table(spark, folder, spec) for spec in (FACTOR_VALUES, PRICE_VOLUME))
-    rescored = next_return.return_examples(*tables, CHOSEN_FACTORS).withColumn(
+    inputs = (read_table(spark, tables, spec) for spec in (FACTOR_VALUES, PRICE_VOLUME))
+    rescored = next_return.return_examples(*inputs, CHOSEN_FACTORS).withColumn(
         "predicted_return", LinearModel.load(spark, str(tmp_path)).prediction()
     )
     assert predicted.exceptAll(rescored.select(predicted.columns)).isEmpty()
 
 
-def test_volatility_forecasts_rank_held_out_volatility(spark, data_root):
-    folder = f"{data_root}/sf0.1"
-    forecasts = learning.forecast_volatility(spark, folder)
+@on_market_and("sf0.1")
+def test_volatility_forecasts_rank_held_out_volatility(spark, tables):
+    forecasts = learning.forecast_volatility(spark, tables)
     examples = f"""
         SELECT ticker, ts, lead(volatility_5, 5) OVER (PARTITION BY ticker ORDER BY ts) AS realized
         FROM ({factors_sql.VOLATILITY_FACTORS}) WHERE bar_interval = '1day'
         QUALIFY realized + volatility_20 IS NOT NULL AND ts >= '2025-11-01'"""
-    assert_same(forecasts.drop("forecast"), run_sql(folder, examples))
+    assert_same(forecasts.drop("forecast"), run_sql(tables, examples))
     scored = forecasts.toPandas()
     assert spearman(scored.forecast, scored.realized) > 0.25
     assert 0.5 < scored.forecast.median() / scored.realized.median() < 2
@@ -109,14 +110,14 @@ def test_without_history_the_forecast_is_the_recent_volatility(spark, tmp_path):
     assert row.forecast == pytest.approx(np.std(closes[1:21] / closes[:20], ddof=1))
 
 
-def test_regimes_are_a_settled_and_repeatable_clustering(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    regimes = learning.cluster_market_regimes(spark, folder)
+@on_market_and("sf0.01")
+def test_regimes_are_a_settled_and_repeatable_clustering(spark, tables):
+    regimes = learning.cluster_market_regimes(spark, tables)
     with settings(spark, RESHUFFLED):
-        assert_same(learning.cluster_market_regimes(spark, folder), regimes)
+        assert_same(learning.cluster_market_regimes(spark, tables), regimes)
     key = "ticker, bar_interval, ts"
     raw = run_sql(
-        folder,
+        tables,
         f"""SELECT ticker, ts, zscore_20 AS x, ln(volatility_20) AS y, ln(volume_ratio_20) AS z
             FROM ({factors_sql.BOLLINGER_FACTORS})
             JOIN ({factors_sql.VOLATILITY_FACTORS}) USING ({key})

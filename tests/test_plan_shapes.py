@@ -53,3 +53,10 @@ def test_previews_do_not_sort_the_table(spark, folder):
     plan = physical_plan(tables.top_factor_values(spark, folder))
     assert "TakeOrderedAndProject" in plan
     assert "Exchange" not in plan
+
+
+def test_a_few_requested_tickers_and_their_bounds_reach_the_scan(spark, folder):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = physical_plan(requests.coverage_stats(spark, folder))
+    assert "In(ticker, [" in plan
+    assert "GreaterThanOrEqual(ts," in plan

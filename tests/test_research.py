@@ -9,7 +9,7 @@ from candlemill.research.peers import correlated_peers
 from candlemill.schemas import FACTOR_MASTER, PRICE_VOLUME
 from candlemill.sources.tables import read_table
 from candlemill.store import Store
-from tests.helpers import assert_same, daily_bars, run_sql, tuples, write_tables
+from tests.helpers import assert_same, daily_bars, on_market_and, run_sql, tuples, write_tables
 
 
 def bars_with_returns(returns):
@@ -18,11 +18,11 @@ def bars_with_returns(returns):
     return [daily_bars(f"T{n:03d}", row.tolist()) for n, row in enumerate(closes)]
 
 
-def test_quantiles_are_within_a_thousandth_in_rank(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    exact = run_sql(folder, factors_sql.FACTORS_LONG).to_pandas()
+@on_market_and("sf0.01")
+def test_quantiles_are_within_a_thousandth_in_rank(spark, tables):
+    exact = run_sql(tables, factors_sql.FACTORS_LONG).to_pandas()
     groups = dict(iter(exact.groupby(["bar_interval", "factor_name"]).factor_value))
-    estimates = research.approx_factor_quantiles(spark, folder).collect()
+    estimates = research.approx_factor_quantiles(spark, tables).collect()
     assert len(estimates) == len(groups)
     for interval, name, n_values, *percentiles in estimates:
         values = np.sort(groups[interval, name])
@@ -33,11 +33,11 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, data_root):
             assert low - 1e-6 <= estimate <= high + 1e-6
 
 
-def test_coverage_estimates_are_close(spark, data_root):
-    folder = f"{data_root}/sf0.1"
-    counted = run_sql(folder, research_sql.EXACT_STORE_COVERAGE)
+@on_market_and("sf0.1")
+def test_coverage_estimates_are_close(spark, tables):
+    counted = run_sql(tables, research_sql.EXACT_STORE_COVERAGE)
     exact = sorted(tuple(row.values()) for row in counted.to_pylist())
-    found = tuples(research.approx_store_coverage(spark, folder))
+    found = tuples(research.approx_store_coverage(spark, tables))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     np.testing.assert_allclose([row[3:] for row in found], [row[3:] for row in exact], rtol=0.02)
 

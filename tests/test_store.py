@@ -159,3 +159,13 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_a_fragmented_table_is_tidied(spark, store, monkeypatch):
+    monkeypatch.setattr("candlemill.store.table.MANY_CHANGES", 3)
+    table = store.table(PAIRS)
+    for value in range(4):
+        table.upsert(frame(spark, PAIRS, [("a", value)]))
+        store.tidy()
+    assert [commit.version for commit in table.history() if commit.restarts] == [0, 4]
+    assert tuples(table.read()) == [("a", 3)]
