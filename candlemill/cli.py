@@ -14,7 +14,7 @@ from candlemill.schemas import TableSpec
 from candlemill.session import build_session
 from candlemill.sources.tables import read_path, read_stream
 from candlemill.store import Commit, Store
-from candlemill.store.constraints import bulk_append
+from candlemill.store.constraints import Refused, bulk_append
 from candlemill.streaming.daily_bars import follow_daily_bars
 from candlemill.streaming.ingest import follow_bar_batches, follow_news
 from candlemill.streaming.live_macd import follow_macd
@@ -58,7 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
     store = Store.open(build_session(options.master), options.store, options.seed)
-    result = options.run(store, options)
+    try:
+        result = options.run(store, options)
+    except Refused as refusal:
+        raise SystemExit(f"Refused: {refusal}") from refusal
     if isinstance(result, Commit):
         print(f"Wrote {result.rows} rows as version {result.version}.")
     elif isinstance(result, DataFrame) and options.output:

@@ -6,7 +6,12 @@ group is cut into consecutive blocks that are processed side by side:
 * a look-back or look-ahead of fixed length is served by copying rows across each cut;
 * a running total or extreme is computed per block and corrected by the blocks around it.
 
-Results equal those of the plain window. Without a hot group the plan is the plain window.
+Results equal those of the plain window. Without a hot group the plan is the plain window::
+
+    blocks = Blocks.plan(bars, ["ticker"], ["ts"], before=1)
+    rows = blocks.assign(bars).withColumn("previous", F.lag("close").over(blocks.window))
+    rows = blocks.accumulate(blocks.trim(rows), peak=running_max(F.col("close")))
+    result = blocks.release(rows)
 """
 
 from collections.abc import Callable
@@ -16,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.operators.skew import HotGroups, attach, find_hot_groups
+from candlemill.operators.skew import HotGroups, attach, find_hot_groups, shuffle_partitions
 
 # A row's block within its group, counted from 0; null if the group is not split.
 BLOCK = "_block"
@@ -184,7 +189,7 @@ class Blocks:
         the merging in a session that has many more partitions than cores.
         """
         spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(spark)
         if partitions > _FEW_WAVES * spark.sparkContext.defaultParallelism:
             return rows
         return rows.repartition(partitions, *self.block_keys)

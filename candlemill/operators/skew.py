@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,14 @@ BROADCAST_ROWS_SETTING = "spark.candlemill.broadcastRows"
 
 # Hot groups are cut into about this many pieces in all, which bounds every table of pieces.
 MAX_PIECES = 32_768
+# A group of more blocks than this is split however large the rest of the data is.
+MOST_BLOCKS_UNSPLIT = 256
+_GROUPS_PER_TASK = 8
 _MOST_PREFILTER_VALUES = 200
 
 
 def block_rows(spark: SparkSession) -> int:
-    """How many rows a group may have before it is split."""
+    """The size of the blocks into which hot groups are cut; no smaller group is split."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, "32768"))
 
 
@@ -23,6 +28,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "500000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle makes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Count a frame of narrow rows to see whether it may be broadcast."""
     return frame.count() <= broadcast_rows(frame.sparkSession)
@@ -34,7 +44,7 @@ class HotGroups:
 
     Attributes:
         table: Their keys and the number of ``_pieces`` each needs; at most MAX_PIECES rows.
-        piece_rows: The rows meant for one piece. No group outside ``table`` is larger.
+        piece_rows: The rows meant for one piece.
         prefilter: A condition that all their rows meet, simple enough for a scan to skip by.
     """
 
@@ -46,20 +56,28 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
     """Count the rows per key, which reads only the key columns. None if no group is hot.
 
-    When more than MAX_PIECES groups exceed the block size, the piece grows to the mean of the
-    largest ones, so every group left whole is still no larger than a piece.
+    A group is hot if it exceeds the block size and would hold a job up: many large groups of
+    similar size spread evenly by themselves. Only the MAX_PIECES largest are looked at, as any
+    other has less than that share of the rows.
     """
     spark = rows.sparkSession
-    smallest_piece = block_rows(spark)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {smallest_piece}")
+    block = block_rows(spark)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {block}")
     largest = sizes.orderBy(F.desc("_rows")).limit(MAX_PIECES).toArrow()
-    if not largest.num_rows:
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    harmless = min(_total_rows(largest) // (_GROUPS_PER_TASK * tasks), MOST_BLOCKS_UNSPLIT * block)
+    hot = largest.filter(pc.field("_rows") > harmless)
+    if not hot.num_rows:
         return None
-    piece_rows = max(smallest_piece, sum(largest["_rows"].to_pylist()) // MAX_PIECES)
-    table = spark.createDataFrame(largest, sizes.schema).selectExpr(
+    piece_rows = max(block, _total_rows(hot) // MAX_PIECES)
+    table = spark.createDataFrame(hot, sizes.schema).selectExpr(
         *keys, f"CAST(ceil(_rows / {piece_rows}) AS int) AS _pieces"
     )
-    return HotGroups(table, piece_rows, _prefilter(keys[0], largest[keys[0]].unique().to_pylist()))
+    return HotGroups(table, piece_rows, _prefilter(keys[0], hot[keys[0]].unique().to_pylist()))
+
+
+def _total_rows(sizes: pa.Table) -> int:
+    return sum(sizes["_rows"].to_pylist())
 
 
 def _prefilter(column: str, values: list) -> Column:

@@ -37,7 +37,7 @@ def mined_name(formula: str) -> str:
 
 
 def mine_into_catalog(store: Store, keep: int = 10, now: datetime | None = None) -> DataFrame:
-    """Search for factors and leave the ``keep`` best in the catalog; return them best first.
+    """Search for new factors and leave the best in the catalog; return them best first.
 
     Those kept by earlier searches compete again and leave the catalog if they lose. Users' own
     entries are never touched.

@@ -101,10 +101,9 @@ def plan_watchlist_news(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_compact_retries(spark: SparkSession, folder: str) -> DataFrame:
-    """The calls that ask again, for the latest bars only, where the full size was refused."""
+    """The requests refused for their size, after writing compact calls for the unanswered."""
     store = Store.scratch_copy(spark, folder)
-    backfill.plan_compact_retries(store, read_table(spark, folder, PAYLOADS))
-    return store.read(RETRY_CALLS).drop("side", "bar_interval", "from_text", "to_text")
+    return backfill.plan_compact_retries(store, read_table(spark, folder, PAYLOADS))
 
 
 def ingest_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -198,12 +198,13 @@ SELECT entry_id, {_NEWS_PARAMETERS} FROM ({RESOLVE_NEWS_REQUESTS}) WHERE status
 
 PLAN_COMPACT_RETRIES = f"""
 WITH judged AS (FROM ({QUARANTINE_PRICE_PAYLOADS}) JOIN payloads USING (payload_seq))
-SELECT request_id, provider, upper(ticker) AS ticker, start_ts AS range_start,
-       end_ts AS range_end, bar_interval AS interval_code, 'compact' AS output_size,
-       'function=TIME_SERIES_INTRADAY' AS call_options
-FROM judged
-WHERE retry_compact AND request_id NOT IN (SELECT request_id FROM judged WHERE verdict = 'ok')
-QUALIFY payload_seq = min(payload_seq) OVER (PARTITION BY request_id) AND {_PLACE} > 0
+SELECT request_id, provider, upper(ticker) AS ticker, bar_interval, start_ts, end_ts,
+       payload_seq AS refused_seq,
+       (SELECT min(payload_seq) FROM judged a
+        WHERE a.request_id = r.request_id AND a.provider = r.provider AND a.verdict = 'ok'
+       ) AS answered_seq
+FROM judged r WHERE retry_compact
+QUALIFY payload_seq = min(payload_seq) OVER (PARTITION BY request_id)
 """
 
 PLAN_WATCHLIST_BACKFILL = f"""

@@ -19,7 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.skew import broadcast_rows, fits_broadcast, narrow_to_values, salted_join
+from candlemill.operators.skew import broadcast_rows, fits_broadcast, salted_join
+from candlemill.operators.timeline import narrow_to_ranges
 from candlemill.schemas import TableSpec, ddl
 from candlemill.store.files import Folder
 
@@ -121,19 +122,13 @@ class Table:
     def insert_new(self, rows: DataFrame, tag: str | None = None) -> Commit:
         """Add the rows whose key the table lacks; a stored row always wins.
 
-        ``rows`` has one row per key and is read several times. A small batch is broadcast to
-        find its stored keys, so the table is scanned but not shuffled.
+        ``rows`` has one row per key and is read several times.
         """
         if done := self.find(tag):
             return done
         key = list(self.spec.key)
         if any(commit.rows or commit.adopted for commit in self._live()):
-            stored, incoming = self.read().select(key), rows.select(key)
-            if fits_broadcast(incoming):
-                if len(key) > 1:
-                    stored = narrow_to_values(stored, incoming, key[0])
-                stored = stored.join(F.broadcast(incoming), key, "left_semi")
-            rows = rows.join(stored, key, "left_anti")
+            rows = rows.join(self._keys_near(rows.select(key)), key, "left_anti")
         return self.append(rows.sortWithinPartitions(*key), tag)
 
     def replace(
@@ -180,6 +175,17 @@ class Table:
         commits = self.history()[: as_of.version + 1 if as_of else None]
         return commits[max(commit.version for commit in commits if commit.restarts) :]
 
+    def _keys_near(self, incoming: DataFrame) -> DataFrame:
+        """The stored keys that may equal incoming ones, found without shuffling the table."""
+        *series, last = key = incoming.columns
+        stored = self.read().select(key)
+        if last == "ts":
+            instants = incoming.selectExpr(*series, "ts AS start_ts", "ts AS end_ts")
+            return narrow_to_ranges(stored, instants, series)
+        if fits_broadcast(incoming):
+            return stored.join(F.broadcast(incoming), key, "left_semi")
+        return stored
+
     def _folder(self, part: str, change: str) -> str:
         return f"{self.path}/{part}/_change={change}"
 

@@ -51,8 +51,9 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def strained(spark):
+def strained(spark, monkeypatch):
     """Limits so low that small inputs take the paths meant for hot keys and large tables."""
+    monkeypatch.setattr("candlemill.operators.skew.MOST_BLOCKS_UNSPLIT", 1)
     limits = {
         BLOCK_ROWS_SETTING: 12,
         BROADCAST_ROWS_SETTING: 0,

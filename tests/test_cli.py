@@ -34,6 +34,13 @@ def test_a_stream_is_drained_and_its_table_shown(tmp_path, run):
     assert "12.5" in run("show", "live_macd")
 
 
+def test_a_refused_load_ends_with_its_reason(tmp_path, run):
+    folder = write_tables(tmp_path / "in", news_impact=[("n", "A", 5)])
+    with pytest.raises(SystemExit, match="1 rows break the constraints of news_impact"):
+        run("load", "news_impact", f"{folder}/news_impact.parquet")
+    assert "bad_impact" in run("show", "rejected_rows")
+
+
 def test_an_unknown_table_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("show", "nothing")

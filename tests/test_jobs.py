@@ -194,3 +194,18 @@ def test_a_watchlist_becomes_calls_and_rejects(spark, store):
     ]
     reasons = tuples(store.read(schemas.REJECTED_ROWS), "reason")
     assert reasons == [("bad_interval",), ("bad_provider",), ("bad_time",)]
+
+
+def test_only_unanswered_size_refusals_are_retried(spark, store):
+    too_large = {"Information": "outputsize=full is not in this plan"}
+    rows = [
+        payload(1, "alpha_vantage", too_large),
+        payload(2, "alpha_vantage", {"Time Series (1min)": {}}, request_id=1),
+        payload(3, "alpha_vantage", too_large),
+        payload(4, "alpha_vantage", too_large, request_id=3),
+        payload(5, "alpha_vantage", {"Note": "slow down"}),
+    ]
+    refused = backfill.plan_compact_retries(store, frame(spark, schemas.PAYLOADS, rows))
+    assert tuples(refused, "request_id", "answered_seq") == [(1, 2), (3, None)]
+    calls = store.read(schemas.RETRY_CALLS)
+    assert tuples(calls, "request_id", "interval_code", "output_size") == [(3, "1min", "compact")]

@@ -106,6 +106,12 @@ def test_the_table_of_hot_groups_is_bounded(spark, monkeypatch, strained):
     assert hot.table.where("key = -1").first()["_pieces"] > 1
 
 
+def test_many_large_groups_of_one_size_are_left_whole(spark):
+    rows = spark.range(100_000).selectExpr("id % 5000 AS key")
+    with settings(spark, {skew.BLOCK_ROWS_SETTING: 10}):
+        assert skew.find_hot_groups(rows, ["key"]) is None
+
+
 def test_group_totals(skewed, either_path):
     totals = {"size": F.count("*"), "mean": F.avg("value")}
     plain = {name: total.over(Window.partitionBy("key")) for name, total in totals.items()}
