@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from candlemill import schemas
 from candlemill.bars.coverage import price_requests
 from candlemill.plans import backfill, catalog, factors, mining, news, prices
+from candlemill.queries import all_queries
 from candlemill.schemas import TableSpec
 from candlemill.session import build_session
 from candlemill.sources.tables import read_path, read_stream
@@ -54,12 +55,23 @@ _STREAMS: dict[str, tuple[Callable, TableSpec]] = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand and print or write what it returns."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "queries":
+        for name, query in all_queries().items():
+            print(f"{name:32}{_summary(query)}")
+        return
+    if options.command != "query" and not options.store:
+        parser.error(f"{options.command} needs --store")
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
-    store = Store.open(build_session(options.master), options.store, options.seed)
+    spark = build_session(options.master)
     try:
-        result = options.run(store, options)
+        if options.command == "query":
+            result = all_queries()[options.query](spark, options.folder)
+        else:
+            result = options.run(Store.open(spark, options.store, options.seed), options)
     except Refused as refusal:
         raise SystemExit(f"Refused: {refusal}") from refusal
     if isinstance(result, Commit):
@@ -119,7 +131,7 @@ def _sql(store: Store, options: argparse.Namespace) -> DataFrame:
 
 def _stream(store: Store, options: argparse.Namespace) -> None:
     """Follow a landing folder until it is drained or, with --every, until stopped."""
-    follow, source = _STREAMS[options.name]
+    follow, source = _STREAMS[options.stream]
     landing = read_stream(store.spark, options.landing, source, options.files_per_batch)
     follow(store, landing, options.every).awaitTermination()
 
@@ -133,6 +145,10 @@ def _store_job(store: Store, options: argparse.Namespace) -> object:
     return _STORE_JOBS[options.command](store)
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("``", "")
+
+
 def _parameter(text: str) -> object:
     try:
         return json.loads(text)
@@ -142,36 +158,41 @@ def _parameter(text: str) -> object:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlemill", description="Market-data jobs on Spark.")
-    parser.add_argument("--store", required=True, help="the store's folder; created if absent")
+    parser.add_argument("--store", help="the store's folder; created if absent")
     parser.add_argument("--seed", help="folder of plain Parquet tables to start a new store from")
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
     parser.add_argument("--output", help="write a resulting table to this new Parquet folder")
     parser.add_argument("--rows", type=int, default=20, help="rows of a resulting table to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, run: Callable, *positional: str, job: Callable | None = None):
-        summary = (job or run).__doc__.splitlines()[0]
+    choices = {"table": _TABLES, "stream": _STREAMS, "query": all_queries()}
+
+    def command(name: str, run: Callable | None, *positional: str, summary: str | None = None):
+        summary = summary or _summary(run)
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
         for argument in positional:
-            added.add_argument(argument, choices={"table": _TABLES, "name": _STREAMS}.get(argument))
+            hint = "one of %(choices)s" if argument in choices else None
+            added.add_argument(argument, choices=choices.get(argument), metavar=argument, help=hint)
         return added
 
+    command("queries", None, summary="List the ready-made queries.")
+    command("query", None, "query", "folder", summary="Run a query on a folder of plain tables.")
     command("price-flow", _price_flow, "requests", "payloads").add_argument(
         "--run-id", required=True, help="names this run; give it again to resume after a stop"
     )
     command("news-flow", _news_flow, "payloads")
     for name, (job, source) in _INPUT_JOBS.items():
-        command(name, _input_job, source.name, job=job)
+        command(name, _input_job, source.name, summary=_summary(job))
     for name, job in _STORE_JOBS.items():
-        command(name, _store_job, job=job)
+        command(name, _store_job, summary=_summary(job))
     command("refresh-factors", _refresh).add_argument("--requests")
     command("prune-factors", _prune).add_argument("threshold", type=float)
     command("load", _load, "table", "path")
     command("show", _show, "table")
     command("compact", _compact, "table")
     command("sql", _sql, "statement").add_argument("parameters", nargs="*", type=_parameter)
-    stream = command("stream", _stream, "name", "landing")
+    stream = command("stream", _stream, "stream", "landing")
     stream.add_argument("--every", help='trigger interval, such as "30 seconds"')
     stream.add_argument("--files-per-batch", type=int)
     return parser

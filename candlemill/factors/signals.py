@@ -1,5 +1,7 @@
 """Screens and signals read off the built-in factors."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from candlemill.functions.numbers import finite
 from candlemill.functions.times import day_start
 from candlemill.intervals import DAILY, INTRADAY
 from candlemill.operators.blocks import running_max
-from candlemill.operators.timeline import asof_join, count_later
+from candlemill.operators.timeline import asof_join, range_stats
 from candlemill.schemas import BAR_KEY, FACTOR_COLUMNS, SERIES
 from candlemill.session import materialize
 
@@ -78,4 +80,7 @@ def latest_values(bars: DataFrame, factor_values: DataFrame) -> DataFrame:
         .agg(F.max("ts").alias("ts"), F.max_by("factor_value", "ts").alias("factor_value"))
     )
     latest = materialize(builtin.unionByName(custom).select(FACTOR_COLUMNS))
-    return count_later(latest, bars, SERIES, "bars_behind")
+    since = latest.selectExpr(
+        "*", "ts + INTERVAL 1 MICROSECOND AS start_ts", f"TIMESTAMP_NTZ '{datetime.max}' AS end_ts"
+    )
+    return range_stats(since, bars, SERIES).selectExpr(*FACTOR_COLUMNS, "n_rows AS bars_behind")

@@ -1,7 +1,7 @@
 """Ways to put column expressions together."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 from typing import Any
@@ -46,3 +46,20 @@ def with_parsed(frame: DataFrame, **columns: Column) -> DataFrame:
     kept = [name for name in frame.columns if name not in columns]
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
     return frame.select(*kept, F.inline(F.array(row)))
+
+
+def with_bisection(
+    frame: DataFrame, name: str, passed: Callable[[Column], Column], longest: int
+) -> DataFrame:
+    """Add how many leading elements of a sorted array column a row has passed.
+
+    ``passed(index)`` tests one element and is null beyond the array, which has at most
+    ``longest`` elements. This is a binary search in compiled code, one bit per projection.
+    """
+    count = F.col(name)
+    frame = frame.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        step = 1 << bit
+        further = F.when(passed(count + (step - 1)), count + step)
+        frame = frame.withColumn(name, further.otherwise(count))
+    return frame

@@ -1,6 +1,7 @@
 """Ridge regression whose trained form is a column expression and a small file."""
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from candlemill.store.files import Folder
 
+log = logging.getLogger(__name__)
+
 _FILE = "linear_model.json"
 
 
@@ -48,6 +51,7 @@ class LinearModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the model in a folder that holds none yet."""
         Folder(spark, path).create_text(_FILE, json.dumps(asdict(self), indent=2))
+        log.info("Saved the model to %s", path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":

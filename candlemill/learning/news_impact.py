@@ -1,5 +1,6 @@
 """Learning from past judgements whether an article is bullish, neutral or bearish for a ticker."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,6 +14,8 @@ from candlemill.news.impact import distinct_judgements
 from candlemill.operators.skew import salted_join
 from candlemill.session import materialize
 
+log = logging.getLogger(__name__)
+
 _HASHED_TERMS = 1 << 15
 
 
@@ -61,6 +64,7 @@ class ImpactModel:
     def save(self, path: str) -> None:
         """Keep the model at a path that does not exist yet."""
         self.classifier.save(path)
+        log.info("Saved the model to %s", path)
 
     @classmethod
     def load(cls, path: str) -> "ImpactModel":

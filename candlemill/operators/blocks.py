@@ -15,12 +15,13 @@ Results equal those of the plain window. Without a hot group the plan is the pla
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import with_bisection
 from candlemill.operators.skew import HotGroups, attach, find_hot_groups, shuffle_partitions
 
 # A row's block within its group, counted from 0; null if the group is not split.
@@ -55,11 +56,6 @@ def running_max(value: Column, *, inclusive: bool = True) -> Running:
     return Running(value, F.max, F.greatest, inclusive=inclusive)
 
 
-def remaining_sum(value: Column) -> Running:
-    """The total from the current row to the group's end; ``value`` must not be null."""
-    return replace(running_sum(value), backward=True)
-
-
 def remaining_min(value: Column) -> Running:
     """The least non-null value from the current row to the group's end."""
     return Running(value, F.min, F.least, backward=True)
@@ -159,12 +155,12 @@ class Blocks:
         if not self.is_split:
             return rows
         place, block = F.struct(*self.order), F.col(BLOCK)
-        placed = attach(rows, self.cuts, self.keys).withColumn(BLOCK, F.lit(0))
-        # A binary search for the number of cuts at or before the row, one bit per step.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            step = 1 << bit
-            passed = F.get("_cuts", block + (step - 1))["start"] <= place
-            placed = placed.withColumn(BLOCK, F.when(passed, block + step).otherwise(block))
+        placed = with_bisection(
+            attach(rows, self.cuts, self.keys),
+            BLOCK,
+            lambda index: F.get("_cuts", index)["start"] <= place,
+            self.most_cuts,
+        )
         context_end = F.get("_cuts", block - 1)["context_end"]
         serves_previous = (block > 0) & (context_end.isNull() | (place < context_end))
         serves_next = place >= F.get("_cuts", block)["context_start"]

@@ -15,7 +15,8 @@ MAX_PIECES = 32_768
 # A group of more blocks than this is split however large the rest of the data is.
 MOST_BLOCKS_UNSPLIT = 256
 _GROUPS_PER_TASK = 8
-_MOST_PREFILTER_VALUES = 200
+# The longest list of values that is handed to a scan as a filter.
+MOST_FILTER_VALUES = 200
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -81,7 +82,7 @@ def _total_rows(sizes: pa.Table) -> int:
 
 
 def _prefilter(column: str, values: list) -> Column:
-    if len(values) <= _MOST_PREFILTER_VALUES and all(isinstance(value, str) for value in values):
+    if len(values) <= MOST_FILTER_VALUES and all(isinstance(value, str) for value in values):
         return F.col(column).isin(values)
     return F.lit(True)
 
@@ -91,7 +92,7 @@ def narrow_to_values(rows: DataFrame, wanted: DataFrame, column: str) -> DataFra
 
     Unlike a join, the filter reaches the scan, which skips the files and row groups without them.
     """
-    found = wanted.select(column).dropna().distinct().take(_MOST_PREFILTER_VALUES + 1)
+    found = wanted.select(column).dropna().distinct().take(MOST_FILTER_VALUES + 1)
     return rows.where(_prefilter(column, [value for (value,) in found]))
 
 

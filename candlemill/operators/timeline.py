@@ -5,17 +5,14 @@ quadratic for a busy key. Here both sides are merged into one timeline per key a
 so the work is a sort of the two inputs.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.blocks import (
-    Blocks,
-    remaining_min,
-    remaining_sum,
-    running_max,
-    running_sum,
-)
-from candlemill.operators.skew import broadcast_rows, narrow_to_values
+from candlemill.functions.columns import with_bisection
+from candlemill.operators.blocks import Blocks, remaining_min, running_max, running_sum
+from candlemill.operators.skew import MOST_FILTER_VALUES, broadcast_rows, narrow_to_values
 
 # How events at one instant are ordered on a timeline.
 _BEFORE, _ROW, _AFTER = -1, 0, 1
@@ -45,62 +42,47 @@ def asof_join(
     return swept.where(f"_side = {_BEFORE}").select(*left.columns, name)
 
 
-def count_later(left: DataFrame, rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Give each left row, as ``name``, the number of ``rows`` of its key with a later ``ts``."""
-    asking = left.withColumns({"_side": F.lit(_AFTER), "_tie": F.xxhash64(*left.columns)})
-    counted = rows.select(*keys, "ts", F.lit(_ROW).alias("_side"))
-    events = asking.unionByName(counted, allowMissingColumns=True)
-    blocks = Blocks.plan(events, keys, ["ts", "_side", "_tie"])
-    later = remaining_sum(F.expr(f"CAST(_side = {_ROW} AS int)"))
-    swept = blocks.accumulate(blocks.assign(events), **{name: later})
-    return swept.where(f"_side = {_AFTER}").select(*left.columns, name)
-
-
 def narrow_to_ranges(rows: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
     """Drop, without a shuffle, rows that none of the (``start_ts``, ``end_ts``) ranges can hold.
 
     The overall bounds reach the scan as a filter. If the ranges name few enough keys, each
     key's own bounds are broadcast too. Some rows outside every range may remain.
     """
-    spans = ranges.groupBy(*keys).agg(
-        F.min("start_ts").alias("_from"), F.max("end_ts").alias("_to")
-    )
-    n_keys, earliest, latest = spans.selectExpr(
-        "count(*)", "CAST(min(_from) AS string)", "CAST(max(_to) AS string)"
-    ).first()
-    ts = F.col("ts")
-    rows = rows.where(ts.between(*(F.lit(end).cast("timestamp_ntz") for end in (earliest, latest))))
-    if n_keys > broadcast_rows(rows.sparkSession):
-        return rows
-    matched = narrow_to_values(rows, ranges, keys[0]).join(F.broadcast(spans), keys)
-    return matched.where("ts BETWEEN _from AND _to").select(rows.columns)
+    return _RangeSet.measure(ranges, keys).narrow(rows)
 
 
 def range_stats(ranges: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``n_rows``, ``first_ts`` and ``last_ts`` of the rows inside each inclusive range.
 
     ``ranges`` has distinct rows with the keys, ``start_ts`` and ``end_ts``. A range's count is
-    the number of rows up to its end less the number before its start.
+    the number of rows up to its end less the number before its start. If the ranges are few
+    enough to broadcast, the rows between neighbouring bounds are summed up before the shuffle.
     """
     whole = F.struct(*ranges.columns)
     bounds = ranges.select(
         *keys, whole.alias("_range"), F.xxhash64(whole).alias("_tie"), _range_bounds()
     )
-    counted = narrow_to_ranges(rows.select(*keys, "ts"), ranges, keys)
-    events = bounds.unionByName(counted.withColumn("_side", F.lit(_ROW)), allowMissingColumns=True)
-    blocks = Blocks.plan(events, keys, ["ts", "_side", "_tie"])
-    side = F.col("_side")
-    row_ts = F.when(side == _ROW, F.col("ts"))
+    times, range_set = rows.select(*keys, "ts"), _RangeSet.measure(ranges, keys)
+    is_summed = range_set.n_ranges <= broadcast_rows(rows.sparkSession)
+    if is_summed:
+        stretches = range_set.stretches(times)
+    else:
+        stretches = range_set.narrow(times).selectExpr("*", "ts AS _until", "1L AS _rows")
+    stretches = stretches.withColumn("_side", F.lit(_ROW))
+    events = bounds.unionByName(stretches, allowMissingColumns=True)
+
+    # Summed stretches alternate with bounds, so the bounds alone show where a timeline is long.
+    blocks = Blocks.plan(bounds if is_summed else events, keys, ["ts", "_side", "_tie"])
     swept = blocks.accumulate(
         blocks.assign(events),
-        _seen=running_sum((side == _ROW).cast("int")),
-        _previous=running_max(row_ts),
-        _next=remaining_min(row_ts),
+        _seen=running_sum(F.expr("coalesce(_rows, 0)")),
+        _previous=running_max(F.col("_until")),
+        _next=remaining_min(F.expr(f"IF(_side = {_ROW}, ts, NULL)")),
     )
-    n_rows = F.greatest(F.sum(side * F.col("_seen")), F.lit(0))
+    n_rows = F.expr("greatest(sum(_side * _seen), 0)")
     return (
-        swept.where(side != _ROW)
-        .groupBy("_range")
+        swept.where(f"_side != {_ROW}")
+        .groupBy(*keys, "_range")
         .agg(
             n_rows.alias("n_rows"),
             F.when(n_rows > 0, F.min("_next")).alias("first_ts"),
@@ -140,3 +122,68 @@ def rows_in_ranges(
 def _range_bounds() -> Column:
     """Two events per range, placed around the rows at the same instant."""
     return F.expr(f"stack(2, start_ts, {_BEFORE}, end_ts, {_AFTER}) AS (ts, _side)")
+
+
+class _RangeSet(NamedTuple):
+    """Ranges together with the counts that decide what of them may be broadcast."""
+
+    ranges: DataFrame
+    keys: list[str]
+    n_ranges: int
+    n_keys: int
+    most_per_key: int
+    n_leading_values: int
+    earliest: str | None
+    latest: str | None
+
+    @classmethod
+    def measure(cls, ranges: DataFrame, keys: list[str]) -> "_RangeSet":
+        totals = _spans(ranges, keys).selectExpr(
+            "coalesce(sum(_ranges), 0)",
+            "count(*)",
+            "coalesce(max(_ranges), 0)",
+            f"hll_sketch_estimate(hll_sketch_agg(xxhash64({keys[0]})))",
+            "CAST(min(_from) AS string)",
+            "CAST(max(_to) AS string)",
+        )
+        return cls(ranges, keys, *totals.first())
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        nearby = self._filter_at_scan(rows)
+        if self.n_keys > broadcast_rows(rows.sparkSession):
+            return nearby
+        matched = nearby.join(F.broadcast(_spans(self.ranges, self.keys)), self.keys)
+        return matched.where("ts BETWEEN _from AND _to").select(rows.columns)
+
+    def stretches(self, rows: DataFrame) -> DataFrame:
+        """Per stretch between two bounds: its first ``ts``, last ``_until`` and ``_rows``."""
+        both_ends = "explode(array(start_ts, end_ts + INTERVAL 1 MICROSECOND)) AS _edge"
+        edges = (
+            self.ranges.selectExpr(*self.keys, both_ends)
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_set("_edge")).alias("_edges"))
+        )
+        placed = with_bisection(
+            self._filter_at_scan(rows).join(F.broadcast(edges), self.keys),
+            "_stretch",
+            lambda index: F.get("_edges", index) <= F.col("ts"),
+            2 * self.most_per_key,
+        )
+        summed = placed.groupBy(*self.keys, "_stretch").agg(
+            F.min("ts").alias("ts"), F.max("ts").alias("_until"), F.count("*").alias("_rows")
+        )
+        return summed.drop("_stretch")
+
+    def _filter_at_scan(self, rows: DataFrame) -> DataFrame:
+        if self.n_leading_values <= MOST_FILTER_VALUES:
+            rows = narrow_to_values(rows, self.ranges, self.keys[0])
+        ends = (F.lit(end).cast("timestamp_ntz") for end in (self.earliest, self.latest))
+        return rows.where(F.col("ts").between(*ends)).dropna(subset=self.keys)
+
+
+def _spans(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    return ranges.groupBy(*keys).agg(
+        F.count("*").alias("_ranges"),
+        F.min("start_ts").alias("_from"),
+        F.max("end_ts").alias("_to"),
+    )

@@ -1,5 +1,24 @@
 """Ready-made queries, each a function of a session and a folder of Parquet tables.
 
-Queries that write work on a scratch copy of the tables. Each module has a ``*_sql`` sibling
-that states the same results in DuckDB SQL, which the tests compare against.
+Queries that write work on a scratch copy of the tables. A module's ``*_sql`` sibling states the
+same results in DuckDB SQL, which the tests compare against.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    found = pkgutil.iter_modules(__path__, f"{__name__}.")
+    modules = [importlib.import_module(m.name) for m in found if not m.name.endswith("_sql")]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

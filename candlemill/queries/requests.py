@@ -11,7 +11,6 @@ from candlemill.schemas import (
     PRICE_CALLS,
     PRICE_VOLUME,
     REQUESTS,
-    RETRY_CALLS,
     WATCHLIST,
 )
 from candlemill.session import scratch_path

@@ -41,6 +41,12 @@ def test_a_refused_load_ends_with_its_reason(tmp_path, run):
     assert "bad_impact" in run("show", "rejected_rows")
 
 
+def test_ready_made_queries_are_listed_and_run(tmp_path, run):
+    assert "top_news_impact" in run("queries")
+    folder = write_tables(tmp_path / "in", news_impact=[("story", "A", 1)])
+    assert "story" in run("query", "top_news_impact", folder)
+
+
 def test_an_unknown_table_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("show", "nothing")

@@ -66,14 +66,12 @@ def test_running_aggregates_carry_across_cuts(skewed, either_path):
     found = blocks.accumulate(
         blocks.assign(skewed),
         total=ordered.running_sum(filled),
-        rest=ordered.remaining_sum(filled),
         record=ordered.running_max(value, inclusive=False),
         floor=ordered.remaining_min(value),
     )
     onward = whole_group().rowsBetween(0, Window.unboundedFollowing)
     plain = {
         "total": F.sum(filled).over(whole_group()),
-        "rest": F.sum(filled).over(onward),
         "record": F.max(value).over(whole_group().rowsBetween(Window.unboundedPreceding, -1)),
         "floor": F.min(value).over(onward),
     }
@@ -156,6 +154,13 @@ def test_range_stats_equal_a_range_join(spark, timed, either_path):
     assert_same(timeline.range_stats(ranges, rows, ["key"]), plain)
 
 
+def test_range_stats_with_summed_stretches_of_a_split_timeline(spark, timed):
+    rows, ranges = timed
+    whole = timeline.range_stats(ranges, rows, ["key"]).toArrow()
+    with settings(spark, {skew.BLOCK_ROWS_SETTING: 12}):
+        assert_same(timeline.range_stats(ranges, rows, ["key"]), whole)
+
+
 def test_rows_in_ranges_come_once_and_numbered(timed, either_path):
     rows, ranges = timed
     inside = (rows.key == ranges.key) & rows.ts.between(ranges.start_ts, ranges.end_ts)
@@ -164,15 +169,14 @@ def test_rows_in_ranges_come_once_and_numbered(timed, either_path):
     assert_same(timeline.rows_in_ranges(rows, ranges, ["key"], "number"), plain)
 
 
-def test_asof_join_and_count_later_exclude_the_instant_itself(spark, timed, either_path):
+def test_asof_join_excludes_the_instant_itself(spark, timed, either_path):
     rows, ranges = timed
     probes = ranges.selectExpr("id", "key", "start_ts AS ts")
     matched = timeline.asof_join(probes, rows, ["key"], F.col("ts"), "match")
-    found = timeline.count_later(matched, rows, ["key"], "later").select("id", "match.*", "later")
+    found = matched.select("id", "match.*")
     plain = spark.sql(
         """SELECT id, max(b.ts) FILTER (WHERE b.ts < p.ts) AS ts,
-                  max_by(value, b.ts) FILTER (WHERE b.ts < p.ts) AS value,
-                  count_if(b.ts > p.ts) AS later
+                  max_by(value, b.ts) FILTER (WHERE b.ts < p.ts) AS value
            FROM {probes} p LEFT JOIN {rows} b USING (key) GROUP BY id""",
         probes=probes,
         rows=rows,

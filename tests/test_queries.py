@@ -1,30 +1,25 @@
 """Every query that SQL can state gives the rows that DuckDB gives, and all cope with odd tables."""
 
-import importlib
-import inspect
-import pkgutil
+import importlib.util
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-import candlemill.queries
 from candlemill.operators.skew import BLOCK_ROWS_SETTING
+from candlemill.queries import all_queries
 from tests.helpers import assert_same, run_sql, settings, write_tables
 from tests.hostile import write_hostile_copy
 
 
-def _queries_and_statements():
-    names = [module.name for module in pkgutil.iter_modules(candlemill.queries.__path__)]
-    modules = {name: importlib.import_module(f"candlemill.queries.{name}") for name in names}
-    for module_name, module in modules.items():
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            is_own = query.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and not module_name.endswith("_sql"):
-                yield query, getattr(modules.get(f"{module_name}_sql"), name.upper(), None)
+def statement_of(query):
+    sibling = f"{query.__module__}_sql"
+    if not importlib.util.find_spec(sibling):
+        return None
+    return getattr(importlib.import_module(sibling), query.__name__.upper(), None)
 
 
-STATEMENTS = dict(_queries_and_statements())
+STATEMENTS = {query: statement_of(query) for query in all_queries().values()}
 with_sql = pytest.mark.parametrize("query", [query for query in STATEMENTS if STATEMENTS[query]])
 without_sql = pytest.mark.parametrize("query", [q for q in STATEMENTS if not STATEMENTS[q]])
 
