@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ BROADCAST_ROWS_SETTING = "spark.candlemill.broadcastRows"
 MAX_PIECES = 32_768
 # A group of more blocks than this is split however large the rest of the data is.
 MOST_BLOCKS_UNSPLIT = 256
-_GROUPS_PER_TASK = 8
+_FEWEST_TASKS = 8
 # The longest list of values that is handed to a scan as a filter.
 MOST_FILTER_VALUES = 200
 
@@ -57,30 +56,28 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
     """Count the rows per key, which reads only the key columns. None if no group is hot.
 
-    A group is hot if it exceeds the block size and would hold a job up: many large groups of
-    similar size spread evenly by themselves. Only the MAX_PIECES largest are looked at, as any
-    other has less than that share of the rows.
+    A group is hot if it exceeds both the block size and a task's even share of all rows; many
+    large groups of similar size spread by themselves. Only the MAX_PIECES largest are looked at,
+    as any other has less than that fraction of the rows.
     """
     spark = rows.sparkSession
     block = block_rows(spark)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {block}")
     largest = sizes.orderBy(F.desc("_rows")).limit(MAX_PIECES).toArrow()
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    harmless = min(_total_rows(largest) // (_GROUPS_PER_TASK * tasks), MOST_BLOCKS_UNSPLIT * block)
+    if not largest.num_rows:
+        return None
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, _FEWEST_TASKS)
+    harmless = min(rows.count() // tasks, MOST_BLOCKS_UNSPLIT * block)
     hot = largest.filter(pc.field("_rows") > harmless)
     if not hot.num_rows:
         return None
-    piece_rows = max(block, _total_rows(hot) // MAX_PIECES)
+    piece_rows = max(block, pc.sum(hot["_rows"]).as_py() // MAX_PIECES)
     table = spark.createDataFrame(hot, sizes.schema).selectExpr(
         *keys, f"CAST(ceil(_rows / {piece_rows}) AS int) AS _pieces"
     )
     return HotGroups(table, piece_rows, _prefilter(keys[0], hot[keys[0]].unique().to_pylist()))
 
 
-def _total_rows(sizes: pa.Table) -> int:
-    return sum(sizes["_rows"].to_pylist())
-
-
 def _prefilter(column: str, values: list) -> Column:
     if len(values) <= MOST_FILTER_VALUES and all(isinstance(value, str) for value in values):
         return F.col(column).isin(values)

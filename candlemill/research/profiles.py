@@ -13,11 +13,11 @@ from candlemill.store import Store
 
 
 def builtin_quantiles(
-    bars: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 2500
+    bars: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 10_000
 ) -> DataFrame:
     """Per interval and built-in factor, the exact count and estimated percentiles ``p01``...
 
-    An estimate's rank is off by at most 1/``accuracy`` of the values. The sketches are built on
+    An estimate's rank is off by about 1/``accuracy`` of the values. The sketches are built on
     the wide rows in each task and merged, so the values are never unpivoted or shuffled.
     """
     fractions = F.lit([percent / 100 for percent in percents])

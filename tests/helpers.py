@@ -39,13 +39,17 @@ def on_market_and(scale: str):
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping | tuple]) -> pa.Table:

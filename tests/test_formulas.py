@@ -81,6 +81,7 @@ def test_formulas_match_pandas(spark, tmp_path, either_path):
     np.testing.assert_allclose(found, expected, atol=1e-8)
 
 
+# Broken and hostile formulas, made up for the test.
 @pytest.mark.parametrize(
     "text",
     [

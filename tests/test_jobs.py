@@ -1,4 +1,4 @@
-"""The batch jobs on hand-made tables: precedence, reruns and restarts."""
+"""The batch jobs: precedence, reruns and restarts. All rows and responses here are made up."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -134,3 +134,11 @@ def test_regimes_are_a_settled_and_repeatable_clustering(spark, tables):
     np.testing.assert_allclose(rows.distance, distances[rows.index, rows.regime], atol=1e-9)
     assert (distances.argmin(axis=1) == rows.regime).mean() > 0.98
     assert (rows.distance**2).mean() < 1.7
+
+
+@pytest.mark.parametrize("label", [-1, 0, 1])
+def test_one_example_is_enough_to_train(spark, label):
+    example = frame(spark, "full_text string, ticker string, label int", [("", "A", label)])
+    assert ImpactModel.train(example).score(example).first().predicted_impact == label
+    line = LinearModel.fit(example, ["double(length(ticker))"], "double(label)", penalty=0.1)
+    assert example.select(line.prediction()).first()[0] == label

@@ -23,7 +23,7 @@ def test_all_factors_take_one_scan_shuffle_and_sort(spark, folder):
 
 
 def test_splitting_a_series_adds_no_scan_or_shuffle_to_a_look_back(spark, folder):
-    with settings(spark, {BLOCK_ROWS_SETTING: 300}):
+    with settings(spark, {BLOCK_ROWS_SETTING: 300, "spark.sql.shuffle.partitions": 100}):
         plan = physical_plan(factors.rsi_factor(spark, folder))
     assert "_block" in plan
     assert [plan.count(node) for node in ("FileScan", "Exchange hash", "Python")] == [1, 1, 0]
