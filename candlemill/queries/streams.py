@@ -23,6 +23,9 @@ from candlemill.streaming.ingest import follow_bar_batches, follow_news
 from candlemill.streaming.live_macd import follow_macd
 from candlemill.streaming.vendor_health import follow_vendor_health
 
+# Version 0 of a scratch table is the given table; everything later came from the stream.
+_AFTER_SEED = 1
+
 
 def _drain(
     spark: SparkSession,
@@ -38,13 +41,14 @@ def _drain(
 def stream_ingest_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The built-in factors of the series that arriving bar batches touched."""
     store = _drain(spark, folder, RAW_BARS, follow_bar_batches)
-    return store.table(FACTOR_VALUES).read(since_version=1).select(FACTOR_COLUMNS)
+    return store.table(FACTOR_VALUES).read(since_version=_AFTER_SEED).select(FACTOR_COLUMNS)
 
 
 def stream_ingest_news(spark: SparkSession, folder: str) -> DataFrame:
     """The articles added as vendor responses landed, each with its payload."""
     store = _drain(spark, folder, PAYLOADS, follow_news)
-    return store.table(NEWS_MASTER).read(since_version=1, provenance=True).drop("batch_id")
+    added = store.table(NEWS_MASTER).read(since_version=_AFTER_SEED, provenance=True)
+    return added.drop("batch_id")
 
 
 def stream_daily_bars(spark: SparkSession, folder: str) -> DataFrame:

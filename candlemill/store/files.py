@@ -21,6 +21,10 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._child(name))
 
+    def locate(self, name: str) -> str:
+        """The full path of a file or folder, valid from any working directory."""
+        return self._files.makeQualified(self._child(name)).toString()
+
     def read_text(self, name: str) -> str:
         """Read a file as UTF-8."""
         stream = self._files.open(self._child(name))
@@ -38,4 +42,4 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self._child(name).toString()} was written by another job")
+            raise FileExistsError(f"{self.locate(name)} was written by another job")

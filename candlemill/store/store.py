@@ -23,7 +23,9 @@ class Store:
     def __init__(self, spark: SparkSession, path: str, seed: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._seed = (seed or path).rstrip("/")
+        self._seed = Folder(spark, seed or path)
+        if seed and not self._seed.has("."):
+            raise FileNotFoundError(f"The seed folder {seed} does not exist.")
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -45,8 +47,8 @@ class Store:
             table = Table(self.spark, f"{self.path}/{spec.name}", spec)
             if not table.history():
                 plain = f"{spec.name}.parquet"
-                if Folder(self.spark, self._seed).has(plain):
-                    table.adopt(f"{self._seed}/{plain}")
+                if self._seed.has(plain):
+                    table.adopt(self._seed.locate(plain))
                 else:
                     table.create()
             self._tables[spec.name] = table

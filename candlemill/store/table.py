@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.skew import broadcast_rows, fits_broadcast, salted_join
+from candlemill.operators.skew import broadcast_rows, fits_broadcast, lookup_join
 from candlemill.operators.timeline import narrow_to_ranges
 from candlemill.schemas import TableSpec, ddl
 from candlemill.store.files import Folder
@@ -152,7 +152,7 @@ class Table:
         return self.overwrite(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def needs_compaction(self) -> bool:
-        """Whether the table has many changes that together wrote at least half its rows.
+        """Whether the table has many changes that together outweigh what it started from.
 
         Compacting only then rewrites each row a bounded number of times on average. Adopted
         files are of unknown size, so their first compaction is left to the user.
@@ -197,9 +197,8 @@ class Table:
         reader = self.spark.read.schema(ddl({**columns, "_change": "string"}))
         folders = [self._folder(part, commit.change) for commit in commits]
         version = F.expr("CAST(substring_index(_change, '-', 1) AS int) AS _version")
-        return reader.option("basePath", f"{self.path}/{part}").parquet(*folders).select(
-            *columns, version
-        )
+        rows = reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
+        return rows.select(*columns, version)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         """Everything the commits added, with the ``_version`` that added it."""
@@ -223,7 +222,7 @@ class Table:
             if sum(commit.keys for commit in alike) <= broadcast_rows(self.spark):
                 rows = rows.join(F.broadcast(latest), list(match), "left")
             else:
-                rows = salted_join(rows, latest, list(match), "left")
+                rows = lookup_join(rows, latest, list(match), "left")
             rows = rows.where(f"(_replaced > _version AND ({only})) IS NOT TRUE").drop("_replaced")
         return rows
 

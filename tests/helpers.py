@@ -172,9 +172,9 @@ def twelve_data_body(closes: Mapping[str, float]) -> dict:
     }
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()
 
 

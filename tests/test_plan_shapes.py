@@ -1,5 +1,7 @@
 """Properties of the physical plans that the jobs' cost at scale depends on."""
 
+import re
+
 import pytest
 
 from candlemill.operators.skew import BLOCK_ROWS_SETTING, BROADCAST_ROWS_SETTING
@@ -22,6 +24,12 @@ def test_all_factors_take_one_scan_shuffle_and_sort(spark, folder):
     assert counts == [1, 1, 1, 1]
 
 
+def test_the_factor_code_is_small_enough_for_the_jit_compiler(spark, folder, either_path):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        code = physical_plan(factors.factors_long(spark, folder), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_splitting_a_series_adds_no_scan_or_shuffle_to_a_look_back(spark, folder):
     with settings(spark, {BLOCK_ROWS_SETTING: 300, "spark.sql.shuffle.partitions": 100}):
         plan = physical_plan(factors.rsi_factor(spark, folder))

@@ -50,6 +50,11 @@ def test_a_copy_leaves_its_seed_alone(spark, tmp_path):
     assert files_under(folder) == before
 
 
+def test_a_mistyped_seed_does_not_give_an_empty_store(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Store.open(spark, f"{tmp_path}/store", seed=f"{tmp_path}/nowhere")
+
+
 def test_replacements_apply_to_earlier_rows_only(spark, store, either_path):
     table = store.table(PAIRS)
     first = table.append(frame(spark, PAIRS, [*[("a", 1)] * 40, ("a", 2), ("b", 3), (None, 4)]))
