@@ -24,6 +24,7 @@ class _Layout(NamedTuple):
     bodies: tuple[str, ...]
 
 
+# Each news vendor's keys for its items, their time, their title and their body texts.
 _LAYOUTS = {
     vendors.ALPHA_VANTAGE: _Layout(
         "feed", "time_published", "title", ("summary", "overall_sentiment_label")
