@@ -37,6 +37,11 @@ def text_map(values: Mapping[str, str]) -> Column:
     return F.from_json(F.lit(json.dumps(dict(values))), "map<string, string>")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``, which may then use it inside loops over arrays."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def with_parsed(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions whose results are filtered afterwards.
 

@@ -1,46 +1,92 @@
-"""Connectivity, in a number of passes that grows with the logarithm of the longest chain."""
+"""Connectivity, in a number of passes that grows with the logarithm of the graph's size."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.blocks import with_group_totals
-from candlemill.operators.skew import salted_join
+from candlemill.operators.skew import block_rows, salted_join
 from candlemill.session import materialize
 
+# Links are so narrow that a task takes this many blocks of them.
+_BLOCKS_PER_PART = 8
 
-def group_by_shared_labels(labelled: DataFrame) -> DataFrame:
-    """Connect the nodes of (``node``, ``label``) rows that share a label, directly or in chains.
 
-    Returns (``node``, ``root``) for every connected node but the least of its group, which is
-    the root. A label's nodes are linked to their least one, never to each other. The links are
-    then flattened by the alternating large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), which never add to their number.
+def least_reachable(source: np.ndarray, target: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Within a task: for the nodes 0 to ``n_nodes - 1``, the least node that links lead to."""
+    least = np.arange(n_nodes)
+    while len(source):
+        np.minimum.at(least, np.maximum(source, target), np.minimum(source, target))
+        while not np.array_equal(further := least[least], least):
+            least = further
+        source, target = least[source], least[target]
+        apart = source != target
+        source, target = source[apart], target[apart]
+    return least
+
+
+def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
+    """From undirected (``source``, ``target``) links, each linked ``node`` and its ``component``.
+
+    A component is named by one of its nodes. The links are dealt into parts of bounded size, and
+    each part elects a leader per local component by a random draw. Every node then merges into
+    its best leader, which shrinks the graph by a constant share (Łącki et al., "Connected
+    Components at Scale via Local Contractions", 2018), and the rest is solved the same way.
     """
-    least = with_group_totals(labelled, ["label"], ["node"], root=F.min("node"))
-    links = materialize(least.where("node != root").select("node", "root").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    links = materialize(links.where("source != target").select("source", "target"))
+    parts = math.ceil(links.count() / (_BLOCKS_PER_PART * block_rows(links.sparkSession))) or 1
+    kind = dict(links.dtypes)["source"]
+    stars = (
+        links.select(
+            "*",
+            *(F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in links.columns),
+            F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)).alias("part"),
+        )
+        .groupBy("part")
+        .applyInArrow(_elect_leaders, f"node {kind}, leader {kind}, draw bigint")
+    )
+    if parts == 1:
+        return materialize(stars.selectExpr("node", "leader AS component"))
+    stars = materialize(stars)
+    merged = materialize(stars.groupBy("node").agg(F.min_by("leader", "draw").alias("into")))
+    between = (
+        stars.join(merged.toDF("node", "source"), "node")
+        .join(merged.toDF("leader", "target"), "leader")
+        .select("source", "target")
+        .distinct()
+    )
+    above = connected_components(between, seed + 1).withColumnRenamed("node", "into")
+    named = merged.join(above, "into", "left")
+    return materialize(named.selectExpr("node", "coalesce(component, `into`) AS component"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's greater neighbours to the least node around it."""
-    around = links.selectExpr("stack(2, node, root, root, node) AS (centre, node)")
-    least = with_group_totals(around, ["centre"], ["node"], root=F.min("node"))
-    return least.where("node > centre").selectExpr("node", "least(root, centre) AS root").distinct()
+def _elect_leaders(links: pa.Table) -> pa.Table:
+    def both_ends(suffix: str) -> pa.Array:
+        return pa.concat_arrays(links[f"source{suffix}"].chunks + links[f"target{suffix}"].chunks)
 
+    ends = both_ends("").dictionary_encode()
+    draws = np.empty(len(ends.dictionary), np.int64)
+    draws[ends.indices] = both_ends("_draw")
+    order = np.argsort(draws)
+    source, target = np.argsort(order)[ends.indices].reshape(2, -1)
+    leader = least_reachable(source, target, len(order))
+    nodes = ends.dictionary.take(order)
+    return pa.table({"node": nodes, "leader": nodes.take(leader), "draw": draws[order][leader]})
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    least = with_group_totals(links, ["node"], ["root"], lowest=F.min("root"))
-    return least.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
+def group_by_shared_labels(labelled: DataFrame) -> DataFrame:
+    """Connect the nodes of (``node``, ``label``) rows that share a label, directly or in chains.
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root appears in no other link."""
-    ends = links.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
-    tangled = ends.groupBy("node").agg(F.expr("bool_or(has_root) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
+    Returns (``node``, ``root``) for every connected node but the least of its group, which is
+    the root. A label's nodes are linked to their least one, never to each other.
+    """
+    least = with_group_totals(labelled, ["label"], ["node"], target=F.min("node"))
+    members = connected_components(least.selectExpr("node AS source", "target"))
+    named = with_group_totals(members, ["component"], ["node"], root=F.min("node"))
+    return named.where("node != root").select("node", "root")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -61,3 +61,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def write_scratch(frame: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, as compressed Parquet whose readers can skip columns."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, label)
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
