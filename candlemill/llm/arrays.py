@@ -1,5 +1,6 @@
 """Array helpers that keep the memory of a task bounded."""
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,3 +39,16 @@ def list_offsets(lists: pa.Array) -> np.ndarray:
     """Where each list starts among the flattened values, and where the last one ends."""
     offsets = lists.offsets.to_numpy().astype(np.int64)
     return offsets - offsets[0]
+
+
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Arrays as one value that can cross a shuffle."""
+    buffer = io.BytesIO()
+    np.savez(buffer, *arrays)
+    return buffer.getvalue()
+
+
+def unpack_arrays(packed: pa.Scalar) -> list[np.ndarray]:
+    """Undo :func:`pack_arrays`."""
+    with np.load(io.BytesIO(packed.as_py())) as arrays:
+        return list(arrays.values())

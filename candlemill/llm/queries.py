@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.llm.chat import format_chats, link_conversations
+from candlemill.llm.credentials import STRONG, with_secrets
+from candlemill.llm.embedding_dedup import embedding_groups
 from candlemill.llm.line_dedup import dedup_lines
 from candlemill.llm.mixing import cyclic_weights, plan_mix
 from candlemill.llm.packing import pack_pieces
+from candlemill.llm.pii import SELF_EVIDENT, with_personal_data
+from candlemill.llm.search import quantise, top_k
 from candlemill.llm.simhash import SimHash, near_duplicate_groups
+from candlemill.llm.spans import span_summary
 from candlemill.llm.tokens import token_pieces, tokenizer_path
 from candlemill.llm.toxicity import ToxicityModel
 
@@ -77,3 +83,33 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = training_pieces(read(spark, folder, "documents"))
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def group_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 or more within its label, and its group."""
+    return embedding_groups(read(spark, folder, "embeddings"), threshold=0.98)
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches among all vectors for each one whose id is divisible by 50."""
+    vectors = quantise(read(spark, folder, "embeddings"), scale=256)
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the plainest kinds."""
+    found = with_personal_data(read(spark, folder, "documents"))
+    kinds = [recognizer.kind for recognizer in SELF_EVIDENT]
+    return found.select("doc_id", *span_summary(F.col("personal_data"), kinds))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of credentials, with counts and a digest of the strong kinds."""
+    found = with_secrets(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *span_summary(F.col("secrets"), [part.kind for part in STRONG]))
+
+
+def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored threads as chats without quotations; a turn that quotes nothing stays in line."""
+    messages = read(spark, folder, "conversations")
+    return format_chats(link_conversations(messages, ["conv_id", "turn"], thread="conv_id"))
