@@ -167,7 +167,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        _number("[0-9(]", r"[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}"),
+        _number("[0-9(]", r"(?:(?<=\()[0-9]{2,4}\)|(?<!\()[0-9]{2,4})(?:[ .-][0-9]{3,4}){2}"),
         lambda value: _has_digits(value, 9, 11),
         0.3,
         _PHONE_WORDS,
