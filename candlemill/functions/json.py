@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No other JSON value starts with this.
+_STRING_MARK = "="
 
 
 def parse_strict(text: Column, fields: str) -> Column:
@@ -69,12 +71,27 @@ def _as_object(text: Column, fields: str) -> Column:
     return F.when(opens_object(text), F.from_json(text, fields))
 
 
-def string_value(value: Column) -> Column:
-    """A variant's content if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def mark_strings(text: Column, key_ending: str) -> Column:
+    """Put a mark at the start of the strings held by keys whose end matches a pattern.
+
+    Read into a string field, the string ``"{}"`` and the object ``{}`` look alike, and a variant,
+    which tells them apart, can't hold an object that repeats a key. After marking, a string
+    field keeps the difference for :func:`string_value`, :func:`is_filled` and :func:`unmarked`.
+    """
+    return F.regexp_replace(text, rf'(?:{key_ending})"\s*+:\s*+"', f"$0{_STRING_MARK}")
+
+
+def string_value(marked: Column) -> Column:
+    """A field's content if it is a JSON string, else null."""
+    return F.when(marked.startswith(_STRING_MARK), F.substr(marked, F.lit(2)))
+
+
+def unmarked(marked: Column) -> Column:
+    """A string's content, or the JSON text of any other value."""
+    return F.coalesce(string_value(marked), marked)
 
 
-def is_filled(value: Column) -> Column:
-    """True unless a variant is absent, null, false, zero or an empty string, array or object."""
-    empty = ["null", "false", "0", "0.0", "-0.0", '""', "[]", "{}"]
-    return F.coalesce(~F.to_json(value).isin(empty), F.lit(False))
+def is_filled(marked: Column) -> Column:
+    """True unless a field is absent, null, false, zero or an empty string, array or object."""
+    empty = rf"\A(?:{_STRING_MARK}?|false|-?0(?:\.0+)?(?:[eE].*)?|\[\s*\]|\{{\s*\}})\z"
+    return F.coalesce(~marked.rlike(empty), F.lit(False))

@@ -11,7 +11,7 @@ from candlemill.operators.skew import lookup_join
 from candlemill.plans.quarantine import quarantine
 from candlemill.schemas import IMPACT_BATCHES, NEWS_IMPACT, NEWS_MASTER, PAYLOADS
 from candlemill.session import materialize
-from candlemill.sources.news_payloads import delivered_articles
+from candlemill.sources.news_payloads import articles_of, judged_news
 from candlemill.sources.tables import fan_out, read_path
 from candlemill.store import Commit, Store
 from candlemill.store.constraints import failed_check, set_aside
@@ -30,9 +30,9 @@ def ingest_payloads(store: Store, payloads: DataFrame) -> Commit:
     A stored article wins, then the earliest payload, then the last item in it. Repeating it
     adds nothing.
     """
-    quarantine(store, payloads, "news")
+    articles = articles_of(quarantine(store, judged_news(payloads)))
     order = ["payload_seq", descending("position")]
-    return _insert_unseen(store, keep_first(delivered_articles(payloads), ["news_id"], order))
+    return _insert_unseen(store, keep_first(articles, ["news_id"], order))
 
 
 def run_news_flow(
@@ -50,11 +50,11 @@ def append_impact_batches(store: Store, batches: DataFrame, tag: str | None = No
     repeated needs a ``tag``.
     """
     fault = failed_check(NEWS_IMPACT)
-    rejected = set_aside(store, IMPACT_BATCHES, batches, fault, tag)
+    rejected = set_aside(store, IMPACT_BATCHES, batches, fault)
     refused = batches.where(fault.isNotNull()).select("batch_id").distinct()
     accepted = lookup_join(batches, refused, ["batch_id"], "left_anti")
     commit = store.table(NEWS_IMPACT).append(accepted, tag)
-    log.info("Appended %d judgements; %d broke the constraint", commit.rows, rejected.rows)
+    log.info("Appended %d judgements; %d broke the constraint", commit.rows, rejected.count())
     return commit
 
 

@@ -12,7 +12,7 @@ from candlemill.functions.times import parse_epoch, parse_news_time
 from candlemill.news.articles import as_articles
 from candlemill.operators.dedupe import descending, keep_first
 from candlemill.sources import vendors
-from candlemill.sources.verdicts import usable_payloads
+from candlemill.sources.verdicts import with_verdict
 
 
 class _Layout(NamedTuple):
@@ -34,15 +34,16 @@ _LAYOUTS = {
     vendors.NEWSAPI: _Layout("articles", "publishedAt", "title", ("description", "content")),
 }
 
-_TEXT_FIELDS = {"url", "uuid"}.union(
+_FIELDS = {"id", "source", "url", "uuid"}.union(
     *({layout.published, layout.title, *layout.bodies} for layout in _LAYOUTS.values())
 )
-# One item schema serves all vendors. The JSON type matters for the two variants.
-_ITEM = ", ".join(["id variant", "source variant", *(f"{f} string" for f in sorted(_TEXT_FIELDS))])
+# One item schema serves all vendors.
+_ITEM = ", ".join(f"{name} string" for name in sorted(_FIELDS))
 
 
 def _items(vendor: str) -> Column:
-    items = json.object_array(F.col("body"), _LAYOUTS[vendor].array, _ITEM)
+    marked = json.mark_strings(F.col("body"), '"(?:id|source)')
+    items = json.object_array(marked, _LAYOUTS[vendor].array, _ITEM)
     if vendor != vendors.FINNHUB:
         return items
     # Finnhub takes no limit with the call, so the request's limit applies here.
@@ -50,25 +51,38 @@ def _items(vendor: str) -> Column:
     return F.slice(items, 1, limit)
 
 
+def judged_news(
+    payloads: DataFrame, providers: tuple[str, ...] = vendors.NEWS_VENDORS
+) -> DataFrame:
+    """Each news payload with its verdict and, in place of a usable body, its ``items``."""
+    items = switch("provider", {vendor: _items(vendor) for vendor in providers})
+    judged = with_verdict(payloads.where("kind = 'news'"))
+    return judged.withColumn("items", F.when(F.col("verdict") == "ok", items)).drop("body")
+
+
 def delivered_articles(
     payloads: DataFrame, providers: tuple[str, ...] = vendors.NEWS_VENDORS
 ) -> DataFrame:
+    """The :func:`articles_of` these vendors' payloads."""
+    chosen = payloads.where(F.col("provider").isin(*providers))
+    return articles_of(judged_news(chosen, providers), providers)
+
+
+def articles_of(judged: DataFrame, providers: tuple[str, ...] = vendors.NEWS_VENDORS) -> DataFrame:
     """Every article with a readable time, without a shuffle and repeats included.
 
     An article has its ``payload_seq`` and its ``position`` in the body. Request bounds clip
     nothing.
     """
-    all_items = switch("provider", {vendor: _items(vendor) for vendor in providers})
-    items = usable_payloads(payloads, "news", providers).select(
-        "payload_seq", "provider", F.posexplode_outer(all_items).alias("position", "item")
+    items = judged.select(
+        "payload_seq", "provider", F.posexplode_outer("items").alias("position", "item")
     )
     item, layouts = F.col("item"), {vendor: _LAYOUTS[vendor] for vendor in providers}
     is_finnhub = F.col("provider") == vendors.FINNHUB
-    finnhub_id = F.when(json.is_filled(item["id"]), item["id"].cast("string"))
+    finnhub_id = F.when(json.is_filled(item["id"]), json.unmarked(item["id"]))
     outlet = F.when(
-        F.schema_of_variant(item["source"]).startswith("OBJECT"),
-        F.try_variant_get(item["source"], "$.name", "string"),
-    ).otherwise(item["source"].cast("string"))
+        json.opens_object(item["source"]), F.from_json(item["source"], "name string")["name"]
+    ).otherwise(json.unmarked(item["source"]))
     fields = items.withColumns(
         {
             "vendor_id": F.when(is_finnhub, finnhub_id).otherwise(item["uuid"]),

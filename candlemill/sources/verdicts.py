@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from candlemill.functions import json
 from candlemill.functions.columns import first_match, with_parsed
 from candlemill.intervals import DAILY, WEEKLY
+from candlemill.schemas import ddl
 from candlemill.sources import vendors
 
 DETAIL_CHARACTERS = 300
 
 # Alpha Vantage reports errors under these keys; the first present one is the message.
 _ALPHA_ERROR_KEYS = ("Error Message", "Note", "Information")
-# The top-level keys in which any vendor reports errors. Variants tell null from absent.
-_ENVELOPE = ", ".join(
-    f"`{key}` variant" for key in (*_ALPHA_ERROR_KEYS, "status", "s", "code", "error", "message")
-)
+# The top-level keys in which any vendor reports errors.
+_ENVELOPE = (*_ALPHA_ERROR_KEYS, "status", "s", "code", "error", "message")
+# The ends of the keys under which it matters whether the value is a string.
+_TYPED_KEYS = rf'"(?:{"|".join(_ENVELOPE)}|(?:Weekly )?Time Series[^"\\]*+)'
+
+VERDICT_COLUMNS = ["verdict", "detail", "retry_compact"]
 
 
 def with_verdict(payloads: DataFrame) -> DataFrame:
@@ -33,11 +36,23 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     ``detail`` is the start of an unreadable body or the vendor's message. ``retry_compact``
     marks intraday requests that Alpha Vantage refused only for their size.
     """
-    body, provider = F.col("body"), F.col("provider")
-    is_price = F.col("kind") == "price"
-    parsed = payloads.where("kind IN ('price', 'news')").withColumn(
-        "_parsed", json.parse_strict(body, _ENVELOPE)
+    return judge(payloads).drop("series")
+
+
+def judge(payloads: DataFrame) -> DataFrame:
+    """Like :func:`with_verdict`, keeping the text of the ``series`` in an Alpha Vantage body."""
+    body, marked, provider = F.col("body"), F.col("_marked"), F.col("provider")
+    is_price, is_alpha = F.col("kind") == "price", provider == vendors.ALPHA_VANTAGE
+    readings = {
+        "_parsed": json.parse_strict(marked, ddl(dict.fromkeys(_ENVELOPE, "string"))),
+        "_alpha": F.when(is_alpha, F.from_json(marked, "map<string, string>")),
+    }
+    parsed = (
+        payloads.where("kind IN ('price', 'news')")
+        .withColumn("_marked", json.mark_strings(body, _TYPED_KEYS))
+        .withColumns(readings)
     )
+    series = F.try_element_at("_alpha", _alpha_series_key())
 
     def outcome(verdict: str, detail: Column | None = None) -> Column:
         detail = F.lit(None).cast("string") if detail is None else detail
@@ -48,11 +63,11 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     expected = F.when(
         is_price, provider.isin(*vendors.PRICE_VENDORS) & is_object & F.isnotnull("bar_interval")
     ).otherwise(provider.isin(*vendors.NEWS_VENDORS) & (is_object | (provider == vendors.FINNHUB)))
-    lacks_series = is_price & (provider == vendors.ALPHA_VANTAGE) & ~_has_alpha_series()
+    lacks_series = is_price & is_alpha & ~json.opens_object(series).eqNullSafe(True)
     judged = first_match(
         [
             (F.expr("(http_status BETWEEN 200 AND 299) IS NOT TRUE"), outcome("http", excerpt)),
-            (~json.is_strict(body, F.col("_parsed")), outcome("json", excerpt)),
+            (~json.is_strict(marked, F.col("_parsed")), outcome("json", excerpt)),
             (~expected, outcome("shape")),
             *((failed, outcome("vendor", message)) for failed, message in _vendor_errors(is_price)),
             (lacks_series, outcome("shape")),
@@ -62,50 +77,33 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
         f"kind = 'price' AND provider = '{vendors.ALPHA_VANTAGE}' AND _outcome.verdict = 'vendor'"
         " AND endswith(bar_interval, 'min') AND contains(_outcome.detail, 'outputsize=full')"
     )
-    return with_parsed(parsed, _outcome=judged).selectExpr(
-        *payloads.columns, "_outcome.*", f"({too_large}) IS TRUE AS retry_compact"
+    return with_parsed(parsed, _outcome=judged, series=series).selectExpr(
+        *payloads.columns, "_outcome.*", f"({too_large}) IS TRUE AS retry_compact", "series"
     )
 
 
-def usable_payloads(payloads: DataFrame, kind: str, providers: tuple[str, ...]) -> DataFrame:
-    """The payloads of one kind from these vendors whose verdict is ``ok``."""
-    chosen = payloads.where((F.col("kind") == kind) & F.col("provider").isin(*providers))
-    return with_verdict(chosen).where("verdict = 'ok'").select(payloads.columns)
-
-
-def alpha_series_text() -> Column:
-    """The JSON text of the series in an Alpha Vantage body, whose key depends on the interval."""
-    key = F.expr(
+def _alpha_series_key() -> Column:
+    return F.expr(
         f"CASE bar_interval WHEN '{DAILY}' THEN 'Time Series (Daily)'"
         f" WHEN '{WEEKLY}' THEN 'Weekly Time Series'"
         " ELSE concat('Time Series (', bar_interval, ')') END"
     )
-    return F.try_element_at(F.from_json("body", "map<string, string>"), key)
-
-
-def _has_alpha_series() -> Column:
-    return F.coalesce(json.opens_object(alpha_series_text()), F.lit(False))
 
 
 def _vendor_errors(is_price: Column) -> list[tuple[Column, Column]]:
     """How each vendor signals an error, and where its message is, in order of precedence."""
     top, provider = json.members(F.col("_parsed")), F.col("provider")
-    status, state, error, message = (
-        json.string_value(top[key]) for key in ("status", "s", "error", "message")
-    )
-    notice = F.coalesce(*(top[key] for key in _ALPHA_ERROR_KEYS))
-    coded = (
-        F.isnotnull(top["code"])
-        & F.isnotnull(top["message"])
-        & ~F.array_contains(F.json_object_keys("body"), "values")
-    )
-    has_state = F.coalesce(state.isin("ok", "no_data"), F.lit(False))
+    state, error, message = (json.string_value(top[key]) for key in ("s", "error", "message"))
+    status, alpha = json.unmarked(top["status"]), F.col("_alpha")
+    telling = F.array_intersect(F.lit(["code", "message", "values"]), F.json_object_keys("body"))
+    coded = telling == F.lit(["code", "message"])
+    has_state = F.coalesce(json.unmarked(top["s"]).isin("ok", "no_data"), F.lit(False))
     refused = F.upper(status).isin("ERROR", "NOT_AUTHORIZED", "AUTH_ERROR")
     uses_error_key = provider.isin(vendors.FINNHUB, vendors.POLYGON, vendors.MARKETAUX)
     return [
-        (
-            (provider == vendors.ALPHA_VANTAGE) & F.isnotnull(notice),
-            F.substring(json.string_value(notice), 1, DETAIL_CHARACTERS),
+        *(
+            (F.map_contains_key(alpha, key), json.string_value(top[key]).substr(1, DETAIL_CHARACTERS))
+            for key in _ALPHA_ERROR_KEYS
         ),
         (provider.isin(vendors.TWELVE_DATA, vendors.NEWSAPI) & (status == "error"), message),
         ((provider == vendors.TWELVE_DATA) & coded, message),

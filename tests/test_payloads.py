@@ -48,6 +48,12 @@ def test_price_verdicts(spark):
         ("polygon", {"status": "not_authorized", "message": "plan"}, "vendor", "plan"),
         ("polygon", {"error": "0"}, "vendor", "0"),
         ("polygon", {"error": [0]}, "vendor", None),
+        ("polygon", {"error": "{}"}, "vendor", "{}"),
+        ("polygon", {"error": '="error": "x'}, "vendor", '="error": "x'),
+        ("polygon", '{"error":{"a":1,"a":2}}', "vendor", None),
+        ("polygon", '{"message":{"x":{"a":1,"a":2},"error":"nested"}}', "ok", None),
+        ("alpha_vantage", '{"Note":{"a":1,"a":2},"Time Series (1min)":{}}', "vendor", None),
+        ("alpha_vantage", {"Time Series (1min)": '{"2026-01-02 09:30:00": {}}'}, "shape", None),
         ("polygon", ' {"status":"ERROR","status":"OK"}\n', "ok", None),
         *(("polygon", {"error": empty}, "ok", None) for empty in (None, False, 0, 0.0, "", [], {})),
     ]
@@ -62,6 +68,7 @@ def test_news_verdicts(spark):
         ("marketaux", [], "shape", None),
         ("polygon", {}, "shape", None),
         ("marketaux", {"error": {"code": "limit"}}, "vendor", None),
+        ("marketaux", '{"error":{"code":"x","code":"y"}}', "vendor", None),
         ("newsapi", {"status": "error", "message": "denied"}, "vendor", "denied"),
         ("newsapi", {"status": "ERROR", "error": "ignored"}, "ok", None),
     ]
@@ -152,3 +159,12 @@ def test_the_finnhub_limit_counts_items_before_any_is_dropped(spark):
     rows = [payload(n, "finnhub", items, kind="news", max_items=limits[n]) for n in limits]
     counts = decode_articles(frame(spark, PAYLOADS, rows)).groupBy("payload_seq").count()
     assert tuples(counts) == [(1, 1), (2, 18), (5, 29)]
+
+
+def test_an_outlet_is_read_from_a_string_or_any_object(spark):
+    sources = ['{"id":1,"id":2,"name":"Wire"}', '"Wire"', '"{\\"name\\":1}"']
+    item = '{"articles":[{"source":%s,"publishedAt":"2026-01-02"}]}'
+    bodies = [("newsapi", item % source) for source in sources]
+    texts = tuples(decode_articles(payloads(spark, bodies, kind="news")), "payload_seq", "full_text")
+    outlets = [text.splitlines()[2] for _, text in texts]
+    assert outlets == ["Source: Wire", "Source: Wire", 'Source: {"name":1}']
