@@ -120,8 +120,13 @@ def salted_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "in
     return salted.drop("_pieces").join(copied.drop("_pieces"), [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join to a narrow table: broadcast if its counted size allows, else :func:`salted_join`."""
-    if fits_broadcast(other):
+def lookup_join(
+    rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner", count: int | None = None
+) -> DataFrame:
+    """Join to a narrow table: broadcast if its size allows, else :func:`salted_join`.
+
+    The table is counted unless the caller already has its ``count``.
+    """
+    if (other.count() if count is None else count) <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(other), on, how)
     return salted_join(rows, other, on, how)

@@ -29,6 +29,8 @@ class TableSpec:
         checks: SQL conditions by name; a row for which one is false is refused.
         defaults: Values for columns that files from older stores lack.
         provenance: Optional columns that record where a row came from.
+        bucketed_by: Columns whose hash picks a row's bucket. If the interval is among them, it
+            partitions the table too.
     """
 
     name: str
@@ -38,6 +40,7 @@ class TableSpec:
     checks: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     provenance: Mapping[str, str] = field(default_factory=dict)
+    bucketed_by: tuple[str, ...] = ()
 
 
 _BAR_KEY = {"ts": "timestamp_ntz", "ticker": "string", "bar_interval": "string"}
@@ -59,12 +62,14 @@ PRICE_VOLUME = TableSpec(
         "batch_id": "bigint",
         "payload_seq": "bigint",
     },
+    bucketed_by=tuple(SERIES),
 )
 FACTOR_VALUES = TableSpec(
     "factor_values",
     {**_BAR_KEY, "factor_name": "string", "factor_value": "double"},
     key=tuple(FACTOR_KEY),
     defaults={"bar_interval": "unknown"},
+    bucketed_by=tuple(SERIES),
 )
 FACTOR_MASTER = TableSpec(
     "factor_master",
@@ -167,9 +172,8 @@ REJECTED_PAYLOADS = TableSpec(
     },
     key=("payload_seq",),
 )
-REJECTED_ROWS = TableSpec(
-    "rejected_rows", dict.fromkeys(["table_name", "reason", "row_json"], "string")
-)
+_REJECT = ("table_name", "reason", "row_json")
+REJECTED_ROWS = TableSpec("rejected_rows", dict.fromkeys(_REJECT, "string"), key=_REJECT)
 REFUSED_EDITS = TableSpec(
     "refused_edits",
     {"edit_seq": "bigint", "factor_name": "string", "outcome": "string"},
@@ -187,6 +191,7 @@ PRICE_CALLS = TableSpec(
         ),
     },
     key=("request_id", "side"),
+    provenance={"planner": "string"},
 )
 RETRY_CALLS = TableSpec("retry_calls", PRICE_CALLS.columns, key=PRICE_CALLS.key)
 NEWS_CALLS = TableSpec(
@@ -198,7 +203,10 @@ NEWS_CALLS = TableSpec(
         "call_options": "string",
     },
     key=("request_id",),
+    provenance={"planner": "string"},
 )
+WATCHLIST_REQUESTS = TableSpec("watchlist_requests", REQUESTS.columns, key=("request_id",))
+MODELS = TableSpec("models", {"name": "string", "folder": "string"}, key=("name",))
 PRICE_RUNS = TableSpec(
     "price_runs",
     {
@@ -213,7 +221,19 @@ PRICE_RUNS = TableSpec(
 
 # What the streams publish.
 
-LIVE_BARS = TableSpec("live_bars", PRICE_VOLUME.columns, key=tuple(BAR_KEY))
+FACTOR_STATES = TableSpec(
+    "factor_states",
+    {
+        **dict.fromkeys(SERIES, "string"),
+        **dict.fromkeys(["context_from", "last_ts"], "timestamp_ntz"),
+        "state": "array<double>",
+        "epoch": "string",
+    },
+    key=tuple(SERIES),
+)
+LIVE_BARS = TableSpec(
+    "live_bars", PRICE_VOLUME.columns, key=tuple(BAR_KEY), bucketed_by=tuple(SERIES)
+)
 LIVE_DAILY_BARS = TableSpec(
     "live_daily_bars",
     {
@@ -224,6 +244,7 @@ LIVE_DAILY_BARS = TableSpec(
         "n_bars": "bigint",
     },
     key=("ticker", "source_interval", "ts"),
+    bucketed_by=("ts",),
 )
 LIVE_MACD = TableSpec(
     "live_macd",
@@ -254,7 +275,10 @@ JOB_TABLES = (
     PRICE_CALLS,
     RETRY_CALLS,
     NEWS_CALLS,
+    WATCHLIST_REQUESTS,
+    MODELS,
     PRICE_RUNS,
+    FACTOR_STATES,
     LIVE_BARS,
     LIVE_DAILY_BARS,
     LIVE_MACD,

@@ -1,11 +1,13 @@
 """A folder of tables."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlemill.schemas import STORE_TABLES, TableSpec
+from candlemill.schemas import MODELS, STORE_TABLES, TableSpec
 from candlemill.session import scratch_path
 from candlemill.store.files import Folder
 from candlemill.store.table import Table
@@ -58,11 +60,17 @@ class Store:
         """A table's current rows."""
         return self.table(spec).read()
 
-    def tidy(self) -> None:
-        """Compact those of the tables used so far that many small changes have fragmented."""
-        for table in self._tables.values():
-            if table.needs_compaction():
-                table.compact()
+    def keep_model(self, name: str, save: Callable[[str], object]) -> None:
+        """Let ``save`` write a model to a new folder, then make that the one under this name."""
+        folder = f"{MODELS.name}/{name}-{uuid.uuid4().hex}"
+        save(f"{self.path}/{folder}")
+        entry = self.spark.range(1).select(F.lit(name).alias("name"), F.lit(folder).alias("folder"))
+        self.table(MODELS).upsert(entry)
+
+    def model_path(self, name: str) -> str | None:
+        """Where the model last kept under this name lies, if any."""
+        entry = self.read(MODELS).where(F.col("name") == name).first()
+        return f"{self.path}/{entry.folder}" if entry else None
 
     def sql(self, statement: str, parameters: Sequence[Any] = ()) -> DataFrame:
         """Run Spark SQL over the five tables, binding each ``?`` to the next parameter."""

@@ -1,14 +1,14 @@
-"""A Parquet table whose changes are all-or-nothing.
+"""A partitioned Parquet table whose changes are all-or-nothing.
 
-Plain Parquet cannot replace rows, and a job that stops mid-write leaves half its files behind.
-So every change writes a new folder and then a small numbered commit file that names it::
+A job that stops mid-write leaves half its files behind. So every change writes new folders and
+then a small numbered commit file that names them::
 
     <table>/commits/00000002.json
-    <table>/rows/_change=<id>/     the rows the change adds
-    <table>/keys/_change=<id>/     the keys whose earlier rows it replaces
+    <table>/rows/_change=<id>/_carried=false/_interval=1day/_bucket=3/
 
-Readers see only committed folders. No file is rewritten or removed, so a change costs what it
-adds, not what the table holds. A table has one writer at a time.
+A change that replaces rows writes the partitions it touches anew, carrying over the rows that
+stay, and its commit swaps them in. A read therefore lists live files only. No file is changed or
+removed, and a table has one writer at a time.
 """
 
 import json
@@ -19,12 +19,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.skew import broadcast_rows, fits_broadcast, lookup_join
+from candlemill.intervals import INTERVAL_SECONDS
+from candlemill.operators.skew import fits_broadcast, lookup_join
 from candlemill.operators.timeline import narrow_to_ranges
 from candlemill.schemas import TableSpec, ddl
 from candlemill.store.files import Folder
 
-MANY_CHANGES = 50
+BUCKETS_SETTING = "spark.candlemill.buckets"
+
+_LEVELS = {"_change": "string", "_carried": "string", "_interval": "string", "_bucket": "int"}
+_PARTITION = ["_interval", "_bucket"]
+# The partition of all other intervals, which may be anything and so can't name a folder.
+_OTHER = "other"
 
 
 @dataclass(frozen=True)
@@ -33,25 +39,25 @@ class Commit:
 
     Attributes:
         version: Its place in the table's history, from 0.
+        buckets: The table's buckets per interval. Only a restart changes their number.
         restarts: Whether it discards everything before it.
-        change: The name of its folders; None if it wrote none.
-        rows: How many rows it wrote.
         tag: The job step that made it. A step whose tag is committed is not applied again.
-        match: For a replacement, the columns by which earlier rows are replaced.
-        only: For a replacement, an SQL condition that replaced rows must also meet.
-        keys: For a replacement, how many keys it names.
+        rows: How many new rows it wrote.
+        added: The folders of those rows.
+        swapped: The partitions whose earlier folders it discards.
+        carried: The folders of the rows that stay in those partitions.
         adopted: The path of Parquet files that it takes over in place.
         fill: Values for the columns that the adopted files lack.
     """
 
     version: int
+    buckets: int
     restarts: bool = False
-    change: str | None = None
-    rows: int = 0
     tag: str | None = None
-    match: list[str] = field(default_factory=list)
-    only: str = "true"
-    keys: int = 0
+    rows: int = 0
+    added: list[str] = field(default_factory=list)
+    swapped: list[str] = field(default_factory=list)
+    carried: list[str] = field(default_factory=list)
     adopted: str | None = None
     fill: dict[str, str] = field(default_factory=dict)
 
@@ -75,28 +81,19 @@ class Table:
         """The commit made under a tag, if any."""
         return next((commit for commit in self.history() if tag and commit.tag == tag), None)
 
-    def read(
-        self, *, as_of: Commit | None = None, since_version: int = 0, provenance: bool = False
-    ) -> DataFrame:
+    def read(self, *, as_of: Commit | None = None, provenance: bool = False) -> DataFrame:
         """The table's rows. Later changes don't affect the frame.
 
         Args:
             as_of: Read the table as it was right after this commit.
-            since_version: Leave out the rows that earlier versions brought in.
             provenance: Include the columns that record where a row came from.
         """
-        live = [commit for commit in self._live(as_of) if commit.version >= since_version]
-        replacements = [commit for commit in live if commit.keys]
-        settled = replacements[-1].version if replacements else 0
-        rows = self._scan([commit for commit in live if commit.version >= settled])
-        earlier = [commit for commit in live if commit.version < settled]
-        if any(commit.rows or commit.adopted for commit in earlier):
-            rows = rows.unionByName(self._surviving(self._scan(earlier), replacements))
-        return rows.select(*(self._columns if provenance else self.spec.columns))
-
-    def written_by(self, commit: Commit, *, provenance: bool = False) -> DataFrame:
-        """The rows that one commit wrote."""
-        return self._scan([commit]).select(*(self._columns if provenance else self.spec.columns))
+        return self._scan(*self._live(as_of), provenance=provenance)
+
+    def written_by(self, *commits: Commit, provenance: bool = False) -> DataFrame:
+        """The new rows that these commits wrote."""
+        folders = [folder for commit in commits for folder in commit.added]
+        return self._scan(folders, provenance=provenance)
 
     def create(self) -> Commit:
         """Start the table empty."""
@@ -113,11 +110,11 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Commit:
         """Add rows, matching columns by name."""
-        return self.find(tag) or self._write(rows, self._new_change(), tag=tag)
+        return self.find(tag) or self._write(self._clustered(rows), tag=tag)
 
     def overwrite(self, rows: DataFrame, tag: str | None = None) -> Commit:
         """Replace the whole content. ``rows`` may be computed from the table itself."""
-        return self.find(tag) or self._write(rows, self._new_change(), tag=tag, restarts=True)
+        return self.find(tag) or self._write(self._clustered(rows, True), tag=tag, restarts=True)
 
     def insert_new(self, rows: DataFrame, tag: str | None = None) -> Commit:
         """Add the rows whose key the table lacks; a stored row always wins.
@@ -126,54 +123,78 @@ class Table:
         """
         if done := self.find(tag):
             return done
-        key = list(self.spec.key)
-        if any(commit.rows or commit.adopted for commit in self._live()):
+        if any(self._live()):
+            key = list(self.spec.key)
             rows = rows.join(self._keys_near(rows.select(key)), key, "left_anti")
-        return self.append(rows.sortWithinPartitions(*key), tag)
+        return self.append(rows, tag)
 
     def replace(
         self, rows: DataFrame, keys: DataFrame, only: str = "true", tag: str | None = None
     ) -> Commit:
-        """In one step, drop the rows that match one of ``keys`` and ``only``, and add ``rows``."""
+        """In one step, drop the rows that match one of ``keys`` and ``only``, and add ``rows``.
+
+        ``keys`` has distinct rows with at least the columns that the table is bucketed by, and is
+        read twice. Adopted files have no partitions, so the first replacement carries them all
+        over. ``rows`` is written as it is laid out, without a shuffle.
+        """
         if done := self.find(tag):
             return done
-        change = self._new_change()
-        n_keys = _write_counted(keys, self._folder("keys", change))
-        return self._write(rows, change, tag=tag, match=keys.columns, only=only, keys=n_keys)
+        counted = keys.groupBy(*self._partition()).count().collect()
+        swapped = sorted(_folder(row[:-1]) for row in counted)
+        if not swapped:
+            return self._write(self._placed(rows), tag=tag)
+        folders, seed = self._live()
+        touched = folders if seed else _within(folders, swapped)
+        hit = keys.withColumn("_hit", F.lit(True))
+        n_keys = sum(row[-1] for row in counted)
+        marked = lookup_join(self._scan(touched, seed), hit, keys.columns, "left", n_keys)
+        staying = marked.where(f"(_hit AND ({only})) IS NOT TRUE")
+        restarts = seed is not None
+        written = self._placed(rows, restarts).union(self._placed(staying, restarts, carried=True))
+        return self._write(written, tag=tag, swapped=swapped, restarts=restarts)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> Commit:
-        """Add rows, replacing stored rows with the same key. ``rows`` is read twice."""
+        """Add rows, replacing stored rows with the same key. ``rows`` is read several times."""
         return self.replace(rows, rows.select(*self.spec.key), tag=tag)
 
     def compact(self) -> Commit:
-        """Rewrite the content as one folder sorted by key, so that scans can skip most files."""
-        order = list(self.spec.key or self.spec.columns)
-        rows = self.read(provenance=True)
-        return self.overwrite(rows.repartitionByRange(*order).sortWithinPartitions(*order))
-
-    def needs_compaction(self) -> bool:
-        """Whether the table has many changes that together outweigh what it started from.
-
-        Compacting only then rewrites each row a bounded number of times on average. Adopted
-        files are of unknown size, so their first compaction is left to the user.
-        """
-        base, *changes = self._live()
-        is_fragmented = len(changes) >= MANY_CHANGES and not base.adopted
-        return is_fragmented and sum(change.rows for change in changes) >= base.rows
+        """Rewrite the content into few files sorted by key, with the buckets now configured."""
+        return self.overwrite(self.read(provenance=True))
 
     def superseded_folders(self) -> list[str]:
         """Folders that only reads of old versions need, for a retention policy to expire."""
-        current = self._live()[0].version
-        return [
-            self._folder(part, commit.change)
-            for commit in self.history()[:current]
-            if commit.change
-            for part in (["rows", "keys"] if commit.match else ["rows"])
-        ]
-
-    def _live(self, as_of: Commit | None = None) -> list[Commit]:
-        commits = self.history()[: as_of.version + 1 if as_of else None]
-        return commits[max(commit.version for commit in commits if commit.restarts) :]
+        ever = {folder for commit in self.history() for folder in commit.added + commit.carried}
+        return [f"{self.path}/rows/{folder}" for folder in sorted(ever.difference(self._live()[0]))]
+
+    def _live(self, as_of: Commit | None = None) -> tuple[list[str], Commit | None]:
+        """The folders that hold the rows, and the commit whose adopted files hold more."""
+        folders, seed = [], None
+        for commit in self.history()[: as_of.version + 1 if as_of else None]:
+            if commit.restarts:
+                folders, seed = [], commit if commit.adopted else None
+            elif commit.swapped:
+                folders = sorted(set(folders).difference(_within(folders, commit.swapped)))
+            folders += commit.added + commit.carried
+        return folders, seed
+
+    def _scan(
+        self, folders: list[str], seed: Commit | None = None, provenance: bool = True
+    ) -> DataFrame:
+        def read(is_other: bool) -> list[DataFrame]:
+            paths = [f"{base}/{name}" for name in folders if (f"={_OTHER}/" in name) == is_other]
+            reader = self.spark.read.schema(ddl({**self._columns, **_LEVELS}))
+            return [reader.option("basePath", base).parquet(*paths)] if paths else []
+
+        base = f"{self.path}/rows"
+        # Taken from the folder's name, the interval lets a filter skip whole partitions.
+        parts = [rows.withColumn("bar_interval", F.col("_interval")) for rows in read(False)]
+        parts += read(True)
+        if seed:
+            rows = self.spark.read.schema(ddl(self._columns)).parquet(seed.adopted)
+            parts.append(rows.withColumns({name: F.lit(value) for name, value in seed.fill.items()}))
+        parts = parts or [self.spark.range(0).selectExpr(*self._typed([])).limit(0)]
+        columns = list(self._columns if provenance else self.spec.columns)
+        return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
 
     def _keys_near(self, incoming: DataFrame) -> DataFrame:
         """The stored keys that may equal incoming ones, found without shuffling the table."""
@@ -186,59 +207,48 @@ class Table:
             return stored.join(F.broadcast(incoming), key, "left_semi")
         return stored
 
-    def _folder(self, part: str, change: str) -> str:
-        return f"{self.path}/{part}/_change={change}"
+    def _buckets(self, restarts: bool) -> int:
+        configured = int(self.spark.conf.get(BUCKETS_SETTING, "4"))
+        return configured if restarts else self._history[-1].buckets
 
-    def _new_change(self) -> str:
-        # The random part keeps a retry clear of the files a stopped attempt left behind.
-        return f"{len(self.history())}-{uuid.uuid4().hex}"
-
-    def _read_changes(self, part: str, columns: dict[str, str], commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**columns, "_change": "string"}))
-        folders = [self._folder(part, commit.change) for commit in commits]
-        version = F.expr("CAST(substring_index(_change, '-', 1) AS int) AS _version")
-        rows = reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
-        return rows.select(*columns, version)
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        """Everything the commits added, with the ``_version`` that added it."""
-        parts = []
-        if written := [commit for commit in commits if commit.rows]:
-            parts.append(self._read_changes("rows", self._columns, written))
-        for commit in commits:
-            if commit.adopted:
-                rows = self.spark.read.schema(ddl(self._columns)).parquet(commit.adopted)
-                added = {**commit.fill, "_version": commit.version}
-                parts.append(rows.withColumns({name: F.lit(added[name]) for name in added}))
-        if not parts:
-            return self.spark.range(0).select(*self._typed([]), F.lit(0).alias("_version")).limit(0)
-        return reduce(DataFrame.unionByName, parts)
-
-    def _surviving(self, rows: DataFrame, replacements: list[Commit]) -> DataFrame:
-        for match, only in sorted({(tuple(commit.match), commit.only) for commit in replacements}):
-            alike = [c for c in replacements if (tuple(c.match), c.only) == (match, only)]
-            keys = self._read_changes("keys", {name: self._columns[name] for name in match}, alike)
-            latest = keys.groupBy(*match).agg(F.max("_version").alias("_replaced"))
-            if sum(commit.keys for commit in alike) <= broadcast_rows(self.spark):
-                rows = rows.join(F.broadcast(latest), list(match), "left")
-            else:
-                rows = lookup_join(rows, latest, list(match), "left")
-            rows = rows.where(f"(_replaced > _version AND ({only})) IS NOT TRUE").drop("_replaced")
-        return rows
-
-    def _typed(self, present: list[str]) -> list[Column]:
+    def _partition(self, restarts: bool = False) -> list[Column]:
+        by, interval = self.spec.bucketed_by, f"'{_OTHER}'"
+        if "bar_interval" in by:
+            interval = f"IF(bar_interval IN {tuple(INTERVAL_SECONDS)}, bar_interval, {interval})"
+        # This is the hash that shuffles use, so a task that computed whole series writes few files.
+        bucket = f"pmod(hash({', '.join(by)}), {self._buckets(restarts)})" if by else "0"
+        return [F.expr(f"{interval} AS _interval"), F.expr(f"{bucket} AS _bucket")]
+
+    def _typed(self, present: list[str]) -> list[str]:
         return [
-            F.expr(f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`")
+            f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`"
             for name, kind in self._columns.items()
         ]
 
-    def _write(self, rows: DataFrame, change: str, **details) -> Commit:
-        typed = rows.select(self._typed([*self.spec.columns, *rows.columns]))
-        n_rows = _write_counted(typed, self._folder("rows", change))
-        return self._commit(change=change, rows=n_rows, **details)
+    def _placed(self, rows: DataFrame, restarts: bool = False, carried: bool = False) -> DataFrame:
+        typed = rows.selectExpr(*self._typed([*self.spec.columns, *rows.columns]))
+        return typed.select("*", F.lit(carried).alias("_carried"), *self._partition(restarts))
+
+    def _clustered(self, rows: DataFrame, restarts: bool = False) -> DataFrame:
+        """Rows gathered by partition, a large one in several tasks, and sorted by key."""
+        placed = self._placed(rows, restarts)
+        if self.spec.bucketed_by:
+            placed = placed.hint("rebalance", *_PARTITION)
+        return placed.sortWithinPartitions("_carried", *_PARTITION, *self.spec.key)
 
-    def _commit(self, **details) -> Commit:
-        commit = Commit(len(self._history), **details)
+    def _write(self, placed: DataFrame, **details) -> Commit:
+        # The random part keeps a retry clear of the files a stopped attempt left behind.
+        change, levels = f"{len(self._history)}-{uuid.uuid4().hex}", list(_LEVELS)[1:]
+        path = f"{self.path}/rows/_change={change}"
+        placed.write.partitionBy(*levels).parquet(path)
+        written = self.spark.read.schema(ddl({name: _LEVELS[name] for name in levels})).parquet(path)
+        new, carried = {}, {}
+        for *place, count in sorted(written.groupBy(*levels).count().collect()):
+            (carried if place[0] == "true" else new)[_folder([change, *place])] = count
+        return self._commit(rows=sum(new.values()), added=[*new], carried=[*carried], **details)
+
+    def _commit(self, restarts: bool = False, **details) -> Commit:
+        commit = Commit(len(self._history), self._buckets(restarts), restarts, **details)
         self._log.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._history.append(commit)
         return commit
@@ -248,7 +258,11 @@ def _commit_file(version: int) -> str:
     return f"{version:08d}.json"
 
 
-def _write_counted(rows: DataFrame, folder: str) -> int:
-    """Write a new folder and count its rows, which takes only the files' footers."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).count()
+def _folder(values: list) -> str:
+    """The path that holds these values of the innermost levels."""
+    return "/".join(f"{name}={value}" for name, value in zip([*_LEVELS][-len(values) :], values))
+
+
+def _within(folders: list[str], partitions: list[str]) -> list[str]:
+    wanted = set(partitions)
+    return [folder for folder in folders if folder.split("/", 2)[-1] in wanted]

@@ -184,7 +184,7 @@ def stopping_before(table_name: str):
     commit = Table._commit
 
     def stop_or_commit(table, **details):
-        if table.spec.name == table_name and details.get("change"):
+        if table.spec.name == table_name and "added" in details:
             raise RuntimeError("stopped for the test")
         return commit(table, **details)
 

@@ -1,6 +1,7 @@
 """Atomic changes, migration and constraints."""
 
 import json
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,7 +14,8 @@ from candlemill.schemas import FACTOR_MASTER, FACTOR_VALUES, NEWS_IMPACT, PRICE_
 from candlemill.store import Store
 from candlemill.store.constraints import Refused, bulk_append
 from candlemill.store.files import Folder
-from tests.helpers import at, daily_bars, frame, tuples, write_tables
+from candlemill.store.table import BUCKETS_SETTING
+from tests.helpers import at, daily_bars, frame, physical_plan, settings, tuples, write_tables
 
 PAIRS = TableSpec("pairs", {"key": "string", "value": "int"}, key=("key",))
 
@@ -166,11 +168,32 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(cluster)
 
 
-def test_a_fragmented_table_is_tidied(spark, store, monkeypatch):
-    monkeypatch.setattr("candlemill.store.table.MANY_CHANGES", 3)
-    table = store.table(PAIRS)
-    for value in range(4):
-        table.upsert(frame(spark, PAIRS, [("a", value)]))
-        store.tidy()
-    assert [commit.version for commit in table.history() if commit.restarts] == [0, 4]
-    assert tuples(table.read()) == [("a", 3)]
+def factor_rows(spark, series, value):
+    return frame(spark, FACTOR_VALUES, [(None, *one, "f", value) for one in series])
+
+
+def test_a_replacement_swaps_only_its_partitions_and_leaves_no_dead_row(spark, tmp_path):
+    series = [(ticker, interval) for ticker in "ABCDEFGH" for interval in ("1day", "1min", "", None)]
+    seed = write_tables(tmp_path, factor_values=[(None, *one, "f", 0.0) for one in series])
+    table = Store.scratch_copy(spark, seed).table(FACTOR_VALUES)
+    for value in range(10):
+        fresh = factor_rows(spark, series[:1], value)
+        commit = table.replace(fresh, fresh.select(schemas.SERIES))
+    assert len(commit.swapped) == len(commit.added) == 1 >= len(commit.carried)
+    assert spark.read.schema("ticker string").parquet(*table.read().inputFiles()).count() == 32
+    expected = {(*one, 0.0) for one in series[1:]} | {("A", "1day", 9.0)}
+    assert set(tuples(table.read(), *schemas.SERIES, "factor_value")) == expected
+
+    daily = table.read().where("bar_interval = '1day'")
+    assert re.search(r"PartitionFilters: \[[^]]*_interval#\d+ = 1day", physical_plan(daily))
+    assert daily.count() == 8
+
+
+def test_the_number_of_buckets_changes_only_with_a_compaction(spark, store):
+    table, rows = store.table(FACTOR_VALUES), factor_rows(spark, [(t, "1day") for t in "ABCDEF"], 1)
+    table.append(rows)
+    with settings(spark, {BUCKETS_SETTING: 1}):
+        assert len(table.replace(rows, rows.select(schemas.SERIES)).swapped) > 1
+        assert len(table.compact().added) == 1
+    assert len(table.replace(rows, rows.select(schemas.SERIES)).swapped) == 1
+    assert table.read().count() == 6
