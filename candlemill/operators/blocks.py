@@ -15,7 +15,7 @@ Results equal those of the plain window. Without a hot group the plan is the pla
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -100,30 +100,32 @@ class Blocks:
 
         Every n-th row of a hash sample becomes a cut, so blocks follow the density of the
         data. The sample is part of the data: going back ``before`` sampled rows from a cut goes
-        back at least that many rows. The cuts are fixed here, so a retried task sees the same.
+        back at least that many rows. A long reach needs a dense sample, which is then sorted
+        block by block. The cuts are fixed here, so a retried task sees the same.
         """
         if hot is None:
             return cls(keys, order)
-        reach = max(before, after, 1)
-        stride = max(reach, min(hot.piece_rows, max(_MIN_SAMPLES, _SAMPLES_PER_COPY * reach)))
-        drawn = F.pmod(F.xxhash64(*keys, *order), F.lit(hot.piece_rows)) < stride
+        reach = max(before, after)
+        hot = replace(hot, piece_rows=max(hot.piece_rows, 2 * reach))
+        per_block = min(hot.piece_rows, max(_MIN_SAMPLES, _SAMPLES_PER_COPY * reach))
+        drawn = F.pmod(F.xxhash64(*keys, *order), F.lit(hot.piece_rows)) < per_block
         sample = attach(rows.where(hot.prefilter & drawn), hot.table, keys, "left_semi")
-        along = Window.partitionBy(*keys).orderBy(*order)
-        place = F.struct(*order)
-        marks = sample.select(
-            *keys,
-            (F.row_number().over(along) - 1).alias("_index"),
-            F.struct(
+        if per_block > _MIN_SAMPLES:
+            bare = cls.cut(rows, keys, order, hot)
+            if not bare.is_split:
+                return bare
+            marks = bare._with_context(sample, before, after)
+        else:
+            along, place = Window.partitionBy(*keys).orderBy(*order), F.struct(*order)
+            marks = sample.select(
+                *keys,
+                (F.row_number().over(along) - 1).alias("_index"),
                 place.alias("start"),
                 F.lag(place, before).over(along).alias("context_start"),
                 F.lead(place, after).over(along).alias("context_end"),
-            ).alias("_cut"),
-        )
-        cuts = (
-            marks.where(f"_index > 0 AND _index % {stride} = 0")
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        )
+            ).where(f"_index > 0 AND _index % {per_block} = 0")
+        cut = F.struct("start", "context_start", "context_end")
+        cuts = marks.groupBy(*keys).agg(F.sort_array(F.collect_list(cut)).alias("_cuts"))
         fixed = cuts.toArrow()
         if not fixed.num_rows:
             return cls(keys, order)
@@ -135,6 +137,25 @@ class Blocks:
             most_cuts=pc.max(pc.list_value_length(fixed["_cuts"])).as_py(),
         )
 
+    def _with_context(self, sample: DataFrame, before: int, after: int) -> DataFrame:
+        """These cuts with their context; one whose neighbours are too short is given up."""
+        place, number = F.struct(*self.order), F.row_number().over(self.window)
+        to_end = F.count("*").over(Window.partitionBy(*self.block_keys)) - number
+        ends = (
+            self.assign(sample)
+            .withColumns({"_from_start": number - 1, "_to_end": to_end})
+            .groupBy(*self.block_keys)
+            .agg(
+                F.min(place).alias("start"),
+                F.min(F.when(F.col("_from_start") == after, place)).alias("context_end"),
+                F.min(F.when(F.col("_to_end") == max(before - 1, 0), place)).alias("_tail"),
+            )
+        )
+        previous = F.lag("_tail").over(Window.partitionBy(*self.keys).orderBy(BLOCK))
+        return ends.withColumn("context_start", previous).where(
+            "context_start IS NOT NULL AND context_end IS NOT NULL"
+        )
+
     @property
     def is_split(self) -> bool:
         """Whether any group has more than one block."""
@@ -251,9 +272,7 @@ class Blocks:
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over each whole group to assigned, trimmed rows."""
-        # Ordered like a ranking by the first order column, so that the two share one sort.
-        ordered = Window.partitionBy(*self.block_keys).orderBy(self.order[0])
-        block = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        block = Window.partitionBy(*self.block_keys)
         local = rows.withColumns({name: value.over(block) for name, value in aggregates.items()})
         if not self.is_split:
             return local

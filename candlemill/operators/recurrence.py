@@ -7,6 +7,7 @@ computed from their starts. Groups that are not split take only that last pass.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from candlemill.operators.blocks import BLOCK, Blocks
+from candlemill.operators.blocks import BLOCK, Blocks, running_sum
 from candlemill.operators.skew import attach
 
 _NUMBERS = ArrayType(DoubleType())
@@ -45,6 +46,71 @@ class Recurrence(Protocol):
         """The state after a summarized block, given the state before it."""
 
 
+@dataclass(frozen=True)
+class RunningTotal:
+    """The sum of one input so far; a missing value adds nothing."""
+
+    inputs: tuple[str]
+    state: tuple[str]
+
+    def advance(self, opens: np.ndarray, seeds: np.ndarray, values: np.ndarray) -> np.ndarray:
+        steps = np.nan_to_num(values)
+        steps[opens] += np.nan_to_num(seeds[:, 0])
+        runs = np.split(steps, np.flatnonzero(opens)[1:])
+        return np.concatenate([run.cumsum() for run in runs])[:, np.newaxis]
+
+    def summarize(self, values: np.ndarray) -> np.ndarray:
+        return np.nansum(values, keepdims=True)
+
+    def skip(self, state: np.ndarray, summary: np.ndarray) -> np.ndarray:
+        return np.nan_to_num(state) + summary
+
+
+@dataclass(frozen=True)
+class Jointly:
+    """Several recurrences as one, so that they share their passes. Columns follow the parts."""
+
+    parts: Sequence[Recurrence]
+    inputs: Sequence[str]
+    state: Sequence[str]
+
+    @classmethod
+    def of(cls, parts: Sequence[Recurrence]) -> "Jointly":
+        """Under the parts' own column names."""
+        inputs = [name for part in parts for name in part.inputs]
+        return cls(parts, inputs, [name for part in parts for name in part.state])
+
+    def advance(self, opens: np.ndarray, seeds: np.ndarray, *inputs: np.ndarray) -> np.ndarray:
+        shares = self._shares()
+        return np.hstack([part.advance(opens, seeds[:, own], *inputs[fed]) for part, fed, own in shares])
+
+    def summarize(self, *inputs: np.ndarray) -> np.ndarray:
+        summaries = [part.summarize(*inputs[fed]) for part, fed, _ in self._shares()]
+        return np.concatenate([np.cumsum([len(summary) for summary in summaries]), *summaries])
+
+    def skip(self, state: np.ndarray, summary: np.ndarray) -> np.ndarray:
+        ends, joined = np.split(summary, [len(self.parts)])
+        each = zip(self._shares(), np.split(joined, ends.astype(int)))
+        return np.concatenate([part.skip(state[own], one) for (part, _, own), one in each])
+
+    def _shares(self) -> Iterator[tuple[Recurrence, slice, slice]]:
+        fed = own = slice(0)
+        for part in self.parts:
+            fed = slice(fed.stop, fed.stop + len(part.inputs))
+            own = slice(own.stop, own.stop + len(part.state))
+            yield part, fed, own
+
+
+def with_joint_states(
+    rows: DataFrame, blocks: Blocks, joint: Jointly, resume_from: Column | None = None
+) -> DataFrame:
+    """Like :func:`with_states`, but fresh totals alone need no Python: they are a window."""
+    if resume_from is None and all(isinstance(part, RunningTotal) for part in joint.parts):
+        totals = (running_sum(F.coalesce(name, F.lit(0.0))) for name in joint.inputs)
+        return blocks.accumulate(rows, **dict(zip(joint.state, totals))) if joint.parts else rows
+    return with_states(rows, blocks, joint, resume_from)
+
+
 def with_states(
     rows: DataFrame, blocks: Blocks, recurrence: Recurrence, resume_from: Column | None = None
 ) -> DataFrame:
@@ -58,7 +124,8 @@ def with_states(
     """
     # No seed is an empty array. Spark's Arrow writer takes quadratic time on runs of null arrays.
     resumed = F.array() if resume_from is None else F.coalesce(resume_from, F.array())
-    rows = rows.withColumn("_seed", resumed.cast(_NUMBERS))
+    opens = F.row_number().over(blocks.window) == 1
+    rows = rows.withColumns({"_seed": resumed.cast(_NUMBERS), "_opens": opens})
     if blocks.is_split:
         starts = _block_starts(blocks.split_rows(rows), blocks, recurrence)
         rows = attach(rows, starts, blocks.block_keys)
@@ -84,11 +151,11 @@ def with_states(
     state = run.asNondeterministic()("_seed", *recurrence.inputs)
     fresh = F.array_repeat(F.lit(np.nan), len(recurrence.state))
     opening_seed = (
-        F.when(F.row_number().over(blocks.window) > 1, F.array())
+        F.when(~F.col("_opens"), F.array())
         .when(F.size("_seed") == 0, fresh)
         .otherwise(F.col("_seed"))
     )
-    ordered = blocks.laid_out(rows.withColumn("_seed", opening_seed))
+    ordered = blocks.laid_out(rows.withColumn("_seed", opening_seed).drop("_opens"))
     return ordered.withColumn("_state", state).select("*", "_state.*").drop("_seed", "_state")
 
 
@@ -104,7 +171,7 @@ def _block_starts(rows: DataFrame, blocks: Blocks, recurrence: Recurrence) -> Da
 
     def chain(group: pa.Table) -> pa.Table:
         group = group.sort_by(BLOCK)
-        states = [np.array(group["_seed"][0].as_py() or [np.nan] * len(recurrence.state))]
+        states = [np.array(group["_seed"][0].as_py() or [np.nan] * len(recurrence.state), float)]
         for summary in group["_summary"].to_pylist()[:-1]:
             states.append(recurrence.skip(states[-1], np.array(summary, float)))
         return group.select(block_keys).append_column("_start", pa.array(states))

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.columns import with_bisection
 from candlemill.operators.blocks import Blocks, remaining_min, running_max, running_sum
-from candlemill.operators.skew import MOST_FILTER_VALUES, broadcast_rows, narrow_to_values
+from candlemill.operators.skew import (
+    MOST_FILTER_VALUES,
+    block_rows,
+    broadcast_rows,
+    narrow_to_values,
+)
 
 # How events at one instant are ordered on a timeline.
 _BEFORE, _ROW, _AFTER = -1, 0, 1
@@ -56,14 +61,18 @@ def range_stats(ranges: DataFrame, rows: DataFrame, keys: list[str]) -> DataFram
 
     ``ranges`` has distinct rows with the keys, ``start_ts`` and ``end_ts``. A range's count is
     the number of rows up to its end less the number before its start. If the ranges are few
-    enough to broadcast, the rows between neighbouring bounds are summed up before the shuffle.
+    enough to broadcast, in all and per key, the rows between neighbouring bounds are summed up
+    before the shuffle.
     """
     whole = F.struct(*ranges.columns)
     bounds = ranges.select(
         *keys, whole.alias("_range"), F.xxhash64(whole).alias("_tie"), _range_bounds()
     )
     times, range_set = rows.select(*keys, "ts"), _RangeSet.measure(ranges, keys)
-    is_summed = range_set.n_ranges <= broadcast_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    is_summed = (
+        range_set.n_ranges <= broadcast_rows(spark) and range_set.most_per_key <= block_rows(spark)
+    )
     if is_summed:
         stretches = range_set.stretches(times)
     else:
@@ -71,8 +80,9 @@ def range_stats(ranges: DataFrame, rows: DataFrame, keys: list[str]) -> DataFram
     stretches = stretches.withColumn("_side", F.lit(_ROW))
     events = bounds.unionByName(stretches, allowMissingColumns=True)
 
-    # Summed stretches alternate with bounds, so the bounds alone show where a timeline is long.
-    blocks = Blocks.plan(bounds if is_summed else events, keys, ["ts", "_side", "_tie"])
+    # Summed stretches alternate with a key's few bounds, so no such timeline is long.
+    order = ["ts", "_side", "_tie"]
+    blocks = Blocks(keys, order) if is_summed else Blocks.plan(events, keys, order)
     swept = blocks.accumulate(
         blocks.assign(events),
         _seen=running_sum(F.expr("coalesce(_rows, 0)")),

@@ -119,13 +119,23 @@ def test_group_totals(skewed, either_path):
 
 def test_ties_that_span_blocks_share_their_ranks(skewed, either_path):
     rows = skewed.where("value IS NOT NULL")
-    blocks = ordered.Blocks.plan(rows, ["key"], ["value", "n"])
-    found = blocks.release(ranking.with_rank_span(blocks.assign(rows), blocks))
+    found = ranking.with_rank_span(rows, ["key"], "value", "n", skew.find_hot_groups(rows, ["key"]))
     by_value = Window.partitionBy("key").orderBy("value")
     first, last = F.rank().over(by_value).cast("bigint"), F.count("*").over(by_value)
     assert_same(found, rows.withColumns({"first_rank": first, "last_rank": last}))
 
 
+def test_a_long_reach_sorts_no_whole_group_in_one_task(spark, strained, monkeypatch):
+    sorted_by, partition_by = [], Window.partitionBy
+    monkeypatch.setattr(Window, "partitionBy", lambda *by: sorted_by.append(by) or partition_by(*by))
+    rows = spark.range(60_000).selectExpr("'hot' AS key", "id AS n")
+    blocks = ordered.Blocks.plan(rows, ["key"], ["n"], before=5000)
+    assert ("key", ordered.BLOCK) in sorted_by
+    (cuts,) = blocks.cuts.select("_cuts").first()
+    assert 3 <= len(cuts) <= 8
+    assert {cut.start.n - cut.context_start.n for cut in cuts} == {5000}
+
+
 def test_a_whole_table_is_numbered_without_one_partition(spark, strained):
     numbered = ranking.number_rows(spark.range(300), [], ["id"], "row_no")
     assert tuples(numbered) == [(n, n + 1) for n in range(300)]

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from candlemill.operators.skew import BLOCK_ROWS_SETTING, BROADCAST_ROWS_SETTING
-from candlemill.queries import bars, factors, requests, tables
+from candlemill.queries import bars, factors, requests, research, tables
 from candlemill.schemas import PAYLOADS
 from candlemill.sources.news_payloads import delivered_articles
 from candlemill.sources.price_payloads import delivered_bars
@@ -38,6 +38,20 @@ def test_splitting_a_series_adds_no_scan_or_shuffle_to_a_look_back(spark, folder
     assert "struct<ts:timestamp_ntz,ticker:string,bar_interval:string,close:double>" in plan
 
 
+def test_a_split_series_takes_one_summary_pass_for_all_recurrences(spark, folder):
+    with settings(spark, {BLOCK_ROWS_SETTING: 300, "spark.sql.shuffle.partitions": 100}):
+        plan = physical_plan(factors.factors_long(spark, folder))
+    assert plan.count("FileScan") == 2
+    assert plan.count("Exchange hash") <= 3
+
+
+def test_hot_sections_leave_the_others_in_the_plain_window(spark, folder, strained):
+    plan = physical_plan(research.cross_section_scores(spark, folder))
+    assert "_band" in plan
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hash") <= 3
+
+
 @pytest.mark.parametrize("decode", [delivered_bars, delivered_articles])
 def test_all_vendors_are_decoded_in_one_narrow_pass(spark, folder, decode):
     plan = physical_plan(decode(read_table(spark, folder, PAYLOADS)))
