@@ -2,14 +2,16 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.factors.builtin import BUILTIN_INDICATORS
 from candlemill.factors.indicators import Indicator, Lookback, side_by_side
 from candlemill.functions.numbers import finite, is_finite
 from candlemill.operators.blocks import Blocks
+from candlemill.operators.recurrence import Jointly, with_joint_states
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, FACTOR_KEY, PRICES, SERIES
 
 
@@ -20,8 +22,25 @@ def usable_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+class Resume(NamedTuple):
+    """Where each series goes on; both are null for one that starts afresh.
+
+    Attributes:
+        after: The time of its last computed bar. Bars up to it serve only as context.
+        state: The state of :func:`joint_recurrence` at that bar, as an array.
+    """
+
+    after: Column
+    state: Column
+
+
+def joint_recurrence(indicators: Sequence[Indicator]) -> Jointly:
+    """All that the indicators carry through a series' history."""
+    return Jointly.of([one.recurrence for one in indicators if one.recurrence])
+
+
 def indicators_in_blocks(
-    bars: DataFrame, indicators: Sequence[Indicator]
+    bars: DataFrame, indicators: Sequence[Indicator], resume: Resume | None = None
 ) -> tuple[DataFrame, Blocks]:
     """Add the indicators' columns, and return the rows still in their blocks for further windows.
 
@@ -33,10 +52,12 @@ def indicators_in_blocks(
     past = Lookback(blocks.window)
     for step in side_by_side(*(indicator.steps(past) for indicator in indicators)):
         rows = rows.withColumns(step)
-    rows = blocks.trim(rows)
-    for indicator in indicators:
-        rows = indicator.finish(rows, blocks)
-    return rows, blocks
+    rows, seeds = blocks.trim(rows), None
+    if resume:
+        rows, seeds = rows.where(resume.after.isNull() | (F.col("ts") > resume.after)), resume.state
+    rows = with_joint_states(rows, blocks, joint_recurrence(indicators), seeds)
+    last = {name: value for one in indicators for name, value in one.finish().items()}
+    return rows.withColumns(last), blocks
 
 
 def with_factors(

@@ -11,30 +11,43 @@ from functools import reduce
 from itertools import zip_longest
 from operator import add
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.factors.macd import MacdMeans, with_macd
-from candlemill.operators.blocks import Blocks, running_sum
+from candlemill.factors.macd import MacdMeans, macd_lines
+from candlemill.operators.recurrence import Recurrence, RunningTotal
 
 Steps = list[dict[str, Column]]
 
 _CHUNK_BARS = 5
+_TRUE_RANGE = "greatest(high - low, abs(high - _close_1), abs(low - _close_1))"
+_TYPICAL_PRICE = "(high + low + close) / 3"
 
 
-@dataclass(frozen=True)
 class Lookback:
-    """Expressions over the current bar and those before it in its series."""
+    """Expressions over the current bar and those before it in its series.
 
-    window: WindowSpec
+    Attributes:
+        looked_back: The sum of all look-backs asked for, which no nesting of them exceeds.
+    """
+
+    def __init__(self, window: WindowSpec):
+        self._window = window
+        self.looked_back = 0
 
     def lag(self, value: Column | str, bars: int = 1) -> Column:
         """The value that many bars earlier."""
-        return F.lag(value, bars).over(self.window)
+        return F.lag(value, self._back(bars)).over(self._window)
 
     def trailing(self, aggregate: Column, bars: int) -> Column:
         """An aggregate over up to the last ``bars`` bars, the current one included."""
-        return aggregate.over(self.window.rowsBetween(1 - bars, 0))
+        return aggregate.over(self._window.rowsBetween(-self._back(bars - 1), 0))
+
+    def _back(self, bars: int) -> int:
+        if bars < 0:
+            raise ValueError("A factor can't look ahead.")
+        self.looked_back += bars
+        return bars
 
     def rolling(self, function: Callable, value: Column | str, bars: int) -> Column:
         """An aggregate function over the last ``bars`` values; null unless all are present."""
@@ -73,9 +86,12 @@ class Indicator(ABC):
     Attributes:
         reach: How many earlier bars the steps can depend on. Long series are processed in
             blocks that overlap by this much.
+        recurrence: What it carries through a series' whole history, if anything. All indicators'
+            recurrences run together, after the steps.
     """
 
     reach: int
+    recurrence: Recurrence | None = None
 
     @abstractmethod
     def steps(self, past: Lookback) -> Steps:
@@ -85,9 +101,9 @@ class Indicator(ABC):
         indicators share one pass over the series.
         """
 
-    def finish(self, rows: DataFrame, blocks: Blocks) -> DataFrame:
-        """Add the factors that depend on a series' whole history."""
-        return rows
+    def finish(self) -> dict[str, Column]:
+        """Columns that follow from the state of the recurrence."""
+        return {}
 
 
 def _growth(earlier: Column | str) -> Column:
@@ -164,8 +180,12 @@ class Macd(Indicator):
     def steps(self, past: Lookback) -> Steps:
         return []
 
-    def finish(self, rows: DataFrame, blocks: Blocks) -> DataFrame:
-        return with_macd(rows, blocks, MacdMeans(self.fast, self.slow, self.signal))
+    @property
+    def recurrence(self) -> MacdMeans:
+        return MacdMeans(self.fast, self.slow, self.signal)
+
+    def finish(self) -> dict[str, Column]:
+        return macd_lines(self.recurrence)
 
 
 @dataclass(frozen=True)
@@ -233,11 +253,10 @@ class Ranges(Indicator):
         return self.period
 
     def steps(self, past: Lookback) -> Steps:
-        true_range = F.expr("greatest(high - low, abs(high - _close_1), abs(low - _close_1))")
         return [
             {"_close_1": past.lag("close")},
             {
-                f"atr_{self.period}": past.rolling(F.avg, true_range, self.period),
+                f"atr_{self.period}": past.rolling(F.avg, F.expr(_TRUE_RANGE), self.period),
                 "hl_spread_pct": F.expr("try_divide(high - low, close)"),
                 "close_position_in_range": F.expr("try_divide(close - low, high - low)"),
             },
@@ -292,13 +311,11 @@ class OnBalanceVolume(Indicator):
     """Volume added on rising closes and subtracted on falling ones, from the first bar on."""
 
     reach = 1
+    recurrence = RunningTotal(("_signed_volume",), ("obv",))
 
     def steps(self, past: Lookback) -> Steps:
-        return [{"_close_1": past.lag("close")}]
-
-    def finish(self, rows: DataFrame, blocks: Blocks) -> DataFrame:
         signed = F.expr("coalesce(signum(close - _close_1), 0) * volume")
-        return blocks.accumulate(rows, obv=running_sum(signed))
+        return [{"_close_1": past.lag("close")}, {"_signed_volume": signed}]
 
 
 @dataclass(frozen=True)
@@ -323,7 +340,7 @@ class CommodityChannel(Indicator):
         defined = f"size({prices}) = {n} AND array_min({prices}) < array_max({prices})"
         index = f"try_divide(_typical - {mean}, {self.scale}D * (({distance}) / {n}))"
         return [
-            {"_typical": F.expr("(high + low + close) / 3")},
+            {"_typical": F.expr(_TYPICAL_PRICE)},
             {
                 prices: past.trailing(F.collect_list("_typical"), n),
                 mean: past.trailing(F.avg("_typical"), n),
@@ -332,6 +349,17 @@ class CommodityChannel(Indicator):
         ]
 
 
+@dataclass(frozen=True)
+class BarMeasures(Indicator):
+    """The true range and the typical price, on which formulas can build."""
+
+    reach = 1
+
+    def steps(self, past: Lookback) -> Steps:
+        measures = {"true_range": F.expr(_TRUE_RANGE), "typical_price": F.expr(_TYPICAL_PRICE)}
+        return [{"_close_1": past.lag("close")}, measures]
+
+
 @dataclass(frozen=True)
 class CustomFactor(Indicator):
     """A user's own factor.
@@ -339,14 +367,19 @@ class CustomFactor(Indicator):
     Attributes:
         name: Its name in the catalog and the factor table.
         description: Its formula, as the catalog shows it.
-        calculation: Builds its value from the bar's columns and a :class:`Lookback`.
-        reach: How many bars back the calculation looks in all.
+        calculation: Builds its value from the bar's columns and a :class:`Lookback`, which is
+            its only way to other bars and so tells how far back it looks.
     """
 
     name: str
     description: str
     calculation: Callable[[Lookback], Column]
-    reach: int
+
+    @property
+    def reach(self) -> int:
+        past = Lookback(Window.orderBy("ts"))
+        self.calculation(past)
+        return past.looked_back
 
     def steps(self, past: Lookback) -> Steps:
         return [{self.name: self.calculation(past).cast("double")}]

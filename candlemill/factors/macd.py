@@ -30,7 +30,7 @@ class MacdMeans:
 
     @property
     def state(self) -> tuple[str, ...]:
-        return f"ema_{self.fast}", f"ema_{self.slow}", "macd_signal", "_idle"
+        return f"ema_{self.fast}", f"ema_{self.slow}", "_signal", "_idle"
 
     def advance(self, opens: np.ndarray, seeds: np.ndarray, closes: np.ndarray) -> np.ndarray:
         place = np.arange(len(closes))
@@ -91,15 +91,13 @@ def with_macd(
     rows: DataFrame, blocks: Blocks, means: MacdMeans, resume_from: Column | None = None
 ) -> DataFrame:
     """Add both exponential means of ``close``, ``macd``, ``macd_signal`` and ``macd_hist``."""
+    return with_states(rows, blocks, means, resume_from).withColumns(macd_lines(means))
+
+
+def macd_lines(means: MacdMeans) -> dict[str, Column]:
+    """The line, its signal and its histogram from the columns of the state."""
     fast, slow, signal, _ = map(F.col, means.state)
-    return with_states(rows, blocks, means, resume_from).select(
-        *(f"`{name}`" for name in rows.columns),
-        fast,
-        slow,
-        (fast - slow).alias("macd"),
-        signal,
-        (fast - slow - signal).alias("macd_hist"),
-    )
+    return {"macd": fast - slow, "macd_signal": signal, "macd_hist": fast - slow - signal}
 
 
 def _rate(span: int) -> float:

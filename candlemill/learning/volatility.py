@@ -30,7 +30,6 @@ def _mean_range(bars: int) -> CustomFactor:
         name=f"range_{bars}",
         description=f"Mean range relative to the close over up to {bars} bars",
         calculation=lambda past: past.trailing(F.expr(f"avg({_RELATIVE_RANGE})"), bars),
-        reach=bars - 1,
     )
 
 

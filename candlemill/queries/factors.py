@@ -16,7 +16,6 @@ OPENING_GAP = indicators.CustomFactor(
     name="opening_gap",
     description="Open / Close[-1] - 1",
     calculation=lambda past: F.try_divide("open", past.lag("close")) - 1,
-    reach=1,
 )
 
 

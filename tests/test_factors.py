@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from candlemill.factors import indicators
 from candlemill.factors.builtin import BUILTIN_INDICATORS, BUILTIN_NAMES
@@ -103,6 +104,18 @@ def test_each_indicator_declares_enough_reach(spark, indicator):
         assert_same(wide_factors(bars, [indicator]), whole)
 
 
+def test_a_custom_factor_s_reach_is_derived(spark, strained):
+    def calculation(past):
+        return past.rolling(F.avg, past.lag("close", 30), 200)
+
+    factor = indicators.CustomFactor("slow", "mean(Close[-30], 200)", calculation)
+    assert factor.reach >= 229
+    found = long_factors(frame(spark, PRICE_VOLUME, daily_bars("A", range(4000))), [factor])
+    assert tuples(found, "factor_value") == [(day - 129.5,) for day in range(229, 4000)]
+    with pytest.raises(ValueError, match="ahead"):
+        long_factors(found, [indicators.CustomFactor("", "", lambda past: past.lag("close", -1))])
+
+
 def test_periods_are_parameters(spark):
     bars = frame(spark, PRICE_VOLUME, daily_bars("A", [10.0, 14.0, 12.0]))
     chosen = [indicators.MovingAverages((2,)), indicators.Macd(fast=1, slow=3, signal=3)]

@@ -23,6 +23,7 @@ FORMULAS = {
     "ranked_twice": "rank(sum(rank(Close), 2) + Close / 1000)",
     "extremes": "max(High, 3) - min(Low, 3) + std(log(Close), 3) + sqrt(Close - 20)",
     "constant": "2 ÷ 4",
+    "gathered": "ema(rank(cumsum(Close + factor('spread (v2)'))), 5)[-1]",
     "never": "1 / (Close - Close) + unknown",
     "sma_5": "built in",
     "stored": None,
@@ -43,12 +44,14 @@ def by_pandas(close, volume, stored):
     weighted = chained.rolling(4).apply(lambda w: w @ [1, 2, 3, 4] / 10, raw=True)
     decayed = weighted / (1 + stored.abs())
     extent = close.rolling(3).max() - close.rolling(3).min() + 2
+    spread = rank(decayed) - rank(np.sign(gap))
     return {
         "gap": gap,
         "chained": chained,
         "decayed": decayed,
         "linked": close.rolling(5).corr(mean).where(deviation(close, 5) > 0),
-        "spread (v2)": rank(decayed) - rank(np.sign(gap)),
+        "spread (v2)": spread,
+        "gathered": rank((close + spread).fillna(0).cumsum()).ewm(span=5, adjust=False).mean().shift(),
         "ranked_twice": rank(rank(close) + rank(close).shift() + close / 1000),
         "extremes": extent + deviation(np.log(close), 3) + (close - 20) ** 0.5,
         "constant": volume * 0 + 0.5,
@@ -87,7 +90,7 @@ def test_formulas_match_pandas(spark, tmp_path, either_path):
     [
         *(None, "", "a prose note", "Close +", "Close ** 2", "Close.real", "'text'", "f(Close)"),
         *("__import__('os')", "lag(Close)", "lag(Close, -1)", "Close[1]", "mean(Close, 2.5)"),
-        *("corr(Close, 5)", "mean(Close, 100000)", "+".join(["Close"] * 5000)),
+        *("corr(Close, 5)", "mean(Close, 0)", "ema(Close)", "+".join(["Close"] * 5000)),
     ],
     ids=lambda text: str(text)[:20],
 )
@@ -103,9 +106,40 @@ def test_a_cycle_is_skipped_and_read_as_stored():
     assert (list(book.factors), sorted(book.inputs)) == (["user"], ["a", "own"])
 
 
-def test_skipped_entries_are_reported(spark, tmp_path):
-    catalog = [("note", "see the wiki", None, None), ("half", "1 / 2", None, None)]
-    folder = write_tables(tmp_path, factor_master=catalog, price_volume=daily_bars("A", [1.0]))
-    store = Store.scratch_copy(spark, folder)
-    assert tuples(evaluate_catalog(store), "factor_name", "factor_value") == [("half", 0.5)]
-    assert tuples(store.read(REJECTED_ROWS), "reason") == [("not a formula",)]
+def evaluated(spark, folder, formulas, closes, **options):
+    catalog = [(name, formula, None, None) for name, formula in formulas.items()]
+    bars = daily_bars("A", closes)
+    store = Store.scratch_copy(spark, write_tables(folder, factor_master=catalog, price_volume=bars))
+    found = evaluate_catalog(store, **options).toPandas()
+    return found.pivot(index="ts", columns="factor_name", values="factor_value"), store
+
+
+def test_entries_without_values_are_reported_in_any_batch(spark, tmp_path):
+    formulas = {"a": "typo + 1", "b": "2 * half", "half": "1 / 2", "note": "see it", "typo": "Clsoe"}
+    found, store = evaluated(spark, tmp_path, formulas, [1.0], batch_size=2)
+    assert found.to_dict("list") == {"b": [1.0], "half": [0.5]}
+    reasons = tuples(store.read(REJECTED_ROWS), "reason")
+    assert reasons == [("no values for Clsoe",), ("no values for Clsoe",), ("not a formula",)]
+
+
+def test_a_catalog_and_a_look_back_may_be_of_any_size(spark, tmp_path):
+    many = {f"f{n}": f"Close + {n}" for n in range(5001)}
+    found, _ = evaluated(spark, tmp_path / "many", many, [0.0], batch_size=3000)
+    assert sorted(found.iloc[0]) == list(range(5001))
+    long = {"long": "mean(Close, 5000)", "endless": "std(Close, 1000000000000)"}
+    found, _ = evaluated(spark, tmp_path / "long", long, np.arange(5002.0))
+    assert found.to_dict("list") == {"long": [2499.5, 2500.5, 2501.5]}
+
+
+def test_formulas_over_history_equal_the_built_in_factors(spark, tmp_path, either_path):
+    spelled = {
+        "ema_12": "ema(Close, 12)",
+        "macd_signal": "ema(macd, 9)",
+        "obv": "cumsum(sign(delta(Close, 1)) * Volume)",
+        "atr_14": "mean(true_range, 14)",
+    }
+    closes = [None if day % 41 in (0, 1) else 20.0 + day * 7 % 11 for day in range(400)]
+    formulas = spelled | {f"own_{name}": formula for name, formula in spelled.items()}
+    found, _ = evaluated(spark, tmp_path, formulas, closes)
+    for name in spelled:
+        np.testing.assert_allclose(found[f"own_{name}"], found[name], atol=1e-9)
