@@ -7,14 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.factors.evaluation import read_formulas
 from candlemill.functions.times import time_literal
 from candlemill.plans.catalog import utc_now
-from candlemill.research.mining import COMPARABLE_BUILTINS, search_factors, strongest_stored
+from candlemill.research.mining import Search, search_factors
 from candlemill.schemas import FACTOR_MASTER, FACTOR_VALUES, PRICE_VOLUME
 from candlemill.store import Store
 
 MINED_PREFIX = "mined_"
+_DIGITS = 10
 
 _REPORT = pa.schema(
     {
@@ -33,10 +33,12 @@ _REPORT = pa.schema(
 
 def mined_name(formula: str) -> str:
     """The catalog name of a mined formula, the same in every search."""
-    return MINED_PREFIX + hashlib.sha256(formula.encode()).hexdigest()[:10]
+    return MINED_PREFIX + hashlib.sha256(formula.encode()).hexdigest()[:_DIGITS]
 
 
-def mine_into_catalog(store: Store, keep: int = 10, now: datetime | None = None) -> DataFrame:
+def mine_into_catalog(
+    store: Store, keep: int = 10, search: Search = Search(), now: datetime | None = None
+) -> DataFrame:
     """Search for new factors and leave the best in the catalog; return them best first.
 
     Those kept by earlier searches compete again and leave the catalog if they lose. Users' own
@@ -44,14 +46,10 @@ def mine_into_catalog(store: Store, keep: int = 10, now: datetime | None = None)
     """
     table = store.table(FACTOR_MASTER)
     catalog, values, bars = table.read(), store.read(FACTOR_VALUES), store.read(PRICE_VOLUME)
-    is_mined = F.col("factor_name").startswith(MINED_PREFIX)
-    incumbents = {
-        name: formula
-        for name, formula in read_formulas(catalog.where(is_mined)).items()
-        if formula and name == mined_name(formula)
-    }
-    existing = [*COMPARABLE_BUILTINS, *strongest_stored(values, catalog.where(~is_mined), bars)]
-    best = search_factors(bars, values, existing, incumbents.values(), keep)
+    fitting_name = F.concat(F.lit(MINED_PREFIX), F.sha2("factor_formula", 256).substr(1, _DIGITS))
+    mined = catalog.where(F.col("factor_name") == fitting_name)
+    incumbents = dict(mined.select("factor_name", "factor_formula").collect())
+    best = search_factors(bars, values, sorted(incumbents.values()), keep, search)
 
     rows = [(place, mined_name(found.formula), *found) for place, found in enumerate(best, 1)]
     records = [dict(zip(_REPORT.names, row, strict=True)) for row in rows]

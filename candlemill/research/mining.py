@@ -1,21 +1,25 @@
 """A beam search for new factors built from existing ones.
 
-Each generation blends the best formulas so far with the ranks of the strongest existing factors,
-or smooths them. A generation's candidates are evaluated and scored together in one Spark job.
-The last part of every candidate's history is held out of the search, so that its Sharpe ratio
-there shows how much of the searched one is luck.
+Generation 0 scores every built-in and every stored factor. Each later one blends the best formulas
+so far with the ranks of the strongest existing factors, or smooths them; its candidates are
+evaluated together. Scores are annualised from daily spreads, so the search reads daily bars. All
+candidates share one date from which their history is held out of the search, so that their Sharpe
+ratios there show how much of the searched ones is luck.
 """
 
-import keyword
 from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.factors.builtin import IS_BUILTIN
+from candlemill.factors.compute import long_factors
 from candlemill.factors.evaluation import Evaluator
-from candlemill.factors.formulas import Workbook
+from candlemill.factors.formulas import Workbook, reference
+from candlemill.functions.times import time_literal
 from candlemill.research.performance import (
     IS_DAILY,
     daily_spreads,
@@ -24,24 +28,29 @@ from candlemill.research.performance import (
     sharpe_ratio,
 )
 from candlemill.schemas import BAR_KEY
-from candlemill.session import materialize
-
-# The built-in factors that are free of price and volume units, and so compare across tickers.
-COMPARABLE_BUILTINS = (
-    "return_1",
-    "rolling_return_5",
-    "rolling_return_20",
-    "volatility_20",
-    "rsi_14",
-    "zscore_20",
-    "volume_ratio_20",
-    "close_position_in_range",
-)
+from candlemill.session import materialize, write_scratch
+
 SEARCHED_SHARE = 0.7
 MIN_PERIODS = 15
 SMOOTHING_BARS = 3
 
-_IDENTIFIER = r"^[\p{L}_][\p{L}\d_]*\z"
+
+@dataclass(frozen=True)
+class Search:
+    """How widely to search.
+
+    Attributes:
+        generations: How many times to extend the best formulas.
+        beam: How many formulas are extended in each generation.
+        ingredients: How many of the strongest existing factors are blended in.
+        holdout_from: The first time that is held out. By default it is the earliest that leaves
+            every existing factor 70% of its history to be judged by.
+    """
+
+    generations: int = 3
+    beam: int = 3
+    ingredients: int = 6
+    holdout_from: datetime | None = None
 
 
 class Blend(NamedTuple):
@@ -83,59 +92,55 @@ class Candidate(NamedTuple):
     evidence: float
 
 
-def strongest_stored(
-    factor_values: DataFrame, catalog: DataFrame, bars: DataFrame, count: int = 6
-) -> list[str]:
-    """Score every custom catalog factor that a formula can name, and return the strongest names."""
-    name = F.col("factor_name")
-    nameable = catalog.where(name.rlike(_IDENTIFIER) & ~name.isin(keyword.kwlist)).select(name)
-    custom = factor_values.where(f"NOT {IS_BUILTIN}")
-    scores = _sharpe_ratios(daily_spreads(custom, bars)).join(nameable, "factor_name", "left_semi")
-    return [row.factor_name for row in scores.orderBy(F.abs("evidence").desc(), name).take(count)]
-
-
 def search_factors(
     bars: DataFrame,
     factor_values: DataFrame,
-    existing: Collection[str],
     incumbents: Collection[str] = (),
     keep: int = 10,
-    generations: int = 3,
-    beam: int = 3,
-    ingredients: int = 6,
+    search: Search = Search(),
 ) -> list[Candidate]:
-    """The best new formulas by long-short Sharpe ratio on daily bars, best first.
-
-    Args:
-        bars: Bars; only the daily ones are used.
-        factor_values: The stored values of custom factors.
-        existing: Names of the factors to build from.
-        incumbents: Formulas from earlier searches, which compete again.
-        keep: How many formulas to return.
-        generations: How many times to extend the best formulas.
-        beam: How many formulas are extended in each generation.
-        ingredients: How many of the existing factors are blended in.
+    """The ``keep`` best new formulas by long-short Sharpe ratio, best first.
+
+    ``incumbents`` are formulas from earlier searches, which compete again.
     """
-    score = _Scorer(bars.where(IS_DAILY), factor_values.where(IS_DAILY), [*existing, *incumbents])
-    known = score([*existing, *incumbents], 0)
-    found = [candidate for candidate in known if candidate.formula not in existing]
-    strongest = sorted(set(known) - set(found), key=lambda c: (-abs(c.evidence), c.formula))
-    terms = [f"{'+' if c.evidence > 0 else '-'} rank({c.formula})" for c in strongest[:ingredients]]
-
-    parents = [Blend(frozenset([term])) for term in terms[:beam]]
-    for generation in range(1, generations + 1):
+    bars, custom = bars.where(IS_DAILY), factor_values.where(f"{IS_DAILY} AND NOT {IS_BUILTIN}")
+    existing = write_scratch(long_factors(bars), "builtins").unionByName(custom)
+    spreads = materialize(daily_spreads(existing, bars))
+    if not (holdout_from := search.holdout_from or _common_holdout(spreads)):
+        return []
+    is_searched = F.col("ts") < time_literal(holdout_from)
+    ranked = _sharpe_ratios(spreads, is_searched).orderBy(F.abs("evidence").desc(), "factor_name")
+    signs = {reference(row.factor_name): row.evidence > 0 for row in ranked.take(search.ingredients)}
+    terms = [f"{'+' if is_long else '-'} rank({name})" for name, is_long in signs.items()]
+
+    score = _Scorer(bars, custom, [*signs, *incumbents], is_searched)
+    found = score(list(incumbents), 0)
+    parents = [Blend(frozenset([term])) for term in terms[: search.beam]]
+    for generation in range(1, search.generations + 1):
         blends = {child.formula: child for parent in parents for child in parent.offspring(terms)}
         scored = score(sorted(blends), generation)
-        parents = [blends[candidate.formula] for candidate in scored[:beam]]
+        parents = [blends[candidate.formula] for candidate in scored[: search.beam]]
         found += [candidate for candidate in scored if candidate.formula not in incumbents]
     return _best_first(found)[:keep]
 
 
+def _common_holdout(spreads: DataFrame) -> datetime | None:
+    """Each window holds one row per trading day."""
+    own = Window.partitionBy("factor_name")
+    placed = spreads.withColumns(
+        {"share": F.cume_dist().over(own.orderBy("ts")), "n_periods": F.count("*").over(own)}
+    )
+    late = placed.where(f"share > {SEARCHED_SHARE} AND n_periods >= {MIN_PERIODS}")
+    return late.groupBy("factor_name").agg(F.min("ts").alias("ts")).agg(F.max("ts")).first()[0]
+
+
 class _Scorer:
     """Scores formulas that read no other inputs than those it was set up with."""
 
-    def __init__(self, bars: DataFrame, factor_values: DataFrame, formulas: list[str]):
-        self._book = Workbook()
+    def __init__(
+        self, bars: DataFrame, factor_values: DataFrame, formulas: list[str], is_searched: Column
+    ):
+        self._book, self._is_searched = Workbook(), is_searched
         for formula in formulas:
             self._book.define(formula, formula)
         self._evaluator = Evaluator(self._book, bars, factor_values)
@@ -149,7 +154,7 @@ class _Scorer:
             self._book.define(formula, formula)
         arrays = self._evaluator.arrays(formulas).join(self._outcomes.hint("merge"), BAR_KEY)
         spreads = long_short_spreads(*self._evaluator.sections(arrays))
-        rows = _sharpe_ratios(spreads).collect()
+        rows = _sharpe_ratios(spreads, self._is_searched).collect()
         return _best_first(Candidate(formulas[slot], generation, *scores) for slot, *scores in rows)
 
 
@@ -157,18 +162,19 @@ def _best_first(candidates: Iterable[Candidate]) -> list[Candidate]:
     return sorted(candidates, key=lambda candidate: (-candidate.evidence, candidate.formula))
 
 
-def _sharpe_ratios(spreads: DataFrame) -> DataFrame:
-    """One row per candidate. The window holds one row per trading day."""
-    searched = F.cume_dist().over(Window.partitionBy("factor_name").orderBy("ts")) <= SEARCHED_SHARE
+def _sharpe_ratios(spreads: DataFrame, is_searched: Column) -> DataFrame:
+    """One row per candidate."""
     return (
-        spreads.withColumn("searched", searched)
+        spreads.withColumn("searched", is_searched)
         .groupBy("factor_name")
         .agg(
             F.count("*").alias("n_periods"),
             sharpe_ratio(F.expr("IF(searched, spread, NULL)")).alias("search_sharpe"),
             sharpe_ratio(F.expr("IF(searched, NULL, spread)")).alias("holdout_sharpe"),
             sharpe_ratio(F.col("spread")).alias("sharpe"),
+            F.count_if("searched").alias("n_searched"),
         )
         .where(f"search_sharpe IS NOT NULL AND n_periods >= {MIN_PERIODS}")
-        .withColumn("evidence", F.expr("round(search_sharpe * sqrt(n_periods), 6)"))
+        .withColumn("evidence", F.expr("round(search_sharpe * sqrt(n_searched), 6)"))
+        .drop("n_searched")
     )

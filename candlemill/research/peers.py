@@ -3,9 +3,13 @@
 The tickers are put into several orders in which similar ones lie close: by random-hyperplane
 signatures of their returns (Charikar, 2002), and by when they trade, so that a series with few
 contemporaries finds them too. Each order is cut into tiles of a fixed size, and a tile yields
-only each member's best peers. The correlations are exact; only the choice of peers is not.
+only each member's best peers. The more tiles an order has, the more orders are tried. Then each
+ticker's peers are brought together, as they are likely to be each other's peers too, for as long
+as that helps. The correlations are exact; only the choice of peers is not.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,7 +25,11 @@ from candlemill.research.performance import IS_DAILY, next_returns
 from candlemill.schemas import SERIES
 from candlemill.session import materialize
 
-_SIGNATURE_BITS = 32
+# A random hyperplane keeps two series with a correlation of one half on one side this often.
+_AGREEMENT = 2 / 3
+# Bits of a signature beyond those that number the tiles.
+_SPARE_BITS = 2
+_LEAST_GAIN = 0.002
 _LARGEST_USUAL_MOVE = 0.1
 _MOST_USUAL_MOVES = 2.5
 _MICROS_PER_DAY = 86_400_000_000
@@ -29,7 +37,7 @@ _PEER_SCHEMA = "ticker string, peer string, n_shared bigint, correlation double"
 
 
 def correlated_peers(
-    bars: DataFrame, peers: int = 5, min_shared: int = 30, tile: int = 512, signatures: int = 8
+    bars: DataFrame, peers: int = 5, min_shared: int = 30, tile: int = 512, meetings: float = 2.0
 ) -> DataFrame:
     """Up to ``peers`` tickers per ticker with the highest correlation of daily returns found.
 
@@ -38,29 +46,49 @@ def correlated_peers(
         peers: How many peers to seek for each ticker.
         min_shared: The fewest common times that make two tickers comparable.
         tile: How many tickers are compared at once.
-        signatures: How many signature orders to try. More of them find better peers.
+        meetings: How often two tickers with a correlation of one half share a tile, on average,
+            however many tickers there are.
     """
     years = materialize(_ticker_years(bars))
-    places = materialize(_places(years, min_shared, signatures))
+    spans = materialize(_spans(years, min_shared))
+    n_tickers = spans.count()
+
+    def search(members: pa.Table) -> pa.Table:
+        return _best_in_tile(members, peers, min_shared)
+
+    def within(tiles: DataFrame) -> DataFrame:
+        members = years.drop("traits").join(tiles, "ticker")
+        return members.groupBy("ordering", "tile").applyInArrow(search, _PEER_SCHEMA)
+
+    if n_tickers <= tile:
+        return within(spans.selectExpr("ticker", "0 AS ordering", "0 AS tile"))
+    bits = math.log2(n_tickers / tile)
+    signatures = math.ceil(meetings / _AGREEMENT**bits)
+    places = materialize(_places(years, spans, signatures, math.ceil(bits) + _SPARE_BITS))
     tiles = number_rows(places, ["ordering"], ["place", "ticker"], "number").selectExpr(
         "ticker", "ordering", f"(number - 1) DIV {tile} AS tile"
     )
+    best, reached = _keep_best(within(tiles), peers), -math.inf
+    while (mean := best.agg(F.avg("correlation")).first()[0] or 0) > reached + _LEAST_GAIN:
+        circles = best.selectExpr(
+            "explode(array(ticker, peer)) AS member",
+            "0 AS ordering",
+            f"pmod(xxhash64(ticker), {math.ceil(n_tickers * (peers + 1) / tile)}) AS tile",
+        )
+        met = within(circles.withColumnRenamed("member", "ticker").distinct())
+        best, reached = _keep_best(best.unionByName(met), peers), mean
+    return best
 
-    def search(members: pa.Table) -> pa.Table:
-        return _best_in_tile(members, peers, min_shared)
 
-    found = (
-        years.drop("traits")
-        .join(tiles, "ticker")
-        .groupBy("ordering", "tile")
-        .applyInArrow(search, _PEER_SCHEMA)
-        .repartition("ticker")
+def _keep_best(found: DataFrame, peers: int) -> DataFrame:
+    distinct = (
+        found.repartition("ticker")
         .groupBy("ticker", "peer", "n_shared")
         .agg(F.max("correlation").alias("correlation"))
     )
     best_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
-    numbered = found.withColumn("place", F.row_number().over(best_first))
-    return numbered.where(f"place <= {peers}").drop("place")
+    numbered = distinct.withColumn("place", F.row_number().over(best_first))
+    return materialize(numbered.where(f"place <= {peers}").drop("place"))
 
 
 def _ticker_years(bars: DataFrame) -> DataFrame:
@@ -92,30 +120,33 @@ def _ticker_years(bars: DataFrame) -> DataFrame:
     )
 
 
-def _places(years: DataFrame, min_shared: int, signatures: int) -> DataFrame:
+def _spans(years: DataFrame, min_shared: int) -> DataFrame:
+    """The tickers with enough returns to be compared, and the ``ends`` of their history."""
+    return (
+        years.groupBy("ticker")
+        .agg(
+            F.expr("sum(size(times)) AS n_moves"),
+            F.expr("array(min(array_min(times)), max(array_max(times))) AS ends"),
+        )
+        .where(f"n_moves >= {min_shared}")
+    )
+
+
+def _places(years: DataFrame, spans: DataFrame, signatures: int, bits: int) -> DataFrame:
     """Each comparable ticker's sort key ``place`` in each ``ordering``."""
-    n_planes = signatures * _SIGNATURE_BITS
 
     @F.pandas_udf("array<double>")
     def project(times: pd.Series, traits: pd.Series) -> pd.Series:
-        return times.combine(traits, lambda at, trait: trait @ _hyperplanes(at, n_planes))
+        return times.combine(traits, lambda at, trait: trait @ _hyperplanes(at, signatures * bits))
 
-    bit = f"shiftleft(CAST(height > 0 AS bigint), plane % {_SIGNATURE_BITS})"
+    bit = f"shiftleft(CAST(height > 0 AS bigint), plane % {bits})"
     by_returns = (
         years.select("ticker", F.posexplode(project("times", "traits")).alias("plane", "height"))
         .groupBy("ticker", "plane")
         .agg(F.sum("height").alias("height"))
-        .groupBy("ticker", F.expr(f"plane DIV {_SIGNATURE_BITS} AS ordering"))
+        .groupBy("ticker", F.expr(f"plane DIV {bits} AS ordering"))
         .agg(F.expr(f"bit_or({bit}) AS place"))
     )
-    spans = (
-        years.groupBy("ticker")
-        .agg(
-            F.expr("sum(size(times)) AS n_moves"),
-            F.expr("array(min(array_min(times)), max(array_max(times))) AS ends"),
-        )
-        .where(f"n_moves >= {min_shared}")
-    )
     # By the clock a series is labelled on, then by the date it starts or ends.
     by_calendar = spans.selectExpr("ticker", "posexplode(ends) AS (side, at)").selectExpr(
         "ticker",

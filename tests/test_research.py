@@ -1,11 +1,14 @@
 """Estimates and searches against exact answers and planted signals."""
 
 import numpy as np
+import pytest
 
 from candlemill.factors.evaluation import compile_formulas
 from candlemill.plans.mining import mine_into_catalog
 from candlemill.queries import factors_sql, research, research_sql
+from candlemill.research.mining import Search
 from candlemill.research.peers import correlated_peers
+from candlemill.research.sections import cross_section_scores
 from candlemill.schemas import FACTOR_MASTER, PRICE_VOLUME
 from candlemill.sources.tables import read_table
 from candlemill.store import Store
@@ -72,6 +75,28 @@ def test_peers_are_found_in_small_sectors_and_among_delisted_tickers(spark, tmp_
     assert_good_peers(found, folder, 0.05)
 
 
+def test_weakly_correlated_peers_are_found_among_many_tiles(spark, tmp_path):
+    random = np.random.default_rng(4)
+    sectors = random.normal(0, 0.01, (200, 250))
+    series = bars_with_returns(sectors[np.arange(1200) % 200] + random.normal(0, 0.01, (1200, 250)))
+    folder = write_tables(tmp_path, price_volume=[bar for rows in series for bar in rows])
+    found = correlated_peers(read_table(spark, folder, PRICE_VOLUME), tile=25).toPandas()
+    assert len(found) == 6000
+    assert found.correlation.mean() == pytest.approx(0.5, abs=0.02)
+
+
+def test_large_sections_of_equal_values_have_no_z_scores(spark):
+    values = spark.range(3 * 40_001).selectExpr(
+        "string(id DIV 3) AS ticker",
+        "'1day' AS bar_interval",
+        "timestamp_ntz '2026-01-02' AS ts",
+        "string(id % 3) AS factor_name",
+        "array(0.9D, 0.99D, 0.123D)[int(id % 3)] AS factor_value",
+    )
+    scores = cross_section_scores(values).groupBy("n_tickers", "value_rank", "quintile", "zscore")
+    assert tuples(scores.count()) == [(40_001, 20_001, 1, None, 3 * 40_001)]
+
+
 def test_correlations_survive_large_offsets_and_constant_stretches(spark, tmp_path, either_path):
     random, rows = np.random.default_rng(2), []
     for n, bar in enumerate(daily_bars("A", [1.0] * 400)):
@@ -113,3 +138,24 @@ def test_mining_finds_a_planted_blend_and_keeps_ten(spark, tmp_path):
     assert len(entries) == len(own) + 4
     assert best.factor_name in mined
     assert compile_formulas(mined)[1] == {}
+
+
+def test_mining_builds_on_any_built_in_and_any_name(spark, tmp_path):
+    random = np.random.default_rng(5)
+    votes, closes = random.normal(size=(40, 120)), np.full((40, 120), 100.0)
+    for day in range(119):
+        window = closes[:, max(day - 19, 0) : day + 1]
+        centred = window - window.mean(axis=1, keepdims=True)
+        channel = centred[:, -1] / np.abs(centred).mean(axis=1) if day >= 19 else 0
+        move = 0.7 * votes[:, day] - channel + 0.3 * random.normal(size=40)
+        closes[:, day + 1] = closes[:, day] * (1 + 0.01 * move)
+    series = [daily_bars(f"T{n}", row.tolist()) for n, row in enumerate(closes)]
+    values = [
+        {**bar, "factor_name": "Desk Vote (old)", "factor_value": votes[ticker, day]}
+        for ticker, rows in enumerate(series)
+        for day, bar in enumerate(rows)
+    ]
+    bars = [bar for rows in series for bar in rows]
+    store = Store.scratch_copy(spark, write_tables(tmp_path, price_volume=bars, factor_values=values))
+    found = mine_into_catalog(store, 3, Search(generations=1, beam=12, ingredients=12)).collect()
+    assert "rank(factor('Desk Vote (old)')) - rank(cci_20)" in [row.factor_formula for row in found]
