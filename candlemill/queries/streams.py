@@ -5,14 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.factors.builtin import IS_BUILTIN
+from candlemill.operators.skew import lookup_join
 from candlemill.schemas import (
     FACTOR_COLUMNS,
+    FACTOR_STATES,
     FACTOR_VALUES,
     LIVE_DAILY_BARS,
     LIVE_MACD,
     NEWS_MASTER,
     PAYLOADS,
     RAW_BARS,
+    SERIES,
     VENDOR_HEALTH,
     TableSpec,
 )
@@ -23,9 +27,6 @@ from candlemill.streaming.ingest import follow_bar_batches, follow_news
 from candlemill.streaming.live_macd import follow_macd
 from candlemill.streaming.vendor_health import follow_vendor_health
 
-# Version 0 of a scratch table is the given table; everything later came from the stream.
-_AFTER_SEED = 1
-
 
 def _drain(
     spark: SparkSession,
@@ -41,14 +42,14 @@ def _drain(
 def stream_ingest_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The built-in factors of the series that arriving bar batches touched."""
     store = _drain(spark, folder, RAW_BARS, follow_bar_batches)
-    return store.table(FACTOR_VALUES).read(since_version=_AFTER_SEED).select(FACTOR_COLUMNS)
+    values, touched = store.read(FACTOR_VALUES).where(IS_BUILTIN), store.read(FACTOR_STATES)
+    return lookup_join(values, touched.select(SERIES), SERIES, "left_semi").select(FACTOR_COLUMNS)
 
 
 def stream_ingest_news(spark: SparkSession, folder: str) -> DataFrame:
     """The articles added as vendor responses landed, each with its payload."""
-    store = _drain(spark, folder, PAYLOADS, follow_news)
-    added = store.table(NEWS_MASTER).read(since_version=_AFTER_SEED, provenance=True)
-    return added.drop("batch_id")
+    table = _drain(spark, folder, PAYLOADS, follow_news).table(NEWS_MASTER)
+    return table.written_by(*table.history(), provenance=True).drop("batch_id")
 
 
 def stream_daily_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.bars.cleaning import first_deliveries
-from candlemill.plans.factors import refresh_series
 from candlemill.plans.news import ingest_payloads
 from candlemill.plans.prices import insert_bars
 from candlemill.session import materialize
 from candlemill.sources.tables import fan_out
 from candlemill.store import Store
+from candlemill.streaming.factors import advance_factors
 from candlemill.streaming.runner import start_stream
 
 
@@ -31,10 +31,7 @@ def follow_news(store: Store, payloads: DataFrame, every: str | None = None) ->
 
 def _append_and_refresh(store: Store, raw_bars: DataFrame, tag: str) -> None:
     bars = materialize(first_deliveries(fan_out(raw_bars, "seq")))
-    insert_bars(store, bars, "batch")
-    # Every series of the batch, not just those with new bars: a replay inserts nothing, yet its
-    # factors may still be stale.
-    refresh_series(store, bars, tag=tag)
+    advance_factors(store, bars, insert_bars(store, bars, "batch", tag))
 
 
 def _ingest_articles(store: Store, payloads: DataFrame, _tag: str) -> None:

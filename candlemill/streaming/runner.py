@@ -1,11 +1,13 @@
 """Starting a stream that commits to a store."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.store import Store
+from candlemill.store.files import Folder
 
 
 def start_stream(
@@ -19,22 +21,24 @@ def start_stream(
     """Call ``apply_batch(store, batch, tag)`` for each micro-batch of a stream.
 
     Progress is kept inside the store under the stream's name, so a new start resumes where the
-    last one stopped. A micro-batch that is replayed after a stop has the same tag as before.
+    last one stopped. A micro-batch that is replayed after a stop has the same tag as before. Tags
+    hold the id that Spark gave the stream, so one that lost its progress takes nothing for done.
 
     Args:
         every: The trigger interval, such as ``"30 seconds"``. Without one, the stream takes what
             has landed and stops.
     """
+    progress = f"{store.path}/_streams/{name}"
 
     def commit(batch: DataFrame, number: int) -> None:
-        apply_batch(store, batch, f"{name}:{number}")
-        store.tidy()
+        identity = json.loads(Folder(store.spark, progress).read_text("metadata"))["id"]
+        apply_batch(store, batch, f"{name}:{identity}:{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(commit)
-        .option("checkpointLocation", f"{store.path}/_streams/{name}")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )

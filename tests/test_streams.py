@@ -1,12 +1,16 @@
 """Streams give the same tables however their input is grouped, stopped or replayed."""
 
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from candlemill import schemas
+from candlemill.factors.builtin import IS_BUILTIN
+from candlemill.factors.compute import long_factors
+from candlemill.plans.prices import append_bar_batches
 from candlemill.queries import streams_sql
 from candlemill.sources.tables import read_stream, table_path
 from candlemill.store import Store
@@ -14,7 +18,17 @@ from candlemill.streaming.daily_bars import follow_daily_bars
 from candlemill.streaming.ingest import follow_bar_batches, follow_news
 from candlemill.streaming.live_macd import follow_macd
 from candlemill.streaming.vendor_health import follow_vendor_health
-from tests.helpers import assert_same, run_sql, stopping_before, text_bar, write_tables
+from tests.helpers import (
+    arrow_table,
+    assert_same,
+    daily_bars,
+    frame,
+    run_sql,
+    stopping_before,
+    text_bar,
+    tuples,
+    write_tables,
+)
 
 STREAMS = {
     "STREAM_INGEST_REFRESH": (follow_bar_batches, schemas.RAW_BARS, schemas.FACTOR_VALUES),
@@ -54,7 +68,13 @@ def check_stream(spark, folder, work, name):
             drain()
     with stopping_before(target.name):
         drain()
-    published = drain().table(target).read(since_version=1, provenance=True)
+    store = drain()
+    published = store.table(target).read(provenance=True)
+    if target is schemas.NEWS_MASTER:
+        published = published.where("payload_seq IS NOT NULL")
+    if target is schemas.FACTOR_VALUES:
+        touched = store.read(schemas.FACTOR_STATES)
+        published = published.where(IS_BUILTIN).join(touched, schemas.SERIES, "left_semi")
     expected = run_sql(folder, getattr(streams_sql, name))
     assert expected.num_rows
     assert_same(published.select(expected.column_names), expected)
@@ -75,3 +95,40 @@ def test_live_macd_splits_a_burst_in_one_series(spark, tmp_path, strained):
     only_late = [text_bar(900 + n, 7 * n, f"2026-01-0{5 - n}", ticker="LATE") for n in range(3)]
     folder = write_tables(tmp_path / "in", raw_bars=[*map(bar, range(300)), *only_late])
     check_stream(spark, folder, tmp_path, "STREAM_LIVE_MACD")
+
+
+def land_and_drain(store, follow, landing, ts, close):
+    landing.mkdir(exist_ok=True)
+    number = len(list(landing.iterdir()))
+    bar = text_bar(number, number, ts, close, high=str(close + 1), volume="500")
+    pq.write_table(arrow_table(schemas.RAW_BARS.columns, [bar]), landing / f"{number}.parquet")
+    follow(store, read_stream(store.spark, str(landing), schemas.RAW_BARS)).awaitTermination()
+
+
+def test_a_new_bar_adds_only_its_own_factor_rows(spark, tmp_path):
+    history = daily_bars("ABC", [10.0 + day % 7 for day in range(80)])
+    store = Store.scratch_copy(spark, write_tables(tmp_path / "in", price_volume=history))
+    table = store.table(schemas.FACTOR_VALUES)
+
+    def rows_written_for(ts, close):
+        land_and_drain(store, follow_bar_batches, tmp_path / "landing", ts, close)
+        assert_same(table.read().select(schemas.FACTOR_COLUMNS), from_scratch())
+        return table.history()[-1].rows
+
+    def from_scratch():
+        return long_factors(store.read(schemas.PRICE_VOLUME))
+
+    assert rows_written_for("2025-06-01", 12) > 2000
+    assert rows_written_for("2025-06-03", 9) == 36
+    assert not table.history()[-1].swapped
+    assert rows_written_for("2025-06-02", 15) > 2000
+    append_bar_batches(store, frame(spark, schemas.RAW_BARS, [text_bar(1, 1, "2025-06-04")]))
+    assert rows_written_for("2025-06-05", 11) > 2000
+
+
+def test_a_stream_that_lost_its_progress_skips_no_batch(spark, store, tmp_path):
+    land_and_drain(store, follow_macd, tmp_path / "first", "2026-01-02", 10)
+    without_progress = shutil.ignore_patterns("_streams")
+    restored = Store(spark, str(shutil.copytree(store.path, tmp_path / "copy", ignore=without_progress)))
+    land_and_drain(restored, follow_macd, tmp_path / "second", "2026-01-05", 11)
+    assert tuples(restored.read(schemas.LIVE_MACD), "n_accepted", "n_late") == [(2, 0)]
