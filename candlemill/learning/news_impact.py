@@ -3,7 +3,8 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ from candlemill.session import materialize
 log = logging.getLogger(__name__)
 
 _HASHED_TERMS = 1 << 15
+_PASSES = 12
+# The candidates: which terms the model sees, and its penalty.
+_CANDIDATES = (("_by_role", 0.02), ("_by_role", 0.005), ("_terms", 0.02))
+# One article in this many is kept back to choose among them.
+_VALIDATED_EVERY = 4
 
 
 def labelled_examples(impacts: DataFrame, articles: DataFrame) -> DataFrame:
@@ -35,44 +41,58 @@ def labelled_examples(impacts: DataFrame, articles: DataFrame) -> DataFrame:
 class ImpactModel:
     """Multinomial logistic regression on the hashed words of an article's title and body."""
 
-    classifier: LogisticRegressionModel
+    stages: PipelineModel
 
     @classmethod
-    def train(
-        cls, examples: DataFrame, penalty: float = 0.02, passes: int = 12
-    ) -> "ImpactModel | None":
-        """Fit on rows with ``full_text``, ``ticker`` and ``label``; None if there are none."""
-        vectors = _with_features(examples).selectExpr("features", "label + 1 AS _class")
-        vectors = materialize(vectors)
-        if vectors.isEmpty():
+    def train(cls, examples: DataFrame) -> "ImpactModel | None":
+        """Fit on rows with ``full_text``, ``ticker`` and ``label``; None if there are none.
+
+        The candidates are compared on a part of these rows that they were not fitted on, split by
+        headline so that copies of a story stay together. The best is then fitted on all.
+        """
+        rows = materialize(_with_terms(examples).select("label", "_part", "_terms", "_by_role"))
+        if rows.isEmpty():
             return None
-        # The lasso half of the penalty drops the many words that say nothing, such as names.
-        learner = LogisticRegression(
-            labelCol="_class",
-            family="multinomial",
-            regParam=penalty,
-            elasticNetParam=0.5,
-            maxIter=passes,
-        )
-        return cls(learner.fit(vectors))
+        fitting, validation = rows.where("_part != 0"), rows.where("_part = 0")
+
+        def hits(candidate: tuple[str, float]) -> int:
+            scored = _fit(fitting, *candidate).transform(validation)
+            return scored.where("prediction - 1 = label").count()
+
+        best = _CANDIDATES[0] if fitting.isEmpty() else max(_CANDIDATES, key=hits)
+        return cls(_fit(rows, *best))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_impact`` to rows with ``full_text`` and ``ticker``."""
-        scored = self.classifier.transform(_with_features(rows))
+        scored = self.stages.transform(_with_terms(rows))
         return scored.selectExpr(*rows.columns, "CAST(prediction - 1 AS int) AS predicted_impact")
 
     def save(self, path: str) -> None:
         """Keep the model at a path that does not exist yet."""
-        self.classifier.save(path)
+        self.stages.save(path)
         log.info("Saved the model to %s", path)
 
     @classmethod
     def load(cls, path: str) -> "ImpactModel":
         """Read a saved model."""
-        return cls(LogisticRegressionModel.load(path))
+        return cls(PipelineModel.load(path))
+
+
+def _fit(rows: DataFrame, terms: str, penalty: float) -> PipelineModel:
+    hasher = HashingTF(inputCol=terms, outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
+    # The lasso half of the penalty drops the many words that say nothing, such as names.
+    learner = LogisticRegression(
+        labelCol="_class",
+        family="multinomial",
+        regParam=penalty,
+        elasticNetParam=0.5,
+        maxIter=_PASSES,
+    )
+    vectors = hasher.transform(rows).selectExpr("features", "label + 1 AS _class")
+    return PipelineModel([hasher, learner.fit(vectors)])
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _with_terms(rows: DataFrame) -> DataFrame:
     """Each word counts once by where it stands, and once more by the ticker's part in the story.
 
     What is good news for the company in the headline need not be for one named in passing.
@@ -84,10 +104,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
         F.array_union(in_title, in_body),
         F.transform(F.array_distinct(in_title), lambda word: F.concat(F.lit("title "), word)),
     )
-    with_terms = rows.withColumns({"_role": role, "_terms": terms}).withColumn(
-        "_terms", F.expr("concat(_terms, array(_role), transform(_terms, term -> _role || term))")
-    )
-    hasher = HashingTF(
-        inputCol="_terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True
+    part = F.pmod(F.xxhash64(title), F.lit(_VALIDATED_EVERY))
+    return rows.withColumns({"_role": role, "_terms": terms, "_part": part}).withColumn(
+        "_by_role", F.expr("concat(_terms, array(_role), transform(_terms, term -> _role || term))")
     )
-    return hasher.transform(with_terms)

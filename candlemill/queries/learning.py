@@ -1,4 +1,8 @@
-"""Queries that train a model on the past and return its predictions for what came after."""
+"""Queries that train a model on the past and return its predictions for what came after.
+
+Those with a ``store_path`` keep their model in that store, else in a scratch one, under the name
+that :meth:`candlemill.store.Store.model_path` takes: ``news_impact`` or ``next_return``.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,43 +12,53 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.times import before_date
 from candlemill.learning import next_return, volatility
-from candlemill.learning.news_impact import ImpactModel, labelled_examples
+from candlemill.learning.news_impact import labelled_examples
 from candlemill.learning.regimes import market_regimes
+from candlemill.plans import judging
 from candlemill.queries.research import CHOSEN_FACTORS
-from candlemill.schemas import FACTOR_VALUES, NEWS_IMPACT, NEWS_MASTER, PRICE_VOLUME
+from candlemill.schemas import FACTOR_VALUES, NEWS_IMPACT, NEWS_MASTER, PAYLOADS, PRICE_VOLUME
 from candlemill.session import materialize, scratch_path
-from candlemill.sources.tables import read_table
+from candlemill.sources.tables import read_table, table_path
+from candlemill.store import Store
+
+NEWS_CUTOFF = date(2026, 1, 1)
+
+
+def _store(spark: SparkSession, folder: str, path: str | None) -> Store:
+    return Store(spark, path or scratch_path(spark, "store"), folder)
 
 
 def learn_news_impact(
-    spark: SparkSession, folder: str, cutoff: date = date(2026, 1, 1), model_path: str | None = None
+    spark: SparkSession, folder: str, cutoff: date = NEWS_CUTOFF, store_path: str | None = None
 ) -> DataFrame:
     """The judged articles from the cutoff on, with the impact predicted from earlier ones."""
-    examples = materialize(
-        labelled_examples(*(read_table(spark, folder, spec) for spec in (NEWS_IMPACT, NEWS_MASTER)))
-    )
-    is_past = before_date("ts", cutoff)
-    later = examples.where(~is_past)
-    if model := ImpactModel.train(examples.where(is_past)):
-        model.save(model_path or scratch_path(spark, "news-impact-model"))
-        scored = model.score(later)
-    else:
-        scored = later.withColumn("predicted_impact", F.lit(0))
+    store = _store(spark, folder, store_path)
+    articles = store.read(NEWS_MASTER).where(~before_date("ts", cutoff))
+    later = labelled_examples(store.read(NEWS_IMPACT), articles)
+    model = judging.train_impact_model(store, cutoff)
+    scored = model.score(later) if model else later.withColumn("predicted_impact", F.lit(0))
     return scored.select("news_id", "ticker", "label", "predicted_impact")
 
 
+def judge_new_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The judgements that the news model adds for all mentions of a ticker that had none."""
+    paths = table_path(folder, PAYLOADS), scratch_path(spark, "store")
+    return judging.judge_new_articles(spark, *paths, seed_path=folder, cutoff=NEWS_CUTOFF)
+
+
 def learn_next_return(
     spark: SparkSession,
     folder: str,
     cutoff: date = date(2026, 1, 12),
     names: Sequence[str] = CHOSEN_FACTORS,
-    model_path: str | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """The daily bars from the cutoff on, with their true and their predicted next return."""
-    values, bars = read_table(spark, folder, FACTOR_VALUES), read_table(spark, folder, PRICE_VOLUME)
+    store = _store(spark, folder, store_path)
+    values, bars = store.read(FACTOR_VALUES), store.read(PRICE_VOLUME)
     examples = materialize(next_return.return_examples(values, bars, names))
     model = next_return.train(examples, names, cutoff)
-    model.save(spark, model_path or scratch_path(spark, "next-return-model"))
+    store.keep_model("next_return", lambda path: model.save(spark, path))
     later = examples.where(F.isnotnull("next_return") & ~before_date("ts", cutoff))
     return later.select("ticker", "ts", "next_return", model.prediction().alias("predicted_return"))
 

@@ -9,6 +9,7 @@ import pytest
 from candlemill.learning import next_return
 from candlemill.learning.linear import LinearModel
 from candlemill.learning.news_impact import ImpactModel
+from candlemill.plans.judging import judge_new_articles
 from candlemill.queries import factors_sql, learning, research_sql
 from candlemill.queries.research import CHOSEN_FACTORS
 from candlemill.schemas import FACTOR_VALUES, PRICE_VOLUME
@@ -39,7 +40,7 @@ def test_impact_predictions_beat_the_commonest_label(spark, data_root, scale, ma
     assert accuracy > scored.label.value_counts(normalize=True).max() + margin
 
 
-def test_the_impact_model_learns_from_the_past_only_and_can_be_reloaded(spark, tmp_path):
+def test_the_impact_model_learns_from_the_past_only_and_can_be_reloaded(spark, store, tmp_path):
     # Made-up headlines. From the cutoff on, the judgements are the opposite of the earlier ones.
     articles, impacts = [("blank", at("2026-02-01"), "", None)], [("blank", "A", 1)]
     for n in range(60):
@@ -50,17 +51,37 @@ def test_the_impact_model_learns_from_the_past_only_and_can_be_reloaded(spark, t
     impacts += [("n59", "A", 0), ("n58", "A", None), ("n57", None, 1)]
     folder = write_tables(tmp_path / "in", news_master=articles, news_impact=impacts)
 
-    scored = learning.learn_news_impact(spark, folder, model_path=f"{tmp_path}/model")
+    scored = learning.learn_news_impact(spark, folder, store_path=store.path)
     assert tuples(scored.groupBy("label", "predicted_impact").count()) == [(-1, 1, 20), (1, -1, 19)]
     fresh = frame(spark, "full_text string, ticker string", [("Losses again", "B")])
-    assert ImpactModel.load(f"{tmp_path}/model").score(fresh).first().predicted_impact == -1
+    kept = ImpactModel.load(store.model_path("news_impact"))
+    assert kept.score(fresh).first().predicted_impact == -1
     untrained = learning.learn_news_impact(spark, folder, cutoff=date(2020, 1, 1))
     assert set(tuples(untrained, "predicted_impact")) == {(0,)}
 
 
+def test_unjudged_mentions_are_judged_once_by_the_kept_model(spark, store, tmp_path):
+    # Made-up headlines, of which the last two have no judgement.
+    texts = ["ABC profits soar", "ABC losses mount"] * 11
+    folder = write_tables(
+        tmp_path / "in",
+        price_volume=daily_bars("ABC", [1.0]),
+        news_master=[(f"n{n}", at("2025-06-01"), "", text) for n, text in enumerate(texts)],
+        news_impact=[(f"n{n}", "abc", (-1) ** n) for n in range(20)],
+    )
+
+    def run():
+        added = judge_new_articles(spark, f"{folder}/payloads.parquet", store.path, seed_path=folder)
+        return tuples(added), store.model_path("news_impact")
+
+    added, model = run()
+    assert added == [("n20", "ABC", 1), ("n21", "ABC", -1)]
+    assert run() == ([], model)
+
+
 @on_market_and("sf0.1")
-def test_return_forecasts_rank_held_out_returns(spark, tables, tmp_path):
-    predicted = learning.learn_next_return(spark, tables, model_path=str(tmp_path))
+def test_return_forecasts_rank_held_out_returns(spark, tables, store):
+    predicted = learning.learn_next_return(spark, tables, store_path=store.path)
     later = "WHERE ts >= '2026-01-12' AND next_return IS NOT NULL"
     matrix = research_sql.FACTOR_MATRIX
     expected = run_sql(tables, f"SELECT ticker, ts, next_return FROM ({matrix}) {later}")
@@ -71,7 +92,7 @@ def test_return_forecasts_rank_held_out_returns(spark, tables, tmp_path):
 
     inputs = (read_table(spark, tables, spec) for spec in (FACTOR_VALUES, PRICE_VOLUME))
     rescored = next_return.return_examples(*inputs, CHOSEN_FACTORS).withColumn(
-        "predicted_return", LinearModel.load(spark, str(tmp_path)).prediction()
+        "predicted_return", LinearModel.load(spark, store.model_path("next_return")).prediction()
     )
     assert predicted.exceptAll(rescored.select(predicted.columns)).isEmpty()
 
