@@ -4,13 +4,15 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from candlemill import schemas
 from candlemill.bars.coverage import price_requests
-from candlemill.plans import backfill, catalog, factors, mining, news, prices
+from candlemill.plans import backfill, catalog, factors, judging, mining, news, prices, watchlist
 from candlemill.queries import all_queries
+from candlemill.research.mining import Search
 from candlemill.schemas import TableSpec
 from candlemill.session import build_session
 from candlemill.sources.tables import read_path, read_stream
@@ -27,7 +29,6 @@ _TABLES = {spec.name: spec for spec in (*schemas.STORE_TABLES, *schemas.JOB_TABL
 _INPUT_JOBS: dict[str, tuple[Callable, TableSpec]] = {
     "append-bars": (prices.append_bar_batches, schemas.RAW_BARS),
     "append-articles": (news.append_article_batches, schemas.RAW_ARTICLES),
-    "append-impacts": (news.append_impact_batches, schemas.IMPACT_BATCHES),
     "plan-price-calls": (backfill.plan_price_calls, schemas.REQUESTS),
     "plan-news-calls": (backfill.plan_news_calls, schemas.REQUESTS),
     "plan-watchlist-prices": (backfill.plan_watchlist_calls, schemas.WATCHLIST),
@@ -40,7 +41,7 @@ _INPUT_JOBS: dict[str, tuple[Callable, TableSpec]] = {
 _STORE_JOBS: dict[str, Callable] = {
     "score-factors": catalog.measure_scores,
     "evaluate-formulas": factors.evaluate_catalog,
-    "mine-factors": mining.mine_into_catalog,
+    "train-news-model": judging.train_impact_model,
     "summarize-news": news.fill_summaries,
 }
 
@@ -88,6 +89,29 @@ def _price_flow(store: Store, options: argparse.Namespace) -> DataFrame:
     return prices.run_price_flow(store.spark, *inputs, store.path, options.run_id)
 
 
+def _watchlist_flow(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Turn typed price wishes into requests and calls, serve them and refresh their factors."""
+    inputs = options.watchlist, options.payloads
+    return watchlist.run_watchlist_flow(store.spark, *inputs, store.path, options.run_id)
+
+
+def _append_impacts(store: Store, options: argparse.Namespace) -> Commit:
+    """Append the batches of judgements whose impacts are all valid."""
+    batches = read_path(store.spark, options.impact_batches, schemas.IMPACT_BATCHES)
+    return news.append_impact_batches(store, batches, options.run_id)
+
+
+def _judge_news(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Add landed articles and judge their tickers with the kept model."""
+    return judging.judge_new_articles(store.spark, options.payloads, store.path)
+
+
+def _mine(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Search for new factors and leave the best in the catalog."""
+    search = Search(options.generations, options.beam, options.ingredients, options.holdout_from)
+    return mining.mine_into_catalog(store, options.keep, search)
+
+
 def _news_flow(store: Store, options: argparse.Namespace) -> Commit:
     """Add the unseen articles of landed responses."""
     return news.run_news_flow(store.spark, options.payloads, store.path)
@@ -113,7 +137,7 @@ def _load(store: Store, options: argparse.Namespace) -> Commit:
 
 def _show(store: Store, options: argparse.Namespace) -> DataFrame:
     """Show or export any table, including rejects, manifests and live results."""
-    return store.read(_TABLES[options.table])
+    return store.table(_TABLES[options.table]).read(provenance=True)
 
 
 def _compact(store: Store, options: argparse.Namespace) -> Commit:
@@ -178,10 +202,21 @@ def _parser() -> argparse.ArgumentParser:
 
     command("queries", None, summary="List the ready-made queries.")
     command("query", None, "query", "folder", summary="Run a query on a folder of plain tables.")
-    command("price-flow", _price_flow, "requests", "payloads").add_argument(
-        "--run-id", required=True, help="names this run; give it again to resume after a stop"
-    )
+    for resumable in (
+        command("price-flow", _price_flow, "requests", "payloads"),
+        command("watchlist-flow", _watchlist_flow, "watchlist", "payloads"),
+        command("append-impacts", _append_impacts, "impact_batches"),
+    ):
+        resumable.add_argument(
+            "--run-id", required=True, help="names this run; give it again to resume after a stop"
+        )
     command("news-flow", _news_flow, "payloads")
+    command("judge-news", _judge_news, "payloads")
+    mine = command("mine-factors", _mine)
+    mine.add_argument("--keep", type=int, default=10)
+    for width in ("generations", "beam", "ingredients"):
+        mine.add_argument(f"--{width}", type=int, default=getattr(Search, width))
+    mine.add_argument("--holdout-from", type=datetime.fromisoformat)
     for name, (job, source) in _INPUT_JOBS.items():
         command(name, _input_job, source.name, summary=_summary(job))
     for name, job in _STORE_JOBS.items():

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.bars import coverage
-from candlemill.plans import backfill, prices
+from candlemill.plans import backfill, prices, watchlist
 from candlemill.schemas import (
     BAR_COLUMNS,
     NEWS_CALLS,
@@ -14,7 +14,7 @@ from candlemill.schemas import (
     WATCHLIST,
 )
 from candlemill.session import scratch_path
-from candlemill.sources.tables import fan_out, read_table, table_path
+from candlemill.sources.tables import read_table, table_path
 from candlemill.sources.watchlist import resolve_news, resolve_prices
 from candlemill.store import Store
 
@@ -108,7 +108,7 @@ def plan_compact_retries(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The bar table after serving all price requests, with each bar's ``origin``."""
     store = Store.scratch_copy(spark, folder)
-    payloads = fan_out(read_table(spark, folder, PAYLOADS), "payload_seq")
+    payloads = read_table(spark, folder, PAYLOADS)
     prices.fill_requests(store, _price_requests(spark, folder), payloads, _RUN_ID)
     bars = store.table(PRICE_VOLUME).read(provenance=True)
     return bars.select(*BAR_COLUMNS, "origin").fillna({"origin": "stored"})
@@ -124,3 +124,15 @@ def run_price_flow(spark: SparkSession, folder: str) -> DataFrame:
         run_id=_RUN_ID,
         seed_path=folder,
     )
+
+
+def run_watchlist_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """The report per entry of the job from typed price wishes to refreshed factors."""
+    return watchlist.run_watchlist_flow(
+        spark,
+        watchlist_path=table_path(folder, WATCHLIST),
+        payloads_path=table_path(folder, PAYLOADS),
+        store_path=scratch_path(spark, "store"),
+        run_id=_RUN_ID,
+        seed_path=folder,
+    )

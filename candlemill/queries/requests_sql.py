@@ -251,3 +251,45 @@ SELECT ticker, bar_interval, count(*) FILTER (origin = 'derived') AS derived,
 FROM series LEFT JOIN written USING (ticker, bar_interval)
 LEFT JOIN final USING (ticker, bar_interval) GROUP BY ALL
 """
+
+RUN_WATCHLIST_FLOW = f"""
+WITH resolved AS MATERIALIZED (SELECT *, entry_id AS request_id FROM ({RESOLVE_PRICE_REQUESTS})),
+entries AS MATERIALIZED (FROM resolved WHERE status = 'ok'),
+known AS MATERIALIZED (
+    SELECT {sql.BAR_COLUMNS} FROM price_volume
+    UNION ALL SELECT {sql.BAR_COLUMNS} FROM ({_derived("FROM entries")})
+), missing AS MATERIALIZED ({_missing("FROM entries", "FROM known")}),
+offered AS (
+    SELECT b.* FROM ({VENDOR_BARS}) b
+    JOIN (SELECT payload_seq, provider FROM payloads) USING (payload_seq)
+    JOIN missing USING (provider, ticker, bar_interval) WHERE ts BETWEEN range_start AND range_end
+), final AS MATERIALIZED (
+    FROM known UNION ALL
+    SELECT {sql.BAR_COLUMNS} FROM offered ANTI JOIN known USING (ticker, bar_interval, ts)
+    QUALIFY row_number() OVER (PARTITION BY ticker, bar_interval, ts ORDER BY payload_seq) = 1
+), unanswered AS (
+    SELECT provider, upper(ticker) AS ticker, bar_interval
+    FROM ({QUARANTINE_PRICE_PAYLOADS}) JOIN payloads USING (payload_seq)
+    GROUP BY 1, 2, 3 HAVING bool_and(verdict != 'ok')
+), series AS MATERIALIZED (
+    SELECT ticker, bar_interval, NOT bool_and(request_id IN (
+        SELECT request_id FROM missing JOIN unanswered USING (provider, ticker, bar_interval)
+    )) AS refreshed FROM entries GROUP BY ticker, bar_interval
+), means AS (
+    SELECT ticker, bar_interval, ts AS last_ts, factor_value AS last_ema_26
+    FROM ({long_form("FROM final JOIN series USING (ticker, bar_interval) WHERE refreshed")})
+    WHERE factor_name = 'ema_26'
+), served AS (
+    SELECT later.request_id,
+           (SELECT count(*) FROM missing WHERE missing.request_id = later.request_id) AS n_calls,
+           earlier.n_bars AS bars_before, later.n_bars AS bars_after,
+           later.last_ts, last_close, refreshed, last_ema_26
+    FROM ({_coverage("FROM entries", "FROM final")}) later JOIN series USING (ticker, bar_interval)
+    LEFT JOIN (SELECT ticker, bar_interval, ts AS last_ts, close AS last_close FROM final)
+        USING (ticker, bar_interval, last_ts)
+    LEFT JOIN means USING (ticker, bar_interval, last_ts)
+    JOIN ({_coverage("FROM entries", _STORED)}) earlier USING (request_id)
+)
+SELECT entry_id, ticker, bar_interval, status, served.* EXCLUDE (request_id)
+FROM resolved LEFT JOIN served USING (request_id)
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.factors.indicators import CustomFactor
-from candlemill.plans import backfill, news, prices
+from candlemill.plans import backfill, news, prices, watchlist
 from candlemill.plans.factors import publish_factor, refresh_series
 from candlemill.schemas import FACTOR_MASTER, FACTOR_VALUES, NEWS_MASTER, PRICE_VOLUME
 from candlemill.store import Store
@@ -131,9 +131,7 @@ def test_a_refresh_replaces_only_builtin_rows_of_series_with_bars(spark, store,
 
 def test_a_custom_factor_is_published_once(spark, store):
     store.table(PRICE_VOLUME).append(frame(spark, PRICE_VOLUME, daily_bars("A", [1.0, 3.0, 7.0])))
-    factor = CustomFactor(
-        "Step (v1.0)", "delta", lambda past: F.col("close") - past.lag("close"), reach=1
-    )
+    factor = CustomFactor("Step (v1.0)", "delta", lambda past: F.col("close") - past.lag("close"))
     store.table(FACTOR_MASTER)
     with stopping_before("factor_master"):
         publish_factor(store, factor)
@@ -209,3 +207,33 @@ def test_only_unanswered_size_refusals_are_retried(spark, store):
     assert tuples(refused, "request_id", "answered_seq") == [(1, 2), (3, None)]
     calls = store.read(schemas.RETRY_CALLS)
     assert tuples(calls, "request_id", "interval_code", "output_size") == [(3, "1min", "compact")]
+
+
+def test_from_a_typed_wish_to_stored_bars(spark, store, tmp_path):
+    wish = {"kind": "price", "provider": "twelve_data", "entered_at": at("2026-01-20")}
+    wishes = [
+        {**wish, "entry_id": 1, "ticker": "abc", "start_text": "2026/01/05"},
+        {**wish, "entry_id": 2, "start_text": "soon"},
+    ]
+
+    def run(run_id, payloads):
+        folder = write_tables(tmp_path / run_id, watchlist=wishes, payloads=payloads)
+        inputs = (f"{folder}/{name}.parquet" for name in ("watchlist", "payloads"))
+        return watchlist.run_watchlist_flow(spark, *inputs, store.path, run_id)
+
+    others = [request(1, "2025-01-01", "2025-01-02"), request(2, "2025-01-01", "2025-01-02", provider="x")]
+    for _ in range(2):
+        backfill.plan_price_calls(store, frame(spark, schemas.REQUESTS, others))
+    backfill.plan_watchlist_calls(store, frame(spark, schemas.WATCHLIST, wishes))
+    (stored,) = store.read(schemas.WATCHLIST_REQUESTS).collect()
+    body = twelve_data_body({"2026-01-02": 1.0, "2026-01-06": 7.0})
+    report = run("first", [payload(9, "twelve_data", body) | stored.asDict()])
+
+    assert tuples(report) == [
+        (1, "ABC", "1day", "ok", 1, 0, 1, at("2026-01-06"), 7.0, True, 7.0),
+        (2, "AAPL", "1day", "bad_time", *[None] * 7),
+    ]
+    calls = store.table(schemas.PRICE_CALLS).read(provenance=True)
+    assert tuples(calls, "planner", "request_id") == [("requests", 1), ("watchlist", 1)]
+    assert store.read(schemas.WATCHLIST_REQUESTS).collect() == [stored]
+    assert tuples(store.read(schemas.REJECTED_ROWS), "reason") == [("bad_provider",), ("bad_time",)]
