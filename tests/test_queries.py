@@ -23,6 +23,25 @@ STATEMENTS = {query: statement_of(query) for query in all_queries().values()}
 with_sql = pytest.mark.parametrize("query", [query for query in STATEMENTS if STATEMENTS[query]])
 without_sql = pytest.mark.parametrize("query", [q for q in STATEMENTS if not STATEMENTS[q]])
 
+# Between them, these use every way of splitting a hot group, and the store.
+TELLING = {
+    "audit_bar_quality",
+    "cross_section_scores",
+    "find_missing_ranges",
+    "news_event_returns",
+    "quarantine_price_payloads",
+    "refresh_factors",
+}
+
+
+def unless_telling(queries):
+    """Run a test for the telling queries always, and for the others on request."""
+    cases = [
+        pytest.param(query, marks=() if query.__name__ in TELLING else pytest.mark.exhaustive)
+        for query in queries
+    ]
+    return pytest.mark.parametrize("query", cases)
+
 
 @pytest.fixture(scope="module")
 def hostile(data_root, tmp_path_factory):
@@ -42,8 +61,7 @@ def test_on_sample_tables(spark, data_root, query):
     assert_same(query(spark, folder), expected)
 
 
-@pytest.mark.exhaustive
-@with_sql
+@unless_telling(query for query in STATEMENTS if STATEMENTS[query])
 def test_on_hostile_tables_with_hot_keys_split(spark, hostile, strained, query):
     with settings(spark, {BLOCK_ROWS_SETTING: 60}):
         assert_same(query(spark, hostile), run_sql(hostile, STATEMENTS[query]))
@@ -58,8 +76,7 @@ def test_estimates_stay_finite_on_hostile_tables(spark, hostile, query):
         assert not pa.types.is_floating(column.type) or pc.all(pc.is_finite(column)).as_py()
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("query", STATEMENTS)
+@unless_telling(STATEMENTS)
 def test_on_empty_tables(spark, empty, query):
     expected = run_sql(empty, STATEMENTS[query]).num_rows if STATEMENTS[query] else 0
     assert len(query(spark, empty).collect()) == expected
