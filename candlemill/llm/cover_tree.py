@@ -47,24 +47,26 @@ class CoverTree(NamedTuple):
         """Cover each node greedily with balls of half the radius, the first around its centre."""
         norms = np.linalg.norm(vectors, axis=1)
         units = vectors / norms[:, None]
-        cosines, order = units @ units.T, np.arange(len(vectors))
+        order = np.arange(len(vectors))
         nodes, radii, children = [(0, len(vectors), DIAMETER)], [], []
         for start, stop, scale in nodes:
             children.append(len(nodes))
             if stop - start == 1:
                 radii.append(0.0)
                 continue
-            rest = order[start:stop].copy()
-            radii.append(chord(cosines[rest[0], rest].min()))
+            members = order[start:stop].copy()
+            directions, is_free = units[members], np.ones(len(members), bool)
+            radii.append(chord((directions @ directions[0]).min()))
             scale /= 2
             while scale >= max(radii[-1], SLACK):
                 scale /= 2
             # Points that no scale tells apart each become a leaf.
             least_cosine = 1 - scale**2 / 2 if scale >= SLACK else np.inf
-            while len(rest):
-                is_covered = cosines[rest[0], rest] >= least_cosine
-                is_covered[0] = True
-                covered, rest = rest[is_covered], rest[~is_covered]
+            while is_free[centre := is_free.argmax()]:
+                is_covered = is_free & (directions @ directions[centre] >= least_cosine)
+                is_covered[centre] = True
+                is_free &= ~is_covered
+                covered = members[is_covered]
                 order[start : start + len(covered)] = covered
                 nodes.append((start, start + len(covered), scale))
                 start += len(covered)

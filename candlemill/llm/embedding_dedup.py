@@ -3,14 +3,15 @@
 Equal vectors collapse into one weighted point. The top levels of a large label's tree are tables:
 a crowded node is divided among some of its own points, and joins descend into the pairs of nodes
 that their covering radii cannot decide. Below that, each subtree is built once, is of bounded
-size, and meets in a task only the subtrees whose pair survived.
+size, and meets in a task only the subtrees whose pair survived. Siblings travel together, so a
+subtree is sent once per family it has to meet, not once per subtree.
 
 As with any exact method, little can be pruned among directions that are spread evenly over many
 dimensions, and the work then grows with the square of a label's distinct vectors.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -41,7 +42,7 @@ def embedding_groups(
     least non-null id that links reach) and ``kept`` (whether that is its own). A row links with
     nothing if its label is null or its ``embedding`` is null, empty, zero or not all finite;
     vectors of different lengths never link. Repeated rows count as copies of each other.
-    ``leaf_points`` bounds a subtree and changes no result.
+    ``leaf_points`` bounds a subtree, of which a task holds up to 32, and changes no result.
     """
     rows = _rows(embeddings)
     forest = _Forest.grow(rows, threshold, leaf_points, settles_wholesale=True)
@@ -56,7 +57,9 @@ def embedding_groups(
     )
     names = materialize(points.groupBy("component").agg(F.min("vec_id").alias("component_id")))
     named = points.drop("vec_id").join(names, "component")
-    alone = rows.where("point IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    alone = rows.where("point IS NULL").selectExpr(
+        "vec_id", "0L AS n_links", "vec_id AS component_id"
+    )
     every = rows.join(named, "point").select(alone.columns).unionByName(alone)
     return every.withColumn("kept", F.expr("vec_id <=> component_id"))
 
@@ -106,7 +109,7 @@ class _Forest:
     """The top levels of all trees, already traversed.
 
     Attributes:
-        points: Distinct vectors with their ``weight``, last ``node`` and the ``path`` to it.
+        points: Distinct vectors with their ``weight``, last ``node``, its ``parent`` and ``path``.
         undecided: Pairs (``one``, ``other``) of last nodes that have to be opened.
         wholesale: Pairs of nodes of any level whose points are all linked.
     """
@@ -132,7 +135,7 @@ class _Forest:
                 F.first("vector").alias("vector"),
             )
         )
-        at_root = {"gap": F.lit(DIAMETER), "path": F.array("node")}
+        at_root = {"gap": F.lit(DIAMETER), "path": F.array("node"), "parent": F.col("node")}
         points = write_scratch(distinct.withColumns(at_root), "points")
         nodes = materialize(points.groupBy("node").count())
         pairs, wholesale = nodes.selectExpr("node AS one", "node AS other"), []
@@ -168,27 +171,38 @@ class _Forest:
         parts = self.points.groupBy("node").agg(
             F.ceil(F.count("*") / self.leaf_points).alias("parts")
         )
+        part = F.pmod(F.xxhash64("point"), "parts")
         trees = write_scratch(
             self.points.join(materialize(parts), "node")
-            .withColumn("part", F.pmod(F.xxhash64("point"), "parts"))
-            .groupBy("node", "part")
+            .withColumns({"leaf": digest("node", part), "family": digest("parent", part)})
+            .groupBy("leaf")
             .applyInArrow(_plant, _TREES),
             "subtrees",
         )
-        leaves = trees.select("node", F.struct("node", "part").alias("leaf"))
+        leaves = trees.select("node", F.struct("leaf", "family"))
         meetings = (
             self.undecided.join(leaves.toDF("one", "a"), "one")
             .join(leaves.toDF("other", "b"), "other")
-            .where("one != other OR a.part <= b.part")
-            .select(digest("a", "b").alias("meeting"), F.inline(F.array_distinct(F.array("a", "b"))))
+            .where("one != other OR a.leaf <= b.leaf")
+            .selectExpr(
+                "concat(least(a.family, b.family), greatest(a.family, b.family)) AS meeting",
+                "stack(2, a.leaf, b.leaf, b.leaf, NULL) AS (leaf, partner)",
+            )
+            .groupBy("meeting", "leaf")
+            .agg(F.collect_list("partner").alias("partners"))
         )
         threshold = self.threshold
 
-        def meet(subtrees: pa.Table) -> pa.Table:
-            found = [CoverTree(*unpack_arrays(packed)) for packed in subtrees["tree"]]
-            return report(subtrees, found[0], found[-1], threshold)
+        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            present = pa.Table.from_batches(batches)
+            found = [CoverTree(*unpack_arrays(packed)) for packed in present["tree"]]
+            names, members = present["leaf"].to_pylist(), present.drop_columns("tree")
+            for one, partners in enumerate(present["partners"].to_pylist()):
+                for other in map(names.index, partners):
+                    both = members.take([one] if one == other else [one, other])
+                    yield from report(both, found[one], found[other], threshold).to_batches()
 
-        return meetings.join(trees, ["node", "part"]).groupBy("meeting").applyInArrow(meet, schema)
+        return meetings.join(trees, "leaf").groupBy("meeting").applyInArrow(meet, schema)
 
 
 def _divide(
@@ -248,7 +262,7 @@ def _child_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 _TREES = (
-    "node binary, part bigint, tree binary, "
+    "node binary, leaf binary, family binary, tree binary, "
     "point array<binary>, vec_id array<bigint>, weight array<bigint>"
 )
 
@@ -259,7 +273,7 @@ def _plant(points: pa.Table) -> pa.Table:
         name: pa.ListArray.from_arrays([0, len(points)], points[name].take(tree.order).chunk(0))
         for name in ("point", "vec_id", "weight")
     }
-    leaf = {name: points[name][:1] for name in ("node", "part")}
+    leaf = {name: points[name][:1] for name in ("node", "leaf", "family")}
     return pa.table({**leaf, "tree": [pack_arrays(*tree)], **members})
 
 
@@ -288,7 +302,9 @@ def _tally(subtrees: pa.Table, left: CoverTree, right: CoverTree, threshold: flo
     return tally.filter(linked > 0)
 
 
-def _list_pairs(subtrees: pa.Table, left: CoverTree, right: CoverTree, threshold: float) -> pa.Table:
+def _list_pairs(
+    subtrees: pa.Table, left: CoverTree, right: CoverTree, threshold: float
+) -> pa.Table:
     ids = _flat(subtrees, "vec_id")
     ours, theirs = _all_linked_nodes(left, right, threshold)
     rows, columns = left.stop[ours] - left.start[ours], right.stop[theirs] - right.start[theirs]
