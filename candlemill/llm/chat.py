@@ -37,7 +37,8 @@ def link_conversations(
     """
     parsed = _parsed(messages, order, thread)
     parents = write_scratch(_parents(parsed, follows_thread=thread is not None), "replies")
-    continued = write_scratch(parents.groupBy("parent").agg(F.min("message").alias("message")), "chains")
+    first_replies = parents.groupBy("parent").agg(F.min("message").alias("message"))
+    continued = write_scratch(first_replies, "chains")
     forks = parents.join(continued, "message", "left_anti").withColumnRenamed("message", "head")
     heads = write_scratch(
         parsed.join(continued, "message", "left_anti")
@@ -71,7 +72,10 @@ def format_chats(
         turns.groupBy("conversation_id", F.expr(f"turn DIV {turns_per_row} AS part"))
         .agg(F.sort_array(F.collect_list(F.struct("turn", "origin", line))).alias("turns"))
         .selectExpr(
-            "conversation_id", "part", "turns.origin AS origins", "array_join(turns.line, '') AS chat"
+            "conversation_id",
+            "part",
+            "turns.origin AS origins",
+            "array_join(turns.line, '') AS chat",
         )
     )
 
@@ -92,8 +96,9 @@ def _parsed(messages: DataFrame, order: Sequence[str], thread: str | None) -> Da
         whole_text().alias("text"),
     )
     key = digest(F.to_json(F.struct("origin", "thread", "role")), "text")
-    numbered = in_order(chosen.withColumn("key", key).dropDuplicates(["key"]), "origin", "key")
-    split = numbered.withColumns({"message": F.monotonically_increasing_id(), "text": parse("text")})
+    ordered = in_order(chosen.withColumn("key", key).dropDuplicates(["key"]), "origin", "key")
+    numbered = ordered.withColumn("message", F.monotonically_increasing_id())
+    split = numbered.withColumn("text", parse("text"))
     return write_scratch(split.select("*", "text.*").drop("text"), "messages")
 
 
@@ -115,6 +120,7 @@ def _parents(parsed: DataFrame, follows_thread: bool) -> DataFrame:
     )
     blocks = Blocks.plan(uses, ["passage"], ["message", "height"])
     written_by = running_max(F.expr("IF(height = 0, message, NULL)"))
+    outermost_first = F.sort_array(F.collect_list(F.struct("height", "original")), asc=False)
     quoted = (
         blocks.accumulate(blocks.assign(uses), original=written_by)
         .where("height < 0 AND original IS NOT NULL")
@@ -124,7 +130,7 @@ def _parents(parsed: DataFrame, follows_thread: bool) -> DataFrame:
         .groupBy("message", "height")
         .agg(F.max(F.struct("chars", "original"))["original"].alias("original"))
         .groupBy("message")
-        .agg(F.sort_array(F.collect_list(F.struct("height", "original")), asc=False).alias("levels"))
+        .agg(outermost_first.alias("levels"))
     )
     # A message and the originals of its ever deeper quotations form a line of descent.
     claims = quoted.selectExpr(

@@ -65,7 +65,8 @@ class ImpactIndex(NamedTuple):
         first, last = order[start], order[start + size - 1]
         narrow = vectors.astype(np.min_scalar_type(-largest - 1))
         postings = rows[order].astype(np.min_scalar_type(len(ids)))
-        return cls(ids, narrow, postings, start, size, dimensions[first], impacts[first], impacts[last])
+        segments = start, size, dimensions[first], impacts[first], impacts[last]
+        return cls(ids, narrow, postings, *segments)
 
     def search(self, query: np.ndarray, k: int, excluded_id: int) -> Hits:
         """The ``k`` greatest inner products with the query, ties going to the smaller id.

@@ -28,7 +28,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> Dat
     ``last_line``), counted from 0; runs may overlap. Null and empty texts stay as they are, and a
     text that is all repeats becomes empty. Rows that repeat both id and text become one.
     """
-    stretches = write_scratch(_repeated_stretches(write_scratch(_lines(docs), "lines")), "stretches")
+    lines = write_scratch(_lines(docs), "lines")
+    stretches = write_scratch(_repeated_stretches(lines), "stretches")
     runs = (
         _maximal_runs(stretches)
         .where((F.col("n_lines") >= min_lines) & (F.col("n_chars") >= min_chars))

@@ -29,7 +29,8 @@ Weights = Callable[[DataFrame], DataFrame]
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weights:
     """Weigh sources by name."""
     cases = [(F.col("source").eqNullSafe(name), float(value)) for name, value in weights.items()]
-    return lambda sources: sources.withColumn("weight", first_match([*cases, (F.lit(True), others)]))
+    weight = first_match([*cases, (F.lit(True), others)])
+    return lambda sources: sources.withColumn("weight", weight)
 
 
 def cyclic_weights(*cycle: float) -> Weights:

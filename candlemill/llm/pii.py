@@ -151,7 +151,9 @@ SELF_EVIDENT = (
 )
 RECOGNIZERS = (
     *SELF_EVIDENT,
-    Recognizer("iban", _iban_pattern(), passes_mod_97, 0.9, "iban|account|bank|konto|compte|cuenta"),
+    Recognizer(
+        "iban", _iban_pattern(), passes_mod_97, 0.9, "iban|account|bank|konto|compte|cuenta"
+    ),
     Recognizer(
         "ssn",
         _number("[0-9]", "[0-9]{2}-[0-9]{2}-[0-9]{4}"),

@@ -40,7 +40,7 @@ def top_k(
     vectors: DataFrame,
     k: int,
     shard_components: int = 1 << 19,
-    block_components: int = 1 << 15,
+    block_components: int = 1 << 16,
 ) -> DataFrame:
     """Per query row its ``k`` best vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

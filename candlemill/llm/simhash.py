@@ -63,8 +63,9 @@ def _grouped(docs: DataFrame, rule: SimHash) -> tuple[DataFrame, DataFrame]:
     prints = materialize(
         rows.groupBy("fingerprint").agg(F.min(F.struct("key", "doc_id")).alias("own"))
     )
-    members = connected_components(spanning_links(prints, rule.max_distance, rule.cell_size))
-    placed = materialize(prints.join(members.toDF("fingerprint", "component"), "fingerprint", "left"))
+    links = spanning_links(prints, rule.max_distance, rule.cell_size)
+    members = connected_components(links).withColumnRenamed("node", "fingerprint")
+    placed = materialize(prints.join(members, "fingerprint", "left"))
     alone = placed.where("component IS NULL").withColumn("first", F.col("own"))
     linked = placed.where("component IS NOT NULL")
     firsts = materialize(linked.groupBy("component").agg(F.min("own").alias("first")))

@@ -35,7 +35,7 @@ SECOND_PERSON = """
     tú tus usted ustedes vosotros eres
 """.split()
 # Signs that stand in for letters, and signs that are put between letters, to get past filters.
-_UNDISGUISE = str.maketrans("013457@$!", "oieastasi", ".-_*'’​­")
+_UNDISGUISE = str.maketrans("013457@$!", "oieastasi", ".-_*'’\u200b\u00ad")
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _DISGUISED = r"\pL[013457@$!*._\x{200b}\x{ad}]+\pL|^[013457@$]\pL{3}|\pL-\pL-|" + "|".join(
     letter * 3 for letter in string.ascii_lowercase

@@ -14,7 +14,9 @@ EMBEDDINGS = pa.schema(
     {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
 )
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "row key count size score features probability fingerprint node position rank a.b".split()
+CLASHING = """
+    row key count size score features probability fingerprint node position rank a.b
+""".split()
 
 
 def table(spark: SparkSession, schema: pa.Schema, rows: Iterable[tuple]) -> DataFrame:

@@ -47,8 +47,8 @@ def test_replies_follow_what_they_quote(spark, strained):
         (6, "> Nobody here ever said this.\nStrange."),
     ]
     # A third of all messages repeat one text, and each reply belongs to the copy just before it.
-    for sent in range(10, 70, 3):
-        rows += [(sent, "Hello"), (sent + 1, f"> hello\nHi {sent}"), (sent + 2, f"> Hi {sent}\nBye")]
+    for n in range(10, 70, 3):
+        rows += [(n, "Hello"), (n + 1, f"> hello\nHi {n}"), (n + 2, f"> Hi {n}\nBye")]
     found = conversations(link_conversations(table(spark, MESSAGES, rows[::-1]), ["sent"]))
     assert found == [[1, 3, 4], [1, 5], [2], [6], *([n, n + 1, n + 2] for n in range(10, 70, 3))]
 

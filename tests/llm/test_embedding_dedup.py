@@ -65,7 +65,8 @@ def test_pairs_equal_brute_force(spark):
     rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
     found = similar_pairs(table(spark, EMBEDDINGS, rows), leaf_points=30).collect()
     exact = cosines(vectors, vectors)
-    assert sorted(sorted(row[:2]) for row in found) == np.argwhere(np.triu(exact >= 0.98, 1)).tolist()
+    pairs = np.argwhere(np.triu(exact >= 0.98, 1)).tolist()
+    assert sorted(sorted(row[:2]) for row in found) == pairs
     assert all(math.isclose(cosine, exact[a, b]) for a, b, cosine in found)
 
 

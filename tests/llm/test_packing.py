@@ -16,7 +16,7 @@ from candlemill.llm.tokens import token_pieces, tokenizer_path
 from tests.helpers import frame
 from tests.llm.helpers import documents, sample
 
-ODD_TEXTS = [None, "", " \n", "It's <|endoftext|>é ́ΟΔΟΣ 12 😀\x1c!", "long " * 3000]
+ODD_TEXTS = [None, "", " \n", "It's <|endoftext|>e\u0301 \u0301ΟΔΟΣ\u00a012 😀\x1c!", "long " * 3000]
 
 
 def plain_pieces(rows, vocabulary, longest):

@@ -14,7 +14,7 @@ from tests.llm.helpers import EMBEDDINGS, embedding_sql, table
 SHAPES = {
     "dense": lambda random: random.normal(0, 32, (1500, 64)),
     "ties": lambda random: random.integers(-1, 2, (1500, 3)),
-    "negative scores": lambda random: np.vstack([-np.ones((20, 8)), random.integers(1, 99, (900, 8))]),
+    "negative": lambda random: np.vstack([-np.ones((20, 8)), random.integers(1, 99, (900, 8))]),
     "sparse": lambda random: 99 * random.pareto(2, (1500, 40)) * (random.random((1500, 40)) < 0.1),
     "huge": lambda random: 10**9 + random.integers(-3, 4, (600, 8)),
     "zero": lambda random: np.zeros((200, 4)),

@@ -52,7 +52,8 @@ def test_dividing_crowded_cells_loses_no_link(spark):
 
 
 def test_groups_equal_brute_force_and_one_row_of_each_stays(spark):
-    draw, texts = random.Random(0), [None, "", " \t", "One", "one", "É two", "é two", "a b c d"]
+    draw = random.Random(0)
+    texts = [None, "", " \t", "One", "one", "É two", "é\u00a0two", "a b c d"]
     for _ in range(12):
         words = prose(draw, 400).split()
         for _ in range(8):
