@@ -61,6 +61,15 @@ def remaining_min(value: Column) -> Running:
     return Running(value, F.min, F.least, backward=True)
 
 
+def later_product(value: Column) -> Running:
+    """The product of the values after the current row; null if there are none."""
+
+    def merge(own: str, carried: str) -> Column:
+        return F.coalesce(F.col(own) * F.col(carried), own, carried)
+
+    return Running(value, F.product, merge, backward=True, inclusive=False)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """How the ordered groups of a frame are cut. Build it with :meth:`plan`.

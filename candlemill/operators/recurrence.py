@@ -81,8 +81,9 @@ class Jointly:
         return cls(parts, inputs, [name for part in parts for name in part.state])
 
     def advance(self, opens: np.ndarray, seeds: np.ndarray, *inputs: np.ndarray) -> np.ndarray:
-        shares = self._shares()
-        return np.hstack([part.advance(opens, seeds[:, own], *inputs[fed]) for part, fed, own in shares])
+        return np.hstack(
+            [part.advance(opens, seeds[:, own], *inputs[fed]) for part, fed, own in self._shares()]
+        )
 
     def summarize(self, *inputs: np.ndarray) -> np.ndarray:
         summaries = [part.summarize(*inputs[fed]) for part, fed, _ in self._shares()]

@@ -21,7 +21,9 @@ IMPACT_MODEL = "news_impact"
 def train_impact_model(store: Store, cutoff: date | None = None) -> ImpactModel | None:
     """Fit the news model on the stored judgements, of articles before any cutoff, and keep it."""
     examples = labelled_examples(store.read(NEWS_IMPACT), store.read(NEWS_MASTER))
-    if model := ImpactModel.train(examples.where(before_date("ts", cutoff)) if cutoff else examples):
+    if cutoff:
+        examples = examples.where(before_date("ts", cutoff))
+    if model := ImpactModel.train(examples):
         store.keep_model(IMPACT_MODEL, model.save)
     return model
 
@@ -46,13 +48,13 @@ def judge_new_articles(
 
     table, articles = store.table(NEWS_IMPACT), store.read(NEWS_MASTER)
     judged = distinct_judgements(table.read()).selectExpr("news_id", "ticker AS upper_ticker")
-    open_pairs = (
+    pairs = (
         ticker_mentions(articles, store.read(PRICE_VOLUME))
         .selectExpr("news_id", "ticker", "upper(ticker) AS upper_ticker")
         .join(judged, judged.columns, "left_anti")
         .join(articles.select("news_id", "full_text"), "news_id")
     )
-    scored = model.score(open_pairs) if model else open_pairs.selectExpr("*", "0 AS predicted_impact")
+    scored = model.score(pairs) if model else pairs.selectExpr("*", "0 AS predicted_impact")
     commit = table.append(scored.withColumnRenamed("predicted_impact", "impact"))
     log.info("Appended %d judgements", commit.rows)
     return table.written_by(commit)

@@ -6,8 +6,8 @@ from candlemill.bars import audit
 from candlemill.bars.cleaning import clean_batches
 from candlemill.bars.resample import resample
 from candlemill.intervals import DAILY, WEEKLY
-from candlemill.plans.prices import append_bar_batches
-from candlemill.schemas import BAR_COLUMNS, PRICE_VOLUME, RAW_BARS
+from candlemill.plans.prices import adjust_bars, append_bar_batches
+from candlemill.schemas import ADJUSTED_BARS, BAR_COLUMNS, PRICE_VOLUME, RAW_BARS
 from candlemill.sources.tables import fan_out, read_table
 from candlemill.store import Store
 
@@ -47,3 +47,10 @@ def audit_bar_quality(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_daily_rollups(spark: SparkSession, folder: str) -> DataFrame:
     """Stored daily bars against their intraday bars, to find partial days and disagreements."""
     return audit.compare_daily_rollups(read_table(spark, folder, PRICE_VOLUME))
+
+
+def adjust_for_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bar adjusted for the splits after it, with the ratio of any split at the bar."""
+    store = Store.scratch_copy(spark, folder)
+    adjust_bars(store)
+    return store.read(ADJUSTED_BARS).select(*BAR_COLUMNS, "split_ratio", "adjustment")

@@ -80,3 +80,30 @@ WHERE d.bar_interval = '1day'
 QUALIFY row_number() OVER (
     PARTITION BY d.ticker, d.ts ORDER BY list_position({sql.INTRADAY}, source_interval)) = 1
 """
+
+_ADJUSTED_PRICES = ", ".join(
+    f"if(isfinite({name} / adjustment), {name} / adjustment, NULL) AS {name}"
+    for name in ("open", "high", "low", "close")
+)
+
+ADJUST_FOR_SPLITS = f"""
+WITH steps AS (
+    SELECT ticker, bar_interval, ts, ts <= lag(ts) OVER w + INTERVAL 14 DAY AS is_soon,
+           lag(open) OVER w / open AS by_open, lag(close) OVER w / close AS by_close
+    FROM price_volume WHERE isfinite(open) AND isfinite(close) AND open > 0 AND close > 0
+    WINDOW w AS (PARTITION BY ticker, bar_interval ORDER BY ts)
+), splits AS (
+    SELECT *, if(by_close >= 1, floor(by_close + 0.5), 1 / floor(1 / by_close + 0.5)) AS split_ratio
+    FROM steps WHERE is_soon AND split_ratio != 1 AND isfinite(split_ratio) AND split_ratio > 0
+        AND least(by_open, by_close) >= 0.9 * split_ratio
+        AND greatest(by_open, by_close) <= 1.1 * split_ratio
+)
+SELECT ticker, bar_interval, ts, {_ADJUSTED_PRICES}, volume * adjustment AS volume,
+       split_ratio, adjustment
+FROM (
+    SELECT *, coalesce(product(split_ratio) OVER (
+        PARTITION BY ticker, bar_interval ORDER BY ts
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjustment
+    FROM price_volume LEFT JOIN splits USING (ticker, bar_interval, ts)
+)
+"""

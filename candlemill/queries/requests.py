@@ -99,6 +99,15 @@ def plan_watchlist_news(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(NEWS_CALLS).withColumnRenamed("request_id", "entry_id")
 
 
+def plan_gap_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The vendor calls for the holes inside stored series."""
+    store = Store.scratch_copy(spark, folder)
+    return backfill.plan_gap_calls(store, read_table(spark, folder, REQUESTS)).select(
+        *("ticker", "bar_interval", "range_start", "range_end", "n_gaps", "missing_bars"),
+        *("provider", "interval_code", "from_text", "to_text", "output_size", "call_options"),
+    )
+
+
 def plan_compact_retries(spark: SparkSession, folder: str) -> DataFrame:
     """The requests refused for their size, after writing compact calls for the unanswered."""
     store = Store.scratch_copy(spark, folder)

@@ -1,7 +1,7 @@
 """The request queries as DuckDB SQL, with plain range joins."""
 
 from candlemill.queries import fragments_sql as sql
-from candlemill.queries.bars_sql import RESAMPLE_DAILY, RESAMPLE_WEEKLY
+from candlemill.queries.bars_sql import FIND_INTERIOR_GAPS, RESAMPLE_DAILY, RESAMPLE_WEEKLY
 from candlemill.queries.factors_sql import long_form
 from candlemill.queries.payloads_sql import PRICE_VERDICTS, QUARANTINE_PRICE_PAYLOADS, VENDOR_BARS
 
@@ -215,6 +215,22 @@ SELECT entry_id, side, provider, ticker, bar_interval, range_start, range_end, {
 FROM ({_missing("FROM entries", "FROM known")})
 """
 
+PLAN_GAP_BACKFILL = f"""
+WITH asked AS (
+    SELECT ticker, bar_interval, arg_max(provider, request_id) AS latest
+    FROM ({_PRICE_REQUESTS}) WHERE provider IN {_PRICE_VENDORS} GROUP BY ALL
+), holes AS (
+    SELECT *, coalesce(latest, 'alpha_vantage') AS provider,
+           after_ts + INTERVAL 1 MICROSECOND AS range_start,
+           before_ts - INTERVAL 1 MICROSECOND AS range_end
+    FROM ({FIND_INTERIOR_GAPS}) LEFT JOIN asked USING (ticker, bar_interval)
+)
+SELECT ticker, bar_interval, min(range_start) AS range_start, max(range_end) AS range_end,
+       count(*) AS n_gaps, sum(missing_bars)::bigint AS missing_bars,
+       provider, interval_code, from_text, to_text, output_size, call_options
+FROM (SELECT *, {_CALL_PARAMETERS} FROM holes) GROUP BY ALL
+"""
+
 _INGEST = f"""
 WITH known AS MATERIALIZED (
     SELECT {sql.BAR_COLUMNS}, 'stored' AS origin FROM price_volume

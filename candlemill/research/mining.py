@@ -110,7 +110,8 @@ def search_factors(
         return []
     is_searched = F.col("ts") < time_literal(holdout_from)
     ranked = _sharpe_ratios(spreads, is_searched).orderBy(F.abs("evidence").desc(), "factor_name")
-    signs = {reference(row.factor_name): row.evidence > 0 for row in ranked.take(search.ingredients)}
+    strongest = ranked.take(search.ingredients)
+    signs = {reference(row.factor_name): row.evidence > 0 for row in strongest}
     terms = [f"{'+' if is_long else '-'} rank({name})" for name, is_long in signs.items()]
 
     score = _Scorer(bars, custom, [*signs, *incumbents], is_searched)

@@ -206,6 +206,12 @@ NEWS_CALLS = TableSpec(
     provenance={"planner": "string"},
 )
 WATCHLIST_REQUESTS = TableSpec("watchlist_requests", REQUESTS.columns, key=("request_id",))
+ADJUSTED_BARS = TableSpec(
+    "adjusted_bars",
+    {**_BAR_KEY, **dict.fromkeys([*OHLCV, "split_ratio", "adjustment"], "double")},
+    key=tuple(BAR_KEY),
+    bucketed_by=tuple(SERIES),
+)
 MODELS = TableSpec("models", {"name": "string", "folder": "string"}, key=("name",))
 PRICE_RUNS = TableSpec(
     "price_runs",
@@ -276,6 +282,7 @@ JOB_TABLES = (
     RETRY_CALLS,
     NEWS_CALLS,
     WATCHLIST_REQUESTS,
+    ADJUSTED_BARS,
     MODELS,
     PRICE_RUNS,
     FACTOR_STATES,

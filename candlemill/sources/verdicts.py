@@ -95,6 +95,7 @@ def _vendor_errors(is_price: Column) -> list[tuple[Column, Column]]:
     top, provider = json.members(F.col("_parsed")), F.col("provider")
     state, error, message = (json.string_value(top[key]) for key in ("s", "error", "message"))
     status, alpha = json.unmarked(top["status"]), F.col("_alpha")
+    notices = {key: json.string_value(top[key]) for key in _ALPHA_ERROR_KEYS}
     telling = F.array_intersect(F.lit(["code", "message", "values"]), F.json_object_keys("body"))
     coded = telling == F.lit(["code", "message"])
     has_state = F.coalesce(json.unmarked(top["s"]).isin("ok", "no_data"), F.lit(False))
@@ -102,8 +103,8 @@ def _vendor_errors(is_price: Column) -> list[tuple[Column, Column]]:
     uses_error_key = provider.isin(vendors.FINNHUB, vendors.POLYGON, vendors.MARKETAUX)
     return [
         *(
-            (F.map_contains_key(alpha, key), json.string_value(top[key]).substr(1, DETAIL_CHARACTERS))
-            for key in _ALPHA_ERROR_KEYS
+            (F.map_contains_key(alpha, key), F.substring(notice, 1, DETAIL_CHARACTERS))
+            for key, notice in notices.items()
         ),
         (provider.isin(vendors.TWELVE_DATA, vendors.NEWSAPI) & (status == "error"), message),
         ((provider == vendors.TWELVE_DATA) & coded, message),

@@ -191,7 +191,7 @@ class Table:
         parts += read(True)
         if seed:
             rows = self.spark.read.schema(ddl(self._columns)).parquet(seed.adopted)
-            parts.append(rows.withColumns({name: F.lit(value) for name, value in seed.fill.items()}))
+            parts.append(rows.withColumns({name: F.lit(text) for name, text in seed.fill.items()}))
         parts = parts or [self.spark.range(0).selectExpr(*self._typed([])).limit(0)]
         columns = list(self._columns if provenance else self.spec.columns)
         return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
@@ -241,7 +241,7 @@ class Table:
         change, levels = f"{len(self._history)}-{uuid.uuid4().hex}", list(_LEVELS)[1:]
         path = f"{self.path}/rows/_change={change}"
         placed.write.partitionBy(*levels).parquet(path)
-        written = self.spark.read.schema(ddl({name: _LEVELS[name] for name in levels})).parquet(path)
+        written = self.spark.read.schema(ddl(_LEVELS)).parquet(path)
         new, carried = {}, {}
         for *place, count in sorted(written.groupBy(*levels).count().collect()):
             (carried if place[0] == "true" else new)[_folder([change, *place])] = count

@@ -35,13 +35,13 @@ def advance_factors(store: Store, touched: DataFrame, inserted: Commit) -> None:
         return
     register_builtins(store)
     epoch = f"{_last_foreign_change(bars, tag)}/{_last_foreign_change(values, tag)}"
-    valid = states.read().where(F.col("epoch") == epoch).select(*SERIES, F.struct("*").alias("known"))
+    valid = states.read().where(F.col("epoch") == epoch)
     arrivals = bars.written_by(inserted).groupBy(*SERIES).agg(F.min("ts").alias("first_new"))
     due = materialize(
         touched.select(SERIES)
         .distinct()
         .join(arrivals, SERIES, "left")
-        .join(valid, SERIES, "left")
+        .join(valid.select(*SERIES, F.struct("*").alias("known")), SERIES, "left")
         .where("known IS NULL OR first_new IS NOT NULL")
         .selectExpr(*SERIES, "IF(first_new > known.last_ts, known, NULL) AS known")
     )

@@ -45,13 +45,14 @@ def by_pandas(close, volume, stored):
     decayed = weighted / (1 + stored.abs())
     extent = close.rolling(3).max() - close.rolling(3).min() + 2
     spread = rank(decayed) - rank(np.sign(gap))
+    gathered = rank((close + spread).fillna(0).cumsum())
     return {
         "gap": gap,
         "chained": chained,
         "decayed": decayed,
         "linked": close.rolling(5).corr(mean).where(deviation(close, 5) > 0),
         "spread (v2)": spread,
-        "gathered": rank((close + spread).fillna(0).cumsum()).ewm(span=5, adjust=False).mean().shift(),
+        "gathered": gathered.ewm(span=5, adjust=False).mean().shift(),
         "ranked_twice": rank(rank(close) + rank(close).shift() + close / 1000),
         "extremes": extent + deviation(np.log(close), 3) + (close - 20) ** 0.5,
         "constant": volume * 0 + 0.5,
@@ -108,14 +109,14 @@ def test_a_cycle_is_skipped_and_read_as_stored():
 
 def evaluated(spark, folder, formulas, closes, **options):
     catalog = [(name, formula, None, None) for name, formula in formulas.items()]
-    bars = daily_bars("A", closes)
-    store = Store.scratch_copy(spark, write_tables(folder, factor_master=catalog, price_volume=bars))
+    seed = write_tables(folder, factor_master=catalog, price_volume=daily_bars("A", closes))
+    store = Store.scratch_copy(spark, seed)
     found = evaluate_catalog(store, **options).toPandas()
     return found.pivot(index="ts", columns="factor_name", values="factor_value"), store
 
 
 def test_entries_without_values_are_reported_in_any_batch(spark, tmp_path):
-    formulas = {"a": "typo + 1", "b": "2 * half", "half": "1 / 2", "note": "see it", "typo": "Clsoe"}
+    formulas = {"a": "typo + 1", "b": "2 * half", "half": "1 / 2", "note": "a b", "typo": "Clsoe"}
     found, store = evaluated(spark, tmp_path, formulas, [1.0], batch_size=2)
     assert found.to_dict("list") == {"b": [1.0], "half": [0.5]}
     reasons = tuples(store.read(REJECTED_ROWS), "reason")

@@ -215,19 +215,17 @@ def test_from_a_typed_wish_to_stored_bars(spark, store, tmp_path):
         {**wish, "entry_id": 1, "ticker": "abc", "start_text": "2026/01/05"},
         {**wish, "entry_id": 2, "start_text": "soon"},
     ]
-
-    def run(run_id, payloads):
-        folder = write_tables(tmp_path / run_id, watchlist=wishes, payloads=payloads)
-        inputs = (f"{folder}/{name}.parquet" for name in ("watchlist", "payloads"))
-        return watchlist.run_watchlist_flow(spark, *inputs, store.path, run_id)
-
-    others = [request(1, "2025-01-01", "2025-01-02"), request(2, "2025-01-01", "2025-01-02", provider="x")]
+    days = "2025-01-01", "2025-01-02"
+    others = [request(1, *days), request(2, *days, provider="x")]
     for _ in range(2):
         backfill.plan_price_calls(store, frame(spark, schemas.REQUESTS, others))
     backfill.plan_watchlist_calls(store, frame(spark, schemas.WATCHLIST, wishes))
     (stored,) = store.read(schemas.WATCHLIST_REQUESTS).collect()
     body = twelve_data_body({"2026-01-02": 1.0, "2026-01-06": 7.0})
-    report = run("first", [payload(9, "twelve_data", body) | stored.asDict()])
+    answer = payload(9, "twelve_data", body) | stored.asDict()
+    folder = write_tables(tmp_path / "in", watchlist=wishes, payloads=[answer])
+    inputs = (f"{folder}/{name}.parquet" for name in ("watchlist", "payloads"))
+    report = watchlist.run_watchlist_flow(spark, *inputs, store.path, "first")
 
     assert tuples(report) == [
         (1, "ABC", "1day", "ok", 1, 0, 1, at("2026-01-06"), 7.0, True, 7.0),

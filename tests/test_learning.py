@@ -69,9 +69,10 @@ def test_unjudged_mentions_are_judged_once_by_the_kept_model(spark, store, tmp_p
         news_master=[(f"n{n}", at("2025-06-01"), "", text) for n, text in enumerate(texts)],
         news_impact=[(f"n{n}", "abc", (-1) ** n) for n in range(20)],
     )
+    payloads = f"{folder}/payloads.parquet"
 
     def run():
-        added = judge_new_articles(spark, f"{folder}/payloads.parquet", store.path, seed_path=folder)
+        added = judge_new_articles(spark, payloads, store.path, seed_path=folder)
         return tuples(added), store.model_path("news_impact")
 
     added, model = run()

@@ -127,7 +127,9 @@ def test_ties_that_span_blocks_share_their_ranks(skewed, either_path):
 
 def test_a_long_reach_sorts_no_whole_group_in_one_task(spark, strained, monkeypatch):
     sorted_by, partition_by = [], Window.partitionBy
-    monkeypatch.setattr(Window, "partitionBy", lambda *by: sorted_by.append(by) or partition_by(*by))
+    monkeypatch.setattr(
+        Window, "partitionBy", lambda *by: sorted_by.append(by) or partition_by(*by)
+    )
     rows = spark.range(60_000).selectExpr("'hot' AS key", "id AS n")
     blocks = ordered.Blocks.plan(rows, ["key"], ["n"], before=5000)
     assert ("key", ordered.BLOCK) in sorted_by

@@ -165,6 +165,6 @@ def test_an_outlet_is_read_from_a_string_or_any_object(spark):
     sources = ['{"id":1,"id":2,"name":"Wire"}', '"Wire"', '"{\\"name\\":1}"']
     item = '{"articles":[{"source":%s,"publishedAt":"2026-01-02"}]}'
     bodies = [("newsapi", item % source) for source in sources]
-    texts = tuples(decode_articles(payloads(spark, bodies, kind="news")), "payload_seq", "full_text")
-    outlets = [text.splitlines()[2] for _, text in texts]
+    articles = decode_articles(payloads(spark, bodies, kind="news"))
+    outlets = [text.splitlines()[2] for _, text in tuples(articles, "payload_seq", "full_text")]
     assert outlets == ["Source: Wire", "Source: Wire", 'Source: {"name":1}']

@@ -156,6 +156,7 @@ def test_mining_builds_on_any_built_in_and_any_name(spark, tmp_path):
         for day, bar in enumerate(rows)
     ]
     bars = [bar for rows in series for bar in rows]
-    store = Store.scratch_copy(spark, write_tables(tmp_path, price_volume=bars, factor_values=values))
+    folder = write_tables(tmp_path, price_volume=bars, factor_values=values)
+    store = Store.scratch_copy(spark, folder)
     found = mine_into_catalog(store, 3, Search(generations=1, beam=12, ingredients=12)).collect()
     assert "rank(factor('Desk Vote (old)')) - rank(cci_20)" in [row.factor_formula for row in found]

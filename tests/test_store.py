@@ -2,6 +2,7 @@
 
 import json
 import re
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -173,7 +174,7 @@ def factor_rows(spark, series, value):
 
 
 def test_a_replacement_swaps_only_its_partitions_and_leaves_no_dead_row(spark, tmp_path):
-    series = [(ticker, interval) for ticker in "ABCDEFGH" for interval in ("1day", "1min", "", None)]
+    series = list(product("ABCDEFGH", ["1day", "1min", "", None]))
     seed = write_tables(tmp_path, factor_values=[(None, *one, "f", 0.0) for one in series])
     table = Store.scratch_copy(spark, seed).table(FACTOR_VALUES)
     for value in range(10):

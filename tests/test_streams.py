@@ -128,7 +128,7 @@ def test_a_new_bar_adds_only_its_own_factor_rows(spark, tmp_path):
 
 def test_a_stream_that_lost_its_progress_skips_no_batch(spark, store, tmp_path):
     land_and_drain(store, follow_macd, tmp_path / "first", "2026-01-02", 10)
-    without_progress = shutil.ignore_patterns("_streams")
-    restored = Store(spark, str(shutil.copytree(store.path, tmp_path / "copy", ignore=without_progress)))
+    shutil.copytree(store.path, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    restored = Store(spark, str(tmp_path / "copy"))
     land_and_drain(restored, follow_macd, tmp_path / "second", "2026-01-05", 11)
     assert tuples(restored.read(schemas.LIVE_MACD), "n_accepted", "n_late") == [(2, 0)]

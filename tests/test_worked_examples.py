@@ -92,8 +92,9 @@ def test_valid_news_wishes_become_calls(run):
 
 def test_news_calls_follow_each_vendor_s_forms(run):
     limits = {"alpha_vantage": 0, "finnhub": 7, "marketaux": 99, "polygon": 1}
+    bounds = "2026-01-02 03:04:05.5", "2026-01-01"
     requests = [
-        request(n, "2026-01-02 03:04:05.5", "2026-01-01", kind="news", provider=name, max_items=most)
+        request(n, *bounds, kind="news", provider=name, max_items=most)
         for n, (name, most) in enumerate(limits.items())
     ]
     precise = "2026-01-02T03:04:05.500000+00:00", "2026-01-01T00:00:00+00:00"
@@ -137,6 +138,36 @@ def test_nights_and_weekends_are_no_gaps(run):
     ]
 
 
+def test_holes_share_a_call_if_the_vendor_cannot_tell_them_apart(run):
+    times = [f"2026-01-02 09:{minute}" for minute in (30, 33, 35)]
+    bars = [bar(ts, "1min", ticker=ticker) for ts in times for ticker in ("ABC", "UNASKED")]
+    requests = [
+        request(n, "2020-01-01", "2020-01-02", provider=name, bar_interval="1min")
+        for n, name in enumerate(["polygon", "twelve_data", "unknown"])
+    ]
+    columns = "ticker", "provider", "from_text", "n_gaps", "missing_bars"
+    assert run("plan_gap_backfill", *columns, price_volume=bars, requests=requests) == [
+        ("ABC", "twelve_data", "2026-01-02 09:30:00", 1, 2),
+        ("ABC", "twelve_data", "2026-01-02 09:33:00", 1, 1),
+        ("UNASKED", "alpha_vantage", None, 2, 3),
+    ]
+
+
+def test_splits_adjust_earlier_bars_and_a_spike_does_not(run):
+    bars = daily_bars("ABC", [80, None, 21, 20, 40, 80, 40], volume=10)
+    bars[5] |= {"open": 40}
+    found = run("adjust_for_splits", "ts", "close", "volume", "split_ratio", price_volume=bars)
+    assert [row[1:] for row in found] == [
+        (40, 20, None),
+        (None, 20, None),
+        (42, 5, 4),
+        (40, 5, None),
+        (40, 10, 0.5),
+        (80, 10, None),
+        (40, 10, None),
+    ]
+
+
 def test_implausible_bars_are_counted(run):
     bars = daily_bars("ABC", [10, 15, 23, 23, 23, None, 23, 1])
     bars[0] |= {"high": 2, "volume": -1}
@@ -180,7 +211,7 @@ def test_vendors_are_compared_by_their_latest_word(run):
 
 
 def test_an_article_s_last_copy_in_each_batch_is_cleaned(run):
-    same = {"provider": "newsapi", "url": "u", "published": "2026-01-02T09:30:00+08:00", "title": "T"}
+    same = {"provider": "newsapi", "url": "u", "published": "2026-01-02T09:30+08:00", "title": "T"}
     rows = [
         {**same, "seq": 1, "batch_id": 1, "body": "draft"},
         {**same, "seq": 2, "batch_id": 1, "body": "final \n"},
