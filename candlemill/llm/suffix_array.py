@@ -24,6 +24,7 @@ _PLACE_BITS = 44
 _MOST_SLABS = 1 << (63 - _PLACE_BITS)
 _PAST_THE_END = -1
 _LEVELS_PER_CHECKPOINT = 4
+_ROWS_PER_READ = 1 << 17
 
 
 def with_symbol_ranks(symbols: DataFrame, *names: str) -> DataFrame:
@@ -45,22 +46,27 @@ class SuffixArray:
         suffixes: Every suffix with its final rank, which only wholly equal suffixes share, and
             ``depth``, the longest power of two at which it still had rivals.
         levels: Per power of two, the ranks by that many symbols of the suffixes with rivals.
+        count: The number of suffixes.
     """
 
     suffixes: DataFrame
     levels: dict[int, DataFrame]
+    count: int
 
     @classmethod
     def sort(cls, suffixes: DataFrame) -> "SuffixArray":
         """Sort suffixes that are ranked by their first symbol, doubling the prefix each round."""
         state = materialize(suffixes.withColumns({"open": F.lit(True), "depth": F.lit(0)}))
         settled, levels, step = [state.limit(0)], {}, 1
-        while largest := state.where("open").agg(F.max("size")).first()[0]:
+        count, largest = _measure(state)
+        total = count
+        while largest:
             levels[step] = state.where("open").select("position", "rank")
-            state = materialize(_double(state, step, largest))
+            state = _stored(_double(state, step, largest), count)
             settled.append(state.where(f"NOT open AND depth = {step}"))
+            count, largest = _measure(state)
             step *= 2
-        return cls(reduce(DataFrame.unionByName, settled).drop("open"), levels)
+        return cls(reduce(DataFrame.unionByName, settled).drop("open"), levels, total)
 
     def with_common_prefixes(self) -> DataFrame:
         """The first copy of each different suffix, with the ``lcp`` it shares with the one before.
@@ -68,23 +74,21 @@ class SuffixArray:
         The length is found bit by bit from the highest: wherever the next 2^k symbols of the two
         have the same rank, they are skipped.
         """
-        firsts = materialize(
-            self.suffixes.groupBy("rank", "size", "remaining", "depth").agg(
-                F.min("position").alias("position"), F.min("sequence").alias("sequence")
-            )
+        distinct = self.suffixes.groupBy("rank", "size", "remaining", "depth").agg(
+            F.min("position").alias("position"), F.min("sequence").alias("sequence")
         )
+        firsts = _stored(distinct, self.count)
         previous = firsts.select(F.expr("rank + size AS rank"), F.struct("*").alias("other"))
-        pairs = materialize(
-            firsts.join(previous, "rank", "left").selectExpr(
-                "rank",
-                "sequence",
-                "position",
-                "other.position AS neighbour",
-                "least(remaining, other.remaining) AS room",
-                "least(depth, coalesce(other.depth, 0)) AS depth",
-                "0 AS lcp",
-            )
+        neighbours = firsts.join(previous, "rank", "left").selectExpr(
+            "rank",
+            "sequence",
+            "position",
+            "other.position AS neighbour",
+            "least(remaining, other.remaining) AS room",
+            "least(depth, coalesce(other.depth, 0)) AS depth",
+            "0 AS lcp",
         )
+        pairs = _stored(neighbours, self.count)
         compared = pairs.limit(0)
         for done, step in enumerate(sorted(self.levels, reverse=True), 1):
             level = self.levels[step]
@@ -96,9 +100,9 @@ class SuffixArray:
                 .select(pairs.columns)
             )
             if done % _LEVELS_PER_CHECKPOINT == 0:
-                compared = materialize(compared)
+                compared = _stored(compared, self.count)
         whole = compared.unionByName(pairs.where("depth = 0"))
-        return materialize(whole.select("rank", "sequence", "position", "lcp"))
+        return _stored(whole.select("rank", "sequence", "position", "lcp"), self.count)
 
     def earlier_repeats(self) -> DataFrame:
         """Per ``position``, the greatest ``length`` of a run from there that also starts earlier.
@@ -122,6 +126,19 @@ class SuffixArray:
         return reduce(DataFrame.unionByName, found).where("length > 0")
 
 
+def _measure(state: DataFrame) -> tuple[int, int | None]:
+    """The number of suffixes still in the sort, and the size of the largest open bucket."""
+    return state.selectExpr("count(*)", "max(IF(open, size, NULL))").first()
+
+
+def _stored(rows: DataFrame, most: int) -> DataFrame:
+    """A checkpoint that is read in as few tasks as ``most`` rows need.
+
+    The rounds shrink fast, and a union of them would otherwise add up all their partitions.
+    """
+    return materialize(rows).coalesce(most // _ROWS_PER_READ + 1)
+
+
 def _double(state: DataFrame, step: int, largest: int) -> DataFrame:
     """From ranks by ``step`` symbols to ranks by twice as many.
 
