@@ -12,7 +12,7 @@ from candlemill.functions.times import parse_epoch, parse_news_time
 from candlemill.news.articles import as_articles
 from candlemill.operators.dedupe import descending, keep_first
 from candlemill.sources import vendors
-from candlemill.sources.verdicts import with_verdict
+from candlemill.sources.verdicts import judge
 
 
 class _Layout(NamedTuple):
@@ -56,7 +56,7 @@ def judged_news(
 ) -> DataFrame:
     """Each news payload with its verdict and, in place of a usable body, its ``items``."""
     items = switch("provider", {vendor: _items(vendor) for vendor in providers})
-    judged = with_verdict(payloads.where("kind = 'news'"))
+    judged = judge(payloads.where("kind = 'news'"), providers).drop("series")
     return judged.withColumn("items", F.when(F.col("verdict") == "ok", items)).drop("body")
 
 

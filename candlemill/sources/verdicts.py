@@ -9,6 +9,8 @@ A payload's verdict is the first that applies:
 ``ok``      anything else, empty results included
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ DETAIL_CHARACTERS = 300
 _ALPHA_ERROR_KEYS = ("Error Message", "Note", "Information")
 # The top-level keys in which any vendor reports errors.
 _ENVELOPE = (*_ALPHA_ERROR_KEYS, "status", "s", "code", "error", "message")
-# The ends of the keys under which it matters whether the value is a string.
-_TYPED_KEYS = rf'"(?:{"|".join(_ENVELOPE)}|(?:Weekly )?Time Series[^"\\]*+)'
+_ENVELOPE_FIELDS = ddl(dict.fromkeys(_ENVELOPE, "string"))
+_SERIES_KEY_ENDING = r'Time Series[^"\\]*+'
 
 VERDICT_COLUMNS = ["verdict", "detail", "retry_compact"]
 
@@ -36,21 +38,25 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     ``detail`` is the start of an unreadable body or the vendor's message. ``retry_compact``
     marks intraday requests that Alpha Vantage refused only for their size.
     """
-    return judge(payloads).drop("series")
+    return judge(payloads, (*vendors.PRICE_VENDORS, *vendors.NEWS_VENDORS)).drop("series")
+
 
+def judge(payloads: DataFrame, providers: tuple[str, ...]) -> DataFrame:
+    """Like :func:`with_verdict`, keeping the text of the ``series`` in an Alpha Vantage body.
+
+    ``providers`` names all known vendors among the payloads; the rules of others are not compiled.
+    """
+    body, provider = F.col("body"), F.col("provider")
 
-def judge(payloads: DataFrame) -> DataFrame:
-    """Like :func:`with_verdict`, keeping the text of the ``series`` in an Alpha Vantage body."""
-    body, marked, provider = F.col("body"), F.col("_marked"), F.col("provider")
-    is_price, is_alpha = F.col("kind") == "price", provider == vendors.ALPHA_VANTAGE
-    readings = {
-        "_parsed": json.parse_strict(marked, ddl(dict.fromkeys(_ENVELOPE, "string"))),
-        "_alpha": F.when(is_alpha, F.from_json(marked, "map<string, string>")),
-    }
+    def sent_by(*names: str) -> Column:
+        return F.lit(False) if set(providers).isdisjoint(names) else provider.isin(*names)
+
+    is_price, is_alpha = F.col("kind") == "price", sent_by(vendors.ALPHA_VANTAGE)
+    alpha = F.from_json(json.mark_strings(body, _SERIES_KEY_ENDING), "map<string, string>")
     parsed = (
         payloads.where("kind IN ('price', 'news')")
-        .withColumn("_marked", json.mark_strings(body, _TYPED_KEYS))
-        .withColumns(readings)
+        .withColumn("_parsed", json.parse_strict(body, _ENVELOPE_FIELDS))
+        .withColumns({"_typed": _typed_envelope(), "_alpha": F.when(is_alpha, alpha)})
     )
     series = F.try_element_at("_alpha", _alpha_series_key())
 
@@ -64,12 +70,13 @@ def judge(payloads: DataFrame) -> DataFrame:
         is_price, provider.isin(*vendors.PRICE_VENDORS) & is_object & F.isnotnull("bar_interval")
     ).otherwise(provider.isin(*vendors.NEWS_VENDORS) & (is_object | (provider == vendors.FINNHUB)))
     lacks_series = is_price & is_alpha & ~json.opens_object(series).eqNullSafe(True)
+    errors = _vendor_errors(is_price, sent_by)
     judged = first_match(
         [
             (F.expr("(http_status BETWEEN 200 AND 299) IS NOT TRUE"), outcome("http", excerpt)),
-            (~json.is_strict(marked, F.col("_parsed")), outcome("json", excerpt)),
+            (~json.is_strict(body, F.col("_parsed")), outcome("json", excerpt)),
             (~expected, outcome("shape")),
-            *((failed, outcome("vendor", message)) for failed, message in _vendor_errors(is_price)),
+            *((failed, outcome("vendor", message)) for failed, message in errors),
             (lacks_series, outcome("shape")),
         ]
     ).otherwise(outcome("ok"))
@@ -82,6 +89,14 @@ def judge(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _typed_envelope() -> Column:
+    """The envelope with its strings marked, read only from the few bodies that report something."""
+    top = json.members(F.col("_parsed"))
+    report = F.coalesce(*(top[key] for key in (*_ALPHA_ERROR_KEYS, "error", "message")))
+    marked = json.mark_strings(F.col("body"), f'"(?:{"|".join(_ENVELOPE)})')
+    return F.when(report.isNotNull() | (top["s"] != "ok"), F.from_json(marked, _ENVELOPE_FIELDS))
+
+
 def _alpha_series_key() -> Column:
     return F.expr(
         f"CASE bar_interval WHEN '{DAILY}' THEN 'Time Series (Daily)'"
@@ -90,25 +105,25 @@ def _alpha_series_key() -> Column:
     )
 
 
-def _vendor_errors(is_price: Column) -> list[tuple[Column, Column]]:
+def _vendor_errors(is_price: Column, sent_by: Callable[..., Column]) -> list[tuple[Column, Column]]:
     """How each vendor signals an error, and where its message is, in order of precedence."""
     top, provider = json.members(F.col("_parsed")), F.col("provider")
-    state, error, message = (json.string_value(top[key]) for key in ("s", "error", "message"))
-    status, alpha = json.unmarked(top["status"]), F.col("_alpha")
-    notices = {key: json.string_value(top[key]) for key in _ALPHA_ERROR_KEYS}
+    status, typed, alpha = top["status"], F.col("_typed"), F.col("_alpha")
+    state, error, message = (json.string_value(typed[key]) for key in ("s", "error", "message"))
+    notices = {key: json.string_value(typed[key]) for key in _ALPHA_ERROR_KEYS}
     telling = F.array_intersect(F.lit(["code", "message", "values"]), F.json_object_keys("body"))
     coded = telling == F.lit(["code", "message"])
-    has_state = F.coalesce(json.unmarked(top["s"]).isin("ok", "no_data"), F.lit(False))
+    has_state = F.coalesce(top["s"].isin("ok", "no_data"), F.lit(False))
     refused = F.upper(status).isin("ERROR", "NOT_AUTHORIZED", "AUTH_ERROR")
-    uses_error_key = provider.isin(vendors.FINNHUB, vendors.POLYGON, vendors.MARKETAUX)
+    uses_error_key = sent_by(vendors.FINNHUB, vendors.POLYGON, vendors.MARKETAUX)
     return [
         *(
             (F.map_contains_key(alpha, key), F.substring(notice, 1, DETAIL_CHARACTERS))
             for key, notice in notices.items()
         ),
-        (provider.isin(vendors.TWELVE_DATA, vendors.NEWSAPI) & (status == "error"), message),
-        ((provider == vendors.TWELVE_DATA) & coded, message),
-        (uses_error_key & json.is_filled(top["error"]), error),
-        ((provider == vendors.FINNHUB) & is_price & ~has_state, state),
-        ((provider == vendors.POLYGON) & refused, message),
+        (sent_by(vendors.TWELVE_DATA, vendors.NEWSAPI) & (status == "error"), message),
+        (sent_by(vendors.TWELVE_DATA) & coded, message),
+        (uses_error_key & json.is_filled(typed["error"]), error),
+        (sent_by(vendors.FINNHUB) & is_price & ~has_state, state),
+        (sent_by(vendors.POLYGON) & refused, message),
     ]
