@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A task writes factor rows to a few partitions, and so need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A stream runs the same several hundred generated classes for every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per Column operation dominates planning of wide frames.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.intervals import INTERVAL_SECONDS
-from candlemill.operators.skew import fits_broadcast, lookup_join
+from candlemill.operators.skew import fits_broadcast, lookup_join, shuffle_partitions
 from candlemill.operators.timeline import narrow_to_ranges
 from candlemill.schemas import TableSpec, ddl
 from candlemill.store.files import Folder
@@ -28,6 +28,7 @@ from candlemill.store.files import Folder
 BUCKETS_SETTING = "spark.candlemill.buckets"
 
 _LEVELS = {"_change": "string", "_carried": "string", "_interval": "string", "_bucket": "int"}
+_TASKS_PER_BUCKET = 4
 _PARTITION = ["_interval", "_bucket"]
 # The partition of all other intervals, which may be anything and so can't name a folder.
 _OTHER = "other"
@@ -208,8 +209,10 @@ class Table:
         return stored
 
     def _buckets(self, restarts: bool) -> int:
-        configured = int(self.spark.conf.get(BUCKETS_SETTING, "4"))
-        return configured if restarts else self._history[-1].buckets
+        if not restarts:
+            return self._history[-1].buckets
+        usual = max(shuffle_partitions(self.spark) // _TASKS_PER_BUCKET, 1)
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(usual)))
 
     def _partition(self, restarts: bool = False) -> list[Column]:
         by, interval = self.spec.bucketed_by, f"'{_OTHER}'"

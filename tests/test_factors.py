@@ -110,10 +110,11 @@ def test_a_custom_factor_s_reach_is_derived(spark, strained):
 
     factor = indicators.CustomFactor("slow", "mean(Close[-30], 200)", calculation)
     assert factor.reach >= 229
-    found = long_factors(frame(spark, PRICE_VOLUME, daily_bars("A", range(4000))), [factor])
+    bars = frame(spark, PRICE_VOLUME, daily_bars("A", range(4000)))
+    found = long_factors(bars, [factor])
     assert tuples(found, "factor_value") == [(day - 129.5,) for day in range(229, 4000)]
     with pytest.raises(ValueError, match="ahead"):
-        long_factors(found, [indicators.CustomFactor("", "", lambda past: past.lag("close", -1))])
+        long_factors(bars, [indicators.CustomFactor("", "", lambda past: past.lag("close", -1))])
 
 
 def test_periods_are_parameters(spark):

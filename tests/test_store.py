@@ -191,10 +191,11 @@ def test_a_replacement_swaps_only_its_partitions_and_leaves_no_dead_row(spark, t
 
 
 def test_the_number_of_buckets_changes_only_with_a_compaction(spark, store):
-    table, rows = store.table(FACTOR_VALUES), factor_rows(spark, [(t, "1day") for t in "ABCDEF"], 1)
+    table = store.table(FACTOR_VALUES)
+    rows = factor_rows(spark, [(f"T{n}", "1day") for n in range(20)], 1)
     table.append(rows)
     with settings(spark, {BUCKETS_SETTING: 1}):
         assert len(table.replace(rows, rows.select(schemas.SERIES)).swapped) > 1
         assert len(table.compact().added) == 1
     assert len(table.replace(rows, rows.select(schemas.SERIES)).swapped) == 1
-    assert table.read().count() == 6
+    assert table.read().count() == 20
