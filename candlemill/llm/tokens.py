@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +17,10 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _MOST_REMEMBERED_BYTES = 48 << 20
 _BYTES_PER_CALL = 2048
-# Made-up text with the places where tokenizers differ in their treatment of white space.
-_PROBE = " It's  3 14\tp.m. ,\n\n( naïve ) re- use '\rs 's e ́ New York\x0b日本 語\x0c! ! "
+_MARKS = ".,;:!?"
+_ORDINARY_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?$"
+# Made-up text with the places where tokenizers differ in how they treat spaces, case and marks.
+_PROBE = " It's  3 14\tp.m. ,\n\nÉté, naïve; re- use: '\rs e \u0301 New York.\x0b日本 語\x0cOh? No! "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -68,8 +70,8 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, longest: int) ->
 class Encoder:
     """Gives a tokenizer's ids for many texts at once.
 
-    A tokenizer that drops white space encodes each word on its own. It is then asked only about
-    words that were not seen lately, which saves most of its time.
+    Some tokenizers drop white space, ignore case and part words from the marks after them. Such
+    a one is asked only about bare words that were not seen lately, which saves most of its time.
     """
 
     def __init__(self, definition: str):
@@ -79,18 +81,17 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        whole, apart = (self._ask(pa.array(parts)) for parts in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.flatten().equals(apart.flatten())
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([_PROBE, *added, *map(str.upper, added)])
+        self._goes_by_word = self._by_word(probes).equals(self._ask(probes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets between texts."""
-        if not self._by_word:
-            ids = self._ask(texts)
-            return ids.flatten().to_numpy(), list_offsets(ids)
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), list_offsets(ids)[list_offsets(words)]
+        ids = self._by_word(texts) if self._goes_by_word else self._ask(texts)
+        return ids.flatten().to_numpy(), list_offsets(ids)
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        return _through_words(texts, lambda words: _through_words(_bare(words), self._look_up))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
@@ -121,3 +122,19 @@ class Encoder:
             counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
         offsets = np.cumsum(np.concatenate(counts), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+
+
+def _through_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's ids, put together from those of the distinct words."""
+    words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    coded = words.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(list_offsets(words)), ids.values)
+
+
+def _bare(words: pa.Array) -> pa.Array:
+    """Ordinary words in lower case and with a space before their mark; others as they are."""
+    letters = pc.ascii_rtrim(words, _MARKS)
+    mark = pc.if_else(pc.equal(letters, words), "", pc.utf8_slice_codeunits(words, -1))
+    parted = pc.binary_join_element_wise(pc.ascii_lower(letters), mark, " ")
+    return pc.if_else(pc.match_substring_regex(words, _ORDINARY_WORD), parted, words)
