@@ -25,7 +25,7 @@ DETAIL_CHARACTERS = 300
 # Alpha Vantage reports errors under these keys; the first present one is the message.
 _ALPHA_ERROR_KEYS = ("Error Message", "Note", "Information")
 # The top-level keys in which any vendor reports errors.
-_ENVELOPE = (*_ALPHA_ERROR_KEYS, "status", "s", "code", "error", "message")
+_ENVELOPE = (*_ALPHA_ERROR_KEYS, "status", "s", "error", "message")
 _ENVELOPE_FIELDS = ddl(dict.fromkeys(_ENVELOPE, "string"))
 _SERIES_KEY_ENDING = r'Time Series[^"\\]*+'
 
@@ -107,7 +107,7 @@ def _alpha_series_key() -> Column:
 
 def _vendor_errors(is_price: Column, sent_by: Callable[..., Column]) -> list[tuple[Column, Column]]:
     """How each vendor signals an error, and where its message is, in order of precedence."""
-    top, provider = json.members(F.col("_parsed")), F.col("provider")
+    top = json.members(F.col("_parsed"))
     status, typed, alpha = top["status"], F.col("_typed"), F.col("_alpha")
     state, error, message = (json.string_value(typed[key]) for key in ("s", "error", "message"))
     notices = {key: json.string_value(typed[key]) for key in _ALPHA_ERROR_KEYS}
