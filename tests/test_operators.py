@@ -166,7 +166,7 @@ def test_range_stats_equal_a_range_join(spark, timed, either_path):
     assert_same(timeline.range_stats(ranges, rows, ["key"]), plain)
 
 
-def test_range_stats_with_summed_stretches_of_a_split_timeline(spark, timed):
+def test_too_many_ranges_of_one_key_fall_back_to_the_sweep(spark, timed):
     rows, ranges = timed
     whole = timeline.range_stats(ranges, rows, ["key"]).toArrow()
     with settings(spark, {skew.BLOCK_ROWS_SETTING: 12}):
