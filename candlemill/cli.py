@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from candlemill import schemas
 from candlemill.bars.coverage import price_requests
 from candlemill.plans import backfill, catalog, factors, judging, mining, news, prices, watchlist
+from candlemill.plans.vetting import vet_candidates
 from candlemill.queries import all_queries
 from candlemill.research.mining import Search
 from candlemill.schemas import TableSpec
@@ -40,6 +41,7 @@ _INPUT_JOBS: dict[str, tuple[Callable, TableSpec]] = {
 # The jobs that take only a store.
 _STORE_JOBS: dict[str, Callable] = {
     "score-factors": catalog.measure_scores,
+    "track-factors": catalog.track_performance,
     "evaluate-formulas": factors.evaluate_catalog,
     "train-news-model": judging.train_impact_model,
     "summarize-news": news.fill_summaries,
@@ -112,6 +114,11 @@ def _mine(store: Store, options: argparse.Namespace) -> DataFrame:
     return mining.mine_into_catalog(store, options.keep, search)
 
 
+def _vet(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Try formulas, and store those whose Sharpe ratio reaches the threshold."""
+    return vet_candidates(store, dict(options.candidates), options.threshold)
+
+
 def _news_flow(store: Store, options: argparse.Namespace) -> Commit:
     """Add the unseen articles of landed responses."""
     return news.run_news_flow(store.spark, options.payloads, store.path)
@@ -180,6 +187,13 @@ def _parameter(text: str) -> object:
         return text
 
 
+def _candidate(text: str) -> tuple[str, str]:
+    name, _, formula = map(str.strip, text.partition("="))
+    if not (name and formula):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=FORMULA")
+    return name, formula
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlemill", description="Market-data jobs on Spark.")
     parser.add_argument("--store", help="the store's folder; created if absent")
@@ -217,6 +231,9 @@ def _parser() -> argparse.ArgumentParser:
     for width in ("generations", "beam", "ingredients"):
         mine.add_argument(f"--{width}", type=int, default=getattr(Search, width))
     mine.add_argument("--holdout-from", type=datetime.fromisoformat)
+    vet = command("vet-factors", _vet)
+    vet.add_argument("candidates", nargs="+", type=_candidate, metavar="NAME=FORMULA")
+    vet.add_argument("--threshold", type=float, default=0.5)
     for name, (job, source) in _INPUT_JOBS.items():
         command(name, _input_job, source.name, summary=_summary(job))
     for name, job in _STORE_JOBS.items():

@@ -61,13 +61,18 @@ def remaining_min(value: Column) -> Running:
     return Running(value, F.min, F.least, backward=True)
 
 
+def running_product(value: Column) -> Running:
+    """The product up to and including the current row."""
+    return Running(value, F.product, _multiplied)
+
+
 def later_product(value: Column) -> Running:
     """The product of the values after the current row; null if there are none."""
+    return Running(value, F.product, _multiplied, backward=True, inclusive=False)
 
-    def merge(own: str, carried: str) -> Column:
-        return F.coalesce(F.col(own) * F.col(carried), own, carried)
 
-    return Running(value, F.product, merge, backward=True, inclusive=False)
+def _multiplied(own: str, carried: str) -> Column:
+    return F.coalesce(F.col(own) * F.col(carried), own, carried)
 
 
 @dataclass(frozen=True)

@@ -33,15 +33,7 @@ QUALIFY row_number() OVER (PARTITION BY m.factor_name ORDER BY edit_seq DESC) =
 """
 
 SCORE_FACTOR_SHARPE = f"""
-WITH pairs AS (
-    SELECT *, median(factor_value) OVER (PARTITION BY factor_name, ts) AS middle
-    FROM ({sql.USABLE_VALUES}) JOIN ({sql.NEXT_RETURNS}) USING (ticker, bar_interval, ts)
-    WHERE bar_interval = '1day' AND next_return IS NOT NULL
-), spreads AS (
-    SELECT factor_name, avg(next_return) FILTER (factor_value > middle)
-                        - avg(next_return) FILTER (factor_value < middle) AS spread
-    FROM pairs GROUP BY factor_name, ts HAVING count(*) >= 5
-)
+WITH spreads AS ({sql.daily_spreads()})
 SELECT factor_name, count(spread) AS n_periods, count(DISTINCT spread) > 1 AS scored,
        if(scored, avg(spread) / stddev_samp(spread) * sqrt(252), any_value(historical_sharpe))
            AS historical_sharpe

@@ -140,6 +140,25 @@ def macd_of(bars: str) -> str:
     return _family(bars, *_MACD)
 
 
+def candidate_columns(bars: str) -> str:
+    """The formulas that are vetted by default, for a query of bars."""
+    measures = {
+        "traded": "coalesce(volume, 0)::double",
+        "typical": "(high + low + close) / 3",
+        "growth": _growth(1),
+        "back": "previous / nullif(close, 0)",
+    }
+    formulas = {
+        "trend_gap": f"{_ema('close', 20)} / close - 1",
+        "cost_ratio": "sum(coalesce(typical * traded, 0)) OVER w / sum(traded) OVER w / close",
+        "range_heat": f"{_ema('true_range', 14)} / close",
+        "snap_back": f"ln(if(back > 0, back, NULL)) / list_stddev_samp({_last('growth', 20)})",
+        "volume_surge": f"traded / list_avg({_last('traded', 1440)})",
+        "obv": "sum(coalesce(sign(close - previous) * traded, 0)) OVER w",
+    }
+    return _family(bars, *_RANGES[:2], measures, formulas)
+
+
 _STORED = "FROM price_volume"
 
 RETURN_FACTORS = _family(_STORED, *_RETURNS)

@@ -96,3 +96,16 @@ SELECT ticker, bar_interval, ts, lead(ts) OVER w AS next_ts,
             THEN lead(close) OVER w / close - 1 END AS next_return
 FROM ({finite_bars()}) WINDOW w AS (PARTITION BY ticker, bar_interval ORDER BY ts)
 """
+
+
+def daily_spreads(values: str = USABLE_VALUES) -> str:
+    """The long-short spread per factor and time of a query of factor values."""
+    return f"""
+    SELECT factor_name, ts, avg(next_return) FILTER (factor_value > middle)
+                            - avg(next_return) FILTER (factor_value < middle) AS spread
+    FROM (
+        SELECT *, median(factor_value) OVER (PARTITION BY factor_name, ts) AS middle
+        FROM ({values}) JOIN ({NEXT_RETURNS}) USING (ticker, bar_interval, ts)
+        WHERE bar_interval = '1day' AND next_return IS NOT NULL
+    ) GROUP BY factor_name, ts HAVING count(*) >= 5 AND spread IS NOT NULL
+    """

@@ -1,11 +1,13 @@
 """Queries for factor research."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.plans.mining import mine_into_catalog
+from candlemill.plans.vetting import vet_candidates
 from candlemill.research import performance, profiles, sections
+from candlemill.research.equity import track_records
 from candlemill.research.peers import correlated_peers
 from candlemill.research.redundancy import factor_correlations
 from candlemill.schemas import FACTOR_MASTER, FACTOR_VALUES, PRICE_VOLUME
@@ -22,6 +24,16 @@ CHOSEN_FACTORS = (
     "quiet_drift_15",
 )
 
+# The formulas that are tried unless the caller proposes others.
+CANDIDATES = {
+    "trend_gap": "ema(Close,20)/Close-1",
+    "cost_ratio": "cumsum(typical_price*Volume)/cumsum(Volume)/Close",
+    "range_heat": "ema(true_range,14)/Close",
+    "snap_back": "ln(Close[-1]/Close)/std(return_1,20)",
+    "volume_surge": "Volume/mean(Volume,1440)",
+    "obv": "cumsum(sign(Close-Close[-1])*Volume)",
+}
+
 
 def _values_and_bars(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, FACTOR_VALUES), read_table(spark, folder, PRICE_VOLUME)
@@ -45,6 +57,21 @@ def factor_information_coefficient(spark: SparkSession, folder: str) -> DataFram
     return performance.information_coefficients(*_values_and_bars(spark, folder))
 
 
+def track_factor_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalog factor's long-short equity, drawdown and win rate, beside the market."""
+    return track_records(*_values_and_bars(spark, folder), read_table(spark, folder, FACTOR_MASTER))
+
+
+def vet_candidate_factors(
+    spark: SparkSession,
+    folder: str,
+    formulas: Mapping[str, str] = CANDIDATES,
+    threshold: float = 0.5,
+) -> DataFrame:
+    """Proposed formulas with their Sharpe ratios, and whether each was admitted to the store."""
+    return vet_candidates(Store.scratch_copy(spark, folder), formulas, threshold)
+
+
 def factor_redundancy(spark: SparkSession, folder: str) -> DataFrame:
     """The correlations between stored factors, to find those that say the same thing."""
     return factor_correlations(read_table(spark, folder, FACTOR_VALUES))

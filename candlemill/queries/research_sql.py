@@ -1,10 +1,12 @@
 """The research queries as DuckDB SQL, and the exact answers to those that estimate."""
 
 from candlemill.queries import fragments_sql as sql
-from candlemill.queries.research import CHOSEN_FACTORS
+from candlemill.queries.factors_sql import candidate_columns
+from candlemill.queries.research import CANDIDATES, CHOSEN_FACTORS
 
 _KEY = "ticker, bar_interval, ts"
 _SECTION = "WINDOW s AS (PARTITION BY factor_name, bar_interval, ts)"
+_SO_FAR = "WINDOW w AS (PARTITION BY factor_name ORDER BY ts)"
 
 
 def _mean_rank(value: str) -> str:
@@ -48,6 +50,43 @@ SELECT factor_name, bar_interval, count(*) AS n_periods, avg(ic) AS mean_ic,
 FROM periods GROUP BY ALL
 """
 
+TRACK_FACTOR_PERFORMANCE = f"""
+WITH market AS (
+    SELECT ts, avg(next_return) AS market_return FROM ({sql.NEXT_RETURNS})
+    WHERE bar_interval = '1day' GROUP BY ts
+), compounded AS (
+    SELECT *, product(greatest(1 + spread, 0)) OVER w AS equity,
+           product(1 + market_return) OVER w AS market_equity
+    FROM ({sql.daily_spreads()}) JOIN market USING (ts) SEMI JOIN factor_master USING (factor_name)
+    {_SO_FAR}
+), falls AS (
+    SELECT *, 1 - equity / greatest(max(equity) OVER w, 1) AS drawdown FROM compounded {_SO_FAR}
+)
+SELECT *, max(drawdown) OVER w AS max_drawdown, avg((spread > 1e-12)::int) OVER w AS win_rate,
+       avg(spread) FILTER (spread > 1e-12) OVER w / -avg(spread) FILTER (spread < -1e-12) OVER w
+           AS profit_loss_ratio
+FROM falls {_SO_FAR}
+"""
+
+VET_CANDIDATE_FACTORS = f"""
+WITH computed AS MATERIALIZED (
+    FROM ({candidate_columns("FROM price_volume")})
+    UNPIVOT (factor_value FOR factor_name IN ({", ".join(CANDIDATES)})) WHERE isfinite(factor_value)
+), profiles AS (
+    SELECT factor_name, count(factor_value) AS n_values, avg(factor_value) AS mean_value
+    FROM unnest({list(CANDIDATES)}) AS proposed(factor_name)
+    LEFT JOIN computed USING (factor_name) GROUP BY ALL
+)
+SELECT factor_name, n_values, mean_value, count(spread) AS n_periods,
+       if(count(DISTINCT spread) > 1, avg(spread) / stddev_samp(spread) * sqrt(252), NULL)
+           AS sharpe,
+       CASE WHEN factor_name IN (SELECT factor_name FROM factor_master) THEN 'taken'
+            WHEN sharpe IS NULL THEN 'unscored'
+            WHEN sharpe < 0.5 THEN 'weak' ELSE 'admitted' END AS outcome
+FROM profiles LEFT JOIN ({sql.daily_spreads("FROM computed")}) USING (factor_name)
+GROUP BY factor_name, n_values, mean_value
+"""
+
 FACTOR_REDUNDANCY = f"""
 WITH usable AS ({sql.USABLE_VALUES})
 SELECT a.factor_name AS factor_a, b.factor_name AS factor_b, count(*) AS n_shared,

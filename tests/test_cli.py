@@ -47,6 +47,12 @@ def test_ready_made_queries_are_listed_and_run(tmp_path, run):
     assert "story" in run("query", "top_news_impact", folder)
 
 
+def test_a_candidate_needs_a_name_and_a_formula(run):
+    assert "unscored" in run("vet-factors", "gap = Open / Close[-1]")
+    with pytest.raises(SystemExit):
+        run("vet-factors", "Open / Close[-1]")
+
+
 def test_an_unknown_table_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("show", "nothing")
