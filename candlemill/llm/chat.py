@@ -1,4 +1,8 @@
-"""Rebuilding conversations from messages that quote each other, and formatting them as chats."""
+"""Rebuilding conversations from messages that quote each other, and formatting them as chats.
+
+Messages are parsed where they lie, so quoted text never crosses the network. Ordering and linking
+work on hashes and numbers, and a message's own words move only to meet its place in a conversation.
+"""
 
 from collections.abc import Iterator, Sequence
 
@@ -11,6 +15,7 @@ from candlemill.llm.arrays import text_slices
 from candlemill.llm.corpus import digest, in_order, whole_text
 from candlemill.llm.quotes import parse_message
 from candlemill.operators.blocks import Blocks, running_max
+from candlemill.operators.skew import find_hot_groups, salted_join
 from candlemill.session import write_scratch
 
 _PASSAGE = pa.struct({"level": pa.int32(), "passage": pa.int64(), "chars": pa.int32()})
@@ -36,12 +41,13 @@ def link_conversations(
     equal in all these columns are one message; null and tied orders are decided by content.
     """
     parsed = _parsed(messages, order, thread)
-    parents = write_scratch(_parents(parsed, follows_thread=thread is not None), "replies")
+    numbers = _numbered(parsed)
+    parents = write_scratch(_parents(parsed, numbers, follows_thread=thread is not None), "replies")
     first_replies = parents.groupBy("parent").agg(F.min("message").alias("message"))
     continued = write_scratch(first_replies, "chains")
     forks = parents.join(continued, "message", "left_anti").withColumnRenamed("message", "head")
     heads = write_scratch(
-        parsed.join(continued, "message", "left_anti")
+        numbers.join(continued, "message", "left_anti")
         .selectExpr("message AS head", "lower(hex(key)) AS conversation_id")
         .join(forks, "head", "left"),
         "heads",
@@ -52,11 +58,10 @@ def link_conversations(
     later = _chain_places(continued).join(heads, "head").selectExpr(
         "conversation_id", "steps + int(parent IS NOT NULL) AS turn", "message"
     )
-    return (
-        openings.unionByName(later)
-        .join(parsed, "message")
-        .selectExpr("conversation_id", "turn", "origin", "role", "body AS text")
-    )
+    turns = write_scratch(openings.unionByName(later).join(numbers.drop("key"), "message"), "turns")
+    # A much-answered message opens a conversation for each reply.
+    filled = salted_join(turns, parsed, ["row"])
+    return filled.selectExpr("conversation_id", "turn", "origin", "role", "body AS text")
 
 
 def format_chats(
@@ -81,7 +86,7 @@ def format_chats(
 
 
 def _parsed(messages: DataFrame, order: Sequence[str], thread: str | None) -> DataFrame:
-    """Distinct messages with their body and passages, numbered in the order of sending."""
+    """Each ``row`` with its body, its passages and a ``key`` that only its repeats share."""
 
     @F.arrow_udf(from_arrow_type(_PARSED))
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -96,13 +101,19 @@ def _parsed(messages: DataFrame, order: Sequence[str], thread: str | None) -> Da
         whole_text().alias("text"),
     )
     key = digest(F.to_json(F.struct("origin", "thread", "role")), "text")
-    ordered = in_order(chosen.withColumn("key", key).dropDuplicates(["key"]), "origin", "key")
-    numbered = ordered.withColumn("message", F.monotonically_increasing_id())
-    split = numbered.withColumn("text", parse("text"))
+    named = chosen.withColumns({"key": key, "row": F.monotonically_increasing_id()})
+    split = named.withColumn("text", parse("text"))
     return write_scratch(split.select("*", "text.*").drop("text"), "messages")
 
 
-def _parents(parsed: DataFrame, follows_thread: bool) -> DataFrame:
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """One ``row`` per ``key``, with a ``message`` number that grows in the order of sending."""
+    distinct = parsed.groupBy("origin", "key").agg(F.min("row").alias("row"))
+    ordered = in_order(distinct, "origin", "key").drop("origin")
+    return write_scratch(ordered.withColumn("message", F.monotonically_increasing_id()), "numbers")
+
+
+def _parents(parsed: DataFrame, numbers: DataFrame, follows_thread: bool) -> DataFrame:
     """The ``parent`` of each ``message`` that has one; it is always the earlier of the two.
 
     Writers and quoters of a passage are swept in order of sending instead of being joined, so a
@@ -115,10 +126,15 @@ def _parents(parsed: DataFrame, follows_thread: bool) -> DataFrame:
             for level in (0, _LAST_RESORT)
         )
         passages = F.concat(passages, F.array(*implied))
-    uses = parsed.select("message", "thread", F.inline(passages)).selectExpr(
-        "message", "xxhash64(thread, passage) AS passage", "-level AS height", "chars"
-    )
-    blocks = Blocks.plan(uses, ["passage"], ["message", "height"])
+
+    def uses_in(rows: DataFrame, *kept: str) -> DataFrame:
+        return rows.select(*kept, "thread", F.inline(passages)).selectExpr(
+            *kept, "xxhash64(thread, passage) AS passage", "-level AS height", "chars"
+        )
+
+    uses = uses_in(parsed.join(numbers, "row"), "message")
+    hot = find_hot_groups(uses_in(parsed), ["passage"])
+    blocks = Blocks.cut(uses, ["passage"], ["message", "height"], hot)
     written_by = running_max(F.expr("IF(height = 0, message, NULL)"))
     outermost_first = F.sort_array(F.collect_list(F.struct("height", "original")), asc=False)
     quoted = (

@@ -53,6 +53,12 @@ def test_replies_follow_what_they_quote(spark, strained):
     assert found == [[1, 3, 4], [1, 5], [2], [6], *([n, n + 1, n + 2] for n in range(10, 70, 3))]
 
 
+def test_a_much_repeated_and_much_answered_message(spark, strained):
+    replies = [(n, f"> {QUESTION}\nTry number {n}.") for n in range(2, 42)]
+    turns = link_conversations(table(spark, MESSAGES, replies + [(1, QUESTION)] * 30), ["sent"])
+    assert conversations(turns) == [[1, n] for n in range(2, 42)]
+
+
 def test_odd_rows_in_threads(spark):
     long_text = "word " * 100_000
     rows = [
