@@ -1,13 +1,14 @@
 """Array helpers that keep the memory of a task bounded."""
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
+_MOST_REMEMBERED_BYTES = 48 << 20
 
 
 def slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
@@ -52,3 +53,29 @@ def unpack_arrays(packed: pa.Scalar) -> list[np.ndarray]:
     """Undo :func:`pack_arrays`."""
     with np.load(io.BytesIO(packed.as_py())) as arrays:
         return list(arrays.values())
+
+
+class WordMemory:
+    """Remembers a costly function's answers for words, and starts afresh when it is full."""
+
+    def __init__(self, ask: Callable[[pa.Array], pa.Array]):
+        self._ask = ask
+        self._words = self._answers = None
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The answer for each of some distinct words."""
+        if not self._words or self._words.nbytes + self._answers.nbytes > _MOST_REMEMBERED_BYTES:
+            self._words, self._answers = words, self._ask(words)
+            return self._answers
+        # Asked this way round, the hash table is built on the smaller of the two sets.
+        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        place = np.full(len(words), -1)
+        place[wanted_as[known]] = known
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+        self._words, self._answers = (
+            pa.concat_arrays([self._words, new]),
+            pa.concat_arrays([self._answers, self._ask(new)]),
+        )
+        return self._answers.take(place)

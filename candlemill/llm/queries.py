@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.llm.alignment import Alignment
 from candlemill.llm.chat import format_chats, link_conversations
 from candlemill.llm.credentials import STRONG, with_secrets
 from candlemill.llm.embedding_dedup import embedding_groups
+from candlemill.llm.licenses import scan_licenses
 from candlemill.llm.line_dedup import dedup_lines
 from candlemill.llm.mixing import cyclic_weights, plan_mix
 from candlemill.llm.packing import pack_pieces
@@ -21,6 +23,7 @@ NEAR_DUPLICATES = SimHash(shingle_words=3, max_distance=3)
 SEQUENCE_TOKENS = 4096
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+ALIGNED_VOCABULARIES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -113,3 +116,29 @@ def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The stored threads as chats without quotations; a turn that quotes nothing stays in line."""
     messages = read(spark, folder, "conversations")
     return format_chats(link_conversations(messages, ["conv_id", "turn"], thread="conv_id"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence labels, and where the plainest phrases stand among its words."""
+    base_labels = F.sort_array(F.array_distinct("phrases.label"))
+    return scan_licenses(read(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        F.array_join(base_labels, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, and how usual its links are."""
+    files = map(tokenizer_path, ALIGNED_VOCABULARIES)
+    alignment = Alignment.of(read(spark, folder, "documents"), *files)
+    hashed = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = alignment.groups().withColumn("groups_sha256", hashed)
+    return groups.join(alignment.support(), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
