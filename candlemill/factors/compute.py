@@ -12,6 +12,7 @@ from candlemill.factors.indicators import Indicator, Lookback, side_by_side
 from candlemill.functions.numbers import finite, is_finite
 from candlemill.operators.blocks import Blocks
 from candlemill.operators.recurrence import Jointly, with_joint_states
+from candlemill.operators.skew import GroupSizes, find_hot_groups
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, FACTOR_KEY, PRICES, SERIES
 
 
@@ -40,14 +41,18 @@ def joint_recurrence(indicators: Sequence[Indicator]) -> Jointly:
 
 
 def indicators_in_blocks(
-    bars: DataFrame, indicators: Sequence[Indicator], resume: Resume | None = None
+    bars: DataFrame,
+    indicators: Sequence[Indicator],
+    resume: Resume | None = None,
+    sizes: GroupSizes | None = None,
 ) -> tuple[DataFrame, Blocks]:
     """Add the indicators' columns, and return the rows still in their blocks for further windows.
 
-    However many indicators are asked for, the bars are shuffled and sorted once.
+    However many indicators are asked for, the bars are shuffled and sorted once. Their keys are
+    read once more to find the long series, unless the ``sizes`` of all are known.
     """
     reach = max(indicator.reach for indicator in indicators)
-    blocks = Blocks.plan(bars, SERIES, ["ts"], before=reach)
+    blocks = Blocks.cut(bars, SERIES, ["ts"], find_hot_groups(bars, SERIES, sizes), before=reach)
     rows = blocks.on_all_cores(blocks.assign(usable_bars(bars)))
     past = Lookback(blocks.window)
     for step in side_by_side(*(indicator.steps(past) for indicator in indicators)):

@@ -1,6 +1,7 @@
 """Hot keys: finding them, and joining on them without overloading a task."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +34,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Count a frame of narrow rows to see whether it may be broadcast."""
-    return frame.count() <= broadcast_rows(frame.sparkSession)
+class GroupSizes(NamedTuple):
+    """What is already known of a frame's groups.
+
+    Attributes:
+        table: Their keys and ``_rows``, as :func:`count_groups` gives them.
+        total: The rows of all.
+        largest: The rows of the largest.
+    """
+
+    table: DataFrame
+    total: int
+    largest: int
+
+
+def count_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key with its number of ``_rows``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
 
 
 @dataclass(frozen=True)
@@ -53,8 +68,10 @@ class HotGroups:
     prefilter: Column
 
 
-def find_hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
-    """Count the rows per key, which reads only the key columns. None if no group is hot.
+def find_hot_groups(
+    rows: DataFrame, keys: list[str], known: GroupSizes | None = None
+) -> HotGroups | None:
+    """Count the rows per key unless that is known, reading only the keys. None if none is hot.
 
     A group is hot if it exceeds both the block size and a task's even share of all rows; many
     large groups of similar size spread by themselves. Only the MAX_PIECES largest are looked at,
@@ -62,12 +79,14 @@ def find_hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
     """
     spark = rows.sparkSession
     block = block_rows(spark)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {block}")
+    if known and known.largest <= block:
+        return None
+    sizes = (known.table if known else count_groups(rows, keys)).where(f"_rows > {block}")
     largest = sizes.orderBy(F.desc("_rows")).limit(MAX_PIECES).toArrow()
     if not largest.num_rows:
         return None
     tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, _FEWEST_TASKS)
-    harmless = min(rows.count() // tasks, MOST_BLOCKS_UNSPLIT * block)
+    harmless = min((known.total if known else rows.count()) // tasks, MOST_BLOCKS_UNSPLIT * block)
     hot = largest.filter(pc.field("_rows") > harmless)
     if not hot.num_rows:
         return None
@@ -75,24 +94,16 @@ def find_hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
     table = spark.createDataFrame(hot, sizes.schema).selectExpr(
         *keys, f"CAST(ceil(_rows / {piece_rows}) AS int) AS _pieces"
     )
-    return HotGroups(table, piece_rows, _prefilter(keys[0], hot[keys[0]].unique().to_pylist()))
+    return HotGroups(table, piece_rows, scan_filter(keys[0], hot[keys[0]].unique().to_pylist()))
 
 
-def _prefilter(column: str, values: list) -> Column:
+def scan_filter(column: str, values: list) -> Column:
+    """A condition that all rows with these values meet, and no others if they are a few texts."""
     if len(values) <= MOST_FILTER_VALUES and all(isinstance(value, str) for value in values):
         return F.col(column).isin(values)
     return F.lit(True)
 
 
-def narrow_to_values(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """If ``wanted`` has only a few values in a text column, keep just the rows with those.
-
-    Unlike a join, the filter reaches the scan, which skips the files and row groups without them.
-    """
-    found = wanted.select(column).dropna().distinct().take(MOST_FILTER_VALUES + 1)
-    return rows.where(_prefilter(column, [value for (value,) in found]))
-
-
 def attach(rows: DataFrame, bounded: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Broadcast a table with a row per hot group or piece onto the rows; null keys match."""
     renamed = {key: f"_hot_{key}" for key in keys}

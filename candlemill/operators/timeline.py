@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.columns import with_bisection
 from candlemill.operators.blocks import Blocks, remaining_min, running_max, running_sum
-from candlemill.operators.skew import (
-    MOST_FILTER_VALUES,
-    block_rows,
-    broadcast_rows,
-    narrow_to_values,
-)
+from candlemill.operators.keys import KeySet
+from candlemill.operators.skew import block_rows, broadcast_rows
 
 # How events at one instant are ordered on a timeline.
 _BEFORE, _ROW, _AFTER = -1, 0, 1
@@ -47,34 +43,80 @@ def asof_join(
     return swept.where(f"_side = {_BEFORE}").select(*left.columns, name)
 
 
-def narrow_to_ranges(rows: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop, without a shuffle, rows that none of the (``start_ts``, ``end_ts``) ranges can hold.
+def is_between(earliest: str | None, latest: str | None) -> Column:
+    """Whether ``ts`` lies within two times given as text, in a form that reaches the scan."""
+    return F.col("ts").between(*(F.lit(end).cast("timestamp_ntz") for end in (earliest, latest)))
 
-    The overall bounds reach the scan as a filter. If the ranges name few enough keys, each
-    key's own bounds are broadcast too. Some rows outside every range may remain.
+
+class RangeSet(NamedTuple):
+    """The measure of some (``start_ts``, ``end_ts``) ranges, which also bounds any among them.
+
+    Attributes:
+        spans: Per key, the first start as ``_from`` and the last end as ``_to``.
+        n_ranges: How many ranges there are.
+        most_per_key: How many the busiest key has.
+        earliest: The first start of all, as text.
+        latest: The last end of all, as text.
     """
-    return _RangeSet.measure(ranges, keys).narrow(rows)
 
+    spans: KeySet
+    n_ranges: int
+    most_per_key: int
+    earliest: str | None
+    latest: str | None
+
+    @classmethod
+    def of(cls, ranges: DataFrame, keys: list[str]) -> "RangeSet":
+        """Measure the ranges."""
+        per_key = "count(*) AS _ranges", "min(start_ts) AS _from", "max(end_ts) AS _to"
+        spans = KeySet.of(
+            ranges.groupBy(*keys).agg(*map(F.expr, per_key)),
+            keys,
+            n_ranges="coalesce(sum(_ranges), 0)",
+            most_per_key="coalesce(max(_ranges), 0)",
+            earliest="string(min(_from))",
+            latest="string(max(_to))",
+        )
+        return cls(spans, **spans.totals)
 
-def range_stats(ranges: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop, without a shuffle, rows that none of the ranges can hold. Some of those remain.
+
+        The overall bounds reach the scan as a filter. If the ranges name few enough keys, each
+        key's own bounds are broadcast too.
+        """
+        nearby = self.filter_at_scan(rows)
+        if not self.spans.fits_broadcast:
+            return self.spans.narrow(nearby)
+        return self.spans.join(nearby).where("ts BETWEEN _from AND _to").select(rows.columns)
+
+    def filter_at_scan(self, rows: DataFrame) -> DataFrame:
+        """The part of :meth:`narrow` that needs no join."""
+        is_near = self.spans.prefilter & is_between(self.earliest, self.latest)
+        return rows.where(is_near).dropna(subset=self.spans.on)
+
+
+def range_stats(
+    ranges: DataFrame, rows: DataFrame, keys: list[str], among: RangeSet | None = None
+) -> DataFrame:
     """Add ``n_rows``, ``first_ts`` and ``last_ts`` of the rows inside each inclusive range.
 
     ``ranges`` has distinct rows with the keys, ``start_ts`` and ``end_ts``. A range's count is
     the number of rows up to its end less the number before its start. If the ranges are few
     enough to broadcast, in all and per key, the rows between neighbouring bounds are summed up
-    before the shuffle.
+    before the shuffle. They are measured for that, unless they are ``among`` measured ones.
     """
     whole = F.struct(*ranges.columns)
     bounds = ranges.select(
         *keys, whole.alias("_range"), F.xxhash64(whole).alias("_tie"), _range_bounds()
     )
-    times, range_set = rows.select(*keys, "ts"), _RangeSet.measure(ranges, keys)
+    times, range_set = rows.select(*keys, "ts"), among or RangeSet.of(ranges, keys)
     spark = rows.sparkSession
     is_summed = (
         range_set.n_ranges <= broadcast_rows(spark) and range_set.most_per_key <= block_rows(spark)
     )
     if is_summed:
-        stretches = range_set.stretches(times)
+        stretches = _stretches(times, ranges, range_set)
     else:
         stretches = range_set.narrow(times).selectExpr("*", "ts AS _until", "1L AS _rows")
     stretches = stretches.withColumn("_side", F.lit(_ROW))
@@ -103,12 +145,17 @@ def range_stats(ranges: DataFrame, rows: DataFrame, keys: list[str]) -> DataFram
 
 
 def rows_in_ranges(
-    rows: DataFrame, ranges: DataFrame, keys: list[str], number_as: str | None = None
+    rows: DataFrame,
+    ranges: DataFrame,
+    keys: list[str],
+    number_as: str | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """Keep, once each, the rows inside at least one inclusive range of their key.
 
     A row is inside while more ranges have started than ended. With ``number_as``, that column
-    numbers the kept rows of each key from 1 in time order.
+    numbers the kept rows of each key from 1 in time order. A known ``count`` of the rows and
+    ranges together may spare the search for hot keys.
     """
     changes = (
         ranges.where("start_ts <= end_ts")
@@ -119,7 +166,8 @@ def rows_in_ranges(
     events = rows.withColumns({"_side": F.lit(_ROW), "_change": F.lit(0)}).unionByName(
         changes, allowMissingColumns=True
     )
-    blocks = Blocks.plan(events, keys, ["ts", "_side"])
+    order, is_short = ["ts", "_side"], count is not None and count <= block_rows(rows.sparkSession)
+    blocks = Blocks(keys, order) if is_short else Blocks.plan(events, keys, order)
     inside = blocks.accumulate(blocks.assign(events), _open=running_sum(F.col("_change"))).where(
         f"_side = {_ROW} AND _open > 0"
     )
@@ -134,66 +182,22 @@ def _range_bounds() -> Column:
     return F.expr(f"stack(2, start_ts, {_BEFORE}, end_ts, {_AFTER}) AS (ts, _side)")
 
 
-class _RangeSet(NamedTuple):
-    """Ranges together with the counts that decide what of them may be broadcast."""
-
-    ranges: DataFrame
-    keys: list[str]
-    n_ranges: int
-    n_keys: int
-    most_per_key: int
-    n_leading_values: int
-    earliest: str | None
-    latest: str | None
-
-    @classmethod
-    def measure(cls, ranges: DataFrame, keys: list[str]) -> "_RangeSet":
-        totals = _spans(ranges, keys).selectExpr(
-            "coalesce(sum(_ranges), 0)",
-            "count(*)",
-            "coalesce(max(_ranges), 0)",
-            f"hll_sketch_estimate(hll_sketch_agg(xxhash64({keys[0]})))",
-            "CAST(min(_from) AS string)",
-            "CAST(max(_to) AS string)",
-        )
-        return cls(ranges, keys, *totals.first())
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        nearby = self._filter_at_scan(rows)
-        if self.n_keys > broadcast_rows(rows.sparkSession):
-            return nearby
-        matched = nearby.join(F.broadcast(_spans(self.ranges, self.keys)), self.keys)
-        return matched.where("ts BETWEEN _from AND _to").select(rows.columns)
-
-    def stretches(self, rows: DataFrame) -> DataFrame:
-        """Per stretch between two bounds: its first ``ts``, last ``_until`` and ``_rows``."""
-        both_ends = "explode(array(start_ts, end_ts + INTERVAL 1 MICROSECOND)) AS _edge"
-        edges = (
-            self.ranges.selectExpr(*self.keys, both_ends)
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_set("_edge")).alias("_edges"))
-        )
-        placed = with_bisection(
-            self._filter_at_scan(rows).join(F.broadcast(edges), self.keys),
-            "_stretch",
-            lambda index: F.get("_edges", index) <= F.col("ts"),
-            2 * self.most_per_key,
-        )
-        summed = placed.groupBy(*self.keys, "_stretch").agg(
-            F.min("ts").alias("ts"), F.max("ts").alias("_until"), F.count("*").alias("_rows")
-        )
-        return summed.drop("_stretch")
-
-    def _filter_at_scan(self, rows: DataFrame) -> DataFrame:
-        if self.n_leading_values <= MOST_FILTER_VALUES:
-            rows = narrow_to_values(rows, self.ranges, self.keys[0])
-        ends = (F.lit(end).cast("timestamp_ntz") for end in (self.earliest, self.latest))
-        return rows.where(F.col("ts").between(*ends)).dropna(subset=self.keys)
-
-
-def _spans(ranges: DataFrame, keys: list[str]) -> DataFrame:
-    return ranges.groupBy(*keys).agg(
-        F.count("*").alias("_ranges"),
-        F.min("start_ts").alias("_from"),
-        F.max("end_ts").alias("_to"),
+def _stretches(rows: DataFrame, ranges: DataFrame, measured: RangeSet) -> DataFrame:
+    """Per stretch between two bounds: its first ``ts``, last ``_until`` and ``_rows``."""
+    keys = measured.spans.on
+    both_ends = "explode(array(start_ts, end_ts + INTERVAL 1 MICROSECOND)) AS _edge"
+    edges = (
+        ranges.selectExpr(*keys, both_ends)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("_edge")).alias("_edges"))
+    )
+    placed = with_bisection(
+        measured.filter_at_scan(rows).join(F.broadcast(edges), keys),
+        "_stretch",
+        lambda index: F.get("_edges", index) <= F.col("ts"),
+        2 * measured.most_per_key,
+    )
+    summed = placed.groupBy(*keys, "_stretch").agg(
+        F.min("ts").alias("ts"), F.max("ts").alias("_until"), F.count("*").alias("_rows")
     )
+    return summed.drop("_stretch")

@@ -10,7 +10,6 @@ from candlemill.operators.dedupe import descending, keep_first
 from candlemill.operators.skew import lookup_join
 from candlemill.plans.quarantine import quarantine
 from candlemill.schemas import IMPACT_BATCHES, NEWS_IMPACT, NEWS_MASTER, PAYLOADS
-from candlemill.session import materialize
 from candlemill.sources.news_payloads import articles_of, judged_news
 from candlemill.sources.tables import fan_out, read_path
 from candlemill.store import Commit, Store
@@ -61,12 +60,12 @@ def append_impact_batches(store: Store, batches: DataFrame, tag: str | None = No
 def fill_summaries(store: Store) -> Commit:
     """Give each article with a blank summary one made from its text. Others keep theirs."""
     table = store.table(NEWS_MASTER)
-    commit = table.upsert(materialize(new_summaries(table.read(provenance=True))))
+    commit = table.upsert(new_summaries(table.read(provenance=True)))
     log.info("Summarized %d articles", commit.rows)
     return commit
 
 
 def _insert_unseen(store: Store, articles: DataFrame) -> Commit:
-    commit = store.table(NEWS_MASTER).insert_new(materialize(articles))
+    commit = store.table(NEWS_MASTER).insert_new(articles)
     log.info("Inserted %d articles", commit.rows)
     return commit

@@ -72,11 +72,12 @@ def _verdicts(
 
 
 def _admit(store: Store, admitted: DataFrame, values: DataFrame) -> None:
-    names = [name for (name,) in admitted.select("factor_name").collect()]
-    if not names:
+    sizes = dict(admitted.select("factor_name", "n_values").collect())
+    if not (names := list(sizes)):
         return
     table, is_admitted = store.table(FACTOR_VALUES), F.col("factor_name").isin(names)
     stored = table.read().where(is_admitted)
-    commit = table.append(values.where(is_admitted).join(stored, FACTOR_KEY, "left_anti"))
+    unseen = values.where(is_admitted).join(stored, FACTOR_KEY, "left_anti")
+    commit = table.append(unseen, n_rows=sum(sizes.values()))
     store.table(FACTOR_MASTER).append(admitted.withColumn("historical_sharpe", F.col("sharpe")))
     log.info("Admitted %d factors with %d new values", len(names), commit.rows)

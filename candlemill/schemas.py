@@ -31,6 +31,7 @@ class TableSpec:
         provenance: Optional columns that record where a row came from.
         bucketed_by: Columns whose hash picks a row's bucket. If the interval is among them, it
             partitions the table too.
+        row_bytes: About what a stored row takes, to tell how many buckets new rows will need.
     """
 
     name: str
@@ -41,6 +42,7 @@ class TableSpec:
     defaults: Mapping[str, str] = field(default_factory=dict)
     provenance: Mapping[str, str] = field(default_factory=dict)
     bucketed_by: tuple[str, ...] = ()
+    row_bytes: int = 32
 
 
 _BAR_KEY = {"ts": "timestamp_ntz", "ticker": "string", "bar_interval": "string"}
@@ -70,6 +72,7 @@ FACTOR_VALUES = TableSpec(
     key=tuple(FACTOR_KEY),
     defaults={"bar_interval": "unknown"},
     bucketed_by=tuple(SERIES),
+    row_bytes=10,
 )
 FACTOR_MASTER = TableSpec(
     "factor_master",
@@ -88,6 +91,8 @@ NEWS_MASTER = TableSpec(
     key=("news_id",),
     enforce_key=True,
     provenance={"batch_id": "bigint", "payload_seq": "bigint"},
+    bucketed_by=("news_id",),
+    row_bytes=512,
 )
 NEWS_IMPACT = TableSpec(
     "news_impact",
@@ -171,6 +176,7 @@ REJECTED_PAYLOADS = TableSpec(
         "retry_compact": "boolean",
     },
     key=("payload_seq",),
+    bucketed_by=("payload_seq",),
 )
 _REJECT = ("table_name", "reason", "row_json")
 REJECTED_ROWS = TableSpec("rejected_rows", dict.fromkeys(_REJECT, "string"), key=_REJECT)
@@ -227,15 +233,21 @@ PRICE_RUNS = TableSpec(
 
 # What the streams publish.
 
-FACTOR_STATES = TableSpec(
-    "factor_states",
+FACTOR_SNAPSHOTS = TableSpec(
+    "factor_snapshots",
     {
         **dict.fromkeys(SERIES, "string"),
         **dict.fromkeys(["context_from", "last_ts"], "timestamp_ntz"),
         "state": "array<double>",
-        "epoch": "string",
     },
+    key=(*SERIES, "last_ts"),
+    bucketed_by=tuple(SERIES),
+)
+FACTOR_STATES = TableSpec(
+    "factor_states",
+    {**FACTOR_SNAPSHOTS.columns, "epoch": "string"},
     key=tuple(SERIES),
+    bucketed_by=tuple(SERIES),
 )
 LIVE_BARS = TableSpec(
     "live_bars", PRICE_VOLUME.columns, key=tuple(BAR_KEY), bucketed_by=tuple(SERIES)
@@ -285,6 +297,7 @@ JOB_TABLES = (
     ADJUSTED_BARS,
     MODELS,
     PRICE_RUNS,
+    FACTOR_SNAPSHOTS,
     FACTOR_STATES,
     LIVE_BARS,
     LIVE_DAILY_BARS,

@@ -5,8 +5,10 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -65,6 +67,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and also give SQL aggregates of all rows, from the same job."""
+    seen = Observation()
+    columns = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
+    return materialize(frame.observe(seen, *columns)), seen.get
+
+
+def counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also give the number of rows, from the same job."""
+    stored, totals = measure(frame, rows="count(*)")
+    return stored, totals["rows"]
+
+
 def write_scratch(frame: DataFrame, label: str) -> DataFrame:
     """Like :func:`materialize`, as compressed Parquet whose readers can skip columns."""
     spark = frame.sparkSession

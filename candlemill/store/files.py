@@ -25,6 +25,16 @@ class Folder:
         """The full path of a file or folder, valid from any working directory."""
         return self._files.makeQualified(self._child(name)).toString()
 
+    def names(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a pattern with ``*`` in some levels."""
+        found = self._files.globStatus(self._child(pattern)) or []
+        levels = pattern.count("/") + 1
+        return sorted("/".join(one.getPath().toString().split("/")[-levels:]) for one in found)
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """Read a file as UTF-8."""
         stream = self._files.open(self._child(name))

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.operators.keys import KeySet
 from candlemill.schemas import MODELS, STORE_TABLES, TableSpec
 from candlemill.session import scratch_path
 from candlemill.store.files import Folder
@@ -56,9 +57,9 @@ class Store:
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """A table's current rows."""
-        return self.table(spec).read()
+    def read(self, spec: TableSpec, near: KeySet | None = None) -> DataFrame:
+        """A table's current rows, or only those in the partitions of some keys."""
+        return self.table(spec).read(near=near)
 
     def keep_model(self, name: str, save: Callable[[str], object]) -> None:
         """Let ``save`` write a model to a new folder, then make that the one under this name."""

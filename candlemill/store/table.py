@@ -1,37 +1,32 @@
 """A partitioned Parquet table whose changes are all-or-nothing.
 
-A job that stops mid-write leaves half its files behind. So every change writes new folders and
-then a small numbered commit file that names them::
-
-    <table>/commits/00000002.json
-    <table>/rows/_change=<id>/_carried=false/_interval=1day/_bucket=3/
+A job that stops mid-write leaves half its files behind. So every change writes new folders under
+``<table>/rows`` and then a small numbered file under ``<table>/commits`` that names them.
 
 A change that replaces rows writes the partitions it touches anew, carrying over the rows that
-stay, and its commit swaps them in. A read therefore lists live files only. No file is changed or
-removed, and a table has one writer at a time.
+stay, and its commit swaps them in. A read therefore lists live files only, and a read for some keys
+only those of their partitions. No file is changed or removed, and a table has one writer at a time.
 """
 
 import json
-import uuid
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.intervals import INTERVAL_SECONDS
-from candlemill.operators.skew import fits_broadcast, lookup_join, shuffle_partitions
-from candlemill.operators.timeline import narrow_to_ranges
+from candlemill.operators.keys import OTHER_INTERVALS, KeySet, partition_sql
+from candlemill.operators.skew import lookup_join
+from candlemill.operators.timeline import RangeSet, is_between
 from candlemill.schemas import TableSpec, ddl
+from candlemill.session import counted
+from candlemill.store import layout
 from candlemill.store.files import Folder
 
-BUCKETS_SETTING = "spark.candlemill.buckets"
-
-_LEVELS = {"_change": "string", "_carried": "string", "_interval": "string", "_bucket": "int"}
-_TASKS_PER_BUCKET = 4
-_PARTITION = ["_interval", "_bucket"]
-# The partition of all other intervals, which may be anything and so can't name a folder.
-_OTHER = "other"
+_PARTITION = list(layout.LEVELS)[1:]
+_COMPACTION = "compaction:"
 
 
 @dataclass(frozen=True)
@@ -40,19 +35,21 @@ class Commit:
 
     Attributes:
         version: Its place in the table's history, from 0.
-        buckets: The table's buckets per interval. Only a restart changes their number.
+        size: The bytes that the table holds after it.
+        buckets: The buckets per interval into which it wrote.
         restarts: Whether it discards everything before it.
         tag: The job step that made it. A step whose tag is committed is not applied again.
         rows: How many new rows it wrote.
         added: The folders of those rows.
-        swapped: The partitions whose earlier folders it discards.
-        carried: The folders of the rows that stay in those partitions.
+        swapped: The earlier folders that it discards.
+        carried: The folders of the rows that stay of those.
         adopted: The path of Parquet files that it takes over in place.
         fill: Values for the columns that the adopted files lack.
     """
 
     version: int
-    buckets: int
+    size: int
+    buckets: int = 1
     restarts: bool = False
     tag: str | None = None
     rows: int = 0
@@ -62,43 +59,97 @@ class Commit:
     adopted: str | None = None
     fill: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def is_compaction(self) -> bool:
+        """Whether it only moved rows."""
+        return (self.tag or "").startswith(_COMPACTION)
+
+
+class _Contents(NamedTuple):
+    """Folders that hold rows, and the commit whose adopted files hold more."""
+
+    folders: frozenset[str] = frozenset()
+    seed: Commit | None = None
+
+    def after(self, commit: Commit) -> "_Contents":
+        folders, seed = self
+        if commit.restarts:
+            folders, seed = frozenset(), commit if commit.adopted else None
+        kept = folders.difference(commit.swapped)
+        return _Contents(kept.union(commit.added, commit.carried), seed)
+
+    def near(self, keys: KeySet) -> "_Contents":
+        touched = (one for one in self.folders if keys.touches(*layout.Partition.of(one)))
+        return _Contents(frozenset(touched), self.seed if keys.count else None)
+
 
 class Table:
-    """Reads and changes one table. Get it from :meth:`candlemill.store.Store.table`."""
+    """Reads and changes one table. Get it from :meth:`candlemill.store.Store.table`.
+
+    A bucketed table is spread by its size, so a change has to know about how many rows it brings.
+    Unless the caller gives that as ``n_rows``, they are computed and counted first.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark, self.path, self.spec = spark, path, spec
         self._columns = {**spec.columns, **spec.provenance}
-        self._log = Folder(spark, f"{path}/commits")
+        self._log, self._rows = Folder(spark, f"{path}/commits"), Folder(spark, f"{path}/rows")
         self._history: list[Commit] = []
+        self._latest = _Contents()
 
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
         while self._log.has(name := _commit_file(len(self._history))):
-            self._history.append(Commit(**json.loads(self._log.read_text(name))))
+            self._remember(Commit(**json.loads(self._log.read_text(name))))
         return list(self._history)
 
     def find(self, tag: str | None) -> Commit | None:
         """The commit made under a tag, if any."""
         return next((commit for commit in self.history() if tag and commit.tag == tag), None)
 
-    def read(self, *, as_of: Commit | None = None, provenance: bool = False) -> DataFrame:
+    def read(
+        self, *, near: KeySet | None = None, as_of: Commit | None = None, provenance: bool = False
+    ) -> DataFrame:
         """The table's rows. Later changes don't affect the frame.
 
         Args:
+            near: Read only the partitions of these keys, which are hashed as the table is.
+                Adopted files have no partitions and are always read.
             as_of: Read the table as it was right after this commit.
             provenance: Include the columns that record where a row came from.
         """
-        return self._scan(*self._live(as_of), provenance=provenance)
+        if near and near.hashed_by != self.spec.bucketed_by:
+            raise ValueError(f"{self.spec.name} is not bucketed by {near.hashed_by}")
+        live = self._live(as_of)
+        return self._scan(*(live.near(near) if near else live), provenance, is_pruned=bool(near))
 
     def written_by(self, *commits: Commit, provenance: bool = False) -> DataFrame:
         """The new rows that these commits wrote."""
         folders = [folder for commit in commits for folder in commit.added]
         return self._scan(folders, provenance=provenance)
 
+    def keys_near(self, incoming: KeySet) -> DataFrame:
+        """The stored keys that may equal :meth:`measured` ones, found without a shuffle."""
+        *series, last = incoming.on
+        stored = self.read(near=incoming).select(incoming.on)
+        if last == "ts" and incoming.fits_broadcast:
+            stored = stored.where(is_between(**incoming.totals))
+        elif last == "ts":
+            instants = incoming.rows.selectExpr(*series, "ts AS start_ts", "ts AS end_ts")
+            stored = RangeSet.of(instants, series).narrow(stored)
+        return incoming.narrow(stored)
+
+    def measured(self, rows: DataFrame | KeySet) -> KeySet:
+        """Rows for this table, one per key, computed and measured unless they already are."""
+        if isinstance(rows, KeySet):
+            return rows
+        times = {"earliest": "string(min(ts))", "latest": "string(max(ts))"}
+        totals = times if "ts" in self.spec.key else {}
+        return KeySet.of(self._typed(rows), self.spec.key, self.spec.bucketed_by, **totals)
+
     def create(self) -> Commit:
         """Start the table empty."""
-        return self._commit(restarts=True)
+        return self._commit(size=0, restarts=True)
 
     def adopt(self, path: str) -> Commit:
         """Start the table from Parquet files, which stay where they are and are never changed.
@@ -107,84 +158,116 @@ class Table:
         """
         present = self.spark.read.parquet(path).columns if self.spec.defaults else []
         fill = {name: value for name, value in self.spec.defaults.items() if name not in present}
-        return self._commit(restarts=True, adopted=path, fill=fill)
+        size = Folder(self.spark, path).size(".")
+        return self._commit(size=size, restarts=True, adopted=path, fill=fill)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Commit:
+    def append(self, rows: DataFrame, tag: str | None = None, n_rows: int | None = None) -> Commit:
         """Add rows, matching columns by name."""
-        return self.find(tag) or self._write(self._clustered(rows), tag=tag)
+        if done := self.find(tag):
+            return done
+        merged = _Contents(frozenset(layout.crowded(self._latest.folders)))
+        staying = self._scan(*merged) if merged.folders else None
+        return self._write(rows, n_rows, tag, merged, staying)
 
-    def overwrite(self, rows: DataFrame, tag: str | None = None) -> Commit:
+    def overwrite(
+        self, rows: DataFrame, tag: str | None = None, n_rows: int | None = None
+    ) -> Commit:
         """Replace the whole content. ``rows`` may be computed from the table itself."""
-        return self.find(tag) or self._write(self._clustered(rows, True), tag=tag, restarts=True)
-
-    def insert_new(self, rows: DataFrame, tag: str | None = None) -> Commit:
-        """Add the rows whose key the table lacks; a stored row always wins.
+        return self.find(tag) or self._write(rows, n_rows, tag)
 
-        ``rows`` has one row per key and is read several times.
-        """
+    def insert_new(self, rows: DataFrame | KeySet, tag: str | None = None) -> Commit:
+        """Of rows with distinct keys, add those whose key the table lacks; a stored row wins."""
         if done := self.find(tag):
             return done
-        if any(self._live()):
-            key = list(self.spec.key)
-            rows = rows.join(self._keys_near(rows.select(key)), key, "left_anti")
-        return self.append(rows, tag)
+        incoming = self.measured(rows)
+        unseen = incoming.rows
+        if any(self._latest.near(incoming)):
+            unseen = unseen.join(self.keys_near(incoming), incoming.on, "left_anti")
+        return self.append(unseen, tag, incoming.count)
 
     def replace(
-        self, rows: DataFrame, keys: DataFrame, only: str = "true", tag: str | None = None
+        self,
+        rows: DataFrame,
+        keys: DataFrame | KeySet,
+        only: str = "true",
+        tag: str | None = None,
+        n_rows: int | None = None,
+        is_laid_out: bool = False,
     ) -> Commit:
         """In one step, drop the rows that match one of ``keys`` and ``only``, and add ``rows``.
 
-        ``keys`` has distinct rows with at least the columns that the table is bucketed by, and is
-        read twice. Adopted files have no partitions, so the first replacement carries them all
-        over. ``rows`` is written as it is laid out, without a shuffle.
+        ``keys`` has distinct values of some of the table's columns, and may have others for
+        ``only`` to read. Unless they say where their rows lie, the table is searched for those.
+        Adopted files have no partitions, so the first replacement carries them all over.
+
+        If ``rows`` comes from a shuffle by series, it ``is_laid_out`` and needs no other.
         """
         if done := self.find(tag):
             return done
-        counted = keys.groupBy(*self._partition()).count().collect()
-        swapped = sorted(_folder(row[:-1]) for row in counted)
-        if not swapped:
-            return self._write(self._placed(rows), tag=tag)
-        folders, seed = self._live()
-        touched = folders if seed else _within(folders, swapped)
-        hit = keys.withColumn("_hit", F.lit(True))
-        n_keys = sum(row[-1] for row in counted)
-        marked = lookup_join(self._scan(touched, seed), hit, keys.columns, "left", n_keys)
+        by = self.spec.bucketed_by
+        if not isinstance(keys, KeySet):
+            on = [name for name in keys.columns if name in self._columns]
+            typed = keys.withColumns({name: F.col(name).cast(self._columns[name]) for name in on})
+            keys = KeySet.of(typed, on, by if set(by) <= set(on) else ())
+        holders = keys
+        if keys.hashed_by != by:
+            held = keys.narrow(self.read(provenance=True).select(*{*by, *keys.on})).distinct()
+            holders = KeySet.of(keys.join(held, "left_semi").select(*by).distinct(), by)
+        touched, seed = self._latest.near(holders)
+        folders = self._latest.folders
+        swapped = _Contents(folders if seed else touched | layout.crowded(folders), seed)
+        if not any(swapped):
+            return self._write(rows, n_rows, tag, swapped, None, is_laid_out)
+        hits = keys.rows.drop(*self._columns.keys() - keys.on).withColumn("_hit", F.lit(True))
+        marked = lookup_join(self._scan(*swapped), hits, keys.on, "left", keys.count)
         staying = marked.where(f"(_hit AND ({only})) IS NOT TRUE")
-        restarts = seed is not None
-        written = self._placed(rows, restarts).union(self._placed(staying, restarts, carried=True))
-        return self._write(written, tag=tag, swapped=swapped, restarts=restarts)
+        return self._write(rows, n_rows, tag, swapped, staying, is_laid_out)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> Commit:
-        """Add rows, replacing stored rows with the same key. ``rows`` is read several times."""
-        return self.replace(rows, rows.select(*self.spec.key), tag=tag)
+        """Add rows with distinct keys, replacing stored rows with the same key."""
+        if done := self.find(tag):
+            return done
+        incoming = self.measured(rows)
+        return self.replace(incoming.rows, incoming, tag=tag, n_rows=incoming.count)
+
+    def delete(self, keys: DataFrame | KeySet, tag: str | None = None) -> Commit:
+        """Drop the rows that match one of ``keys``, as :meth:`replace` takes them."""
+        return self.replace(self._scan([]), keys, tag=tag, n_rows=0)
 
     def compact(self) -> Commit:
-        """Rewrite the content into few files sorted by key, with the buckets now configured."""
-        return self.overwrite(self.read(provenance=True))
+        """Rewrite the content into few files sorted by key, in as many buckets as it now needs."""
+        rows = self.read(provenance=True)
+        return self.overwrite(rows, f"{_COMPACTION}{len(self._history)}", rows.count())
+
+    def live_folders(self) -> list[str]:
+        """The folders that hold the table's rows, apart from adopted files."""
+        return [f"{self.path}/rows/{folder}" for folder in sorted(self._live().folders)]
 
     def superseded_folders(self) -> list[str]:
         """Folders that only reads of old versions need, for a retention policy to expire."""
         ever = {folder for commit in self.history() for folder in commit.added + commit.carried}
-        return [f"{self.path}/rows/{folder}" for folder in sorted(ever.difference(self._live()[0]))]
-
-    def _live(self, as_of: Commit | None = None) -> tuple[list[str], Commit | None]:
-        """The folders that hold the rows, and the commit whose adopted files hold more."""
-        folders, seed = [], None
-        for commit in self.history()[: as_of.version + 1 if as_of else None]:
-            if commit.restarts:
-                folders, seed = [], commit if commit.adopted else None
-            elif commit.swapped:
-                folders = sorted(set(folders).difference(_within(folders, commit.swapped)))
-            folders += commit.added + commit.carried
-        return folders, seed
+        return [f"{self.path}/rows/{folder}" for folder in sorted(ever - self._latest.folders)]
+
+    def _live(self, as_of: Commit | None = None) -> _Contents:
+        history = self.history()
+        if as_of is None or as_of.version == history[-1].version:
+            return self._latest
+        return reduce(_Contents.after, history[: as_of.version + 1], _Contents())
 
     def _scan(
-        self, folders: list[str], seed: Commit | None = None, provenance: bool = True
+        self,
+        folders: Collection[str],
+        seed: Commit | None = None,
+        provenance: bool = True,
+        is_pruned: bool = False,
     ) -> DataFrame:
         def read(is_other: bool) -> list[DataFrame]:
-            paths = [f"{base}/{name}" for name in folders if (f"={_OTHER}/" in name) == is_other]
-            reader = self.spark.read.schema(ddl({**self._columns, **_LEVELS}))
-            return [reader.option("basePath", base).parquet(*paths)] if paths else []
+            names = sorted(name for name in folders if (f"={OTHER_INTERVALS}/" in name) == is_other)
+            if not names:
+                return []
+            reader = self.spark.read.schema(ddl({**self._columns, **layout.LEVELS}))
+            rows = reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in names))
+            return [rows.where(layout.partition_filter(names)) if is_pruned else rows]
 
         base = f"{self.path}/rows"
         # Taken from the folder's name, the interval lets a filter skip whole partitions.
@@ -193,79 +276,84 @@ class Table:
         if seed:
             rows = self.spark.read.schema(ddl(self._columns)).parquet(seed.adopted)
             parts.append(rows.withColumns({name: F.lit(text) for name, text in seed.fill.items()}))
-        parts = parts or [self.spark.range(0).selectExpr(*self._typed([])).limit(0)]
+        if not parts:
+            absent = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._columns.items())
+            parts = [self.spark.range(0).selectExpr(*absent).limit(0)]
         columns = list(self._columns if provenance else self.spec.columns)
         return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
 
-    def _keys_near(self, incoming: DataFrame) -> DataFrame:
-        """The stored keys that may equal incoming ones, found without shuffling the table."""
-        *series, last = key = incoming.columns
-        stored = self.read().select(key)
-        if last == "ts":
-            instants = incoming.selectExpr(*series, "ts AS start_ts", "ts AS end_ts")
-            return narrow_to_ranges(stored, instants, series)
-        if fits_broadcast(incoming):
-            return stored.join(F.broadcast(incoming), key, "left_semi")
-        return stored
-
-    def _buckets(self, restarts: bool) -> int:
-        if not restarts:
-            return self._history[-1].buckets
-        usual = max(shuffle_partitions(self.spark) // _TASKS_PER_BUCKET, 1)
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(usual)))
-
-    def _partition(self, restarts: bool = False) -> list[Column]:
-        by, interval = self.spec.bucketed_by, f"'{_OTHER}'"
-        if "bar_interval" in by:
-            interval = f"IF(bar_interval IN {tuple(INTERVAL_SECONDS)}, bar_interval, {interval})"
-        # This is the hash that shuffles use, so a task that computed whole series writes few files.
-        bucket = f"pmod(hash({', '.join(by)}), {self._buckets(restarts)})" if by else "0"
-        return [F.expr(f"{interval} AS _interval"), F.expr(f"{bucket} AS _bucket")]
-
-    def _typed(self, present: list[str]) -> list[str]:
-        return [
-            f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`"
-            for name, kind in self._columns.items()
-        ]
-
-    def _placed(self, rows: DataFrame, restarts: bool = False, carried: bool = False) -> DataFrame:
-        typed = rows.selectExpr(*self._typed([*self.spec.columns, *rows.columns]))
-        return typed.select("*", F.lit(carried).alias("_carried"), *self._partition(restarts))
-
-    def _clustered(self, rows: DataFrame, restarts: bool = False) -> DataFrame:
-        """Rows gathered by partition, a large one in several tasks, and sorted by key."""
-        placed = self._placed(rows, restarts)
-        if self.spec.bucketed_by:
-            placed = placed.hint("rebalance", *_PARTITION)
-        return placed.sortWithinPartitions("_carried", *_PARTITION, *self.spec.key)
-
-    def _write(self, placed: DataFrame, **details) -> Commit:
-        # The random part keeps a retry clear of the files a stopped attempt left behind.
-        change, levels = f"{len(self._history)}-{uuid.uuid4().hex}", list(_LEVELS)[1:]
-        path = f"{self.path}/rows/_change={change}"
-        placed.write.partitionBy(*levels).parquet(path)
-        written = self.spark.read.schema(ddl(_LEVELS)).parquet(path)
-        new, carried = {}, {}
-        for *place, count in sorted(written.groupBy(*levels).count().collect()):
-            (carried if place[0] == "true" else new)[_folder([change, *place])] = count
-        return self._commit(rows=sum(new.values()), added=[*new], carried=[*carried], **details)
-
-    def _commit(self, restarts: bool = False, **details) -> Commit:
-        commit = Commit(len(self._history), self._buckets(restarts), restarts, **details)
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        present = [*self.spec.columns, *rows.columns]
+        return rows.selectExpr(
+            *(
+                f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`"
+                for name, kind in self._columns.items()
+            )
+        )
+
+    def _write(
+        self,
+        rows: DataFrame,
+        n_rows: int | None,
+        tag: str | None,
+        swapped: _Contents | None = None,
+        staying: DataFrame | None = None,
+        is_laid_out: bool = False,
+    ) -> Commit:
+        """Commit new rows, and those ``staying`` of what is ``swapped``. None swaps everything."""
+        if n_rows is None and self.spec.bucketed_by:
+            rows, n_rows = counted(rows)
+        before = Commit(0, size=0) if swapped is None else self._history[-1]
+        expected = before.size + n_rows * self.spec.row_bytes if self.spec.bucketed_by else 0
+        buckets = max(before.buckets, layout.buckets_for(self.spark, expected))
+
+        placed = self._placed(rows, buckets, is_carried=False, gathers=not is_laid_out)
+        # Counted in the writing stage, where a task that is run again is not counted again.
+        placed = placed.observe(written := Observation(), F.count("*").alias("rows"))
+        placed = placed if is_laid_out else self._sorted(placed)
+        if staying is not None:
+            placed = placed.union(self._sorted(self._placed(staying, buckets, is_carried=True)))
+        change = layout.new_change(len(self._history), buckets)
+        placed.write.partitionBy(*_PARTITION).parquet(f"{self.path}/rows/{change}")
+
+        folders = self._rows.names(f"{change}/*/*/*")
+        restarts = swapped is None or swapped.seed is not None
+        gone = [] if restarts else sorted(swapped.folders)
+        kept = 0 if restarts else before.size - sum(map(self._rows.size, gone))
+        return self._commit(
+            size=kept + self._rows.size(change),
+            buckets=buckets,
+            restarts=restarts,
+            tag=tag,
+            rows=written.get["rows"],
+            added=[folder for folder in folders if not layout.is_carried(folder)],
+            swapped=gone,
+            carried=[folder for folder in folders if layout.is_carried(folder)],
+        )
+
+    def _placed(
+        self, rows: DataFrame, buckets: int, is_carried: bool, gathers: bool = True
+    ) -> DataFrame:
+        """Rows with their partition, and gathered by it; a large one goes to several tasks."""
+        values = str(is_carried), *partition_sql(self.spec.bucketed_by, buckets)
+        placed = self._typed(rows).selectExpr("*", *map(" AS ".join, zip(values, _PARTITION)))
+        if gathers and self.spec.bucketed_by:
+            return placed.hint("rebalance", *_PARTITION)
+        return placed
+
+    def _sorted(self, placed: DataFrame) -> DataFrame:
+        return placed.sortWithinPartitions(*_PARTITION, *self.spec.key)
+
+    def _commit(self, **details) -> Commit:
+        commit = Commit(len(self._history), **details)
         self._log.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
-        self._history.append(commit)
+        self._remember(commit)
         return commit
 
+    def _remember(self, commit: Commit) -> None:
+        self._history.append(commit)
+        self._latest = self._latest.after(commit)
+
 
 def _commit_file(version: int) -> str:
     return f"{version:08d}.json"
-
-
-def _folder(values: list) -> str:
-    """The path that holds these values of the innermost levels."""
-    return "/".join(f"{name}={value}" for name, value in zip([*_LEVELS][-len(values) :], values))
-
-
-def _within(folders: list[str], partitions: list[str]) -> list[str]:
-    wanted = set(partitions)
-    return [folder for folder in folders if folder.split("/", 2)[-1] in wanted]

@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from candlemill.bars.resample import resample
 from candlemill.functions.times import day_start
 from candlemill.intervals import DAILY, INTRADAY
-from candlemill.operators.timeline import narrow_to_ranges
+from candlemill.operators.timeline import RangeSet
 from candlemill.plans.prices import first_vendor_bars
 from candlemill.schemas import LIVE_BARS, LIVE_DAILY_BARS, SERIES
-from candlemill.session import materialize
 from candlemill.sources.price_payloads import delivered_bars
 from candlemill.sources.tables import fan_out
 from candlemill.store import Store
@@ -31,13 +30,14 @@ def follow_daily_bars(
 
 def _update_days(store: Store, payloads: DataFrame, tag: str) -> None:
     bars = store.table(LIVE_BARS)
-    arrived = materialize(first_vendor_bars(delivered_bars(fan_out(payloads, "payload_seq"))))
+    arrived = first_vendor_bars(delivered_bars(fan_out(payloads, "payload_seq")))
     inserted = bars.insert_new(arrived, tag)
     if not inserted.rows:
         return
     days = bars.written_by(inserted).select(*SERIES, day_start("ts").alias("start_ts")).distinct()
     spans = days.selectExpr("*", "start_ts + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS end_ts")
     changed = days.toDF(*LIVE_DAILY_BARS.key)
-    rolled = resample(narrow_to_ranges(bars.read(), spans, SERIES), DAILY)
+    ranges = RangeSet.of(spans, SERIES)
+    rolled = resample(ranges.narrow(bars.read(near=ranges.spans)), DAILY)
     updates = rolled.join(changed, changed.columns, "left_semi")
-    store.table(LIVE_DAILY_BARS).replace(updates, changed, tag=tag)
+    store.table(LIVE_DAILY_BARS).replace(updates, changed, tag=tag, n_rows=ranges.n_ranges)

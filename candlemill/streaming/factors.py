@@ -1,9 +1,10 @@
 """Keeping the built-in factors current at a cost that follows the new bars.
 
-``factor_states`` remembers per series its last computed bar, what the recurrences carried there,
-and where the bars start that the next one looks back on. Later bars then only add factor rows. A
-series is computed whole when it is first touched, when a bar arrives that is not its latest, and
-after any other job has changed the bars or the factors.
+A series' state at a bar is what the recurrences carry there, and where the bars start that the next
+one looks back on. ``factor_states`` has it for the last computed bar, so later bars only add factor
+rows. ``factor_snapshots`` has it for every so many bars, so a late bar rewinds its series only to
+the snapshot before it. A series is computed whole when it is first touched, and after any other job
+has changed the rows of the bar or the factor table.
 """
 
 from pyspark.sql import DataFrame
@@ -12,70 +13,123 @@ from pyspark.sql import functions as F
 from candlemill.factors.builtin import BUILTIN_INDICATORS, BUILTIN_NAMES, IS_BUILTIN
 from candlemill.factors.compute import Resume, indicators_in_blocks, joint_recurrence, to_long
 from candlemill.factors.indicators import Indicator, Lookback, Steps
-from candlemill.operators.skew import lookup_join, narrow_to_values
+from candlemill.operators.keys import KeySet
+from candlemill.operators.recurrence import RunningTotal
 from candlemill.plans.catalog import register_builtins
-from candlemill.schemas import BAR_KEY, FACTOR_STATES, FACTOR_VALUES, PRICE_VOLUME, SERIES
-from candlemill.session import materialize
+from candlemill.schemas import (
+    BAR_KEY,
+    FACTOR_SNAPSHOTS,
+    FACTOR_STATES,
+    FACTOR_VALUES,
+    PRICE_VOLUME,
+    SERIES,
+)
+from candlemill.session import measure
 from candlemill.store import Commit, Store, Table
 
+SNAPSHOT_BARS_SETTING = "spark.candlemill.snapshotBars"
 
-class _NextContext(Indicator):
-    """The earliest bar that the next one can look back on; null if that is the series' first."""
+
+class _Bookmark(Indicator):
+    """Each bar's number, and the earliest that the next one looks back on; null for the first."""
 
     reach = max(indicator.reach for indicator in BUILTIN_INDICATORS)
+    recurrence = RunningTotal(("_one",), ("bar_no",))
 
     def steps(self, past: Lookback) -> Steps:
-        return [{"context_from": past.lag("ts", self.reach - 1)}]
+        return [{"context_from": past.lag("ts", self.reach - 1), "_one": F.lit(1.0)}]
+
+
+_INDICATORS = (*BUILTIN_INDICATORS, _Bookmark())
+_CARRIED = joint_recurrence(_INDICATORS).state
+_STATE = "struct(context_from, last_ts, state)"
 
 
 def advance_factors(store: Store, touched: DataFrame, inserted: Commit) -> None:
-    """Bring the touched series up to date after a micro-batch's tagged insert of bars."""
-    bars, values, states = map(store.table, (PRICE_VOLUME, FACTOR_VALUES, FACTOR_STATES))
+    """Bring the touched series up to date after a micro-batch's tagged insert of bars.
+
+    The states are committed last, so a replay finds the same work and skips what is done.
+    """
+    values, snapshots, states = map(store.table, (FACTOR_VALUES, FACTOR_SNAPSHOTS, FACTOR_STATES))
     if states.find(tag := inserted.tag):
         return
     register_builtins(store)
+    bars = store.table(PRICE_VOLUME)
     epoch = f"{_last_foreign_change(bars, tag)}/{_last_foreign_change(values, tag)}"
-    valid = states.read().where(F.col("epoch") == epoch)
-    arrivals = bars.written_by(inserted).groupBy(*SERIES).agg(F.min("ts").alias("first_new"))
-    due = materialize(
-        touched.select(SERIES)
-        .distinct()
-        .join(arrivals, SERIES, "left")
-        .join(valid.select(*SERIES, F.struct("*").alias("known")), SERIES, "left")
-        .where("known IS NULL OR first_new IS NOT NULL")
-        .selectExpr(*SERIES, "IF(first_new > known.last_ts, known, NULL) AS known")
+    due = _due(states, epoch, touched, bars.written_by(inserted))
+    if due.totals["n_late"]:
+        due = _rewound(due, snapshots)
+
+    is_snapshot = f"bar_no % {int(store.spark.conf.get(SNAPSHOT_BARS_SETTING, '64'))} = 0"
+    computed, found = measure(
+        _continued(bars.read(near=due, as_of=inserted), due),
+        n_bars="count(*)",
+        n_snapshots=f"count_if({is_snapshot})",
     )
-    computed = materialize(_continued(bars.read(as_of=inserted), due))
-    rows = to_long(computed.select(*BAR_KEY, *BUILTIN_NAMES))
-    values.replace(rows, due.where("known IS NULL").select(SERIES), IS_BUILTIN, tag)
-    carried = joint_recurrence(BUILTIN_INDICATORS).state
-    latest = computed.groupBy(*SERIES).agg(
-        F.max("context_from").alias("context_from"),
-        F.max("ts").alias("last_ts"),
-        F.array(*(F.max_by(name, "ts") for name in carried)).alias("state"),
-        F.lit(epoch).alias("epoch"),
+    redone = due.rows.where("known IS NULL OR is_late")
+    redone = KeySet.of(redone.selectExpr(*SERIES, "known.last_ts AS kept_until"), SERIES)
+    values.replace(
+        to_long(computed.select(*BAR_KEY, *BUILTIN_NAMES)),
+        redone,
+        f"{IS_BUILTIN} AND (ts <= kept_until) IS NOT TRUE",
+        tag,
+        n_rows=found["n_bars"] * len(BUILTIN_NAMES),
+        is_laid_out=True,
     )
-    states.upsert(materialize(latest), tag)
+    at_each_bar = computed.withColumns({"last_ts": F.col("ts"), "state": F.array(*_CARRIED)})
+    if found["n_snapshots"] or redone.count:
+        taken, outdated = at_each_bar.where(is_snapshot), "(last_ts <= kept_until) IS NOT TRUE"
+        snapshots.replace(taken, redone, outdated, tag, found["n_snapshots"])
+    latest = _latest(at_each_bar).select(*SERIES, "known.*", F.lit(epoch).alias("epoch"))
+    states.upsert(latest, tag)
 
 
-def _continued(bars: DataFrame, due: DataFrame) -> DataFrame:
-    """Factors and states of the due series from their ``known`` bar on, or else of all bars."""
+def _due(states: Table, epoch: str, touched: DataFrame, new_bars: DataFrame) -> KeySet:
+    """Each series with work: its ``known`` state, ``first_new`` bar and if that ``is_late``."""
+    arrivals = touched.select(SERIES).unionByName(new_bars, allowMissingColumns=True)
+    series = KeySet.of(arrivals.groupBy(*SERIES).agg(F.min("ts").alias("first_new")), SERIES)
+    valid = series.narrow(states.read(near=series)).where(F.col("epoch") == epoch)
+    return _measured(
+        series.rows.join(valid.selectExpr(*SERIES, f"{_STATE} AS known"), SERIES, "left")
+        .where("known IS NULL OR first_new IS NOT NULL")
+        .selectExpr("*", "(first_new < known.last_ts) IS TRUE AS is_late")
+    )
+
+
+def _rewound(due: KeySet, snapshots: Table) -> KeySet:
+    """Let each series with a late bar go on from its last snapshot before it, if it has one."""
+    late = KeySet.of(due.rows.where("is_late").drop("known"), SERIES)
+    earlier = late.join(snapshots.read(near=late)).where("last_ts < first_new")
+    rewound = late.rows.join(_latest(earlier), SERIES, "left")
+    return _measured(rewound.unionByName(due.rows.where("NOT is_late")))
+
+
+def _measured(due: DataFrame) -> KeySet:
     earliest = "IF(every(known.context_from IS NOT NULL), string(min(known.context_from)), NULL)"
-    count, start = due.selectExpr("count(*)", earliest).first()
-    if start:
+    return KeySet.of(due, SERIES, n_late="count_if(is_late)", earliest=earliest)
+
+
+def _latest(states: DataFrame) -> DataFrame:
+    return states.groupBy(*SERIES).agg(F.expr(f"max_by({_STATE}, last_ts) AS known"))
+
+
+def _continued(bars: DataFrame, due: KeySet) -> DataFrame:
+    """Factors and states of the due series from their ``known`` bar on, or else of all bars."""
+    if start := due.totals["earliest"]:
         bars = bars.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-    needed = lookup_join(narrow_to_values(bars, due, "ticker"), due, SERIES, count=count)
     rows, _ = indicators_in_blocks(
-        needed.where("(ts < known.context_from) IS NOT TRUE"),
-        [*BUILTIN_INDICATORS, _NextContext()],
+        due.join(bars).where("(ts < known.context_from) IS NOT TRUE"),
+        _INDICATORS,
         Resume(F.col("known.last_ts"), F.col("known.state")),
     )
-    carried = joint_recurrence(BUILTIN_INDICATORS).state
-    return rows.select(*BAR_KEY, "context_from", *dict.fromkeys([*BUILTIN_NAMES, *carried]))
+    return rows.select(*BAR_KEY, "context_from", *dict.fromkeys([*BUILTIN_NAMES, *_CARRIED]))
 
 
 def _last_foreign_change(table: Table, tag: str) -> int:
-    """The last version before the tag's own that did not come from the tag's stream."""
+    """The last version before the tag's own that changed rows and came from another job."""
     stream, own = tag.rpartition(":")[0], table.find(tag)
-    earlier = table.history()[: own.version if own else None]
-    return max(commit.version for commit in earlier if not (commit.tag or "").startswith(stream))
+    return next(
+        commit.version
+        for commit in reversed(table.history()[: own.version if own else None])
+        if not (commit.is_compaction or (commit.tag or "").startswith(stream))
+    )

@@ -7,10 +7,8 @@ what has been seen.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.bars.cleaning import first_deliveries
 from candlemill.plans.news import ingest_payloads
-from candlemill.plans.prices import insert_bars
-from candlemill.session import materialize
+from candlemill.plans.prices import batch_bars, insert_bars
 from candlemill.sources.tables import fan_out
 from candlemill.store import Store
 from candlemill.streaming.factors import advance_factors
@@ -30,8 +28,8 @@ def follow_news(store: Store, payloads: DataFrame, every: str | None = None) ->
 
 
 def _append_and_refresh(store: Store, raw_bars: DataFrame, tag: str) -> None:
-    bars = materialize(first_deliveries(fan_out(raw_bars, "seq")))
-    advance_factors(store, bars, insert_bars(store, bars, "batch", tag))
+    bars = batch_bars(store, fan_out(raw_bars, "seq"))
+    advance_factors(store, bars.rows, insert_bars(store, bars, tag))
 
 
 def _ingest_articles(store: Store, payloads: DataFrame, _tag: str) -> None:

@@ -65,4 +65,4 @@ def _publish(store: Store, raw_bars: DataFrame, tag: str) -> None:
     table = store.table(LIVE_MACD)
     if not table.find(tag):
         bars = clean_batches(fan_out(raw_bars, "seq")).select("batch_id", *BAR_KEY, "close")
-        table.upsert(materialize(advance_series(table.read(), materialize(bars))), tag)
+        table.upsert(advance_series(table.read(), materialize(bars)), tag)

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import hour_start
 from candlemill.schemas import VENDOR_HEALTH
-from candlemill.session import materialize
 from candlemill.sources.verdicts import with_verdict
 from candlemill.store import Store
 from candlemill.streaming.runner import start_stream
@@ -39,4 +38,4 @@ def follow_vendor_health(
 
 
 def _publish(store: Store, hours: DataFrame, tag: str) -> None:
-    store.table(VENDOR_HEALTH).upsert(materialize(hours), tag)
+    store.table(VENDOR_HEALTH).upsert(hours, tag)

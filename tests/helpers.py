@@ -2,7 +2,7 @@
 
 import io
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -191,3 +191,34 @@ def stopping_before(table_name: str):
     with patch.object(Table, "_commit", stop_or_commit):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+def jobs_of(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs some work starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    work()
+    return scheduler.numTotalJobs() - before
+
+
+@contextmanager
+def recorded_reads(spec: TableSpec):
+    """Gives the list of all frames that are read from a table meanwhile."""
+    frames, read = [], Table.read
+
+    def record(table, **options):
+        rows = read(table, **options)
+        frames.extend([rows] if table.spec is spec else [])
+        return rows
+
+    with patch.object(Table, "read", record):
+        yield frames
+
+
+def live_folder_counts(table: Table) -> list[int]:
+    """How many folders held the table's rows after each of its commits."""
+    counts = []
+    for commit in table.history():
+        kept = 0 if commit.restarts else counts[-1] - len(commit.swapped)
+        counts.append(kept + len(commit.added) + len(commit.carried))
+    return counts

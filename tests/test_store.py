@@ -15,8 +15,8 @@ from candlemill.schemas import FACTOR_MASTER, FACTOR_VALUES, NEWS_IMPACT, PRICE_
 from candlemill.store import Store
 from candlemill.store.constraints import Refused, bulk_append
 from candlemill.store.files import Folder
-from candlemill.store.table import BUCKETS_SETTING
-from tests.helpers import at, daily_bars, frame, physical_plan, settings, tuples, write_tables
+from candlemill.store.layout import Partition
+from tests.helpers import at, daily_bars, frame, physical_plan, tuples, write_tables
 
 PAIRS = TableSpec("pairs", {"key": "string", "value": "int"}, key=("key",))
 
@@ -180,7 +180,8 @@ def test_a_replacement_swaps_only_its_partitions_and_leaves_no_dead_row(spark, t
     for value in range(10):
         fresh = factor_rows(spark, series[:1], value)
         commit = table.replace(fresh, fresh.select(schemas.SERIES))
-    assert len(commit.swapped) == len(commit.added) == 1 >= len(commit.carried)
+    swapped = set(map(Partition.of, commit.swapped))
+    assert len(swapped) == len(commit.added) == 1 >= len(commit.carried)
     assert spark.read.schema("ticker string").parquet(*table.read().inputFiles()).count() == 32
     expected = {(*one, 0.0) for one in series[1:]} | {("A", "1day", 9.0)}
     assert set(tuples(table.read(), *schemas.SERIES, "factor_value")) == expected
@@ -188,14 +189,3 @@ def test_a_replacement_swaps_only_its_partitions_and_leaves_no_dead_row(spark, t
     daily = table.read().where("bar_interval = '1day'")
     assert re.search(r"PartitionFilters: \[[^]]*_interval#\d+ = 1day", physical_plan(daily))
     assert daily.count() == 8
-
-
-def test_the_number_of_buckets_changes_only_with_a_compaction(spark, store):
-    table = store.table(FACTOR_VALUES)
-    rows = factor_rows(spark, [(f"T{n}", "1day") for n in range(20)], 1)
-    table.append(rows)
-    with settings(spark, {BUCKETS_SETTING: 1}):
-        assert len(table.replace(rows, rows.select(schemas.SERIES)).swapped) > 1
-        assert len(table.compact().added) == 1
-    assert len(table.replace(rows, rows.select(schemas.SERIES)).swapped) == 1
-    assert table.read().count() == 20

@@ -13,7 +13,7 @@ from candlemill.factors.compute import long_factors
 from candlemill.plans.prices import append_bar_batches
 from candlemill.queries import streams_sql
 from candlemill.sources.tables import read_stream, table_path
-from candlemill.store import Store
+from candlemill.store import Store, layout
 from candlemill.streaming.daily_bars import follow_daily_bars
 from candlemill.streaming.ingest import follow_bar_batches, follow_news
 from candlemill.streaming.live_macd import follow_macd
@@ -21,12 +21,16 @@ from candlemill.streaming.vendor_health import follow_vendor_health
 from tests.helpers import (
     arrow_table,
     assert_same,
+    at,
     daily_bars,
     frame,
+    live_folder_counts,
+    payload,
     run_sql,
     stopping_before,
     text_bar,
     tuples,
+    twelve_data_body,
     write_tables,
 )
 
@@ -105,25 +109,77 @@ def land_and_drain(store, follow, landing, ts, close):
     follow(store, read_stream(store.spark, str(landing), schemas.RAW_BARS)).awaitTermination()
 
 
-def test_a_new_bar_adds_only_its_own_factor_rows(spark, tmp_path):
-    history = daily_bars("ABC", [10.0 + day % 7 for day in range(80)])
-    store = Store.scratch_copy(spark, write_tables(tmp_path / "in", price_volume=history))
-    table = store.table(schemas.FACTOR_VALUES)
+@pytest.fixture
+def followed(spark, tmp_path):
+    """A store whose stream has computed ABC's 201 daily bars, with snapshots at every 64th."""
+    history = daily_bars("ABC", [None if day == 127 else 10.0 + day % 7 for day in range(200)])
+    own = [(at("2025-09-01"), "ABC", "1day", "own", 1.0)]
+    folder = write_tables(tmp_path / "in", price_volume=history, factor_values=own)
+    store = Store.scratch_copy(spark, folder)
+    land_and_drain(store, follow_bar_batches, tmp_path / "landing", "2025-09-01", 12)
+    return store
 
-    def rows_written_for(ts, close):
-        land_and_drain(store, follow_bar_batches, tmp_path / "landing", ts, close)
-        assert_same(table.read().select(schemas.FACTOR_COLUMNS), from_scratch())
-        return table.history()[-1].rows
 
-    def from_scratch():
-        return long_factors(store.read(schemas.PRICE_VOLUME))
+def bars_computed_for(store, landing, ts):
+    """Land a bar, check the whole factor table, and count the bars whose factors were written."""
+    land_and_drain(store, follow_bar_batches, landing, ts, 15)
+    table, bars = store.table(schemas.FACTOR_VALUES), store.read(schemas.PRICE_VOLUME)
+    assert_same(table.read().where(IS_BUILTIN).select(schemas.FACTOR_COLUMNS), long_factors(bars))
+    assert table.read().where(f"NOT {IS_BUILTIN}").count() == 1
+    return table.written_by(table.history()[-1]).select("ts").distinct().count()
 
-    assert rows_written_for("2025-06-01", 12) > 2000
-    assert rows_written_for("2025-06-03", 9) == 36
-    assert not table.history()[-1].swapped
-    assert rows_written_for("2025-06-02", 15) > 2000
-    append_bar_batches(store, frame(spark, schemas.RAW_BARS, [text_bar(1, 1, "2025-06-04")]))
-    assert rows_written_for("2025-06-05", 11) > 2000
+
+def test_a_new_bar_adds_only_its_own_factor_rows(spark, followed, tmp_path):
+    table = followed.table(schemas.FACTOR_VALUES)
+    for compacted in (table, followed.table(schemas.PRICE_VOLUME)):
+        compacted.compact()
+    assert bars_computed_for(followed, tmp_path / "landing", "2025-09-03") == 1
+    assert (table.history()[-1].rows, table.history()[-1].swapped) == (36, [])
+    append_bar_batches(followed, frame(spark, schemas.RAW_BARS, [text_bar(1, 1, "2025-09-04")]))
+    assert bars_computed_for(followed, tmp_path / "landing", "2025-09-05") == 204
+
+
+def test_a_late_bar_rewinds_to_the_snapshot_before_it(followed, tmp_path):
+    landing = tmp_path / "landing"
+    assert bars_computed_for(followed, landing, "2025-06-01 12:00") == 202 - 128
+    assert bars_computed_for(followed, landing, "2025-08-01") == 203 - 192
+    assert bars_computed_for(followed, landing, "2025-01-09 12:00") == 204
+    times = tuples(followed.read(schemas.PRICE_VOLUME), "ts")
+    assert tuples(followed.read(schemas.FACTOR_SNAPSHOTS), "last_ts") == times[63::64]
+
+
+def test_a_stopped_rewind_of_a_split_series_is_finished(followed, tmp_path, strained):
+    landing = tmp_path / "landing"
+    with stopping_before("factor_states"):
+        land_and_drain(followed, follow_bar_batches, landing, "2025-03-15 12:00", 9)
+    assert bars_computed_for(followed, landing, "2025-08-01") == 203 - 192
+
+
+@pytest.mark.parametrize("name", list(STREAMS)[:3])
+def test_live_folders_stay_bounded(spark, store, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(layout, "CROWD", 2)
+    follow, source, target = STREAMS[name]
+    times = [f"2026-01-02 09:0{number}:00" for number in range(7)]
+    for number, ts in enumerate(times):
+        article = payload(number, "finnhub", [{"id": number, "datetime": 9}], kind="news")
+        minute = payload(number + 100, "twelve_data", twelve_data_body({ts: 1}))
+        rows = [text_bar(number, number, ts)] if source is schemas.RAW_BARS else [article, minute]
+        pq.write_table(arrow_table(source.columns, rows), file := tmp_path / f"{number}.parquet")
+        os.utime(file, (1e9 + number, 1e9 + number))
+    landed = read_stream(spark, f"{tmp_path}/*.parquet", source, files_per_batch=1)
+    follow(store, landed).awaitTermination()
+
+    for spec in (*schemas.STORE_TABLES, *schemas.JOB_TABLES):
+        assert max(live_folder_counts(store.table(spec))) <= 2 * layout.CROWD
+    table = store.table(target)
+    if target is schemas.FACTOR_VALUES:
+        expected = long_factors(store.read(schemas.PRICE_VOLUME)).toArrow()
+        assert_same(table.read().select(schemas.FACTOR_COLUMNS), expected)
+        assert sum(commit.rows for commit in table.history()) == expected.num_rows
+    elif target is schemas.NEWS_MASTER:
+        assert table.read().count() == len(times)
+    else:
+        assert tuples(table.read(), "n_bars") == [(len(times),)]
 
 
 def test_a_stream_that_lost_its_progress_skips_no_batch(spark, store, tmp_path):
