@@ -19,6 +19,14 @@ _RESCORED_SHARE = 1 / 16
 _LEADERS_PER_PLACE = 8
 # Bounds are sums of doubles, and are widened by this share of their range.
 _ROUNDING = 1e-9
+# A little less than the greatest 64-bit integer.
+_FITS_LONG = 9e18
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers in the narrowest integer type that holds them, if there is one."""
+    largest = np.abs(numbers).max(initial=0)
+    return numbers.astype(np.min_scalar_type(~int(largest))) if largest < _FITS_LONG else numbers
 
 
 class Hits(NamedTuple):
@@ -57,16 +65,15 @@ class ImpactIndex(NamedTuple):
         """Index a matrix with a row per id."""
         rows, dimensions = np.nonzero(vectors)
         impacts = vectors[rows, dimensions]
-        largest = int(np.abs(impacts).max(initial=1))
-        level = np.sign(impacts) * np.ceil(np.abs(impacts) / largest * _LEVELS).astype(int)
+        largest = float(np.abs(impacts).max(initial=1))
+        level = (np.sign(impacts) * np.ceil(np.abs(impacts) / largest * _LEVELS)).astype(int)
         segment = dimensions * (2 * _LEVELS + 1) + level
         order = np.lexsort([impacts, segment])
         _, start, size = np.unique(segment[order], return_index=True, return_counts=True)
         first, last = order[start], order[start + size - 1]
-        narrow = vectors.astype(np.min_scalar_type(-largest - 1))
         postings = rows[order].astype(np.min_scalar_type(len(ids)))
         segments = start, size, dimensions[first], impacts[first], impacts[last]
-        return cls(ids, narrow, postings, *segments)
+        return cls(ids, narrowed(vectors), postings, *segments)
 
     def search(self, query: np.ndarray, k: int, excluded_id: int) -> Hits:
         """The ``k`` greatest inner products with the query, ties going to the smaller id.
@@ -84,8 +91,9 @@ class ImpactIndex(NamedTuple):
         gathered, seen = np.zeros(n_vectors), np.zeros(n_vectors, int)
         possible, done = np.flatnonzero(self.ids != excluded_id), 0
         few = max(k * _LEADERS_PER_PLACE, n_vectors * _RESCORED_SHARE)
+        slack = _ROUNDING * (np.abs(weight) * np.maximum(self.high, -self.low)).sum()
         for upto in [*np.searchsorted(read, _ATTEMPTS).clip(max=len(order)), len(order)]:
-            if len(possible) <= few:
+            if len(possible) <= few or not np.isfinite(slack):
                 break
             segments, rest, done = order[done:upto], order[upto:], upto
             sizes = self.size[segments]
@@ -99,8 +107,17 @@ class ImpactIndex(NamedTuple):
             bound = gathered[possible] + best_case[n_terms - seen[possible]]
             n_leaders = k * _LEADERS_PER_PLACE
             leaders = possible[np.argpartition(-gathered[possible], n_leaders)[:n_leaders]]
-            bar = np.sort(self.vectors[leaders] @ query)[-k]
-            possible = possible[bound >= bar - _ROUNDING * np.abs(most).sum()]
-        scores = self.vectors[possible] @ query
-        best = np.lexsort([self.ids[possible], -scores])[:k]
+            bar = np.sort(_exact_scores(self.vectors[leaders], query))[-k]
+            possible = possible[bound >= bar - slack]
+        possible = possible[np.argsort(self.ids[possible])]
+        scores = _exact_scores(self.vectors[possible], query)
+        best = np.argsort(-scores, kind="stable")[:k]
         return Hits(self.ids[possible[best]], scores[best], read[done])
+
+
+def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """In 64 bits if those cannot overflow, else in Python's unbounded integers."""
+    if np.abs(vectors).max(initial=1) * np.abs(query).sum(dtype=float, initial=1) < _FITS_LONG:
+        return vectors.astype(np.int64) @ query.astype(np.int64)
+    unbounded = np.frompyfunc(int, 1, 1)
+    return unbounded(vectors) @ unbounded(query)

@@ -11,26 +11,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.functions.columns import with_parsed
 from candlemill.llm.arrays import list_offsets, pack_arrays, unpack_arrays
-from candlemill.llm.impact_index import ImpactIndex
+from candlemill.llm.impact_index import ImpactIndex, narrowed
 from candlemill.operators.skew import shuffle_partitions
 from candlemill.session import write_scratch
 
-# No inner product overflows a long while both squared lengths stay below this.
-_GREATEST_SQUARE = 9.2e18
+# Every double of at least this size is a whole number.
+_ALWAYS_WHOLE = 2.0**52
+_CANDIDATES = pa.schema(
+    {**dict.fromkeys(["row", "query_id", "vec_id", "score"], pa.int64()), "order": pa.binary()}
+)
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and a ``vector`` of ``floor(scale * x)`` for each ``embedding``.
 
-    Rows are left out if their id or vector is null, a component is null or not finite, or the
-    vector is so long that its scores could overflow a long. Zero and empty vectors stay.
+    The whole numbers are held as doubles, which have room for any. Rows are left out if their id or
+    vector is null, or a scaled component is null or not finite. Zero and empty vectors stay.
     """
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    vector = F.when(square < _GREATEST_SQUARE, F.transform(scaled, lambda x: F.floor(x)))
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < _ALWAYS_WHOLE, F.floor(x)).otherwise(x))
+    vector = F.when(F.forall(scaled, lambda x: F.abs(x) < math.inf), whole)
     chosen = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     return with_parsed(chosen, vector=vector).select("vec_id", "vector").dropna()
 
@@ -46,7 +50,8 @@ def top_k(
 
     Both inputs are as :func:`quantise` gives them. Rows with the query's own id are no candidates,
     other repeated rows each count, and ties go to the smaller id. A shorter vector ends in zeros.
-    The last two arguments size the shards and blocks, and change no result.
+    Ranks are exact for numbers of any size; a score that no long can hold is null. Other columns
+    are ignored. The last two arguments size the shards and blocks, and change no result.
     """
     stored, n_shards = _dealt(vectors, "shard", shard_components)
     asked, n_blocks = _dealt(queries, "block", block_components)
@@ -62,20 +67,22 @@ def top_k(
         return spread.groupBy("shard", "block")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty((0, 4), np.int64)]
+        found = []
         if len(shard) and len(block):
             index = ImpactIndex(*unpack_arrays(shard["index"][0]))
             for row, query_id, query in zip(*unpack_arrays(block["queries"][0])):
                 hits = index.search(query, k, query_id)
-                found.append(np.column_stack(np.broadcast_arrays(row, query_id, *hits[:2])))
-        return pa.table(list(np.concatenate(found).T), ["row", "query_id", "vec_id", "score"])
+                for vec_id, score in zip(hits.ids, hits.scores.tolist()):
+                    as_long = score if -(2**63) <= score < 2**63 else None
+                    found.append((row, query_id, vec_id, as_long, _sortable(score)))
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(_CANDIDATES)))
 
     candidates = (
         visiting(shards, "block", n_blocks)
         .cogroup(visiting(blocks, "shard", n_shards))
-        .applyInArrow(search, "row bigint, query_id bigint, vec_id bigint, score bigint")
+        .applyInArrow(search, from_arrow_schema(_CANDIDATES))
     )
-    best_first = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("row").orderBy(F.desc("order"), "vec_id")
     ranked = candidates.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -92,9 +99,16 @@ def _dealt(vectors: DataFrame, name: str, components: int) -> tuple[DataFrame, i
 def _matrix(rows: pa.Table) -> np.ndarray:
     lists = rows["vector"].combine_chunks()
     widths = np.diff(list_offsets(lists))
-    matrix = np.zeros((len(widths), widths.max()), np.int64)
+    matrix = np.zeros((len(widths), widths.max()))
     matrix[np.arange(widths.max()) < widths[:, None]] = lists.flatten()
-    return matrix
+    return narrowed(matrix)
+
+
+def _sortable(number: int) -> bytes:
+    """Bytes that sort as whole numbers of any size do: the signed length, then the digits."""
+    length = number.bit_length() // 8 + 1
+    prefix = 2**15 + (length if number >= 0 else -length)
+    return prefix.to_bytes(2) + number.to_bytes(length, signed=True)
 
 
 def _index_shard(rows: pa.Table) -> pa.Table:

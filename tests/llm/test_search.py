@@ -45,7 +45,7 @@ def test_many_shards_and_blocks_change_nothing(spark, data_root):
 
 
 def test_odd_rows(spark):
-    unusable = [None, [None, 1.0], [math.nan, 1], [-math.inf, 1], [1e30, 1]]
+    unusable = [None, [None, 1.0], [math.nan, 1], [-math.inf, 1]]
     usable = [(0, [1.0, -0.001]), *[(2, [1.0, 0])] * 2, (1, [1.0]), (3, []), (4, [-1.0, 0, 9])]
     rows = [*usable, (None, [9.0, 9]), *enumerate(unusable, 10)]
     vectors = quantise(table(spark, EMBEDDINGS, rows))
@@ -58,6 +58,20 @@ def test_odd_rows(spark):
     ]
 
 
+def test_vectors_of_any_finite_size_are_ranked_exactly(spark):
+    large = [[1.0, 0], [2e7, 0], [0, 1e30], [1.0, 1e30], [2.0, 1e30], [-1e300, -1e30], [1e17, -1]]
+    rows = list(enumerate(large + np.random.default_rng(0).normal(size=(200, 2)).tolist()))
+    whole = {n: [math.floor(256 * x) for x in vector] for n, vector in rows}
+    expected = []
+    for n in range(10):
+        scores = [(-math.sumprod(whole[n], whole[other]), other) for other in whole if other != n]
+        for rank, (score, other) in enumerate(sorted(scores)[:5], 1):
+            expected.append((n, rank, other, -score if abs(score) < 2**63 else None))
+    assert (0, 2, 1, 256 * 256 * 20_000_000) in expected
+    vectors = quantise(table(spark, EMBEDDINGS, rows))
+    assert tuples(top_k(vectors.where("vec_id < 10"), vectors, 5, 200)) == expected
+
+
 def test_no_rows(spark):
     nothing = quantise(table(spark, EMBEDDINGS, []))
     assert top_k(nothing, nothing, 5).collect() == []
