@@ -39,8 +39,13 @@ def keyed(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def distinct_keyed(docs: DataFrame, *more: str) -> DataFrame:
-    """Like :func:`keyed`, with one row per key. Repeats collapse before the shuffle."""
-    return keyed(docs, *more).dropDuplicates(["key"])
+    """Like :func:`keyed`, with one row per key: that whose other columns come first as JSON.
+
+    Repeats collapse before the shuffle.
+    """
+    others = F.to_json(F.col("row").withField("text", F.lit("")))
+    tied = keyed(docs, *more).withColumn("others", others)
+    return tied.groupBy("key").agg(F.min_by("row", "others").alias("row"))
 
 
 def unwrap(wrapped: DataFrame, **columns: Column) -> DataFrame:

@@ -11,22 +11,24 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import let
 from candlemill.llm.corpus import digest, distinct_keyed, document_key, in_order, unwrap, whole_text
 from candlemill.llm.suffix_array import SuffixArray, with_symbol_ranks
+from candlemill.operators.skew import salted_join
 from candlemill.session import write_scratch
 
 _MARGIN = " \t\r"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Delete every maximal run of lines that also starts earlier in the corpus.
 
     Earlier means in a document of a lesser ``doc_id`` (null last, ties decided by the text), or
-    further up in the same one. Runs of fewer than ``min_lines`` lines or ``min_chars`` characters
-    stay, as they repeat by chance. The first copy of a line is never deleted. Lines are compared
-    without the white space around them; blank ones do not count, and go only from inside a run.
+    further up in the same one. The first copy of a line is never deleted, and by default every
+    later one is; ``min_lines`` and ``min_chars`` can spare short runs. Lines are compared without
+    the white space around them; blank ones do not count, and go only from inside a run.
 
     Returns the documents with the new ``text`` and their ``removed_runs`` as (``first_line``,
     ``last_line``), counted from 0; runs may overlap. Null and empty texts stay as they are, and a
-    text that is all repeats becomes empty. Rows that repeat both id and text become one.
+    text that is all repeats becomes empty; any is read whole. Rows that repeat both id and text
+    become one, as in ``distinct_keyed``. A given ``removed_runs`` is replaced. No rows give none.
     """
     lines = write_scratch(_lines(docs), "lines")
     stretches = write_scratch(_repeated_stretches(lines), "stretches")
@@ -65,7 +67,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _repeated_stretches(lines: DataFrame) -> DataFrame:
     """Each unbroken stretch of lines that occur more than once. A line's ``rank`` is its id."""
     counted = lines.groupBy("high", "low").agg(F.count("*").alias("size")).where("size > 1")
-    repeated = lines.join(with_symbol_ranks(counted, "high", "low"), ["high", "low"])
+    repeated = salted_join(lines, with_symbol_ranks(counted, "high", "low"), ["high", "low"])
     down = Window.partitionBy("key").orderBy("position")
     line = F.struct("position", "number", "rank", "size", "chars", "chars_upto")
     return (

@@ -3,10 +3,11 @@
 import os
 import random
 
+from candlemill.llm import queries
 from candlemill.llm.line_dedup import dedup_lines
 from candlemill.llm.suffix_array import SuffixArray, with_symbol_ranks
 from tests.helpers import frame, tuples
-from tests.llm.helpers import documents
+from tests.llm.helpers import documents, sample
 
 
 def shared(one, other):
@@ -70,6 +71,25 @@ def test_odd_rows(spark):
         (None, f"{first}\n{second}\n}}", ""),
     ]
     docs = documents(spark, [case[:2] for case in [*cases, cases[0]]])
-    found = dedup_lines(docs)
+    found = dedup_lines(docs, min_chars=50)
     assert found.columns == [*docs.columns, "removed_runs"]
     assert tuples(found, "doc_id", "text") == [(n, text) for n, _, text in [cases[-1], *cases[:-1]]]
+
+
+def test_the_query_leaves_exactly_the_first_copy_of_every_line(spark, data_root):
+    def lines(rows):
+        each = ((doc_id, line.strip(" \t\r")) for doc_id, text in rows for line in text.split("\n"))
+        return [(doc_id, line) for doc_id, line in each if line]
+
+    folder, firsts = f"{data_root}/sf0.001", {}
+    given = sorted((row["doc_id"], row["text"]) for row in sample(folder, "documents"))
+    for doc_id, line in lines(given):
+        firsts.setdefault(line, doc_id)
+    found = tuples(queries.remove_repeated_lines(spark, folder), "doc_id", "text")
+    assert lines(found) == [(doc_id, line) for line, doc_id in firsts.items()] != lines(given)
+
+
+def test_a_short_line_in_every_document_and_tied_rows(spark, strained):
+    rows = [*((n, f"own {n}\nok", "b") for n in range(100)), (0, "own 0\nok", "a")]
+    expected = [(0, "own 0\nok", "a"), *((n, f"own {n}", "b") for n in range(1, 100))]
+    assert tuples(dedup_lines(documents(spark, rows)), "doc_id", "text", "source") == expected
