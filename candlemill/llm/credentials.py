@@ -20,9 +20,10 @@ from candlemill.session import write_scratch
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 # A scope ends at a blank line, a section header like [name], or a line of dashes.
-_SCOPE_BREAK = r"\n[ \t\r]*+(?:\n|\[[^\]\n]{1,80}\][ \t\r]*+(?=\n)|---)"
+_SCOPE_BREAK = r"\n[ \t\r]*+(?:\n|\[[^\]\n]++\][ \t\r]*+(?=\n)|---)"
 _IS_SET_TO = r"""["']? *+[:=] *+["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
+_HOST = "[A-Za-z0-9.-]++(?::[0-9]++)?+"
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _OTHER_SECRET_NAMES = "pwd|passphrase|(?:secret|secret_access|private|account)_?key"
 _STRONG_VALUE_CHARS = 12
@@ -46,6 +47,8 @@ class Part:
         pattern: Proposes spans.
         signs: One of these is in every text that matches; empty if nothing is.
         confirm: Says whether a proposed value counts.
+        lead: What has to stand before a span without being part of it.
+        vouches: Whether it can make a weak part count.
     """
 
     kind: str
@@ -53,6 +56,8 @@ class Part:
     pattern: str
     signs: tuple[str, ...] = (":", "=")
     confirm: Callable[[Column], Column] = lambda value: F.lit(True)
+    lead: str = ""
+    vouches: bool = True
 
 
 STRONG = (
@@ -63,7 +68,8 @@ STRONG = (
         confirm=lambda match: _assigned_chars(match) >= _STRONG_VALUE_CHARS,
     ),
     Part("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", ("AKIA",)),
-    Part("hex", SECRET, "[0-9a-f]{16,}", ()),
+    # Checksums and commit ids look just the same.
+    Part("hex", SECRET, "[0-9a-f]{16,}", (), vouches=False),
 )
 WEAK = (
     Part(
@@ -73,26 +79,17 @@ WEAK = (
         f"{_IS_SET_TO}[A-Za-z0-9_.@+-]{{2,}}",
     ),
     Part("session_access", IDENTIFIER, r"\bASIA[A-Z0-9]{16}\b", ("ASIA",)),
-    Part("url_user", IDENTIFIER, r"(?<=://)[^\s:/@]++(?=:[^\s/@]++@)", ("://",)),
+    Part("url_user", IDENTIFIER, r"(?<=://)[^\s:/@]++(?=:[^\s/]+@)", ("://",)),
     Part(
         "password",
         SECRET,
         f"(?i)(?:{_SECRET_NAMES}){_IS_SET_TO}{_VALUE}{{4,{_STRONG_VALUE_CHARS - 1}}}+(?!{_VALUE})"
         f"|(?:{_OTHER_SECRET_NAMES}){_IS_SET_TO}{_VALUE}{{4,}}",
     ),
-    Part("url_password", SECRET, r"(?<=:)(?<=://[^\s:/@]{1,128}:)[^\s/@]++(?=@)", ("://",)),
+    Part("url_password", SECRET, r"[^\s/]+(?=@)", ("://",), lead=r"://[^\s:/@]*+:"),
     Part("blob", SECRET, "(?<![A-Za-z0-9+/.])[A-Za-z0-9+/]{32,}+={0,2}", (), _looks_random),
-    Part(
-        "host",
-        ENDPOINT,
-        f"(?i)(?:host(?:name)?|server|endpoint){_IS_SET_TO}[A-Za-z0-9.-]++(?::[0-9]++)?+(?!://)",
-    ),
-    Part(
-        "url_host",
-        ENDPOINT,
-        r"(?<=[/@])(?<=://|://[^\s/@]{1,256}@)(?![^\s/@]++@)[A-Za-z0-9.-]++(?::[0-9]++)?",
-        ("://",),
-    ),
+    Part("host", ENDPOINT, f"(?i)(?:host(?:name)?|server|endpoint){_IS_SET_TO}{_HOST}(?!://)"),
+    Part("url_host", ENDPOINT, _HOST, ("://",), lead=r"://(?:[^\s/]*@)?+"),
 )
 
 
@@ -101,7 +98,8 @@ def with_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
 
     ``partners`` are the starts of the complementary parts at most ``reach`` characters away in the
     same scope. Spans are sorted by start, then as the parts are listed. A null or empty text has
-    none. Repeated rows are scanned alike and all returned; rows that share an id do not mix.
+    none, and texts and parts may be of any length. Repeated rows are scanned alike and all
+    returned; rows that share an id do not mix. A given ``secrets`` is replaced. No rows give none.
     """
     parts = write_scratch(_parts(docs), "credential-parts")
     span = F.struct("start", "order", "end", "kind", "role", "partners")
@@ -140,11 +138,16 @@ def _parts(docs: DataFrame) -> DataFrame:
 
 def _find(text: Column, order: int, part: Part) -> Column:
     is_possible = any_of(map(text.contains, part.signs)) if part.signs else None
-    proposed = matches(text, part.pattern, is_possible)
+    proposed = matches(text, part.lead + part.pattern, is_possible)
+
+    def start(match: Column) -> Column:
+        lead = F.length(F.regexp_extract(match["value"], part.lead, 0)) if part.lead else 0
+        return match["start"] + lead
+
     return F.transform(
         F.filter(proposed, lambda match: part.confirm(match["value"])),
         lambda match: F.struct(
-            match["start"].alias("start"),
+            start(match).alias("start"),
             F.lit(order).alias("order"),
             match["end"].alias("end"),
             F.lit(part.kind).alias("kind"),
@@ -165,10 +168,12 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
         return some.selectExpr("key", "scope", f"struct(*) AS {name}", f"explode({bins}) AS bin")
 
     is_secret = F.col("role") == SECRET
+    vouches = F.col("one.kind").isin([part.kind for part in (*STRONG, *WEAK) if part.vouches])
     return (
         binned(parts.where(is_secret), "one", reach)
         .join(binned(parts.where(~is_secret), "other", 0), ["key", "scope", "bin"])
         .where(f"greatest(one.start - other.end, other.start - one.end) BETWEEN 0 AND {reach}")
+        .where(vouches | (F.col("other.order") < len(STRONG)))
         .selectExpr("stack(2, one, other.start, other, one.start) AS (part, partner)")
         .select("part.*", "partner")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.columns import let
 from candlemill.llm.corpus import whole_text
-from candlemill.llm.spans import matches
+from candlemill.llm.spans import matches, with_context
 
 _SUPPORT, _DOUBT = 0.35, 0.25
 # Words that suggest that a nearby number or address is not a person's.
@@ -183,7 +183,8 @@ def with_personal_data(
     """Add ``personal_data``: the (``start``, ``end``, ``kind``, ``score``) spans of each text.
 
     They are sorted by start, then by the order of the recognizers, and different kinds may
-    overlap. A null or empty text has none. Every row is scanned, repeated or not.
+    overlap. A null or empty text has none. Every row is scanned whole, repeated or not. A given
+    ``personal_data`` is replaced. No rows give none.
     """
     text = whole_text()
 
@@ -197,10 +198,8 @@ def with_personal_data(
 
 def _scored(text: Column, has_digit: Column, order: int, recognizer: Recognizer) -> Column:
     def described(match: Column) -> Column:
-        around = F.concat_ws("\n", match["before"], match["after"])
-
         def mentions(words: str) -> Column:
-            return around.rlike(rf"(?iU)\b(?:{words})s?\b").cast("int")
+            return match["context"].rlike(rf"(?iU)\b(?:{words})s?\b").cast("int")
 
         change = _SUPPORT * mentions(recognizer.context) - _DOUBT * mentions(_DOUBTING_WORDS)
         return F.struct(
@@ -214,4 +213,4 @@ def _scored(text: Column, has_digit: Column, order: int, recognizer: Recognizer)
     is_possible = has_digit if recognizer.sign is None else text.contains(recognizer.sign)
     proposed = matches(text, recognizer.pattern, is_possible)
     confirmed = F.filter(proposed, lambda match: recognizer.confirm(match["value"]))
-    return F.transform(confirmed, described)
+    return F.transform(with_context(text, confirmed), described)

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import let
 
 CONTEXT_CHARS = 40
+# Spans are items of one list if no more than this stands between them.
+_LIST_GAP = len(", and ")
 
 
 def matches(text: Column, pattern: str, only_if: Column | None = None) -> Column:
     """The leftmost, non-overlapping matches of a pattern that cannot match nothing.
 
-    Each has ``start``, ``end``, its ``value`` and some text ``before`` and ``after`` it. The text
-    is split by the same pattern, and the lengths of gaps and matches add up to the places; that
-    stays fast however many matches there are. ``only_if`` is a cheap test that all matching texts
-    pass.
+    Each has ``start``, ``end`` and its ``value``. The text is split by the same pattern, and the
+    lengths of gaps and matches add up to the places; that stays fast however many matches there
+    are. ``only_if`` is a cheap test that all matching texts pass.
     """
 
     def located(found: Column, gaps: Column) -> Column:
@@ -31,8 +32,6 @@ def matches(text: Column, pattern: str, only_if: Column | None = None) -> Column
                 (end - F.length(found[i])).alias("start"),
                 end.alias("end"),
                 found[i].alias("value"),
-                F.substring(gaps[i], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                F.substring(gaps[i + 1], 1, CONTEXT_CHARS).alias("after"),
             ),
         )
 
@@ -46,6 +45,35 @@ def matches(text: Column, pattern: str, only_if: Column | None = None) -> Column
     return F.coalesce(spans, F.array())
 
 
+def with_context(text: Column, spans: Column) -> Column:
+    """Give sorted spans a ``context``: the text on both sides, and before the list they are in."""
+
+    def described(found: Column, wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+
+        def before(place: Column) -> Column:
+            return between(F.greatest(place - CONTEXT_CHARS, F.lit(0)), place)
+
+        def opening(span: Column, i: Column) -> Column:
+            goes_on = span["start"] - F.get(found, i - 1)["end"] <= _LIST_GAP
+            return F.when(goes_on, 0).otherwise(span["start"])
+
+        def one(span: Column, list_start: Column) -> Column:
+            after = between(span["end"], span["end"] + CONTEXT_CHARS)
+            sides = F.concat_ws("\n", before(list_start), before(span["start"]), after)
+            return span.withField("context", sides)
+
+        return F.zip_with(found, running(F.transform(found, opening), F.greatest), one)
+
+    def of_all(found: Column) -> Column:
+        # With four bytes to every character, a place is reached without walking up to it.
+        wide = F.when(F.size(found) > 0, F.encode(text, "UTF-32"))
+        return let(wide, lambda encoded: described(found, encoded))
+
+    return let(spans, of_all)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
     """Running totals (or maxima) of non-negative integers, in logarithmically many passes."""
 
