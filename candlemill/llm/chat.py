@@ -1,7 +1,7 @@
 """Rebuilding conversations from messages that quote each other, and formatting them as chats.
 
-Messages are parsed where they lie, so quoted text never crosses the network. Ordering and linking
-work on hashes and numbers, and a message's own words move only to meet its place in a conversation.
+Messages are parsed where they lie. Ordering and linking work on hashes and numbers, and a message's
+words move only to meet its place in a conversation.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,13 +13,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from candlemill.llm.arrays import text_slices
 from candlemill.llm.corpus import digest, in_order, whole_text
-from candlemill.llm.quotes import parse_message
-from candlemill.operators.blocks import Blocks, running_max
-from candlemill.operators.skew import find_hot_groups, salted_join
-from candlemill.session import write_scratch
-
-_PASSAGE = pa.struct({"level": pa.int32(), "passage": pa.int64(), "chars": pa.int32()})
-_PARSED = pa.struct({"body": pa.string(), "passages": pa.list_(_PASSAGE)})
+from candlemill.llm.quotes import OWN, parse_message
+from candlemill.operators.blocks import Blocks, running_max, with_group_totals
+from candlemill.operators.skew import find_hot_groups, lookup_join, salted_join
+from candlemill.session import measure, write_scratch
+
+_PIECE = pa.struct({"quotation": pa.int32(), "text": pa.string()})
+_PASSAGE = pa.struct(
+    {"level": pa.int32(), "passage": pa.int64(), "quotation": pa.int32(), "chars": pa.int32()}
+)
+_PARSED = pa.struct({"pieces": pa.list_(_PIECE), "passages": pa.list_(_PASSAGE)})
 # Deeper than any real quotation, and a hash that no real passage has.
 _LAST_RESORT, _ANY_MESSAGE = 2**31 - 1, -1
 
@@ -35,33 +38,26 @@ def link_conversations(
     column, links stay inside a thread, and a message that is still unlinked replies to the one
     before it there.
 
-    A message's first reply continues its conversation. Each later reply opens a new one, which
-    starts with a copy of that message. Returns ``conversation_id``, ``turn`` (from 0), ``origin``
-    (the order columns), ``role`` and the ``text`` without quotations. A null text is empty. Rows
-    equal in all these columns are one message; null and tied orders are decided by content.
+    A quotation is deleted only if an earlier message wrote a whole block of it, or a line or
+    sentence that is long enough to tell. Other marked lines may be the author's own, and stay.
+
+    Each message without a reply ends a conversation, which holds the whole way to it; branches
+    repeat the turns they share. Returns ``conversation_id``, ``turn`` (from 0), ``origin`` (the
+    order columns), ``role`` and the ``text``, however long. A null text is empty. Rows equal in all
+    these columns are one message; null and tied orders are decided by content. Other columns are
+    ignored, and no rows give none.
     """
     parsed = _parsed(messages, order, thread)
     numbers = _numbered(parsed)
-    parents = write_scratch(_parents(parsed, numbers, follows_thread=thread is not None), "replies")
-    first_replies = parents.groupBy("parent").agg(F.min("message").alias("message"))
-    continued = write_scratch(first_replies, "chains")
-    forks = parents.join(continued, "message", "left_anti").withColumnRenamed("message", "head")
-    heads = write_scratch(
-        numbers.join(continued, "message", "left_anti")
-        .selectExpr("message AS head", "lower(hex(key)) AS conversation_id")
-        .join(forks, "head", "left"),
-        "heads",
-    )
-    openings = heads.selectExpr(
-        "conversation_id", "posexplode(array_compact(array(parent, head))) AS (turn, message)"
+    sources = write_scratch(_sources(parsed, numbers, thread is not None), "quotations")
+    paths = _paths(numbers, write_scratch(_parents(sources), "replies"))
+    placed = with_group_totals(paths, ["key"], ["steps"], depth=F.max("steps")).selectExpr(
+        "lower(hex(key)) AS conversation_id", "depth - steps AS turn", "message"
     )
-    later = _chain_places(continued).join(heads, "head").selectExpr(
-        "conversation_id", "steps + int(parent IS NOT NULL) AS turn", "message"
-    )
-    turns = write_scratch(openings.unionByName(later).join(numbers.drop("key"), "message"), "turns")
-    # A much-answered message opens a conversation for each reply.
-    filled = salted_join(turns, parsed, ["row"])
-    return filled.selectExpr("conversation_id", "turn", "origin", "role", "body AS text")
+    # A much-answered message is in a conversation for each reply.
+    turns = salted_join(write_scratch(placed, "turns"), numbers.drop("key"), ["message"])
+    filled = salted_join(write_scratch(turns, "turns"), _bodies(parsed, numbers, sources), ["row"])
+    return filled.select("conversation_id", "turn", "origin", "role", "text")
 
 
 def format_chats(
@@ -86,7 +82,7 @@ def format_chats(
 
 
 def _parsed(messages: DataFrame, order: Sequence[str], thread: str | None) -> DataFrame:
-    """Each ``row`` with its body, its passages and a ``key`` that only its repeats share."""
+    """Each ``row`` with its pieces, its passages and a ``key`` that only its repeats share."""
 
     @F.arrow_udf(from_arrow_type(_PARSED))
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -113,8 +109,8 @@ def _numbered(parsed: DataFrame) -> DataFrame:
     return write_scratch(ordered.withColumn("message", F.monotonically_increasing_id()), "numbers")
 
 
-def _parents(parsed: DataFrame, numbers: DataFrame, follows_thread: bool) -> DataFrame:
-    """The ``parent`` of each ``message`` that has one; it is always the earlier of the two.
+def _sources(parsed: DataFrame, numbers: DataFrame, follows_thread: bool) -> DataFrame:
+    """Per ``message``, ``quotation`` and level, the ``chars`` that each earlier ``original`` wrote.
 
     Writers and quoters of a passage are swept in order of sending instead of being joined, so a
     passage that many messages share makes no pairs.
@@ -122,25 +118,34 @@ def _parents(parsed: DataFrame, numbers: DataFrame, follows_thread: bool) -> Dat
     passages = F.col("passages")
     if follows_thread:
         implied = (
-            F.expr(f"named_struct('level', {level}, 'passage', {_ANY_MESSAGE}L, 'chars', 0)")
+            F.struct(*map(F.lit, (level, _ANY_MESSAGE, OWN, 0))).cast(from_arrow_type(_PASSAGE))
             for level in (0, _LAST_RESORT)
         )
         passages = F.concat(passages, F.array(*implied))
 
     def uses_in(rows: DataFrame, *kept: str) -> DataFrame:
         return rows.select(*kept, "thread", F.inline(passages)).selectExpr(
-            *kept, "xxhash64(thread, passage) AS passage", "-level AS height", "chars"
+            *kept, "xxhash64(thread, passage) AS passage", "-level AS height", "quotation", "chars"
         )
 
     uses = uses_in(parsed.join(numbers, "row"), "message")
     hot = find_hot_groups(uses_in(parsed), ["passage"])
     blocks = Blocks.cut(uses, ["passage"], ["message", "height"], hot)
     written_by = running_max(F.expr("IF(height = 0, message, NULL)"))
-    outermost_first = F.sort_array(F.collect_list(F.struct("height", "original")), asc=False)
-    quoted = (
+    return (
         blocks.accumulate(blocks.assign(uses), original=written_by)
         .where("height < 0 AND original IS NOT NULL")
         .repartition("message")
+        .groupBy("message", "quotation", "height", "original")
+        .agg(F.sum("chars").alias("chars"))
+    )
+
+
+def _parents(sources: DataFrame) -> DataFrame:
+    """The ``parent`` of each ``message`` that has one; it is always the earlier of the two."""
+    outermost_first = F.sort_array(F.collect_list(F.struct("height", "original")), asc=False)
+    quoted = (
+        sources.repartition("message")
         .groupBy("message", "height", "original")
         .agg(F.sum("chars").alias("chars"))
         .groupBy("message", "height")
@@ -164,13 +169,38 @@ def _parents(parsed: DataFrame, numbers: DataFrame, follows_thread: bool) -> Dat
     )
 
 
-def _chain_places(continued: DataFrame) -> DataFrame:
-    """For each message of a chain, its ``head`` and the ``steps`` to it, by pointer doubling."""
-    places, known = continued.selectExpr("message", "parent AS head", "1L AS steps"), 1
-    while not (unfinished := places.where(f"steps = {known}")).isEmpty():
-        further = unfinished.join(places.toDF("head", "above", "more"), "head", "left").selectExpr(
-            "message", "coalesce(above, head) AS head", "steps + coalesce(more, 0) AS steps"
+def _paths(numbers: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each unanswered message's ``key``, with each ``message`` so many ``steps`` before it.
+
+    In every pass, all that is known jumps back as far again, and the jumps double themselves.
+    """
+    answered = parents.selectExpr("parent AS message").distinct()
+    last = numbers.join(answered, "message", "left_anti").selectExpr("key", "message", "0L steps")
+    paths, jumps, length = write_scratch(last, "paths"), parents.toDF("start", "message"), 1
+    while not jumps.isEmpty():
+        both = paths.unionByName(jumps, allowMissingColumns=True)
+        moved = salted_join(both, jumps.toDF("message", "above"), ["message"]).selectExpr(
+            "key", "start", "above AS message", f"steps + {length} AS steps"
         )
-        places = write_scratch(places.where(f"steps < {known}").unionByName(further), "chains")
-        known *= 2
-    return places
+        moved = write_scratch(moved, "paths")
+        paths = paths.unionByName(moved.where("start IS NULL").drop("start"))
+        jumps, length = moved.where("start IS NOT NULL").select("start", "message"), 2 * length
+    return paths
+
+
+def _bodies(parsed: DataFrame, numbers: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``text`` less the quotations that have a source."""
+    found = sources.groupBy("message").agg(F.collect_set("quotation").alias("found"))
+    marked = F.array_remove("pieces.quotation", OWN)
+    unfounded, size = measure(
+        parsed.select("row", F.array_distinct(marked).alias("marked"))
+        .join(numbers, "row")
+        .join(found, "message", "left")
+        .selectExpr("row", "array_except(marked, nvl(found, array())) AS staying")
+        .where("size(staying) > 0"),
+        quotations="coalesce(sum(size(staying)), 0)",
+    )
+    stays = f"piece -> piece.quotation = {OWN} OR array_contains(staying, piece.quotation)"
+    return lookup_join(parsed, unfounded, ["row"], "left", size["quotations"]).selectExpr(
+        "row", "origin", "role", f"array_join(filter(pieces, {stays}).text, '\\n') AS text"
+    )

@@ -52,6 +52,11 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def format_archive(messages: DataFrame) -> DataFrame:
+    """Messages as chats, with nothing but their quotations to say which belong together."""
+    return format_chats(link_conversations(messages, ["conv_id", "turn"]))
+
+
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, and whether that rejects it."""
     docs = read(spark, folder, "documents").select("doc_id", "text")

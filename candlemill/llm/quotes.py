@@ -1,56 +1,73 @@
-"""Splitting one message into its own words and the passages it quotes."""
+"""Splitting one message into its own words and what look like quotations."""
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
 from xxhash import xxh3_64_intdigest
 
+# The number that the author's own words have in place of a quotation's.
+OWN = 0
+
 _MARKERS = re.compile(r"(?:[ \t]*+>)++ ?")
-# How mail programs introduce a quotation in English, German, French and Spanish.
-_ATTRIBUTION = re.compile(r".{0,200}?\b(?:wrote|writes|schrieb\b.{0,80}|a écrit|escribió) ?:\s*")
+# How mail programs end and begin an attribution in English, German, French and Spanish.
+_WROTE = re.compile(r"\b(?:(?:wrote|writes|a écrit|escribió) ?:$|schrieb\b)")
+_DATED = re.compile(r"(?:On|Am|Le|El) \D*\d")
 _SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 _CODE_FENCE = "```"
-# Shorter parts of a block turn up in unrelated messages.
+# Shorter parts of a block turn up in unrelated messages, so they prove nothing.
 _FEWEST_CHARS = 16
 
 
 def parse_message(text: str) -> dict:
-    """The ``body`` without quotations, and the hashed ``passages`` of every quote ``level``.
+    """A text's ``pieces`` and its hashed ``passages``, each with the number of its quotation.
+
+    The (quotation, text) pieces are runs of lines that together give the text back. A quotation is
+    a run of marked lines of any levels, with its attribution and the blank lines around it.
 
-    Level 0 is the author's own. A passage is a whole block of one level, or one of its lines or
-    sentences, without regard to case and white space. So a quotation is recognised when it was
-    wrapped anew, and when only a part was kept.
+    A (level, hash, quotation, length) passage is a whole block of one level, or one of its lines or
+    sentences, without regard to case and white space. Level 0 is the author's own. So a quotation
+    is recognised when it was wrapped anew, and when only a part was kept.
     """
-    own, passages = [], {}
-    for level, block in groupby(_levelled_lines(text), itemgetter(0)):
-        lines = [line for _, line in block]
-        joined = "\n".join(lines)
-        if not joined.strip():
-            continue
+    blocks = [list(lines) for _, lines in groupby(_levelled_lines(text), itemgetter(0))]
+    pieces, passages, quotation = [], {}, OWN + 1
+    for place, block in enumerate(blocks):
+        (level, *_), contents, lines = zip(*block)
+        introduces = place + 1 < len(blocks) and blocks[place + 1][0][0] > level
+        filled = [number for number, content in enumerate(contents) if content.strip()]
+        start = min(filled, default=len(lines)) if place else 0
+        if introduces and filled and _is_attribution(contents[filled[-1]].strip()):
+            filled.pop()
+        for passage in _passages("\n".join(contents[number] for number in filled)):
+            hashed = xxh3_64_intdigest(passage.encode()) >> 1
+            passages[level, hashed, quotation if level else OWN] = len(passage)
+        runs = {quotation: lines}
         if not level:
-            own.append(joined.strip("\r\n"))
-        for passage in _passages(joined):
-            passages[level, xxh3_64_intdigest(passage.encode()) >> 1] = len(passage)
-    return {"body": "\n".join(own), "passages": [(*key, size) for key, size in passages.items()]}
+            stop = max(filled, default=start - 1) + 1 if introduces else len(lines)
+            runs = {quotation: lines[:start], OWN: lines[start:stop], quotation + 1: lines[stop:]}
+            quotation += 1
+        pieces += [(owner, "\n".join(run)) for owner, run in runs.items() if run]
+    return {"pieces": pieces, "passages": [(*key, size) for key, size in passages.items()]}
 
 
-def _levelled_lines(text: str) -> list[tuple[int, str]]:
-    """Lines without their markers. Fenced code is never quoted, and attributions are left out."""
-    lines, last_filled, in_code = [], None, False
+def _levelled_lines(text: str) -> Iterator[tuple[int, str, str]]:
+    """Each line's level, its content without markers, and itself. Fenced code is never quoted."""
+    in_code = False
     for line in text.split("\n"):
-        markers = None if in_code else _MARKERS.match(line)
-        level, content = (markers[0].count(">"), line[markers.end() :]) if markers else (0, line)
-        if not markers and content.lstrip().startswith(_CODE_FENCE):
-            in_code ^= content.count(_CODE_FENCE) == 1
-        if content.strip():
-            if last_filled is not None and level > lines[last_filled][0]:
-                if _ATTRIBUTION.fullmatch(lines[last_filled][1]):
-                    del lines[last_filled:]
-            last_filled = len(lines)
-        lines.append((level, content))
-    return lines
+        if markers := not in_code and _MARKERS.match(line):
+            yield markers[0].count(">"), line[markers.end() :], line
+        else:
+            in_code ^= line.lstrip().startswith(_CODE_FENCE) and line.count(_CODE_FENCE) == 1
+            yield 0, line, line
+
+
+def _is_attribution(line: str) -> bool:
+    """Whether a line says who wrote what follows, and nothing else."""
+    if not (line.endswith(":") and _WROTE.search(line)):
+        return False
+    return bool(_DATED.match(line)) or not _SENTENCE_END.search(line)
 
 
 def _passages(block: str) -> set[str]:
@@ -58,4 +75,4 @@ def _passages(block: str) -> set[str]:
     lines = [" ".join(words) for words in map(str.split, plain.split("\n")) if words]
     whole = " ".join(lines)
     parts = {*lines, *_SENTENCE_END.split(whole)}
-    return {whole, *(part for part in parts if len(part) >= _FEWEST_CHARS)}
+    return {whole, *(part for part in parts if len(part) >= _FEWEST_CHARS)} - {""}

@@ -1,10 +1,16 @@
 """Quotation parsing and linking. All messages are made up."""
 
+import random
+
 import pyarrow as pa
+from hypothesis import given
+from hypothesis import strategies as st
 
+from candlemill.llm import queries
 from candlemill.llm.chat import format_chats, link_conversations
-from candlemill.llm.quotes import parse_message
-from tests.llm.helpers import table
+from candlemill.llm.quotes import OWN, parse_message
+from tests.helpers import frame
+from tests.llm.helpers import prose, sample, table
 
 MESSAGES = pa.schema(
     {"sent": pa.int64(), "text": pa.string(), "role": pa.string(), "list": pa.string()}
@@ -22,19 +28,34 @@ def conversations(turns):
 
 
 def passages(text, level):
-    return {passage for depth, passage, _ in parse_message(text)["passages"] if depth == level}
+    return {passage for depth, passage, *_ in parse_message(text)["passages"] if depth == level}
+
+
+def own_words(text):
+    return "\n".join(piece for owner, piece in parse_message(text)["pieces"] if owner == OWN)
+
+
+@given(st.lists(st.sampled_from(["", " ", ">", "> a", ">> b", "```", "c", "Al wrote:"])))
+def test_the_pieces_give_the_text_back(lines):
+    text = "\n".join(lines)
+    assert "\n".join(piece for _, piece in parse_message(text)["pieces"]) == text
+
+
+def test_an_attribution_of_any_length_goes_but_no_other_sentence():
+    assert own_words(f"On Jan. 5, {'Dr. Al and ' * 40}Bo wrote:\n\n> Hello\nHi") == "Hi"
+    assert own_words("I disagree. Al wrote:\n> Hello") == "I disagree. Al wrote:"
 
 
 def test_levels_are_told_apart_and_survive_rewrapping():
     reply = f"Bo wrote:\n> Al wrote:\n> > WHICH kettle boils\n>> fastest?\n>\n> {ANSWER}\n\nThanks!"
-    assert parse_message(reply)["body"] == "Thanks!"
+    assert own_words(reply) == "Thanks!"
     assert passages(reply, 1) == passages(ANSWER, 0)
     assert passages(reply, 2) & passages(QUESTION, 0)
 
 
 def test_code_and_plain_prose_are_not_quotations():
     text = "She wrote:\n\n```\n>>> 2 > 1\n```\na > b"
-    assert parse_message(text)["body"] == text
+    assert own_words(text) == text
 
 
 def test_replies_follow_what_they_quote(spark, strained):
@@ -71,11 +92,41 @@ def test_odd_rows_in_threads(spark):
     turns = link_conversations(table(spark, MESSAGES, rows), ["sent"], thread="list")
     chats = format_chats(turns, "%s: %s|", turns_per_row=2).collect()
     assert sorted((row.part, row.chat) for row in chats) == [
-        (0, "user: First.|user: Elsewhere.|"),
+        (0, f"user: First.|user: > {QUESTION}\nElsewhere.|"),
         (0, f"user: {QUESTION}|unknown: |"),
         (1, f"assistant: {long_text}|"),
     ]
 
 
+def test_marked_lines_that_nobody_wrote_stay(spark):
+    own = [">= 5 are needed", ">>> 1 + 1\n2", "So:\n\n> **Warning:** back up first.\n", "> Mine"]
+    rows = [(0, QUESTION), *enumerate(own, 1), (5, f"Al wrote:\n> {QUESTION}\n\n{own[0]}")]
+    turns = link_conversations(table(spark, MESSAGES, rows), ["sent"]).collect()
+    assert {row.origin.sent: row.text for row in turns} == {**dict(rows), 5: own[0]}
+
+
+def test_every_branch_of_a_random_archive_is_found_from_its_root(spark):
+    draw, paths, rows = random.Random(0), {}, []
+    texts = [f"{prose(draw, 12)}." for _ in range(150)]
+    for n, text in enumerate(texts):
+        parent = draw.randrange(max(n - 4, 0), n) if n % 30 else None
+        paths[n] = [*paths.get(parent, []), n]
+        earlier = reversed(paths[n][-3:-1])
+        quoted = [">" * level + texts[one] for level, one in enumerate(earlier, 1)]
+        rows.append((0, n, "user", "\n".join([text, *quoted])))
+    ends = set(paths) - {one for path in paths.values() for one in path[:-1]}
+    expected = ["".join(f"<|user|>\n{texts[n]}<|end|>\n" for n in paths[end]) for end in ends]
+    archive = frame(spark, "conv_id int, turn int, role string, text string", rows)
+    assert sorted(row.chat for row in queries.format_archive(archive).collect()) == sorted(expected)
+
+
+def test_stored_threads_keep_their_order(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    chats = sorted(row.origins for row in queries.format_conversations(spark, folder).collect())
+    turns = sorted((row["conv_id"], row["turn"]) for row in sample(folder, "conversations"))
+    assert [origin for chat in chats for origin in chat] == turns
+    assert len(chats) == len(dict(turns))
+
+
 def test_no_rows(spark):
     assert format_chats(link_conversations(table(spark, MESSAGES, []), ["sent"])).collect() == []
