@@ -14,6 +14,7 @@ SLACK = 1e-6
 DIAMETER = 2.0
 
 _PAIRS_AT_ONCE = 1 << 18
+_COVERED_SHARE = 0.75
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -21,6 +22,38 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * cosine))
 
 
+def greedy_cover(directions: np.ndarray, radius: float) -> Iterator[np.ndarray]:
+    """Balls that between them hold each unit vector once, each as its members, centre first.
+
+    Below the rounding error of a distance, every vector is a ball of its own.
+    """
+    is_free = np.ones(len(directions), bool)
+    least_cosine = 1 - radius**2 / 2 if radius >= SLACK else np.inf
+    while is_free[centre := is_free.argmax()]:
+        is_covered = is_free & (directions @ directions[centre] >= least_cosine)
+        is_covered[centre] = True
+        is_free &= ~is_covered
+        yield np.flatnonzero(is_covered)
+
+
+def finest_cover(directions: np.ndarray, most_balls: int) -> tuple[list[int], float] | None:
+    """Halve the radius for as long as so many balls still hold most of the unit vectors.
+
+    Returns their centres, and how far from one a further vector may lie to join its ball. That is
+    at most half the radius of all. None if not even the first halving has such a cover.
+    """
+    half = radius = float(chord((directions @ directions[0]).min())) / 2
+    found = None
+    while radius >= SLACK:
+        balls = [ball for ball in greedy_cover(directions, radius) if len(ball) > 1]
+        largest = sorted(balls, key=len, reverse=True)[:most_balls]
+        if sum(map(len, largest)) < _COVERED_SHARE * len(directions):
+            break
+        found = [ball[0] for ball in largest], min(2 * radius, half)
+        radius /= 2
+    return found
+
+
 class CoverTree(NamedTuple):
     """Nodes are numbered from the root, 0. Each covers a range of the points, its centre first.
 
@@ -55,18 +88,13 @@ class CoverTree(NamedTuple):
                 radii.append(0.0)
                 continue
             members = order[start:stop].copy()
-            directions, is_free = units[members], np.ones(len(members), bool)
+            directions = units[members]
             radii.append(chord((directions @ directions[0]).min()))
             scale /= 2
             while scale >= max(radii[-1], SLACK):
                 scale /= 2
-            # Points that no scale tells apart each become a leaf.
-            least_cosine = 1 - scale**2 / 2 if scale >= SLACK else np.inf
-            while is_free[centre := is_free.argmax()]:
-                is_covered = is_free & (directions @ directions[centre] >= least_cosine)
-                is_covered[centre] = True
-                is_free &= ~is_covered
-                covered = members[is_covered]
+            for ball in greedy_cover(directions, scale):
+                covered = members[ball]
                 order[start : start + len(covered)] = covered
                 nodes.append((start, start + len(covered), scale))
                 start += len(covered)

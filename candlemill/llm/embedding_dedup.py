@@ -1,13 +1,14 @@
 """Exact near-duplicate embeddings by the dual traversal of a cover tree per label.
 
 Equal vectors collapse into one weighted point. The top levels of a large label's tree are tables:
-a crowded node is divided among some of its own points, and joins descend into the pairs of nodes
-that their covering radii cannot decide. Below that, each subtree is built once, is of bounded
-size, and meets in a task only the subtrees whose pair survived. Siblings travel together, so a
-subtree is sent once per family it has to meet, not once per subtree.
-
-As with any exact method, little can be pruned among directions that are spread evenly over many
-dimensions, and the work then grows with the square of a label's distinct vectors.
+a crowded node is covered by balls of at most half its radius, with one more child for outliers, and
+joins descend into the pairs of nodes that their covering radii cannot decide. Below that, each
+subtree is built once, is of bounded size, and meets in a task only the subtrees whose pair
+survived. Siblings travel together, so a subtree is sent once per family it has to meet.
+
+Directions that are spread evenly over many dimensions have no small cover. Such a node is cut by
+size instead. As with any exact method, little can be pruned then, and the work grows with the
+square of a label's distinct vectors.
 """
 
 import math
@@ -17,20 +18,23 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import let
 from candlemill.llm.arrays import pack_arrays, ranges, unpack_arrays
 from candlemill.llm.corpus import digest
-from candlemill.llm.cover_tree import DIAMETER, SLACK, CoverTree, chord, linked_nodes
+from candlemill.llm.cover_tree import DIAMETER, SLACK, CoverTree, chord, finest_cover, linked_nodes
 from candlemill.operators.graphs import connected_components, least_reachable
-from candlemill.operators.skew import salted_join
-from candlemill.session import materialize, write_scratch
+from candlemill.operators.skew import block_rows, lookup_join, salted_join
+from candlemill.session import materialize, measure, write_scratch
 
-_MOST_CHILDREN = 16
+# A node has at most so many balls, or else is cut into at most so many parts.
+_MOST_BALLS, _MOST_PARTS = 256, 16
 # Centres are chosen among about this many of a node's points.
-_CANDIDATES = 64
+_CANDIDATES = 2048
+# On average, a ball is to fill at least this share of a subtree.
+_LEAST_FILL = 1 / 32
 
 
 def embedding_groups(
@@ -41,8 +45,9 @@ def embedding_groups(
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     least non-null id that links reach) and ``kept`` (whether that is its own). A row links with
     nothing if its label is null or its ``embedding`` is null, empty, zero or not all finite;
-    vectors of different lengths never link. Repeated rows count as copies of each other.
-    ``leaf_points`` bounds a subtree, of which a task holds up to 32, and changes no result.
+    vectors of different lengths never link. Repeated rows count as copies of each other. Other
+    columns are ignored, and no rows give none. ``leaf_points`` bounds a subtree and changes no
+    result; a task holds about 32 times as many points at most.
     """
     rows = _rows(embeddings)
     forest = _Forest.grow(rows, threshold, leaf_points, settles_wholesale=True)
@@ -56,11 +61,12 @@ def embedding_groups(
         .withColumn("component", F.coalesce("component", "point"))
     )
     names = materialize(points.groupBy("component").agg(F.min("vec_id").alias("component_id")))
-    named = points.drop("vec_id").join(names, "component")
+    named = salted_join(points.drop("vec_id"), names, ["component"])
     alone = rows.where("point IS NULL").selectExpr(
         "vec_id", "0L AS n_links", "vec_id AS component_id"
     )
-    every = rows.join(named, "point").select(alone.columns).unionByName(alone)
+    linkable = rows.where("point IS NOT NULL").select("vec_id", "point")
+    every = salted_join(linkable, named, ["point"]).select(alone.columns).unionByName(alone)
     return every.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
@@ -75,6 +81,13 @@ def similar_pairs(
     return forest.traverse(_list_pairs, "vec_id bigint, other_id bigint, cosine double")
 
 
+def pruned_share(embeddings: DataFrame, threshold: float = 0.98, leaf_points: int = 2048) -> float:
+    """The share of all pairs of lowest table nodes that are never opened; near 0 means slow."""
+    forest = _Forest.grow(_rows(embeddings), threshold, leaf_points, settles_wholesale=True)
+    n_nodes = forest.points.select("node").distinct().count()
+    return 1 - forest.undecided.count() / max(math.comb(n_nodes + 1, 2), 1)
+
+
 def _rows(embeddings: DataFrame) -> DataFrame:
     """Each row's ``point`` (null if it cannot link), its tree's root ``node`` and its vector."""
     vector = F.col("embedding").cast("array<double>")
@@ -137,12 +150,15 @@ class _Forest:
         )
         at_root = {"gap": F.lit(DIAMETER), "path": F.array("node"), "parent": F.col("node")}
         points = write_scratch(distinct.withColumns(at_root), "points")
-        nodes = materialize(points.groupBy("node").count())
+        nodes, largest = _with_largest(points.groupBy("node").count())
         pairs, wholesale = nodes.selectExpr("node AS one", "node AS other"), []
         nodes = nodes.withColumn("centre", F.lit(None).cast("array<double>"))
-        largest, reach = nodes.agg(F.max("count")).first()[0] or 1, float(chord(threshold))
-        for level in range(math.ceil(math.log(largest / leaf_points, _MOST_CHILDREN / 2))):
+        reach = float(chord(threshold))
+        for level in range(math.ceil(math.log(largest / leaf_points, _MOST_PARTS / 4))):
+            if level and largest <= 2 * leaf_points:
+                break
             points, nodes = _divide(points, nodes, level, leaf_points)
+            nodes, largest = _with_largest(nodes)
             near = materialize(_child_pairs(pairs, nodes).where(f"gap - play <= {reach}"))
             is_whole = F.lit(settles_wholesale) & (F.col("gap") + F.col("play") <= reach)
             wholesale.append(near.where(is_whole))
@@ -168,13 +184,15 @@ class _Forest:
 
         A node that is still crowded is dealt by hash into several subtrees.
         """
-        parts = self.points.groupBy("node").agg(
-            F.ceil(F.count("*") / self.leaf_points).alias("parts")
+        fill = F.col("count") / self.leaf_points
+        filled = F.sum(F.least(fill, F.lit(1))).over(Window.partitionBy("parent").orderBy("node"))
+        parts = self.points.groupBy("parent", "node").count().select(
+            "node", F.ceil(fill).alias("parts"), F.ceil(filled / _MOST_PARTS).alias("brood")
         )
         part = F.pmod(F.xxhash64("point"), "parts")
         trees = write_scratch(
-            self.points.join(materialize(parts), "node")
-            .withColumns({"leaf": digest("node", part), "family": digest("parent", part)})
+            lookup_join(self.points, materialize(parts), ["node"])
+            .withColumns({"leaf": digest("node", part), "family": digest("parent", "brood", part)})
             .groupBy("leaf")
             .applyInArrow(_plant, _TREES),
             "subtrees",
@@ -205,44 +223,79 @@ class _Forest:
         return meetings.join(trees, "leaf").groupBy("meeting").applyInArrow(meet, schema)
 
 
-def _divide(
-    points: DataFrame, nodes: DataFrame, level: int, leaf_points: int
-) -> tuple[DataFrame, DataFrame]:
-    """Move each point of a crowded node to the nearest of a few centres; other nodes carry on."""
-    unit = _divided(F.col("vector"), _length(F.col("vector")))
-    crowded = nodes.where(F.col("count") > leaf_points).select("node", "count")
-    child = F.struct(digest(F.lit(level), "point").alias("node"), unit.alias("centre"))
-    wanted = F.least(F.ceil(2 * F.col("count") / leaf_points), F.lit(_MOST_CHILDREN)).cast("int")
-    centres = materialize(
-        points.join(crowded, "node")
-        .where(F.pmod(F.xxhash64(F.lit(level), "point"), "count") < _CANDIDATES)
-        .groupBy("node", "count")
-        .agg(F.slice(F.sort_array(F.collect_list(child)), 1, wanted).alias("children"))
-        .drop("count")
-    )
+def _with_largest(nodes: DataFrame) -> tuple[DataFrame, int]:
+    stored, totals = measure(nodes, largest="coalesce(max(count), 1)")
+    return stored, totals["largest"]
 
-    def nearest(direction: Column) -> Column:
-        def option(one: Column) -> Column:
-            gap = _distance(direction, one["centre"]).alias("gap")
-            return F.struct(gap, F.xxhash64("point", one["node"]), one["node"].alias("node"))
 
-        return F.array_min(F.transform("children", option))
+def _children(crowded: DataFrame, level: int, leaf_points: int) -> DataFrame:
+    """For each crowded ``node``: each ``child``, its ``centre`` and the ``limit`` of its gaps."""
 
-    moved = (
-        points.join(centres, "node", "left")
-        .withColumns({"parent": F.col("node"), "home": let(unit, nearest)})
-        .withColumns({name: F.coalesce(f"home.{name}", name) for name in ("node", "gap")})
-        .withColumn("path", F.array_union("path", F.array("node")))
+    def choose(sample: pa.Table) -> pa.Table:
+        sample, fill = sample.sort_by("draw"), sample["count"][0].as_py() / leaf_points
+        units = _units(sample)
+        if cover := finest_cover(units, min(int(fill / _LEAST_FILL), _MOST_BALLS)):
+            centres, limits = [*cover[0], 0], [cover[1]] * len(cover[0]) + [math.inf]
+        else:
+            centres = list(range(min(math.ceil(2 * fill), _MOST_PARTS, len(units))))
+            limits = [2 * DIAMETER] * len(centres)
+        chosen = {name: sample[name].take(centres) for name in ("node", "count", "point")}
+        return pa.table({**chosen, "centre": list(units[centres]), "limit": limits})
+
+    drawn = crowded.withColumn("draw", F.pmod(F.xxhash64(F.lit(level), "point"), "count"))
+    schema = "node binary, count bigint, point binary, centre array<double>, limit double"
+    return (
+        drawn.where(F.col("draw") < _CANDIDATES)
+        .select("node", "count", "point", "draw", "vector")
+        .groupBy("node")
+        .applyInArrow(choose, schema)
+        .withColumn("child", digest(F.lit(level), "point", "limit"))
     )
-    points = write_scratch(moved.drop("children", "home"), "points")
+
+
+def _adopt(points: pa.Table, children: pa.Table) -> pa.Table:
+    """Move points to the nearest child, or beyond its limit to the child that has none."""
+    gaps, homes = np.empty(0), np.empty(0, int)
+    if len(points):
+        centres = _flat(children, "centre").to_numpy().reshape(len(children), -1)
+        cosines, limits = _units(points) @ centres.T, children["limit"].to_numpy()
+        homes, each = np.where(limits < np.inf, cosines, -2).argmax(axis=1), np.arange(len(points))
+        homes[chord(cosines[each, homes]) > limits[homes]] = limits.argmax()
+        gaps = chord(cosines[each, homes])
+    kept = {name: points[name] for name in ("point", "vec_id", "weight", "vector", "path")}
+    moved = {"parent": points["node"], "node": children["child"].take(homes), "gap": gaps}
+    return pa.table(kept | moved)
+
+
+def _units(points: pa.Table) -> np.ndarray:
+    vectors = _flat(points, "vector").to_numpy().reshape(len(points), -1)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _divide(
+    points: DataFrame, nodes: DataFrame, level: int, leaf_points: int
+) -> tuple[DataFrame, DataFrame]:
+    """Divide the crowded nodes, a block of points at a time; other nodes carry on."""
+    sizes = nodes.where(F.col("count") > leaf_points).select("node", "count")
+    sized = lookup_join(points, sizes, ["node"], "left")
+    crowded, calm = sized.where("count IS NOT NULL"), sized.where("count IS NULL").drop("count")
+    children = materialize(_children(crowded, level, leaf_points))
+    n_blocks = F.ceil(F.col("count") / block_rows(points.sparkSession))
+    dealt = crowded.withColumn("block", F.pmod(F.xxhash64("point"), n_blocks))
+    offered = children.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    meetings = dealt.groupBy("node", "block").cogroup(offered.groupBy("node", "block"))
+    moved = meetings.applyInArrow(_adopt, points.schema.toNullable())
+    every = moved.unionByName(calm.withColumn("parent", F.col("node")))
+    path = F.array_union("path", F.array("node"))
+    points = write_scratch(every.withColumn("path", path), "points")
     balls = points.groupBy("parent", "node").agg(
         F.count("*").alias("count"),
         F.sum("weight").alias("weight"),
         F.max("gap").alias("radius"),
         F.min("point").alias("anchor"),
     )
-    known = nodes.select("node", "centre").unionByName(centres.select(F.inline("children")))
-    return points, materialize(balls.join(known, "node"))
+    known = nodes.select("node", "centre").union(children.select("child", "centre"))
+    return points, balls.join(known, "node")
 
 
 def _child_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ import pytest
 
 from candlemill.llm import queries, queries_sql
 from candlemill.llm.cover_tree import CoverTree, chord, linked_nodes
-from candlemill.llm.embedding_dedup import embedding_groups, similar_pairs
-from tests.helpers import assert_same
+from candlemill.llm.embedding_dedup import embedding_groups, pruned_share, similar_pairs
+from tests.helpers import assert_same, physical_plan, tuples
 from tests.llm.helpers import EMBEDDINGS, embedding_sql, least_ids, table
 
 
@@ -60,6 +60,25 @@ def test_groups_of_a_divided_label_equal_brute_force(spark, strained):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_separate_clusters_are_pruned_at_the_top(spark):
+    random = np.random.default_rng(4)
+    near = random.normal(size=(100, 64))[random.integers(100, size=3900)]
+    scattered = random.normal(size=(100, 64))
+    vectors = np.vstack([near + 0.15 * random.normal(size=near.shape), scattered])
+    embeddings = table(spark, EMBEDDINGS, [(n, one, 0) for n, one in enumerate(vectors.tolist())])
+    assert pruned_share(embeddings, leaf_points=200) >= 0.9
+    n_links = (cosines(vectors, vectors) >= 0.98).sum(axis=1) - 1
+    found = embedding_groups(embeddings, leaf_points=200)
+    assert tuples(found, "vec_id", "n_links") == list(enumerate(n_links))
+
+
+def test_a_much_repeated_vector_is_spread_over_tasks(spark, strained):
+    rows = [(n, [1.0, n % 3 - 1], 0) for n in range(90)]
+    found = embedding_groups(table(spark, EMBEDDINGS, rows))
+    assert "_salt" in physical_plan(found)
+    assert tuples(found) == [(n, 29, n % 3, n < 3) for n in range(90)]
+
+
 def test_pairs_equal_brute_force(spark):
     vectors = np.unique(clustered(3, 120, 3), axis=0)
     rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
