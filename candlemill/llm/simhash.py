@@ -13,7 +13,9 @@ from xxhash import xxh64_intdigest
 from candlemill.llm.arrays import text_slices, utf8
 from candlemill.llm.corpus import distinct_keyed, doc_id, document_key, unwrap, whole_text
 from candlemill.llm.pivots import spanning_links
+from candlemill.operators.blocks import with_group_totals
 from candlemill.operators.graphs import connected_components
+from candlemill.operators.skew import salted_join
 from candlemill.session import materialize, write_scratch
 
 _HASH_SEED = 42
@@ -41,19 +43,32 @@ def near_duplicate_groups(docs: DataFrame, rule: SimHash = SimHash()) -> DataFra
 
     The component is the least non-null id that chains of links reach. Null and wordless texts
     have the fingerprint 0 and link like any other. Repeated rows are returned as often as they
-    come. Equal fingerprints collapse before the search, so copies cost nothing there.
+    come. Equal fingerprints collapse before the search, so copies cost nothing there. Texts are
+    read whole, other columns are ignored, and no rows give none.
     """
     rows, groups = _grouped(docs, rule)
-    return rows.join(groups, "fingerprint").selectExpr(
+    return salted_join(rows, groups, ["fingerprint"]).selectExpr(
         "doc_id", "fingerprint", "first.doc_id AS component_id"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, rule: SimHash = SimHash()) -> DataFrame:
-    """Keep exactly one row of each group: that of the least id, ties decided by the text."""
+def drop_near_duplicates(
+    docs: DataFrame, rule: SimHash = SimHash(), originals: DataFrame | None = None
+) -> DataFrame:
+    """Keep exactly one row of each group: that of the least id, ties decided by the text.
+
+    Cleaning can take from near copies just what they had in common. So if the ``originals`` are
+    given, as they were before it, their groups count too: of the ids kept, one stays in each.
+    """
     _, groups = _grouped(docs, rule)
-    keepers = groups.where("own = first").select("first.key")
-    return unwrap(distinct_keyed(docs).join(keepers, "key"))
+    keepers = groups.where("own = first").select("first.*")
+    if originals is not None:
+        before = near_duplicate_groups(originals, rule).join(keepers, "doc_id", "left_semi")
+        placed = with_group_totals(
+            materialize(before), ["component_id"], ["doc_id"], least=F.min("doc_id")
+        )
+        keepers = keepers.join(placed.where("doc_id > least"), "doc_id", "left_anti")
+    return unwrap(distinct_keyed(docs).join(keepers.select("key"), "key"))
 
 
 def _grouped(docs: DataFrame, rule: SimHash) -> tuple[DataFrame, DataFrame]:
@@ -69,7 +84,7 @@ def _grouped(docs: DataFrame, rule: SimHash) -> tuple[DataFrame, DataFrame]:
     alone = placed.where("component IS NULL").withColumn("first", F.col("own"))
     linked = placed.where("component IS NOT NULL")
     firsts = materialize(linked.groupBy("component").agg(F.min("own").alias("first")))
-    return rows, linked.join(firsts, "component").unionByName(alone)
+    return rows, salted_join(linked, firsts, ["component"]).unionByName(alone)
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:

@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from candlemill.llm import queries
 from candlemill.llm.pivots import near_pairs, spanning_links
 from candlemill.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from candlemill.operators.graphs import least_reachable
+from tests.helpers import physical_plan, tuples
 from tests.llm.helpers import documents, least_ids, prose
 
 
@@ -70,3 +72,14 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter(set(names))
+
+
+def test_the_query_spreads_a_hot_fingerprint_and_writes_it_in_hex(spark, tmp_path, strained):
+    draw = random.Random(1)
+    texts = [prose(draw, 9) for _ in range(60)] + ["a much copied text"] * 60 + [None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.group_near_duplicates(spark, str(tmp_path))
+    assert "_salt" in physical_plan(found)
+    assert tuples(found) == [
+        (n, f"{plain_fingerprint(text):016x}", texts.index(text)) for n, text in enumerate(texts)
+    ]
