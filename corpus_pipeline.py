@@ -4,6 +4,9 @@
 
 ``TABLES`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on all that the one
 before it kept, and is written to the shared folder before the next begins.
+
+Every stage reads texts whole, however long, and gives no rows for none. All but the last pass
+further columns through unchanged, whatever their names.
 """
 
 import argparse
@@ -23,7 +26,8 @@ from candlemill.session import build_session, write_scratch
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the labelled ones rejects.
 
-    A null text is judged as an empty one. Without toxic examples every row stays.
+    A null text is judged as an empty one. Without toxic examples every row stays. Repeated rows are
+    judged alike, and a score at the threshold rejects.
     """
     model = queries.fit_toxicity(docs, queries.read(spark, sf_dir, "labels"))
     scored = model.score(docs.select("text", F.struct("*").alias("row")))
@@ -33,7 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and the documents that this leaves without words.
 
-    ``n_chars`` follows a changed text. Texts that were null or empty to begin with stay.
+    ``n_chars`` follows a changed text. Texts that were null or empty to begin with stay. The copy
+    of the least id stays, null last. Rows that repeat id and text become one, always the same.
     """
     others = F.struct("*").withField("text", F.lit(""))
     cleaned = dedup_lines(docs.select("doc_id", "text", others.alias("row")))
@@ -45,20 +50,31 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group. All texts without words are one group."""
-    return drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
+    """Keep one document of each SimHash group, by the texts as they are and as they first were.
+
+    The stage before has deleted the lines that near copies shared, so the folder's uncut texts of
+    the same ids are compared too. The least id stays, null last, and ties go by content. All texts
+    without words, null ones included, are one group.
+    """
+    uncut = queries.read(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, queries.NEAR_DUPLICATES, uncut)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document never, once or twice, so that the sources meet their targets.
 
-    Copies keep their ``doc_id``. Texts without words are not taken.
+    Copies keep their ``doc_id``. Null texts and those without words are not taken. A null source
+    is a source like any other, and repeated rows each count.
     """
     return apply_mix(docs, queries.plan_training_mix(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row, with its token ``ids`` and its place in a sequence."""
+    """One row per piece of each row, with its token ``ids`` and its place in a sequence.
+
+    A null or empty text is one piece with only the end mark. Rows with a null or repeated id are
+    packed like any other. Further columns are dropped.
+    """
     return pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
