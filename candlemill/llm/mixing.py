@@ -63,7 +63,8 @@ def plan_mix(
 
     Returns per row ``key``, ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and
     ``copies``. A null source is a source like any other. A null or empty text has size 0 and is
-    not taken. Repeated rows each count. The result depends only on the rows and the seed.
+    not taken, and a long one is taken whole. Repeated rows each count. The result depends only on
+    the rows and the seed. Other columns are ignored, and no rows give none.
     """
     sized = docs.select(
         document_key("source"),

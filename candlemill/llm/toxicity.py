@@ -95,7 +95,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add a ``score`` from 0 to 1 that depends on the whole text alone, without a shuffle.
 
-        A null text scores as an empty one. Every row is scored, repeated or not.
+        A null text scores as an empty one. Every row is scored, repeated or not. A given ``score``
+        is replaced, and no rows give none.
         """
         featured = docs.select(F.struct("*").alias("row"), _features([self.lexicon], F.lit(0)))
         scored = self.stages.transform(featured)

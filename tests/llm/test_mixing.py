@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from candlemill.llm import queries
 from candlemill.llm.mixing import apply_mix, cyclic_weights, named_weights, pivotal_round, plan_mix
-from tests.llm.helpers import documents
+from tests.llm.helpers import documents, sample
 
 
 def test_rounding_keeps_the_total_and_every_expectation():
@@ -52,3 +53,23 @@ def test_a_deep_tree_meets_the_targets_whatever_the_partitioning(spark, strained
     assert mixed.columns == docs.columns
     taken = Counter(row.doc_id for row in planned for _ in range(row.copies))
     assert Counter(row.doc_id for row in mixed.collect()) == taken
+
+
+def test_the_query_meets_targets_found_by_bisection(spark, data_root, tmp_path):
+    given = sample(f"{data_root}/sf0.001", "documents")
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in given]
+    rows.append((-1, "long " * 200_000, rows[0][2]))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.mix_sources(spark, str(tmp_path)).toPandas()
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text, _ in rows}
+    assert dict(zip(found.doc_id, found["size"])) == sizes
+    assert set(found.taken / found["size"]) <= {0, 1, 2}
+
+    sources = found.groupby("source")
+    limits, low, high = 2 * sources["size"].sum(), 0, 1e9
+    weights = np.resize([3, 1, 2], len(limits))
+    for _ in range(80):
+        targets = np.minimum(weights * (middle := (low + high) / 2), limits)
+        low, high = (middle, high) if targets.sum() < 1.5 * sum(sizes.values()) else (low, middle)
+    np.testing.assert_allclose(sources.target.max(), targets)
+    assert ((sources.taken.sum() - targets).abs() <= sources["size"].max() / 2).all()

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -44,6 +45,19 @@ def test_evolution_beats_best_fit_decreasing(spark):
     assert 30 <= packed.select("sequence_id").distinct().count() < greedy.max() + 1
 
 
+def test_a_few_pieces_take_as_few_sequences_as_any_order_of_them(spark):
+    def sequences_in_order(lengths):
+        count, room = 0, 0
+        for length in lengths:
+            count, room = (count, room - length) if length <= room else (count + 1, 100 - length)
+        return count
+
+    lengths = [44, 44, 32, 32, 24, 24, 70, 30]
+    packed = pack_pieces(frame(spark, "length int", zip(lengths)), 100)
+    fewest = min(map(sequences_in_order, permutations(lengths)))
+    assert packed.select("sequence_id").distinct().count() == fewest
+
+
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_unpack_to_the_tokenizer_s_ids(spark, data_root, vocabulary):
     texts = [row["text"] for row in sample(f"{data_root}/sf0.001", "documents")]

@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from candlemill.llm import queries
 from candlemill.session import write_scratch
 from tests.helpers import frame
 from tests.llm.helpers import documents, prose
 
 TOXIC = range(0, 300, 5)
 COPY, NEAR_COPY, BORROWER, ORIGINAL = 301, 302, 303, 1
+REVISION, DRAFT = 304, 4
+# Enough of its own that the borrower is no near copy.
+OWN_LINE = prose(random.Random(1), 60)
 
 
 def write_tables(spark, folder, rows, labels):
@@ -31,7 +35,9 @@ def results(spark, tmp_path_factory):
         texts[n] = " ".join(f"{prose(draw, 25)} zork{draw.choice('aeiou')}" for _ in range(4))
     texts[ORIGINAL] = texts[COPY] = prose(draw, 6000)
     texts[NEAR_COPY] = f"{texts[ORIGINAL]} more"
-    texts[BORROWER] = f"its own line\n{texts[2]}"
+    texts[DRAFT] = "\n".join(prose(draw, 600) for _ in range(10))
+    texts[REVISION] = f"{texts[DRAFT]}\nrevised"
+    texts[BORROWER] = f"{OWN_LINE}\n{texts[2]}"
     rows = [(n, text, "abc"[n % 3]) for n, text in texts.items()]
     rows += [rows[3], (400, None), (401, ""), (None, prose(draw, 80))]
     labels = [*((n, int(n in TOXIC)) for n in range(240)), (None, 1), (7, None), (0, 1)]
@@ -54,12 +60,15 @@ def test_only_toxic_documents_go(results):
 
 def test_later_copies_of_passages_go(results):
     assert lost(results["toxicity"], results["line_dedup"]) == {COPY, 3}
-    (changed,) = set(results["line_dedup"]) - set(results["toxicity"])
-    assert (changed.doc_id, changed.text, changed.n_chars) == (BORROWER, "its own line", 12)
+    changed = set(results["line_dedup"]) - set(results["toxicity"])
+    assert {(row.doc_id, row.text, row.n_chars) for row in changed} == {
+        (BORROWER, OWN_LINE, len(OWN_LINE)),
+        (REVISION, "revised", 7),
+    }
 
 
-def test_near_copies_go(results):
-    assert lost(results["line_dedup"], results["simhash_near_dedup"]) == {NEAR_COPY, 401}
+def test_near_copies_go_even_if_their_shared_lines_went_before(results):
+    assert lost(results["line_dedup"], results["simhash_near_dedup"]) == {NEAR_COPY, REVISION, 401}
 
 
 def test_the_mix_is_made_of_kept_documents_and_packed_whole(results):
@@ -70,6 +79,17 @@ def test_the_mix_is_made_of_kept_documents_and_packed_whole(results):
     assert all(len(row.ids) == 4 * row.length for row in results["packing"])
 
 
-def test_no_rows(spark, tmp_path):
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus_pipeline.run,
+        queries.score_toxicity,
+        queries.group_near_duplicates,
+        queries.mix_sources,
+        queries.pack_sequences,
+        queries.remove_repeated_lines,
+    ],
+)
+def test_no_rows(spark, tmp_path, query):
     write_tables(spark, tmp_path, [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert query(spark, str(tmp_path)).collect() == []

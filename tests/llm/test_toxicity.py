@@ -1,5 +1,7 @@
 """Features by hand, and accuracy on held-out labels. The rude sentences are made up."""
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -11,7 +13,7 @@ from candlemill.llm.lexicon import listed_insults
 from candlemill.llm.toxicity import ToxicityModel
 from candlemill.llm.toxicity_features import FEATURES, SUSPECT, Words
 from tests.helpers import tuples
-from tests.llm.helpers import documents
+from tests.llm.helpers import documents, sample
 
 
 def features(*texts):
@@ -61,3 +63,11 @@ def test_a_saved_model_scores_odd_rows_by_their_text_alone(spark, tmp_path, mode
     (_, unnamed), (_, null), (_, empty), (_, named), (_, long) = tuples(scored, "doc_id", "score")
     assert 0 <= null == empty < queries.TOXIC_FROM <= unnamed == named <= 1
     assert long >= queries.TOXIC_FROM
+
+
+def test_the_query_marks_held_out_and_rejected_documents(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    found = tuples(queries.score_toxicity(spark, folder))
+    ids = sorted(row["doc_id"] for row in sample(folder, "documents"))
+    assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in ids]
+    assert {(score >= 0.3, predicted) for *_, score, predicted in found} == {(False, 0), (True, 1)}
