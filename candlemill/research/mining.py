@@ -4,22 +4,25 @@ Generation 0 scores every built-in and every stored factor. Each later one blend
 so far with the ranks of the strongest existing factors, or smooths them; its candidates are
 evaluated together. Scores are annualised from daily spreads, so the search reads daily bars. All
 candidates share one date from which their history is held out of the search, so that their Sharpe
-ratios there show how much of the searched ones is luck.
+ratios there show how much of the searched ones is luck. Of formulas that earn the same on every
+day, as those with equal ranks do, only the shortest goes on.
 """
 
+import logging
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.factors.builtin import IS_BUILTIN
 from candlemill.factors.compute import long_factors
 from candlemill.factors.evaluation import Evaluator
 from candlemill.factors.formulas import Workbook, reference
-from candlemill.functions.times import time_literal
+from candlemill.functions.times import day_start, time_literal
+from candlemill.operators.dedupe import keep_first
 from candlemill.research.performance import (
     IS_DAILY,
     daily_spreads,
@@ -30,6 +33,8 @@ from candlemill.research.performance import (
 from candlemill.schemas import BAR_KEY
 from candlemill.session import materialize, write_scratch
 
+log = logging.getLogger(__name__)
+
 SEARCHED_SHARE = 0.7
 MIN_PERIODS = 15
 SMOOTHING_BARS = 3
@@ -43,8 +48,8 @@ class Search:
         generations: How many times to extend the best formulas.
         beam: How many formulas are extended in each generation.
         ingredients: How many of the strongest existing factors are blended in.
-        holdout_from: The first time that is held out. By default it is the earliest that leaves
-            every existing factor 70% of its history to be judged by.
+        holdout_from: The first time that is held out. By default, 70% of the days on which any
+            factor can be scored come before it. Factors too young for that are logged.
     """
 
     generations: int = 3
@@ -109,8 +114,11 @@ def search_factors(
     if not (holdout_from := search.holdout_from or _common_holdout(spreads)):
         return []
     is_searched = F.col("ts") < time_literal(holdout_from)
-    ranked = _sharpe_ratios(spreads, is_searched).orderBy(F.abs("evidence").desc(), "factor_name")
-    strongest = ranked.take(search.ingredients)
+    _report_too_young(spreads, is_searched)
+    measured = _sharpe_ratios(spreads, is_searched).withColumn("strength", F.abs("evidence"))
+    shortest = [F.length("factor_name"), "factor_name"]
+    distinct = keep_first(measured, ["n_periods", "strength"], shortest)
+    strongest = distinct.orderBy(F.desc("strength"), "factor_name").take(search.ingredients)
     signs = {reference(row.factor_name): row.evidence > 0 for row in strongest}
     terms = [f"{'+' if is_long else '-'} rank({name})" for name, is_long in signs.items()]
 
@@ -126,13 +134,16 @@ def search_factors(
 
 
 def _common_holdout(spreads: DataFrame) -> datetime | None:
-    """Each window holds one row per trading day."""
-    own = Window.partitionBy("factor_name")
-    placed = spreads.withColumns(
-        {"share": F.cume_dist().over(own.orderBy("ts")), "n_periods": F.count("*").over(own)}
-    )
-    late = placed.where(f"share > {SEARCHED_SHARE} AND n_periods >= {MIN_PERIODS}")
-    return late.groupBy("factor_name").agg(F.min("ts").alias("ts")).agg(F.max("ts")).first()[0]
+    """The calendar bounds what is collected."""
+    days = sorted(day for (day,) in spreads.select(day_start("ts")).distinct().collect())
+    return days[int(SEARCHED_SHARE * len(days))] if days else None
+
+
+def _report_too_young(spreads: DataFrame, is_searched: Column) -> None:
+    histories = spreads.groupBy("factor_name").agg(F.count_if(is_searched).alias("n_searched"))
+    young = histories.where(f"n_searched < {MIN_PERIODS}").orderBy("factor_name")
+    for name, n_searched in young.toLocalIterator():
+        log.info("%s is too young to score: %d days before the holdout", name, n_searched)
 
 
 class _Scorer:
@@ -160,7 +171,11 @@ class _Scorer:
 
 
 def _best_first(candidates: Iterable[Candidate]) -> list[Candidate]:
-    return sorted(candidates, key=lambda candidate: (-candidate.evidence, candidate.formula))
+    """By falling evidence, and without those whose record a shorter formula has too."""
+    records = {}
+    for one in sorted(candidates, key=lambda one: (-one.evidence, len(one.formula), one.formula)):
+        records.setdefault((one.n_periods, one.evidence), one)
+    return list(records.values())
 
 
 def _sharpe_ratios(spreads: DataFrame, is_searched: Column) -> DataFrame:
@@ -175,7 +190,7 @@ def _sharpe_ratios(spreads: DataFrame, is_searched: Column) -> DataFrame:
             sharpe_ratio(F.col("spread")).alias("sharpe"),
             F.count_if("searched").alias("n_searched"),
         )
-        .where(f"search_sharpe IS NOT NULL AND n_periods >= {MIN_PERIODS}")
+        .where(f"search_sharpe IS NOT NULL AND n_searched >= {MIN_PERIODS}")
         .withColumn("evidence", F.expr("round(search_sharpe * sqrt(n_searched), 6)"))
         .drop("n_searched")
     )

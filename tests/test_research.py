@@ -160,3 +160,25 @@ def test_mining_builds_on_any_built_in_and_any_name(spark, tmp_path):
     store = Store.scratch_copy(spark, folder)
     found = mine_into_catalog(store, 3, Search(generations=1, beam=12, ingredients=12)).collect()
     assert "rank(factor('Desk Vote (old)')) - rank(cci_20)" in [row.factor_formula for row in found]
+
+
+def test_mining_skips_twins_and_is_not_swayed_by_a_young_factor(spark, tmp_path, caplog):
+    random = np.random.default_rng(7)
+    votes = random.normal(size=(20, 101))
+    series = bars_with_returns(0.01 * (np.roll(votes, 1, axis=1) + random.normal(size=votes.shape)))
+    signals = {"vote": (votes, 0), "vote_cubed": (votes**3, 0), "young": (-votes, 85)}
+    values = [
+        {**bar, "factor_name": name, "factor_value": signal[ticker, day]}
+        for name, (signal, first_day) in signals.items()
+        for ticker, rows in enumerate(series)
+        for day, bar in enumerate(rows[first_day:], first_day)
+    ]
+    bars = [bar for rows in series for bar in rows]
+    folder = write_tables(tmp_path, price_volume=bars, factor_values=values)
+    with caplog.at_level("INFO", "candlemill"):
+        found = mine_into_catalog(Store.scratch_copy(spark, folder), 10, Search(1)).collect()
+    assert len({row.evidence for row in found}) == 10
+    assert not [row for row in found if "vote_cubed" in row.factor_formula]
+    assert "young is too young" in caplog.text
+    held_out = {row.n_periods - round((row.evidence / row.search_sharpe) ** 2) for row in found}
+    assert held_out == {30}
