@@ -78,6 +78,23 @@ def build_price_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(PRICE_CALLS).drop("bar_interval", "range_start", "range_end")
 
 
+def build_paged_price_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls for the missing price ranges, in gapless pages that fit each vendor's row limit."""
+    store = Store.scratch_copy(spark, folder)
+    backfill.plan_price_calls(store, read_table(spark, folder, REQUESTS), paged=True)
+    return store.read(PRICE_CALLS)
+
+
+def consolidate_price_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared calls that fetch overlapping missing ranges once, and how many each serves."""
+    store = Store.scratch_copy(spark, folder)
+    backfill.plan_shared_calls(store, read_table(spark, folder, REQUESTS))
+    return store.table(PRICE_CALLS).read(provenance=True).select(
+        *("provider", "ticker", "bar_interval", "range_start", "range_end", "n_requests"),
+        *("interval_code", "from_text", "to_text", "output_size", "call_options"),
+    )
+
+
 def build_news_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's call parameters for the news requests."""
     store = Store.scratch_copy(spark, folder)

@@ -168,6 +168,48 @@ SELECT request_id, side, provider, ticker, {_CALL_PARAMETERS}
 FROM ({_missing(_PRICE_REQUESTS, _STORED)}) WHERE provider IN {_PRICE_VENDORS} AND {_PLACE} > 0
 """
 
+_SERVED_RANGES = f"""
+SELECT request_id, side, provider, ticker, bar_interval,
+       if(provider = 'polygon', range_start::date::timestamp, range_start) AS opens,
+       if(provider = 'polygon', range_end::date + INTERVAL '23:59:59.999999', range_end) AS closes
+FROM ({_missing(_PRICE_REQUESTS, _STORED)}) WHERE provider IN {_PRICE_VENDORS} AND {_PLACE} > 0
+"""
+
+
+def _pages(ranges: str) -> str:
+    return f"""
+    SELECT *, least(range_start + page - INTERVAL 1 MICROSECOND, closes) AS range_end FROM (
+        SELECT *, to_minutes(CASE provider WHEN 'twelve_data' THEN 5000 * {sql.INTERVAL_MINUTES}
+            WHEN 'polygon' THEN 50000 * {sql.INTERVAL_MINUTES} // 1440 * 1440 END) AS page
+        FROM ({ranges})
+    ), unnest(coalesce(generate_series(opens, closes, page), [opens])) AS pages(range_start)
+    """
+
+
+BUILD_PAGED_PRICE_MANIFEST = f"""
+SELECT request_id, side, provider, ticker, bar_interval, range_start, range_end, {_CALL_PARAMETERS}
+FROM ({_pages(_SERVED_RANGES)})
+"""
+
+CONSOLIDATE_PRICE_CALLS = f"""
+WITH served AS MATERIALIZED ({_SERVED_RANGES}), starts AS (
+    SELECT DISTINCT provider, ticker, bar_interval, opens FROM served r WHERE NOT EXISTS (
+        FROM served e
+        WHERE (e.provider, e.ticker, e.bar_interval) = (r.provider, r.ticker, r.bar_interval)
+          AND e.opens < r.opens
+          AND (r.provider = 'alpha_vantage' OR e.closes + INTERVAL 1 MICROSECOND >= r.opens))
+), merged AS (
+    SELECT provider, ticker, bar_interval, s.opens, max(closes) AS closes
+    FROM served ASOF JOIN starts s USING (provider, ticker, bar_interval, opens) GROUP BY ALL
+), needed AS (
+    SELECT provider, ticker, bar_interval, range_start, range_end,
+           count(DISTINCT request_id) AS n_requests
+    FROM ({_pages("FROM merged")}) JOIN served r USING (provider, ticker, bar_interval)
+    WHERE r.opens <= range_end AND r.closes >= range_start GROUP BY ALL
+)
+SELECT *, {_CALL_PARAMETERS} FROM needed
+"""
+
 
 def _news_bound(ts: str) -> str:
     return f"""CASE provider WHEN 'alpha_vantage' THEN strftime({ts}, '%Y%m%dT%H%M')

@@ -196,8 +196,8 @@ PRICE_CALLS = TableSpec(
             ["interval_code", "from_text", "to_text", "output_size", "call_options"], "string"
         ),
     },
-    key=("request_id", "side"),
-    provenance={"planner": "string"},
+    key=("request_id", "side", "range_start"),
+    provenance={"planner": "string", "n_requests": "bigint"},
 )
 RETRY_CALLS = TableSpec("retry_calls", PRICE_CALLS.columns, key=PRICE_CALLS.key)
 NEWS_CALLS = TableSpec(
@@ -230,6 +230,17 @@ PRICE_RUNS = TableSpec(
     },
     key=("run_id", *SERIES),
 )
+RETIREMENTS = TableSpec(
+    "retirements",
+    {
+        **dict.fromkeys(["run_id", "factor_name"], "string"),
+        "historical_sharpe": "double",
+        "n_dependents": "bigint",
+        "outcome": "string",
+        **dict.fromkeys(["rows_deleted", "rows_left"], "bigint"),
+    },
+    key=("run_id", "factor_name"),
+)
 
 # What the streams publish.
 
@@ -297,6 +308,7 @@ JOB_TABLES = (
     ADJUSTED_BARS,
     MODELS,
     PRICE_RUNS,
+    RETIREMENTS,
     FACTOR_SNAPSHOTS,
     FACTOR_STATES,
     LIVE_BARS,
