@@ -4,13 +4,14 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from candlemill import schemas
 from candlemill.bars.coverage import price_requests
 from candlemill.plans import backfill, catalog, factors, judging, mining, news, prices, watchlist
+from candlemill.plans.retirement import retire_weak_factors
 from candlemill.plans.vetting import vet_candidates
 from candlemill.queries import all_queries
 from candlemill.research.mining import Search
@@ -31,15 +32,20 @@ _INPUT_JOBS: dict[str, tuple[Callable, TableSpec]] = {
     "append-bars": (prices.append_bar_batches, schemas.RAW_BARS),
     "append-articles": (news.append_article_batches, schemas.RAW_ARTICLES),
     "plan-price-calls": (backfill.plan_price_calls, schemas.REQUESTS),
+    "plan-shared-calls": (backfill.plan_shared_calls, schemas.REQUESTS),
+    "plan-gap-calls": (backfill.plan_gap_calls, schemas.REQUESTS),
     "plan-news-calls": (backfill.plan_news_calls, schemas.REQUESTS),
     "plan-watchlist-prices": (backfill.plan_watchlist_calls, schemas.WATCHLIST),
     "plan-watchlist-news": (backfill.plan_watchlist_news_calls, schemas.WATCHLIST),
     "plan-retries": (backfill.plan_compact_retries, schemas.PAYLOADS),
     "replay-edits": (catalog.replay_edits, schemas.CATALOG_EDITS),
 }
+# The jobs whose price calls can be cut to the vendors' row limits.
+_PAGED_JOBS = ("plan-price-calls", "plan-watchlist-prices", "watchlist-flow")
 
 # The jobs that take only a store.
 _STORE_JOBS: dict[str, Callable] = {
+    "adjust-bars": prices.adjust_bars,
     "score-factors": catalog.measure_scores,
     "track-factors": catalog.track_performance,
     "evaluate-formulas": factors.evaluate_catalog,
@@ -93,8 +99,8 @@ def _price_flow(store: Store, options: argparse.Namespace) -> DataFrame:
 
 def _watchlist_flow(store: Store, options: argparse.Namespace) -> DataFrame:
     """Turn typed price wishes into requests and calls, serve them and refresh their factors."""
-    inputs = options.watchlist, options.payloads
-    return watchlist.run_watchlist_flow(store.spark, *inputs, store.path, options.run_id)
+    places = options.watchlist, options.payloads, store.path
+    return watchlist.run_watchlist_flow(store.spark, *places, options.run_id, paged=options.paged)
 
 
 def _append_impacts(store: Store, options: argparse.Namespace) -> Commit:
@@ -137,6 +143,16 @@ def _prune(store: Store, options: argparse.Namespace) -> Commit:
     return catalog.prune(store, options.threshold)
 
 
+def _retire(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Rescore the catalog, and delete the weak factors that no other needs, with their values."""
+    return retire_weak_factors(store, options.threshold, options.run_id)
+
+
+def _publish_news(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Store the fading sum of each ticker's judged stories as a factor."""
+    return factors.publish_news_pressure(store, options.name, timedelta(hours=options.half_life))
+
+
 def _load(store: Store, options: argparse.Namespace) -> Commit:
     """Append Parquet files to a table by column position, under its constraints."""
     return bulk_append(store, _TABLES[options.table], store.spark.read.parquet(options.path))
@@ -169,7 +185,8 @@ def _stream(store: Store, options: argparse.Namespace) -> None:
 
 def _input_job(store: Store, options: argparse.Namespace) -> object:
     job, source = _INPUT_JOBS[options.command]
-    return job(store, read_path(store.spark, getattr(options, source.name), source))
+    paging = {"paged": options.paged} if options.command in _PAGED_JOBS else {}
+    return job(store, read_path(store.spark, getattr(options, source.name), source), **paging)
 
 
 def _store_job(store: Store, options: argparse.Namespace) -> object:
@@ -216,7 +233,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("queries", None, summary="List the ready-made queries.")
     command("query", None, "query", "folder", summary="Run a query on a folder of plain tables.")
+    retire = command("retire-factors", _retire)
+    retire.add_argument("threshold", type=float)
     for resumable in (
+        retire,
         command("price-flow", _price_flow, "requests", "payloads"),
         command("watchlist-flow", _watchlist_flow, "watchlist", "payloads"),
         command("append-impacts", _append_impacts, "impact_batches"),
@@ -226,6 +246,9 @@ def _parser() -> argparse.ArgumentParser:
         )
     command("news-flow", _news_flow, "payloads")
     command("judge-news", _judge_news, "payloads")
+    publish = command("publish-news-factor", _publish_news)
+    publish.add_argument("--name", default="news_pressure")
+    publish.add_argument("--half-life", type=float, default=72, help="in hours")
     mine = command("mine-factors", _mine)
     mine.add_argument("--keep", type=int, default=10)
     for width in ("generations", "beam", "ingredients"):
@@ -236,6 +259,10 @@ def _parser() -> argparse.ArgumentParser:
     vet.add_argument("--threshold", type=float, default=0.5)
     for name, (job, source) in _INPUT_JOBS.items():
         command(name, _input_job, source.name, summary=_summary(job))
+    for name in _PAGED_JOBS:
+        commands.choices[name].add_argument(
+            "--paged", action="store_true", help="cut calls to their vendor's row limit"
+        )
     for name, job in _STORE_JOBS.items():
         command(name, _store_job, summary=_summary(job))
     command("refresh-factors", _refresh).add_argument("--requests")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.blocks import Blocks
-from candlemill.operators.recurrence import with_states
+from candlemill.operators.recurrence import solve_linear, with_states
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class MacdMeans:
             keep, add = 1 - gain, gain * values
             add[opens] += keep[opens] * np.nan_to_num(seed)
             keep[opens] = 0
-            return _solve(keep, add)
+            return solve_linear(keep, add)
 
         def mean_close(span: int, seed: np.ndarray) -> np.ndarray:
             rate = _rate(span)
@@ -102,13 +102,3 @@ def macd_lines(means: MacdMeans) -> dict[str, Column]:
 
 def _rate(span: int) -> float:
     return 2 / (span + 1)
-
-
-def _solve(keep: np.ndarray, add: np.ndarray) -> np.ndarray:
-    """Solve ``y[i] = keep[i] * y[i - 1] + add[i]`` in place, doubling the reach each pass."""
-    step = 1
-    while keep[step:].any():
-        add[step:] += keep[step:] * add[:-step]
-        keep[step:] = keep[step:] * keep[:-step]
-        step *= 2
-    return add

@@ -66,6 +66,37 @@ class RunningTotal:
         return np.nan_to_num(state) + summary
 
 
+@dataclass(frozen=True)
+class FadingTotal:
+    """A sum of which each row keeps a share, its first input, before it adds its second."""
+
+    inputs: tuple[str, str]
+    state: tuple[str]
+
+    def advance(
+        self, opens: np.ndarray, seeds: np.ndarray, shares: np.ndarray, values: np.ndarray
+    ) -> np.ndarray:
+        steps = values.copy()
+        steps[opens] += shares[opens] * np.nan_to_num(seeds[:, 0])
+        return solve_linear(np.where(opens, 0, shares), steps)[:, np.newaxis]
+
+    def summarize(self, shares: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.array([shares.prod(), solve_linear(shares.copy(), values.copy())[-1]])
+
+    def skip(self, state: np.ndarray, summary: np.ndarray) -> np.ndarray:
+        return np.nan_to_num(state) * summary[0] + summary[1]
+
+
+def solve_linear(keep: np.ndarray, add: np.ndarray) -> np.ndarray:
+    """Solve ``y[i] = keep[i] * y[i - 1] + add[i]`` in place, doubling the reach each pass."""
+    step = 1
+    while keep[step:].any():
+        add[step:] += keep[step:] * add[:-step]
+        keep[step:] = keep[step:] * keep[:-step]
+        step *= 2
+    return add
+
+
 @dataclass(frozen=True)
 class Jointly:
     """Several recurrences as one, so that they share their passes. Columns follow the parts."""

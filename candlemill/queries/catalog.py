@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.factors.catalog import latest_scores, lineage, screen
 from candlemill.plans import catalog as jobs
+from candlemill.plans import retirement
 from candlemill.schemas import CATALOG_EDITS, FACTOR_MASTER
 from candlemill.sources.tables import read_table
 from candlemill.store import Store
@@ -47,6 +48,11 @@ def prune_factors(spark: SparkSession, folder: str, threshold: float = 0.5) -> D
     return store.read(FACTOR_MASTER)
 
 
+def retire_weak_factors(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """What became of each factor when the weak ones that no survivor needs were deleted."""
+    return retirement.retire_weak_factors(Store.scratch_copy(spark, folder), threshold, "query")
+
+
 def replay_catalog_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog after the whole log of registrations, new scores and prunes."""
     store = Store.scratch_copy(spark, folder)

@@ -94,3 +94,23 @@ WITH RECURSIVE factors AS (
 )
 FROM chains WHERE factor_name != depends_on
 """
+
+RETIRE_WEAK_FACTORS = f"""
+WITH RECURSIVE scores AS MATERIALIZED (
+    SELECT factor_name, historical_sharpe, (historical_sharpe < 0.5) IS TRUE AS weak
+    FROM ({SCORE_FACTOR_SHARPE})
+), needs(survivor, name) AS (
+    SELECT factor_name, factor_name FROM scores WHERE NOT weak
+    UNION
+    SELECT survivor, unnest(regexp_extract_all(factor_formula, '[A-Za-z0-9_]+'))
+    FROM needs JOIN factor_master ON factor_name = name
+), judged AS (
+    SELECT *, (SELECT count(*) FROM needs WHERE name = factor_name AND name != survivor) AS n_users,
+           (SELECT count(*) FROM factor_values v WHERE v.factor_name = s.factor_name) AS n_rows
+    FROM scores s
+)
+SELECT factor_name, historical_sharpe, n_users AS n_dependents,
+       if(NOT weak, 'kept', if(n_users > 0, 'needed', 'retired')) AS outcome,
+       if(outcome = 'retired', n_rows, 0) AS rows_deleted, n_rows - rows_deleted AS rows_left
+FROM judged
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.news import articles, impact, stories
 from candlemill.plans import news as jobs
+from candlemill.plans.factors import publish_news_pressure
 from candlemill.schemas import (
     IMPACT_BATCHES,
     NEWS_IMPACT,
@@ -86,6 +87,11 @@ def news_event_returns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_news_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored factor that gives each bar the fading sum of its ticker's earlier stories."""
+    return publish_news_pressure(Store.scratch_copy(spark, folder))
+
+
 def summarize_news(spark: SparkSession, folder: str) -> DataFrame:
     """The article table after filling each blank summary with the article's key sentences."""
     store = Store.scratch_copy(spark, folder)

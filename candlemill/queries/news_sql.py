@@ -90,3 +90,17 @@ FROM ({_JUDGEMENTS}) j ASOF LEFT JOIN (
     WINDOW w AS (PARTITION BY ticker ORDER BY ts)
 ) b ON b.ticker = j.ticker AND b.ts < j.news_date::timestamp
 """
+
+PUBLISH_NEWS_FACTOR = f"""
+WITH earliest AS (
+    FROM ({_JUDGEMENTS}) JOIN ({GROUP_NEWS_STORIES}) USING (news_id)
+    JOIN news_master USING (news_id)
+    QUALIFY ts = min(ts) OVER (PARTITION BY story_id, ticker)
+), events AS (
+    SELECT story_id, ticker, ts, avg(impact) AS worth FROM earliest GROUP BY ALL
+)
+SELECT b.ticker, bar_interval, b.ts, 'news_pressure' AS factor_name,
+       sum(worth * pow(0.5, (epoch_us(b.ts) - epoch_us(e.ts)) / (72 * 3600e6))) AS factor_value,
+       count(*) AS n_stories
+FROM price_volume b JOIN events e ON e.ticker = b.ticker AND e.ts < b.ts GROUP BY ALL
+"""

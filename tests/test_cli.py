@@ -3,7 +3,7 @@
 import pytest
 
 from candlemill import cli
-from tests.helpers import text_bar, tuples, write_tables
+from tests.helpers import request, text_bar, tuples, write_tables
 
 
 @pytest.fixture
@@ -56,3 +56,15 @@ def test_a_candidate_needs_a_name_and_a_formula(run):
 def test_an_unknown_table_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("show", "nothing")
+
+
+def test_calls_are_paged_on_request(tmp_path, run):
+    wanted = request(1, "2026-01-01", "2026-01-09", bar_interval="1min")
+    path = f"{write_tables(tmp_path / 'in', requests=[wanted])}/requests.parquet"
+    assert "Wrote 1 rows" in run("plan-price-calls", path)
+    assert "Wrote 3 rows" in run("plan-price-calls", path, "--paged")
+
+
+def test_a_published_factor_is_judged_for_retirement(run):
+    run("publish-news-factor", "--name", "buzz", "--half-life", "1.5")
+    assert "kept" in run("retire-factors", "0.5", "--run-id", "first")
