@@ -10,12 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from candlemill.llm.arrays import list_offsets, ranges, slices, text_slices
+from candlemill.llm.arrays import WordMemory, list_offsets, ranges, slices, text_slices
 from candlemill.llm.corpus import doc_id, whole_text
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_MOST_REMEMBERED_BYTES = 48 << 20
 _BYTES_PER_CALL = 2048
 _MARKS = ".,;:!?"
 _ORDINARY_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?$"
@@ -80,7 +79,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._look_up = WordMemory(self._ask).look_up
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([_PROBE, *added, *map(str.upper, added)])
         self._goes_by_word = self._by_word(probes).equals(self._ask(probes))
@@ -93,26 +92,6 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> pa.Array:
         return _through_words(texts, lambda words: _through_words(_bare(words), self._look_up))
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
-            self._forget()
-        # Asked this way round, the hash table is built on the smaller of the two sets.
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        place = np.full(len(words), -1)
-        place[wanted_as[known]] = known
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._ids, self._ask(new)]),
-        )
-        return self._ids.take(place)
-
     def _ask(self, texts: pa.Array) -> pa.Array:
         ids, counts = [np.empty(0, np.uint32)], [[0]]
         for part in slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
