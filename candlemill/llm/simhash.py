@@ -13,7 +13,6 @@ from xxhash import xxh64_intdigest
 from candlemill.llm.arrays import text_slices, utf8
 from candlemill.llm.corpus import distinct_keyed, doc_id, document_key, unwrap, whole_text
 from candlemill.llm.pivots import spanning_links
-from candlemill.operators.blocks import with_group_totals
 from candlemill.operators.graphs import connected_components
 from candlemill.operators.skew import salted_join
 from candlemill.session import materialize, write_scratch
@@ -64,10 +63,9 @@ def drop_near_duplicates(
     keepers = groups.where("own = first").select("first.*")
     if originals is not None:
         before = near_duplicate_groups(originals, rule).join(keepers, "doc_id", "left_semi")
-        placed = with_group_totals(
-            materialize(before), ["component_id"], ["doc_id"], least=F.min("doc_id")
-        )
-        keepers = keepers.join(placed.where("doc_id > least"), "doc_id", "left_anti")
+        before = materialize(before)
+        least = before.groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
+        keepers = keepers.join(before.join(least, "doc_id", "left_anti"), "doc_id", "left_anti")
     return unwrap(distinct_keyed(docs).join(keepers.select("key"), "key"))
 
 
