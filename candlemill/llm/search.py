@@ -2,8 +2,8 @@
 
 The vectors are dealt into shards of bounded size, each indexed once. Every block of queries visits
 every shard, and a query's best of all shards are merged, at most ``k`` per task crossing the
-network. Nothing is broadcast, so both sides may be of any size. A block takes about as many bytes as
-an index, which is where the two are copied least.
+network. Nothing is broadcast, so both sides may be of any size. A block takes about as many bytes
+as an index, which is where the two are copied least.
 """
 
 import math

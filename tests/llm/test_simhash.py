@@ -83,3 +83,10 @@ def test_the_query_spreads_a_hot_fingerprint_and_writes_it_in_hex(spark, tmp_pat
     assert tuples(found) == [
         (n, f"{plain_fingerprint(text):016x}", texts.index(text)) for n, text in enumerate(texts)
     ]
+
+
+def test_groups_of_the_originals_count_among_the_documents_left(spark):
+    originals = [*((n, "once the same") for n in (1, 2, 3, None)), (4, "quite another text")]
+    cleaned = [(n, f"what is left of {n} is just {n}") for n in (2, 3, 4, 5, None)]
+    kept = drop_near_duplicates(documents(spark, cleaned), originals=documents(spark, originals))
+    assert tuples(kept, "doc_id") == [(None,), (2,), (4,), (5,)]
