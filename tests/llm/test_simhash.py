@@ -85,6 +85,17 @@ def test_the_query_spreads_a_hot_fingerprint_and_writes_it_in_hex(spark, tmp_pat
     ]
 
 
+def test_a_hot_group_of_different_fingerprints_is_spread(spark, strained):
+    draw = random.Random(2)
+    passage = prose(draw, 600)
+    texts = [f"{passage} {prose(draw, 4)}" for _ in range(80)] + [prose(draw, 9) for _ in range(20)]
+    prints, texts = zip(*{plain_fingerprint(text): text for text in texts}.items())
+    names = least_ids(range(len(texts)), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert re.search(r"hashpartitioning\(component#\w+, _salt", physical_plan(found))
+    assert tuples(found, "doc_id", "component_id") == list(enumerate(names))
+
+
 def test_groups_of_the_originals_count_among_the_documents_left(spark):
     originals = [*((n, "once the same") for n in (1, 2, 3, None)), (4, "quite another text")]
     cleaned = [(n, f"what is left of {n} is just {n}") for n in (2, 3, 4, 5, None)]

@@ -1,5 +1,8 @@
-"""Features by hand, and accuracy on held-out labels. The rude sentences are made up."""
+"""Features by counting, and accuracy on held-out labels. The rude sentences are made up."""
 
+import math
+import random
+import string
 import zlib
 
 import numpy as np
@@ -21,6 +24,51 @@ def features(*texts):
     return pd.DataFrame(Words(pa.array(texts)).features(lexicon), columns=FEATURES)
 
 
+INSULTING = {"idiot", "IDIOT!", "1d10t", "looooser", "(stupid)"}
+SUSPICIOUS = INSULTING | {"blorping", "bl0rp"}
+ADDRESSING = {"you", "YOU", "your?", "tú"}
+DISGUISED = {"1d10t", "looooser", "bl0rp", "g00d"}
+SHOUTED = {"IDIOT!", "YOU", "FINE,"}
+VOCABULARY = sorted(SUSPICIOUS | ADDRESSING | DISGUISED | SHOUTED) + ["fine", "I", "café."] * 6
+
+
+def plain_features(text):
+    words, raw = text.split(), text.encode()
+
+    def count(kind):
+        return sum(word in kind for word in words)
+
+    def density(kind):
+        return count(kind) / max(len(words), 1)
+
+    def share(characters):
+        return sum(byte in characters.encode() for byte in raw) / max(len(raw), 1)
+
+    addresses = [place for place, word in enumerate(words) if word in ADDRESSING]
+    gaps = [
+        min((abs(place - address) for address in addresses), default=math.inf)
+        for place, word in enumerate(words)
+        if word in SUSPICIOUS
+    ]
+    return {
+        "log_words": math.log1p(len(words)),
+        "listed_density": density(INSULTING),
+        "abusive_count": count(INSULTING),
+        "abusive_density": density(INSULTING),
+        "suspect_count": count(SUSPICIOUS),
+        "suspect_density": density(SUSPICIOUS),
+        "second_person_density": density(ADDRESSING),
+        "addressed_count": sum(gap <= 4 for gap in gaps),
+        "address_closeness": 1 / min(gaps, default=math.inf),
+        "capital_rate": share(string.ascii_uppercase),
+        "shouted_rate": density(SHOUTED),
+        "punctuation_rate": share(string.punctuation),
+        "exclamation_rate": share("!?"),
+        "obfuscation_rate": density(DISGUISED),
+        "obfuscated_abuse_count": count(DISGUISED & SUSPICIOUS),
+    }
+
+
 @pytest.fixture(scope="module")
 def model(spark, data_root):
     """Fitted on labels whose held-out quarter is inverted, which must make no difference."""
@@ -45,6 +93,14 @@ def test_address_counts_only_nearby_and_within_a_text():
     np.testing.assert_allclose(rates, [3 / 14, 1 / 3, 1 / 14])
 
 
+def test_features_equal_counting_word_by_word():
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(VOCABULARY, k=draw.randrange(30))) for _ in range(500)]
+    expected = pd.DataFrame(map(plain_features, texts))
+    assert expected.any().all()
+    pd.testing.assert_frame_equal(features(*texts), expected, check_dtype=False)
+
+
 def test_held_out_texts_are_told_apart_and_scores_are_calibrated(spark, data_root, model):
     docs, labels = (queries.read(spark, f"{data_root}/sf0.1", t) for t in ("documents", "labels"))
     held_out = model.score(docs.where(queries.is_held_out()).join(labels, "doc_id")).toPandas()
