@@ -11,12 +11,13 @@ several of the newer buckets, and is divided among them when its rows are next c
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import SparkSession
 
-from candlemill.operators.keys import MOST_BUCKETS
+from candlemill.operators.keys import MOST_BUCKETS, partition_sql
 
 BUCKET_BYTES_SETTING = "spark.candlemill.bucketBytes"
 
@@ -75,6 +76,24 @@ def crowded(folders: Iterable[str]) -> set[str]:
     return due
 
 
+def latest_version_sql(
+    versions: Mapping[Partition, int], earliest: int, hashed_by: Sequence[str]
+) -> str:
+    """The expression for the latest version, from ``earliest``, of a partition that holds a row."""
+    n_buckets = max((partition.n_buckets for partition in versions), default=1)
+    latest = defaultdict(lambda: np.full(n_buckets, earliest))
+    for partition, version in versions.items():
+        held = latest[partition.interval][partition.bucket :: partition.n_buckets]
+        np.maximum(held, version, out=held)
+    interval, bucket = partition_sql(hashed_by, n_buckets)
+    # One text per interval keeps the plan small, however many buckets there are.
+    cases = " ".join(
+        f"WHEN '{name}' THEN int(split('{' '.join(map(str, each))}', ' ')[{bucket}])"
+        for name, each in latest.items()
+    )
+    return f"CASE {interval} {cases} ELSE {earliest} END" if cases else str(earliest)
+
+
 def partition_filter(folders: Iterable[str]) -> str:
     """The SQL condition for the intervals and buckets of some folders."""
     buckets = defaultdict(set)

@@ -9,12 +9,12 @@ only those of their partitions. No file is changed or removed, and a table has o
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.keys import OTHER_INTERVALS, KeySet, partition_sql
@@ -128,6 +128,20 @@ class Table:
         folders = [folder for commit in commits for folder in commit.added]
         return self._scan(folders, provenance=provenance)
 
+    def last_touched(self, commits: Iterable[Commit]) -> Column:
+        """For a row's key, the version of the last of these commits that changed its partition.
+
+        An overwrite and the first replacement of adopted files count as changing every partition.
+        """
+        versions, restart = {}, 0
+        for commit in commits:
+            if commit.restarts:
+                versions, restart = {}, commit.version
+            else:
+                changed = map(layout.Partition.of, commit.added + commit.swapped)
+                versions.update(dict.fromkeys(changed, commit.version))
+        return F.expr(layout.latest_version_sql(versions, restart, self.spec.bucketed_by))
+
     def keys_near(self, incoming: KeySet) -> DataFrame:
         """The stored keys that may equal :meth:`measured` ones, found without a shuffle."""
         *series, last = incoming.on

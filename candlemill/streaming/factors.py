@@ -3,11 +3,11 @@
 A series' state at a bar is what the recurrences carry there, and where the bars start that the next
 one looks back on. ``factor_states`` has it for the last computed bar, so later bars only add factor
 rows. ``factor_snapshots`` has it for every so many bars, so a late bar rewinds its series only to
-the snapshot before it. A series is computed whole when it is first touched, and after any other job
-has changed the rows of the bar or the factor table.
+the snapshot before it. A series is computed whole when it is first touched, and after another job
+has changed its partition of the bar or the factor table; series elsewhere keep their states.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.factors.builtin import BUILTIN_INDICATORS, BUILTIN_NAMES, IS_BUILTIN
@@ -55,7 +55,7 @@ def advance_factors(store: Store, touched: DataFrame, inserted: Commit) -> None:
         return
     register_builtins(store)
     bars = store.table(PRICE_VOLUME)
-    epoch = f"{_last_foreign_change(bars, tag)}/{_last_foreign_change(values, tag)}"
+    epoch = F.concat_ws("/", _last_foreign_change(bars, tag), _last_foreign_change(values, tag))
     due = _due(states, epoch, touched, bars.written_by(inserted))
     if due.totals["n_late"]:
         due = _rewound(due, snapshots)
@@ -80,11 +80,11 @@ def advance_factors(store: Store, touched: DataFrame, inserted: Commit) -> None:
     if found["n_snapshots"] or redone.count:
         taken, outdated = at_each_bar.where(is_snapshot), "(last_ts <= kept_until) IS NOT TRUE"
         snapshots.replace(taken, redone, outdated, tag, found["n_snapshots"])
-    latest = _latest(at_each_bar).select(*SERIES, "known.*", F.lit(epoch).alias("epoch"))
+    latest = _latest(at_each_bar).select(*SERIES, "known.*", epoch.alias("epoch"))
     states.upsert(latest, tag)
 
 
-def _due(states: Table, epoch: str, touched: DataFrame, new_bars: DataFrame) -> KeySet:
+def _due(states: Table, epoch: Column, touched: DataFrame, new_bars: DataFrame) -> KeySet:
     """Each series with work: its ``known`` state, ``first_new`` bar and if that ``is_late``."""
     arrivals = touched.select(SERIES).unionByName(new_bars, allowMissingColumns=True)
     series = KeySet.of(arrivals.groupBy(*SERIES).agg(F.min("ts").alias("first_new")), SERIES)
@@ -125,11 +125,11 @@ def _continued(bars: DataFrame, due: KeySet) -> DataFrame:
     return rows.select(*BAR_KEY, "context_from", *dict.fromkeys([*BUILTIN_NAMES, *_CARRIED]))
 
 
-def _last_foreign_change(table: Table, tag: str) -> int:
-    """The last version before the tag's own that changed rows and came from another job."""
+def _last_foreign_change(table: Table, tag: str) -> Column:
+    """The last version before the tag's own in which another job changed a series' partition."""
     stream, own = tag.rpartition(":")[0], table.find(tag)
-    return next(
-        commit.version
-        for commit in reversed(table.history()[: own.version if own else None])
+    return table.last_touched(
+        commit
+        for commit in table.history()[: own.version if own else None]
         if not (commit.is_compaction or (commit.tag or "").startswith(stream))
     )

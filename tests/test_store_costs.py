@@ -132,6 +132,28 @@ def test_rows_carried_for_a_series_stay_level_as_the_table_grows(spark, store, s
     assert table.overwrite(one).buckets == 1
 
 
+def test_a_change_touches_only_its_bucket_at_any_size_of_the_table(spark, store, small_buckets):
+    table, series = store.table(PRICE_VOLUME), bars_of(spark, range(3000), n_days=1)
+
+    def touched_last(commit):
+        is_last = table.last_touched(table.history()) == commit.version
+        return set(tuples(series.where(is_last), "ticker"))
+
+    def bucket_of_first(n_buckets):
+        placed = dict(series.select("ticker", F.pmod(F.hash(*SERIES), F.lit(n_buckets))).collect())
+        return {(ticker,) for ticker, bucket in placed.items() if bucket == placed["T0"]}
+
+    table.append(bars_of(spark, range(1, 700)))
+    coarse = table.append(bars_of(spark, range(1)))
+    table.append(bars_of(spark, range(3000), "1week"))
+    assert touched_last(coarse) == bucket_of_first(coarse.buckets)
+    fine = table.append(bars_of(spark, range(1)))
+    assert 1 < coarse.buckets < fine.buckets
+    assert touched_last(fine) == bucket_of_first(fine.buckets)
+    assert touched_last(coarse) == bucket_of_first(coarse.buckets) - touched_last(fine)
+    assert len(touched_last(table.overwrite(bars_of(spark, range(1), "1week")))) == 3000
+
+
 def test_a_small_batch_of_articles_reads_only_its_ids_partitions(spark, store, small_buckets):
     table = store.table(NEWS_MASTER)
     assert len(table.insert_new(articles(spark, range(1000), "stored")).added) == 16

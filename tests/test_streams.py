@@ -139,6 +139,20 @@ def test_a_new_bar_adds_only_its_own_factor_rows(spark, followed, tmp_path):
     assert bars_computed_for(followed, tmp_path / "landing", "2025-09-05") == 204
 
 
+def test_other_jobs_void_only_the_states_in_their_partitions(spark, followed, tmp_path):
+    bars, values = map(followed.table, (schemas.PRICE_VOLUME, schemas.FACTOR_VALUES))
+    bars.compact()
+    minute = (at("2025-01-02 10:00"), "ABC", "1min")
+    bars.append(frame(spark, schemas.PRICE_VOLUME, [(*minute, 1.0, 1.0, 1.0, 1.0, 5)]))
+    values.append(frame(spark, schemas.FACTOR_VALUES, [(*minute, "obv", 1.0)]))
+    minutes = frame(spark, "ticker string, bar_interval string", [minute[1:]])
+    for table in (bars, values):
+        table.delete(minutes)
+    assert bars_computed_for(followed, tmp_path / "landing", "2025-09-03") == 1
+    values.delete(frame(spark, "factor_name string", [("obv",)]))
+    assert bars_computed_for(followed, tmp_path / "landing", "2025-09-04") == 203
+
+
 def test_a_late_bar_rewinds_to_the_snapshot_before_it(followed, tmp_path):
     landing = tmp_path / "landing"
     assert bars_computed_for(followed, landing, "2025-06-01 12:00") == 202 - 128
