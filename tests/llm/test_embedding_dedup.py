@@ -1,6 +1,7 @@
 """Cover-tree links against the cosines of all pairs."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -79,6 +80,14 @@ def test_a_much_repeated_vector_is_spread_over_tasks(spark, strained):
     assert tuples(found) == [(n, 29, n % 3, n < 3) for n in range(90)]
 
 
+def test_a_long_chain_of_different_vectors_is_spread_over_tasks(spark, strained):
+    angles = 0.15 * np.arange(40)
+    rows = [(n, [math.cos(angle), math.sin(angle)], 0) for n, angle in enumerate(angles)]
+    found = embedding_groups(table(spark, EMBEDDINGS, rows))
+    assert re.search(r"hashpartitioning\(component#\w+, _salt", physical_plan(found))
+    assert tuples(found) == [(n, 1 + (0 < n < 39), 0, n == 0) for n in range(40)]
+
+
 def test_pairs_equal_brute_force(spark):
     vectors = np.unique(clustered(3, 120, 3), axis=0)
     rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
