@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 
 from candlemill.intervals import INTERVALS
 from candlemill.operators.bloom import likely_matches
-from candlemill.operators.skew import (
-    MOST_FILTER_VALUES,
-    broadcast_rows,
-    lookup_join,
-    scan_filter,
-)
+from candlemill.operators.skew import MOST_FILTER_VALUES, broadcast_rows, lookup_join
 from candlemill.session import measure
 
 # As many as one of Spark's bitmaps has bits.
@@ -53,6 +48,7 @@ class KeySet:
         totals: The further aggregates that were asked for.
         buckets: Per interval, whether each of the most buckets has a key.
         n_leading_values: About how many values the first key column has.
+        leading_span: Its least and greatest value, if it holds any text.
     """
 
     rows: DataFrame
@@ -62,6 +58,7 @@ class KeySet:
     totals: dict[str, Any]
     buckets: dict[str, np.ndarray]
     n_leading_values: int
+    leading_span: tuple[str, str] | None
 
     @classmethod
     def of(
@@ -79,14 +76,21 @@ class KeySet:
             name: f"bitmap_construct_agg(IF({interval} = '{name}', {bucket}, NULL))"
             for name in intervals
         }
-        leading = f"approx_count_distinct({on[0]}, 0.1)"
-        stored, seen = measure(rows, _count="count(*)", _leading=leading, **bitmaps, **totals)
+        text = on[0] if dict(rows.dtypes).get(on[0]) == "string" else "string(NULL)"
+        leading = {
+            "_leading": f"approx_count_distinct({on[0]}, 0.1)",
+            "_least": f"min({text})",
+            "_greatest": f"max({text})",
+        }
+        stored, seen = measure(rows, _count="count(*)", **leading, **bitmaps, **totals)
         buckets = {
             name: np.unpackbits(np.frombuffer(seen.pop(name), np.uint8), bitorder="little")
             for name in intervals
         }
         count, n_leading_values = seen.pop("_count"), seen.pop("_leading")
-        return cls(stored, list(on), hashed_by, count, seen, buckets, n_leading_values)
+        ends = seen.pop("_least"), seen.pop("_greatest")
+        span = None if None in ends else ends
+        return cls(stored, list(on), hashed_by, count, seen, buckets, n_leading_values, span)
 
     def where(self, condition: str) -> "KeySet":
         """Some of the keys. The measures of all stand in as their bounds."""
@@ -103,15 +107,12 @@ class KeySet:
 
     @cached_property
     def prefilter(self) -> Column:
-        """If the first key column has only a few texts, the condition that a row has one of them.
+        """A condition on the first key column and the interval that all rows with these keys meet.
 
-        Unlike a join, it reaches the scan, which skips the files and row groups without them.
+        Unlike a join, it reaches the scan, which skips the files and row groups without such rows.
+        That also serves files that are not partitioned.
         """
-        values = self.rows.select(self.on[0]).dropna()
-        if self.n_leading_values > 2 * MOST_FILTER_VALUES or values.dtypes[0][1] != "string":
-            return F.lit(True)
-        distinct = (values.coalesce(1) if self.fits_broadcast else values).distinct()
-        return scan_filter(self.on[0], [one for (one,) in distinct.take(MOST_FILTER_VALUES + 1)])
+        return self._leading_filter() & self._interval_filter()
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Without a shuffle, keep the rows with these keys, and a few others if keys are many."""
@@ -124,3 +125,26 @@ class KeySet:
         """An ``inner`` or ``left_semi`` join that shuffles at most the rows likely to match."""
         nearby = rows.where(self.prefilter) if self.fits_broadcast else self.narrow(rows)
         return lookup_join(nearby, self.rows, self.on, how, self.count)
+
+    def _leading_filter(self) -> Column:
+        """A few texts are listed, and many are bounded by the least and the greatest."""
+        if not self.leading_span:
+            return F.lit(bool(self.count))
+        column, (least, greatest) = F.col(self.on[0]), self.leading_span
+        if least == greatest or self.n_leading_values > 2 * MOST_FILTER_VALUES:
+            return column.between(least, greatest)
+        values = self.rows.select(column).dropna()
+        distinct = (values.coalesce(1) if self.fits_broadcast else values).distinct()
+        listed = [one for (one,) in distinct.take(MOST_FILTER_VALUES + 1)]
+        is_short = len(listed) <= MOST_FILTER_VALUES
+        return column.isin(listed) if is_short else column.between(least, greatest)
+
+    def _interval_filter(self) -> Column:
+        """The known intervals that no key has are ruled out. Others may be anything."""
+        if "bar_interval" not in self.hashed_by or "bar_interval" not in self.on:
+            return F.lit(True)
+        wanted = [name for name in INTERVALS if self.buckets[name].any()]
+        if self.buckets[OTHER_INTERVALS].any():
+            unwanted = [name for name in INTERVALS if name not in wanted]
+            return ~F.col("bar_interval").isin(unwanted) if unwanted else F.lit(True)
+        return F.col("bar_interval").isin(wanted)

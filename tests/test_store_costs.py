@@ -89,6 +89,40 @@ def test_a_refresh_reads_only_the_partitions_of_its_series(spark, store, small_b
     assert_same(written, long_factors(daily.join(series, SERIES)))
 
 
+def test_many_series_still_filter_the_scan_of_adopted_files(spark, tmp_path, small_buckets):
+    bars = bars_of(spark, range(3000)).union(bars_of(spark, range(3000), "1week"))
+    bars.write.parquet(f"{tmp_path}/{PRICE_VOLUME.name}.parquet")
+    wanted = bars_of(spark, range(2000, 2000 + 3 * MOST_FILTER_VALUES))
+    series = KeySet.of(wanted.select(SERIES).distinct(), SERIES)
+    adopted = Store(spark, str(tmp_path)).read(PRICE_VOLUME, near=series)
+    found = series.join(adopted, "left_semi")
+    pushed = re.search(r"PushedFilters: \[(.*)", physical_plan(found))[1]
+    assert "GreaterThanOrEqual(ticker,T2000)" in pushed and "LessThanOrEqual(ticker,T2" in pushed
+    assert re.search(r"Equal\w+\(bar_interval,1day\)", pushed)
+    assert_same(found.select(wanted.columns), wanted)
+
+
+@pytest.mark.parametrize(
+    "wanted",
+    [
+        [],
+        [(None, "1day")],
+        [("A", None), ("", "1min")],
+        [("B", "unknown")],
+        # UTF-8 and UTF-16 put these two tickers in opposite orders.
+        [("\uff21", "unknown"), ("\U0001f4c8", "1day"), ("A", "1day")],
+    ],
+)
+def test_scan_filters_lose_no_row_of_the_keys(spark, monkeypatch, wanted):
+    monkeypatch.setattr("candlemill.operators.keys.MOST_FILTER_VALUES", 2)
+    tickers = [None, "", "A", "B", "\uff21", "\U0001f4c8"]
+    every = [(one, other) for one in tickers for other in (None, "unknown", "1day", "1min")]
+    schema = "ticker string, bar_interval string"
+    keys = KeySet.of(frame(spark, schema, wanted), SERIES)
+    found = tuples(keys.join(frame(spark, schema, every)), *SERIES)
+    assert set(found) == {key for key in wanted if None not in key}
+
+
 def test_no_step_of_the_price_flow_reads_other_partitions(spark, store, tmp_path, small_buckets):
     store.table(PRICE_VOLUME).append(bars_of(spark, range(3000)))
     wanted = request(1, "2025-01-01", "2025-02-01", ticker="t7")
