@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -201,6 +202,26 @@ def jobs_of(spark: SparkSession, work: Callable[[], object]) -> int:
     return scheduler.numTotalJobs() - before
 
 
+def plans_of(spark: SparkSession, work: Callable[[], object]) -> list[str]:
+    """The formatted physical plans of all that some work runs."""
+    record = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return record.executionsList().last().executionId() if record.executionsCount() else -1
+
+    before = latest()
+    work()
+    runs = map(record.execution, range(before + 1, latest() + 1))
+    return [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
+
+
+def inputs_of(node: str, plans: Iterable[str]) -> list[set[str]]:
+    """The columns that go into each node of a kind in formatted plans."""
+    listed = re.findall(rf"\(\d+\) {node}\b.*\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in listed]
+
+
 @contextmanager
 def recorded_reads(spec: TableSpec):
     """Gives the list of all frames that are read from a table meanwhile."""
