@@ -17,21 +17,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.factors.builtin import IS_BUILTIN
-from candlemill.factors.compute import long_factors
+from candlemill.factors.builtin import BUILTIN_NAMES, IS_BUILTIN
+from candlemill.factors.compute import wide_factors
 from candlemill.factors.evaluation import Evaluator
 from candlemill.factors.formulas import Workbook, reference
 from candlemill.functions.times import day_start, time_literal
 from candlemill.operators.dedupe import keep_first
+from candlemill.operators.skew import measure_groups
 from candlemill.research.performance import (
     IS_DAILY,
+    array_spreads,
     daily_spreads,
-    long_short_spreads,
-    next_returns,
+    known_outcomes,
     sharpe_ratio,
 )
+from candlemill.research.sections import TIME
 from candlemill.schemas import BAR_KEY
-from candlemill.session import materialize, write_scratch
+from candlemill.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -109,8 +111,10 @@ def search_factors(
     ``incumbents`` are formulas from earlier searches, which compete again.
     """
     bars, custom = bars.where(IS_DAILY), factor_values.where(f"{IS_DAILY} AND NOT {IS_BUILTIN}")
-    existing = write_scratch(long_factors(bars), "builtins").unionByName(custom)
-    spreads = materialize(daily_spreads(existing, bars))
+    outcomes = materialize(known_outcomes(bars))
+    builtins = wide_factors(bars).select(*BAR_KEY, F.array(*BUILTIN_NAMES).alias("values"))
+    spreads = array_spreads(builtins, BUILTIN_NAMES, outcomes, measure_groups(bars, TIME))
+    spreads = materialize(spreads.unionByName(daily_spreads(custom, bars)))
     if not (holdout_from := search.holdout_from or _common_holdout(spreads)):
         return []
     is_searched = F.col("ts") < time_literal(holdout_from)
@@ -122,7 +126,7 @@ def search_factors(
     signs = {reference(row.factor_name): row.evidence > 0 for row in strongest}
     terms = [f"{'+' if is_long else '-'} rank({name})" for name, is_long in signs.items()]
 
-    score = _Scorer(bars, custom, [*signs, *incumbents], is_searched)
+    score = _Scorer(bars, custom, outcomes, [*signs, *incumbents], is_searched)
     found = score(list(incumbents), 0)
     parents = [Blend(frozenset([term])) for term in terms[: search.beam]]
     for generation in range(1, search.generations + 1):
@@ -150,24 +154,28 @@ class _Scorer:
     """Scores formulas that read no other inputs than those it was set up with."""
 
     def __init__(
-        self, bars: DataFrame, factor_values: DataFrame, formulas: list[str], is_searched: Column
+        self,
+        bars: DataFrame,
+        factor_values: DataFrame,
+        outcomes: DataFrame,
+        formulas: list[str],
+        is_searched: Column,
     ):
         self._book, self._is_searched = Workbook(), is_searched
         for formula in formulas:
             self._book.define(formula, formula)
         self._evaluator = Evaluator(self._book, bars, factor_values)
-        outcomes = next_returns(bars).where("next_return IS NOT NULL").drop("next_ts")
-        self._outcomes = materialize(outcomes)
+        self._outcomes = outcomes
 
     def __call__(self, formulas: list[str], generation: int) -> list[Candidate]:
         if not formulas:
             return []
         for formula in formulas:
             self._book.define(formula, formula)
-        arrays = self._evaluator.arrays(formulas).join(self._outcomes.hint("merge"), BAR_KEY)
-        spreads = long_short_spreads(*self._evaluator.sections(arrays))
+        arrays = self._evaluator.arrays(formulas)
+        spreads = array_spreads(arrays, formulas, self._outcomes, self._evaluator.times)
         rows = _sharpe_ratios(spreads, self._is_searched).collect()
-        return _best_first(Candidate(formulas[slot], generation, *scores) for slot, *scores in rows)
+        return _best_first(Candidate(formula, generation, *scores) for formula, *scores in rows)
 
 
 def _best_first(candidates: Iterable[Candidate]) -> list[Candidate]:

@@ -1,18 +1,21 @@
 """How well factors foresee the next bar's return."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.factors.compute import to_wide, usable_values
+from candlemill.factors.compute import explode_values, to_wide, usable_values
 from candlemill.functions.numbers import correlation, price_return, varies
 from candlemill.intervals import DAILY
+from candlemill.operators.batches import group_opens, rank_spans, to_columns
 from candlemill.operators.blocks import with_neighbours
 from candlemill.operators.ranking import mean_rank
-from candlemill.operators.skew import HotGroups, find_hot_groups
-from candlemill.research.sections import SECTION, rank_in_sections
+from candlemill.operators.skew import GroupSizes, HotGroups, find_hot_groups
+from candlemill.research.sections import SECTION, TIME, across_tickers, rank_in_sections
 from candlemill.schemas import BAR_KEY, SERIES
 
 TRADING_DAYS = 252
@@ -30,6 +33,11 @@ def next_returns(bars: DataFrame) -> DataFrame:
     return paired.select(*BAR_KEY, "next_ts", next_return.alias("next_return"))
 
 
+def known_outcomes(bars: DataFrame) -> DataFrame:
+    """The bars that have a ``next_return``, with it."""
+    return next_returns(bars).where("next_return IS NOT NULL").drop("next_ts")
+
+
 def factor_matrix(factor_values: DataFrame, bars: DataFrame, names: Sequence[str]) -> DataFrame:
     """The daily bars with a value of any named factor: a column per factor, and the next return."""
     values = to_wide(factor_values.where(IS_DAILY), names)
@@ -69,6 +77,52 @@ def long_short_spreads(pairs: DataFrame, hot: HotGroups | None) -> DataFrame:
     return ranked.groupBy(*SECTION).agg(spread).where("spread IS NOT NULL")
 
 
+def array_spreads(
+    arrays: DataFrame, names: list[str], outcomes: DataFrame, times: GroupSizes
+) -> DataFrame:
+    """The :func:`long_short_spreads` of the named factors, which bars hold in an array ``values``.
+
+    The arrays meet the :func:`known_outcomes` in their one shuffle, so no row is made per value.
+    ``times`` is the number of bars at each time.
+    """
+
+    def if_crowded(rows: DataFrame) -> DataFrame:
+        values = explode_values(rows.drop("next_return"), names)
+        returns = rows.where("next_return IS NOT NULL").drop("values")
+        pairs = usable_values(values).join(returns, BAR_KEY)
+        return long_short_spreads(pairs, find_hot_groups(values, SECTION))
+
+    bare = outcomes.withColumn("values", F.array().cast("array<double>"))
+    both = arrays.unionByName(bare, allowMissingColumns=True).dropna(subset=BAR_KEY)
+    schema = both.selectExpr(*TIME, "'' AS factor_name", "0D AS spread").schema
+    return across_tickers(
+        both, len(names), times, schema, lambda batch: _batch_spreads(batch, names), if_crowded
+    )
+
+
+def _batch_spreads(batch: pa.RecordBatch, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Each row has a bar's values or its next return. Of repeated values the greatest counts."""
+    has_return = batch["next_return"].is_valid().to_numpy(zero_copy_only=False)
+    if not has_return.any():
+        return
+    bar = group_opens(batch, BAR_KEY).cumsum() - 1
+    valued, paired = bar[~has_return], bar[has_return]
+    outcomes = batch.select([*TIME, "next_return"]).filter(has_return)
+    opens, returns = group_opens(outcomes, TIME), outcomes["next_return"].to_numpy()
+    starts, times = np.flatnonzero(opens), outcomes.select(TIME).filter(opens)
+    for name, column in zip(names, to_columns(batch["values"], len(names)), strict=True):
+        values = np.full(bar[-1] + 1, np.nan)
+        np.fmax.at(values, valued, column)
+        first, last, size = rank_spans(opens, values[paired])
+        sides = np.array([first > (size + 1) // 2, last <= size // 2]) & (size >= MIN_TICKERS)
+        counts = np.add.reduceat(sides, starts, axis=1)
+        with np.errstate(all="ignore"):
+            above, below = np.add.reduceat(np.where(sides, returns, 0), starts, axis=1) / counts
+            spread = above - below
+        scored = times.append_column("factor_name", pa.repeat(name, len(times)))
+        yield scored.append_column("spread", pa.array(spread)).filter(counts.all(axis=0))
+
+
 def sharpe_ratio(spread: Column) -> Column:
     """Aggregate: the annualised Sharpe ratio of daily spreads; null unless they differ."""
     ratio = F.try_divide(F.avg(spread), F.stddev_samp(spread))
@@ -84,13 +138,15 @@ def daily_spreads(factor_values: DataFrame, bars: DataFrame) -> DataFrame:
 
 def long_short_sharpe(factor_values: DataFrame, bars: DataFrame) -> DataFrame:
     """Per stored factor with daily spreads, their number ``n_periods`` and their ``sharpe``."""
-    return (
-        daily_spreads(factor_values, bars)
-        .groupBy("factor_name")
-        .agg(F.count("*").alias("n_periods"), sharpe_ratio(F.col("spread")).alias("sharpe"))
+    return sharpe_by_factor(daily_spreads(factor_values, bars))
+
+
+def sharpe_by_factor(spreads: DataFrame) -> DataFrame:
+    """Per factor, the number ``n_periods`` of its daily spreads and their ``sharpe``."""
+    return spreads.groupBy("factor_name").agg(
+        F.count("*").alias("n_periods"), sharpe_ratio(F.col("spread")).alias("sharpe")
     )
 
 
 def _with_outcome(factor_values: DataFrame, bars: DataFrame) -> DataFrame:
-    outcomes = next_returns(bars).where("next_return IS NOT NULL").drop("next_ts")
-    return usable_values(factor_values).join(outcomes, BAR_KEY)
+    return usable_values(factor_values).join(known_outcomes(bars), BAR_KEY)
