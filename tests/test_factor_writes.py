@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.queries import requests
+from candlemill.queries import factors, requests
 from candlemill.schemas import FACTOR_VALUES, SERIES
 from candlemill.session import OPEN_FILES_SETTING
 from candlemill.store import layout
@@ -40,3 +40,7 @@ def test_a_writing_task_gets_the_series_of_one_bucket(spark, store, buckets):
     bucket = F.pmod(F.hash(*SERIES), F.lit(buckets))
     pairs = set(series.repartition(tasks, *SERIES).select(F.spark_partition_id(), bucket).collect())
     assert len(pairs) == len(dict(pairs)) >= buckets
+
+
+def test_a_refresh_does_not_sort_its_factor_rows(spark, folder):
+    assert_only_carried_rows_are_sorted(spark, factors.refresh_factors, folder)
