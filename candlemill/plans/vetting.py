@@ -12,7 +12,12 @@ from candlemill.factors.compute import explode_values
 from candlemill.factors.evaluation import Evaluator, compile_candidates
 from candlemill.functions.columns import text_map
 from candlemill.plans.catalog import utc_now
-from candlemill.research.performance import long_short_sharpe
+from candlemill.research.performance import (
+    IS_DAILY,
+    array_spreads,
+    known_outcomes,
+    sharpe_by_factor,
+)
 from candlemill.schemas import FACTOR_KEY, FACTOR_MASTER, FACTOR_VALUES, PRICE_VOLUME
 from candlemill.session import materialize, write_scratch
 from candlemill.store import Store
@@ -41,17 +46,19 @@ def vet_candidates(
     if faults:
         set_aside(store, FACTOR_MASTER, entries, F.try_element_at(text_map(faults), "factor_name"))
     sound = [name for name in formulas if name not in faults]
-    computed = Evaluator(book, bars, store.read(FACTOR_VALUES)).arrays(sound)
-    values = explode_values(write_scratch(computed, "candidates"), sound)
+    evaluator = Evaluator(book, bars, store.read(FACTOR_VALUES))
+    arrays = write_scratch(evaluator.arrays(sound), "candidates")
+    values, outcomes = explode_values(arrays, sound), known_outcomes(bars.where(IS_DAILY))
+    spreads = array_spreads(arrays.where(IS_DAILY), sound, outcomes, evaluator.times)
 
     taken = catalog.where(F.col("factor_name").isin(list(formulas)))
-    verdicts = materialize(_verdicts(entries, values, bars, taken, threshold))
+    verdicts = materialize(_verdicts(entries, values, spreads, taken, threshold))
     _admit(store, verdicts.where("outcome = 'admitted'"), values)
     return verdicts.select(_REPORT)
 
 
 def _verdicts(
-    entries: DataFrame, values: DataFrame, bars: DataFrame, taken: DataFrame, threshold: float
+    entries: DataFrame, values: DataFrame, spreads: DataFrame, taken: DataFrame, threshold: float
 ) -> DataFrame:
     profiles = values.groupBy("factor_name").agg(
         F.count("*").alias("n_values"), F.avg("factor_value").alias("mean_value")
@@ -64,7 +71,7 @@ def _verdicts(
     )
     return (
         entries.join(profiles, "factor_name", "left")
-        .join(long_short_sharpe(values, bars), "factor_name", "left")
+        .join(sharpe_by_factor(spreads), "factor_name", "left")
         .join(taken.selectExpr("factor_name", "true AS is_taken"), "factor_name", "left")
         .fillna(0, ["n_values", "n_periods"])
         .withColumn("outcome", outcome)
