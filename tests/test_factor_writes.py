@@ -3,11 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.queries import factors, requests
+from candlemill.queries import factors, requests, streams
 from candlemill.schemas import FACTOR_VALUES, SERIES
 from candlemill.session import OPEN_FILES_SETTING
 from candlemill.store import layout
-from tests.helpers import daily_bars, inputs_of, plans_of, request, settings, write_tables
+from tests.helpers import (
+    at,
+    daily_bars,
+    inputs_of,
+    plans_of,
+    request,
+    settings,
+    text_bar,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -16,6 +25,10 @@ def folder(tmp_path):
         tmp_path / "in",
         price_volume=daily_bars("ABC", [10.0, 11.0, 13.0]),
         requests=[request(1, "2025-01-01", "2025-01-03", ticker="ABC")],
+        raw_bars=[text_bar(1, 1, "2025-01-04")],
+        watchlist=[
+            (1, "price", "polygon", "ABC", "1day", "2025-01-01", None, None, at("2025-01-03"))
+        ],
     )
 
 
@@ -44,3 +57,7 @@ def test_a_writing_task_gets_the_series_of_one_bucket(spark, store, buckets):
 
 def test_a_refresh_does_not_sort_its_factor_rows(spark, folder):
     assert_only_carried_rows_are_sorted(spark, factors.refresh_factors, folder)
+
+
+def test_the_bar_stream_does_not_sort_its_factor_rows(spark, folder):
+    assert_only_carried_rows_are_sorted(spark, streams.stream_ingest_refresh, folder)
