@@ -55,6 +55,10 @@ def test_a_writing_task_gets_the_series_of_one_bucket(spark, store, buckets):
     assert len(pairs) == len(dict(pairs)) >= buckets
 
 
+def test_the_watchlist_flow_does_not_sort_its_factor_rows(spark, folder):
+    assert_only_carried_rows_are_sorted(spark, requests.run_watchlist_flow, folder)
+
+
 def test_a_refresh_does_not_sort_its_factor_rows(spark, folder):
     assert_only_carried_rows_are_sorted(spark, factors.refresh_factors, folder)
 
