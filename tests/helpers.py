@@ -222,6 +222,14 @@ def inputs_of(node: str, plans: Iterable[str]) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#\d+", columns)) for columns in listed]
 
 
+def scans_of(spark: SparkSession, path: str, work: Callable[[], object]) -> int:
+    """How often some work scans the files at a path."""
+    readable = {"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 999}
+    with settings(spark, readable):
+        plans = plans_of(spark, work)
+    return len(re.findall(rf"Location: .*{re.escape(path)}", "\n".join(plans)))
+
+
 @contextmanager
 def recorded_reads(spec: TableSpec):
     """Gives the list of all frames that are read from a table meanwhile."""
