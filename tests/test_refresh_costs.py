@@ -1,5 +1,6 @@
-"""A refresh shuffles each bar once and writes each value once, compressed."""
+"""A refresh reads and shuffles each bar once and writes each value once, compressed."""
 
+import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,10 +8,21 @@ import pytest
 
 from candlemill.factors.compute import long_factors
 from candlemill.operators.keys import KeySet
-from candlemill.operators.skew import BROADCAST_ROWS_SETTING
+from candlemill.operators.skew import BLOCK_ROWS_SETTING, BROADCAST_ROWS_SETTING
 from candlemill.plans.factors import refresh_series
 from candlemill.schemas import FACTOR_COLUMNS, FACTOR_VALUES, PRICE_VOLUME
-from tests.helpers import assert_same, daily_bars, frame, inputs_of, plans_of, settings
+from candlemill.sources.tables import table_path
+from candlemill.store import Store
+from tests.helpers import (
+    assert_same,
+    daily_bars,
+    frame,
+    inputs_of,
+    plans_of,
+    scans_of,
+    settings,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -20,6 +32,26 @@ def bars(spark, store):
     return store.read(PRICE_VOLUME)
 
 
+@pytest.mark.parametrize("block_rows", [100, 1000])
+def test_stored_bars_are_scanned_once_whether_or_not_a_series_is_cut(spark, tmp_path, block_rows):
+    # These bars are made up for the test.
+    stored = [
+        *daily_bars("LONG", [10.0 + day % 7 for day in range(300)]),
+        *daily_bars("HOLES", [None, 4.0, math.nan, math.inf, 0.0]),
+        *daily_bars("TWICE", [3.0]) * 2,
+        *daily_bars("UNWANTED", [2.0]),
+        *daily_bars(None, [1.0]),
+    ]
+    folder = write_tables(tmp_path, price_volume=stored)
+    store, path = Store(spark, folder), table_path(folder, PRICE_VOLUME)
+    wanted = [(ticker, "1day") for ticker in ("LONG", "LONG", "HOLES", "TWICE", "ABSENT", None)]
+    series = frame(spark, "ticker string, bar_interval string", wanted)
+    with settings(spark, {BLOCK_ROWS_SETTING: block_rows}):
+        assert scans_of(spark, path, lambda: refresh_series(store, series)) == 1
+    expected = long_factors(store.read(PRICE_VOLUME).where("ticker != 'UNWANTED'"))
+    assert_same(store.read(FACTOR_VALUES).select(FACTOR_COLUMNS), expected)
+
+
 def test_bars_are_shuffled_once_for_more_series_than_can_be_broadcast(spark, store, bars):
     wanted = bars.where("ticker != 'B'")
     limits = {
